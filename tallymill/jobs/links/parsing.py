@@ -36,6 +36,6 @@ def distinct_links(adjacency: DataFrame) -> DataFrame:
     return adjacency.select(F.col("page").alias("src"), F.explode("targets").alias("dst")).distinct()
 
 
-def read_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid lines of the table ``link_lines``, with each page's ``title``."""
-    return parse_adjacency(read_table(spark, data_dir, "link_lines"))
+def read_adjacency(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+    """The valid lines of the table ``link_lines``, with its ``kept`` columns."""
+    return parse_adjacency(read_table(spark, data_dir, "link_lines").select("line", *kept))

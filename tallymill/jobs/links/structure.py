@@ -71,7 +71,7 @@ def views_inlinks_correlation(
     spark: SparkSession, data_dir: str, *, language: str = ENGLISH
 ) -> DataFrame:
     """Measure, over ``n`` titled pages, how incoming links correlate with views."""
-    adjacency = read_adjacency(spark, data_dir)
+    adjacency = read_adjacency(spark, data_dir, "title")
     titled = adjacency.where(F.col("title").isNotNull()).select("page", "title").distinct()
     inlinks = distinct_links(adjacency).groupBy(F.col("dst").alias("page")).agg(F.count("*").alias("x"))
     records = hourly_file_records(read_table(spark, data_dir, "pagecount_lines"), language)

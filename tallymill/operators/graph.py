@@ -134,15 +134,11 @@ def _contract(links: DataFrame) -> Iterator[Stored]:
     for step in count():
         if not remaining.n_rows:
             return
-        ends = F.array(F.struct(F.col("src").alias("node"), F.col("dst").alias("neighbour")),
-                       F.struct(F.col("dst").alias("node"), F.col("src").alias("neighbour")))
-        order = {name: F.xxhash64(F.lit(step), name) for name in ("node", "neighbour")}
-        merge = store(
-            remaining.frame.select(F.inline(ends))
-            .where(order["neighbour"] < order["node"])
-            .groupBy("node")
-            .agg(F.min_by("neighbour", order["neighbour"]).alias("label"))
-        )
+        both_ways = remaining.frame.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
+        place = {name: F.xxhash64(F.lit(step), name) for name in ("node", "neighbour")}
+        first = both_ways.groupBy("node").agg(F.min_by("neighbour", place["neighbour"]).alias("neighbour"))
+        label = F.when(place["neighbour"] < place["node"], F.col("neighbour")).otherwise(F.col("node"))
+        merge = store(first.select("node", label.alias("label")))
         yield merge
         moved = _relabelled(_relabelled(remaining.frame, "src", merge), "dst", merge)
         remaining = store(_undirected(moved))
