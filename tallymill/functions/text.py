@@ -27,6 +27,11 @@ def space_field(text: Column, position: int) -> Column:
     return F.substring_index(F.substring_index(text, " ", position), " ", -1)
 
 
+def only_digits(text: Column) -> Column:
+    """Whether the text has no character other than ASCII digits."""
+    return F.ltrim(text, F.lit(string.digits)) == ""
+
+
 def digits_to_long(text: Column) -> Column:
     """The number that a text of ASCII digits spells; null for other text or beyond 64 bits."""
-    return F.when(F.ltrim(text, F.lit(string.digits)) == "", text.try_cast("bigint"))
+    return F.when(only_digits(text), text.try_cast("bigint"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import only_digits
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 LAST_SECOND_OF_9999 = 253_402_300_799
@@ -17,9 +19,10 @@ def parse_utc(text: Column, pattern: str) -> Column:
     )
 
 
-def parse_date(text: Column, pattern: str) -> Column:
-    """Read text in a fixed-width date pattern; null if that is no real date."""
-    return utc_day(parse_utc(text, pattern))
+def parse_compact_date(text: Column) -> Column:
+    """Read ``yyyyMMdd``; null if that is no real date. A cast does this twice as fast as a pattern."""
+    dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when((F.octet_length(text) == 8) & only_digits(text) & (text > "0001"), dashed.try_cast("date"))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.jobs import Report
 from tallymill.jobs.links.parsing import distinct_links, parse_adjacency, read_adjacency
 from tallymill.operators.copies import union_all
-from tallymill.operators.graph import Carried, Graph, search_levels
+from tallymill.operators.graph import Carried, Graph, distances_from_many, search_levels
 from tallymill.operators.joins import join_lookup
-from tallymill.plans.lineage import read_together, store
+from tallymill.plans.lineage import combine, store
 from tallymill.sinks.files import write_csv, write_text
 from tallymill.sources.files import read_csv, read_lines
 from tallymill.storage.folders import is_finished, scratch_path
@@ -27,13 +27,13 @@ def find_path(graph: Graph, source: int, destination: int, max_links: int) -> Da
     the same on every run.
     """
     carried = {"predecessor": Carried(None, F.min("src"))}
-    levels = search_levels(graph, _origin(graph, source), carried, max_links, destination)
+    levels = search_levels(graph, source, carried, max_links, destination)
     path = []
     if levels[-1].measures["arrived"]:
         path.append(destination)
         for level in reversed(levels[1:]):
             path.append(level.frame.where(F.col("node") == path[-1]).first().predecessor)
-    steps = read_together(levels).where(F.col("node").isin(path))
+    steps = combine(levels).frame.where(F.col("node").isin(path))
     return steps.select(F.col("distance").alias("step"), "node").orderBy("step")
 
 
@@ -47,7 +47,7 @@ def snapshot_search(
     search. Returns all snapshots with their ``iteration``.
     """
     spark = graph.links.sparkSession
-    known = _origin(graph, origin).selectExpr("origin AS node", "0L AS source", "0 AS distance")
+    known = graph.single_node(origin).selectExpr("node", "0L AS source", "0 AS distance")
     snapshots = []
     for iteration in range(max_links):
         visited = store(
@@ -100,8 +100,8 @@ def shortest_path_snapshots(
 def hop_distances(spark: SparkSession, data_dir: str, *, origin: int = DEFAULT_ORIGIN) -> DataFrame:
     """Find how many links away every reachable page is, and from how many nearer pages."""
     graph = _table_graph(spark, data_dir)
-    levels = search_levels(graph, _origin(graph, origin), {"n_predecessors": Carried(0, F.count("*"))})
-    return read_together(levels).select("node", "distance", "n_predecessors")
+    levels = search_levels(graph, origin, {"n_predecessors": Carried(0, F.count("*"))})
+    return combine(levels).frame.select("node", "distance", "n_predecessors")
 
 
 def shortest_path_counts(
@@ -110,8 +110,8 @@ def shortest_path_counts(
     """Count the shortest paths to every page nearby by adding up counts, never by listing paths."""
     graph = _table_graph(spark, data_dir)
     carried = {"n_paths": Carried(1, F.sum("n_paths"))}
-    levels = search_levels(graph, _origin(graph, origin), carried, max_links)
-    return read_together(levels).select("node", "distance", "n_paths")
+    levels = search_levels(graph, origin, carried, max_links)
+    return combine(levels).frame.select("node", "distance", "n_paths")
 
 
 def hub_distances(
@@ -119,10 +119,9 @@ def hub_distances(
 ) -> DataFrame:
     """Find how many links each page needs to reach the most linked pages, in one backward search."""
     graph = _table_graph(spark, data_dir)
-    in_degrees = graph.links.groupBy(F.col("dst").alias("origin")).count()
-    hubs = in_degrees.orderBy(F.desc("count"), "origin").limit(n_hubs)
-    levels = search_levels(graph.reversed(), hubs, max_distance=max_links)
-    return read_together(levels).select(F.col("origin").alias("hub"), "node", "distance")
+    most_linked = graph.links.groupBy("dst").count().orderBy(F.desc("count"), "dst").take(n_hubs)
+    distances = distances_from_many(graph.reversed(), [row.dst for row in most_linked], max_links)
+    return distances.withColumnRenamed("origin", "hub")
 
 
 def run_shortest_path(
@@ -147,8 +146,3 @@ def run_shortest_path(
 
 def _table_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(distinct_links(read_adjacency(spark, data_dir)))
-
-
-def _origin(graph: Graph, page: int) -> DataFrame:
-    one_row = graph.links.sparkSession.range(1, numPartitions=1)
-    return one_row.select(F.lit(page).cast("bigint").alias("origin"))

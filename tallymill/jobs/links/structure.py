@@ -49,9 +49,9 @@ def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group pages into islands, each named by its smallest id, ignoring the links' direction."""
-    listed = store(listed_links(read_adjacency(spark, data_dir))).frame
-    nodes = node_degrees(listed).select("node")
-    labelled = store(connected_components(nodes, listed.dropna())).frame
+    pairs = read_adjacency(spark, data_dir).select(F.col("page").alias("src"), F.explode_outer("targets").alias("dst"))
+    # A page without targets gets a link to itself, which keeps it in the graph.
+    labelled = connected_components(store(pairs.withColumn("dst", F.coalesce("dst", "src"))).frame)
     islands = labelled.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("n_nodes")
     )

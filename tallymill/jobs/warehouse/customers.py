@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.medians import exact_median
+from tallymill.operators.joins import join_lookup
+from tallymill.operators.medians import exact_median, median_of_list
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.plans.lineage import store
 from tallymill.sources.tables import read_table
 
+MOST_GATHERED = 50_000
+
 
 def purchase_flags(customers: DataFrame, methods: DataFrame, purchases: DataFrame) -> DataFrame:
     """Whether each customer has a method, a purchase and a refund. Each side has one row per id."""
@@ -19,21 +22,18 @@ def purchase_flags(customers: DataFrame, methods: DataFrame, purchases: DataFram
     return known.join(owners, "custid", "left").join(buyers, "custid", "left").fillna(0)
 
 
-def spend_profiles(purchases: DataFrame) -> DataFrame:
-    """Each buyer's number of purchases, their total and exact median, and the most visited place."""
-    paid = purchases.dropna(subset=["custid", "amount"])
-    histogram = store(paid.groupBy("custid", "amount").agg(F.count("*").alias("n"))).frame
-    totals = histogram.groupBy("custid").agg(
-        F.sum("n").alias("n_purchases"),
-        F.sum(F.col("amount") * F.col("n")).cast("decimal(17,2)").alias("total_amount"),
-    )
-    medians = exact_median(histogram, ["custid"], "amount", "n", band_width=1000)
-    visits = paid.dropna(subset=["amenid"]).groupBy("custid", "amenid").count()
-    favourites = top_k_per_group(visits, ["custid"], [F.desc("count"), F.asc("amenid")], 1)
-    return (
-        totals.join(medians.withColumnRenamed("median", "median_amount"), "custid")
-        .join(favourites.select("custid", F.col("amenid").alias("favourite_amenid")), "custid", "left")
-    )
+def spend_profiles(purchases: DataFrame, most_gathered: int = MOST_GATHERED) -> DataFrame:
+    """Each buyer's number of purchases, their total and exact median, and the most visited place.
+
+    Buyers are counted first. The purchases of an ordinary buyer are gathered in one task, which is
+    fastest; a buyer with more than ``most_gathered`` is worked out from counts instead.
+    """
+    paid = purchases.dropna(subset=["custid", "amount"]).select("custid", "amenid", "amount")
+    heavy = store(paid.groupBy("custid").count().where(F.col("count") > most_gathered))
+    if not heavy.n_rows:
+        return _profiles_from_rows(paid)
+    ordinary, frequent = (join_lookup(paid, heavy, ["custid"], how) for how in ("left_anti", "left_semi"))
+    return _profiles_from_rows(ordinary).unionByName(_profiles_from_counts(frequent))
 
 
 def customer_purchase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,27 @@ def customer_purchase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each buyer's number of purchases, total, median and favourite place."""
     return spend_profiles(read_table(spark, data_dir, "purchases"))
+
+
+def _profiles_from_rows(paid: DataFrame) -> DataFrame:
+    # Lists do not shrink when they are combined, so the plain rows are shuffled.
+    by_buyer = paid.repartition("custid").groupBy("custid")
+    return by_buyer.agg(
+        F.count("*").alias("n_purchases"),
+        F.sum("amount").alias("total_amount"),
+        median_of_list(F.collect_list("amount")).alias("median_amount"),
+        F.mode("amenid", deterministic=True).alias("favourite_amenid"),
+    )
+
+
+def _profiles_from_counts(paid: DataFrame) -> DataFrame:
+    histogram = store(paid.groupBy("custid", "amount").agg(F.count("*").alias("n"))).frame
+    totals = histogram.groupBy("custid").agg(
+        F.sum("n").alias("n_purchases"),
+        F.sum(F.col("amount") * F.col("n")).cast("decimal(17,2)").alias("total_amount"),
+    )
+    medians = exact_median(histogram, ["custid"], "amount", "n", band_width=100)
+    visits = paid.dropna(subset=["amenid"]).groupBy("custid", "amenid").count()
+    favourites = top_k_per_group(visits, ["custid"], [F.desc("count"), F.asc("amenid")], 1)
+    profiles = totals.join(medians, "custid").join(favourites, "custid", "left")
+    return profiles.selectExpr(*totals.columns, "median AS median_amount", "amenid AS favourite_amenid")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import is_finite
-from tallymill.jobs.weather.readings import HIGH, TENTHS, corrected_readings
+from tallymill.jobs.weather.readings import HIGH, TENTHS, current_values, on_real_days
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import greatest_per_key
+from tallymill.plans.lineage import store
 from tallymill.sinks.files import write_csv
 from tallymill.sources.files import read_csv
 from tallymill.sources.schemas import DELIVERED_OBSERVATION, STATION_HIGH
@@ -32,15 +33,16 @@ def anomalies(history: DataFrame) -> DataFrame:
 
 def new_history_rows(observations: DataFrame, history: DataFrame) -> DataFrame:
     """The corrected highs that the history lacks, at each station's latest known position."""
-    highs = corrected_readings(observations, HIGH).select(
-        "station",
-        F.col("day").alias("obs_date"),
-        (F.col("obs_value") / TENTHS).cast("float").alias("tmax"),
+    current = on_real_days(current_values(observations, high=HIGH))
+    highs = store(
+        current.select("station", F.col("day").alias("obs_date"), (F.col("high") / TENTHS).cast("float").alias("tmax")),
+        first_day=F.min("obs_date"),
     )
+    # Fresh readings meet only the end of a long history, and this filter reaches the scan.
+    overlap = history.where(F.col("obs_date") >= F.lit(highs.measures["first_day"]))
+    missing = highs.frame.join(overlap.select("station", "obs_date").distinct(), ["station", "obs_date"], "left_anti")
     located = history.where(F.col("obs_date").isNotNull() & is_finite(*POSITION))
     positions = greatest_per_key(located, ["station"], ["obs_date", *POSITION]).drop("obs_date")
-    known_days = history.select("station", "obs_date").distinct()
-    missing = highs.join(known_days, ["station", "obs_date"], "left_anti")
     return join_lookup(missing, positions, ["station"]).select("station", "obs_date", *POSITION, "tmax")
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import parse_date
-from tallymill.operators.ranking import greatest_per_key
+from tallymill.functions.times import parse_compact_date
 from tallymill.plans.barriers import with_column_once
 from tallymill.sinks.files import write_json
 from tallymill.sources.files import read_csv
@@ -29,7 +28,7 @@ def is_kind(*kinds: str) -> Column:
 
 def observation_day() -> Column:
     """``obs_date`` as a date; null if it is no real yyyyMMdd date."""
-    return parse_date(F.col("obs_date"), "yyyyMMdd")
+    return parse_compact_date(F.col("obs_date"))
 
 
 def usable_readings(observations: DataFrame, *kinds: str) -> DataFrame:
@@ -38,14 +37,23 @@ def usable_readings(observations: DataFrame, *kinds: str) -> DataFrame:
     return observations.where(PASSED_QUALITY_CHECK).where(usable)
 
 
-def corrected_readings(observations: DataFrame, *kinds: str) -> DataFrame:
-    """One usable reading per station, real ``day`` and kind: the latest, then the greatest."""
-    latest = greatest_per_key(
-        usable_readings(observations, *kinds),
-        ["station", "obs_date", "observation"],
-        ["arrived", "obs_value"],
-    )
-    return with_column_once(latest, "day", observation_day()).where(F.col("day").isNotNull())
+def current_values(observations: DataFrame, **kinds: str) -> DataFrame:
+    """Per ``station`` and ``obs_date``, a column for each named kind with its current usable value.
+
+    That is the latest to arrive, then the greatest. Arrival and value are packed into one long
+    that sorts the same way, because the maximum of a struct would make Spark sort all readings.
+    """
+    half = 2**32
+    version = F.unix_date("arrived").cast("bigint") * half + (F.col("obs_value").cast("bigint") + half // 2)
+    current = [
+        (F.pmod(F.max(F.when(is_kind(kind), version)), half) - half // 2).alias(name) for name, kind in kinds.items()
+    ]
+    return usable_readings(observations, *kinds.values()).groupBy("station", "obs_date").agg(*current)
+
+
+def on_real_days(rows: DataFrame) -> DataFrame:
+    """The rows whose ``obs_date`` is a real date, with that date as ``day``."""
+    return with_column_once(rows, "day", observation_day()).where(F.col("day").isNotNull())
 
 
 def country_highs(observations: DataFrame, country: str) -> DataFrame:
@@ -60,22 +68,14 @@ def country_highs(observations: DataFrame, country: str) -> DataFrame:
 
 def monthly_climate(observations: DataFrame) -> DataFrame:
     """Each station's mean and extreme temperatures and its precipitation per month."""
-    high, low, precipitation = (
-        F.when(is_kind(kind), F.col("obs_value")) for kind in (HIGH, LOW, PRECIPITATION)
-    )
-    # One bit per day of the month counts the distinct days without a further shuffle.
-    days_seen = F.bit_or(F.expr("shiftleft(1L, dayofmonth(day))"))
-    return (
-        corrected_readings(observations, HIGH, LOW, PRECIPITATION)
-        .groupBy("station", F.substring("obs_date", 1, 6).alias("month"))
-        .agg(
-            F.bit_count(days_seen).cast("bigint").alias("n_days"),
-            (F.avg(high) / TENTHS).alias("mean_tmax"),
-            (F.max(high) / TENTHS).alias("highest"),
-            (F.avg(low) / TENTHS).alias("mean_tmin"),
-            (F.min(low) / TENTHS).alias("lowest"),
-            (F.sum(precipitation) / TENTHS).alias("total_prcp"),
-        )
+    days = on_real_days(current_values(observations, high=HIGH, low=LOW, precipitation=PRECIPITATION))
+    return days.groupBy("station", F.substring("obs_date", 1, 6).alias("month")).agg(
+        F.count("*").alias("n_days"),
+        (F.avg("high") / TENTHS).alias("mean_tmax"),
+        (F.max("high") / TENTHS).alias("highest"),
+        (F.avg("low") / TENTHS).alias("mean_tmin"),
+        (F.min("low") / TENTHS).alias("lowest"),
+        (F.sum("precipitation") / TENTHS).alias("total_prcp"),
     )
 
 

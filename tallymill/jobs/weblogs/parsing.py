@@ -11,8 +11,11 @@ from tallymill.functions.text import matches_whole, space_field
 from tallymill.functions.times import parse_utc
 from tallymill.plans.barriers import with_column_once
 
+# The same as \S+, which the JVM matches three times slower.
+_TOKEN = r"[^ \t\n\x0B\f\r]+"
+
 # The common log format up to its last field, the bytes, and the format of its time.
-BEFORE_BYTES = r'\S+ - - \[\S+ [+-]\d+\] "[A-Z]+ \S+ HTTP/\d\.\d" \d+ '
+BEFORE_BYTES = rf'{_TOKEN} - - \[{_TOKEN} [+-]\d+\] "[A-Z]+ {_TOKEN} HTTP/\d\.\d" \d+ '
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
 

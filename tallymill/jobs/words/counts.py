@@ -14,7 +14,7 @@ from tallymill.functions.text import word_pieces
 from tallymill.operators.ranking import top_k
 from tallymill.sinks.files import write_text
 from tallymill.sources.files import read_lines, spread_if_uneven
-from tallymill.sources.tables import read_table, table_path
+from tallymill.sources.tables import read_table, spread_if_few_files
 
 SEPARATORS = {"space": " ", "tab": "\t"}
 
@@ -53,7 +53,8 @@ def frequent_words(rows: DataFrame, text: str, share: float, error: float) -> Da
             F.count("*").alias("n"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row when there are no words; combining nothing would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n").alias("total_words"),
     )
@@ -93,5 +94,4 @@ def run_word_count(
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = read_table(spark, data_dir, "documents").select("text")
-    return spread_if_uneven(texts, table_path(data_dir, "documents"))
+    return spread_if_few_files(read_table(spark, data_dir, "documents").select("text"))

@@ -5,7 +5,7 @@ executor costs at most the current step.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import count
 from typing import NamedTuple
@@ -13,14 +13,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.copies import union_all
 from tallymill.operators.joins import join_lookup
-from tallymill.plans.lineage import Stored, read_together, store
+from tallymill.plans.lineage import Stored, combine, store
 from tallymill.session import shuffle_partitions
 from tallymill.storage.catalog import Namespace
 
 _MOST_LINKS_PER_BUCKET = 20_000_000
 _MOST_BUCKETS = 100_000
 _SLICES_PER_BUCKET = 4
+_SEARCHES_PER_PASS = 63
+_STEPS_PER_ORDER = 4
+_TAIL_RATIO = 100
 
 
 class Graph:
@@ -35,6 +39,15 @@ class Graph:
         turned = self.links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         return Graph(self._stored.narrowed(turned))
 
+    def without_links_into(self, nodes: Stored) -> "Graph":
+        """The graph without the links that lead to one of these ``node``s."""
+        targets = nodes.narrowed(nodes.frame.select(F.col("node").alias("dst")))
+        return Graph(join_lookup(self.links, targets, ["dst"], "left_anti"))
+
+    def single_node(self, node: int) -> DataFrame:
+        """One row with this ``node``, to start a search from."""
+        return self.links.sparkSession.range(1, numPartitions=1).select(F.lit(node).cast("bigint").alias("node"))
+
     def follow(self, nodes: Stored) -> DataFrame:
         """The links that leave each ``node``, with that node's other columns.
 
@@ -81,67 +94,89 @@ class Carried(NamedTuple):
 
 def search_levels(
     graph: Graph,
-    origins: DataFrame,
-    carried: Mapping[str, Carried] | None = None,
+    origin: int,
+    carried: Mapping[str, Carried],
     max_distance: int | None = None,
     destination: int | None = None,
 ) -> list[Stored]:
-    """Breadth-first search from every ``origin`` at once; level d holds the nodes d links away.
+    """Breadth-first search; level d holds the ``node``s at ``distance`` d, with the ``carried`` values.
 
-    Rows are ``origin``, ``node``, ``distance`` and the ``carried`` values. Only the newest level
-    is expanded, and arrivals are combined before the shuffle, so a node with very many incoming
-    links costs one row per task. The search ends when nothing new is reached, at ``max_distance``
-    or with the level that holds ``destination``, which has the measure ``arrived``.
+    Only the newest level is expanded, and arrivals are combined before the shuffle, so a node with
+    very many incoming links costs one row per task. The search ends when nothing new is reached,
+    at ``max_distance``, or with the level that holds ``destination``, whose measure ``arrived`` is true.
     """
-    carried = carried or {}
-    pair = ["origin", "node"]
     arrived = F.count_if(F.col("node") == F.lit(destination)) > 0
-
-    def stored_level(nodes: DataFrame, distance: int) -> Stored:
-        return store(nodes.withColumn("distance", F.lit(distance)), arrived=arrived)
-
-    start = [F.lit(value.at_origin).cast("bigint").alias(name) for name, value in carried.items()]
+    start = {name: F.lit(value.at_origin).cast("bigint") for name, value in carried.items()}
     combined = [value.combine.alias(name) for name, value in carried.items()]
-    levels = [stored_level(origins.select("origin", F.col("origin").alias("node"), *start), 0)]
+    levels = [store(graph.single_node(origin).withColumns({**start, "distance": F.lit(0)}), arrived=arrived)]
+    reachable_again = levels.copy()
     for distance in count(1) if max_distance is None else range(1, max_distance + 1):
-        if levels[-1].measures["arrived"] or not levels[-1].n_rows:
+        frontier = levels[-1]
+        if frontier.measures["arrived"] or not frontier.n_rows:
             break
-        arrivals = graph.follow(levels[-1]).withColumnRenamed("dst", "node")
-        reached = arrivals.groupBy(pair).agg(*combined) if combined else arrivals.select(pair).distinct()
-        levels.append(stored_level(reached.join(read_together(levels), pair, "left_anti"), distance))
+        reached = graph.follow(frontier).groupBy(F.col("dst").alias("node")).agg(*combined)
+        new = reached.join(combine(reachable_again).frame, "node", "left_anti")
+        levels.append(store(new.withColumn("distance", F.lit(distance)), arrived=arrived))
+
+        visited = combine(reachable_again)
+        if max_distance is None and 0 < levels[-1].n_rows * _TAIL_RATIO < visited.n_rows:
+            # A long, thin tail may follow. Without the links into visited nodes, its steps are tiny.
+            graph, reachable_again = graph.without_links_into(visited), []
+        reachable_again.append(levels[-1])
     return levels
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with a ``label`` that it shares with exactly the nodes it is connected to.
+def distances_from_many(graph: Graph, origins: Sequence[int], max_distance: int) -> DataFrame:
+    """``origin``, ``node`` and ``distance`` for everything within ``max_distance`` links of each origin.
+
+    Up to 63 searches share their passes over the links: a node has one row, whose ``bits`` say
+    which of them have just reached it (Then et al., 2014).
+    """
+    if len(origins) > _SEARCHES_PER_PASS:
+        batches = (origins[i : i + _SEARCHES_PER_PASS] for i in range(0, len(origins), _SEARCHES_PER_PASS))
+        return union_all(distances_from_many(graph, batch, max_distance) for batch in batches)
+
+    numbered = F.posexplode(F.lit(list(origins)).cast("array<bigint>")).alias("bit", "origin")
+    start = graph.links.sparkSession.range(1, numPartitions=1).select(numbered)
+    levels = [store(start.selectExpr("origin AS node", "shiftleft(1L, bit) AS bits", "0 AS distance"))]
+    for distance in range(1, max_distance + 1):
+        if not levels[-1].n_rows:
+            break
+        arriving = graph.follow(levels[-1]).selectExpr("dst AS node", "bits", "0L AS known")
+        known = combine(levels).frame.selectExpr("node", "0L AS bits", "bits AS known")
+        new = arriving.union(known).groupBy("node").agg(F.expr("bit_or(bits) & ~bit_or(known)").alias("bits"))
+        levels.append(store(new.where(F.col("bits") != 0).withColumn("distance", F.lit(distance))))
+    reached = combine(levels).frame.select("*", numbered).where(F.getbit("bits", "bit") == 1)
+    return reached.select("origin", "node", "distance")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the links with a ``label`` that it shares with exactly those connected to it.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    first of its neighbourhood in a fresh random order. The graph shrinks by a constant factor per
-    step, so the number of steps is logarithmic even for one long chain.
+    first of its neighbourhood in a random order. The graph shrinks geometrically, so the number
+    of steps is logarithmic even for one long chain. The merges are then chained from last to first.
     """
-    merges = list(_contract(links))
-    if not merges:
-        return nodes.select("node", F.col("node").alias("label"))
-    labels: DataFrame | Stored = merges.pop()
-    for earlier in [*(merge.frame for merge in reversed(merges)), nodes.withColumn("label", F.col("node"))]:
-        labels = _relabelled(earlier, "label", labels)
-    return labels.select("node", "label")
+    *merges, labels = _contract(links)
+    for earlier in reversed(merges):
+        labels = store(_relabelled(earlier.frame, "label", labels))
+    return labels.frame.select("node", "label")
 
 
 def _contract(links: DataFrame) -> Iterator[Stored]:
     """Step by step, the ``label`` that each ``node`` merges into, until no link is left."""
-    remaining = store(_undirected(links))
     for step in count():
-        if not remaining.n_rows:
-            return
-        both_ways = remaining.frame.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-        place = {name: F.xxhash64(F.lit(step), name) for name in ("node", "neighbour")}
+        # An order is kept for a few steps, in which its first nodes swallow ever larger regions.
+        place = {name: F.xxhash64(F.lit(step // _STEPS_PER_ORDER), name) for name in ("node", "neighbour")}
+        both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
         first = both_ways.groupBy("node").agg(F.min_by("neighbour", place["neighbour"]).alias("neighbour"))
         label = F.when(place["neighbour"] < place["node"], F.col("neighbour")).otherwise(F.col("node"))
         merge = store(first.select("node", label.alias("label")))
         yield merge
-        moved = _relabelled(_relabelled(remaining.frame, "src", merge), "dst", merge)
-        remaining = store(_undirected(moved))
+        remaining = store(_undirected(_relabelled(_relabelled(links, "src", merge), "dst", merge)))
+        if not remaining.n_rows:
+            return
+        links = remaining.frame
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -149,11 +184,10 @@ def _undirected(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame | Stored) -> DataFrame:
+def _relabelled(rows: DataFrame, column: str, labels: Stored) -> DataFrame:
     """Replace the nodes in ``column`` by their labels; a node without one stays itself."""
-    stored = labels if isinstance(labels, Stored) else store(labels)
-    renamed = stored.frame.select(F.col("node").alias(column), F.col("label").alias("new_label"))
-    joined = join_lookup(rows, stored.narrowed(renamed), [column], "left")
+    renamed = labels.frame.select(F.col("node").alias(column), F.col("label").alias("new_label"))
+    joined = join_lookup(rows, labels.narrowed(renamed), [column], "left")
     return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
 
 

@@ -12,7 +12,10 @@ from tallymill.session import shuffle_partitions
 
 # The sample only decides how rows are spread over tasks; every row is joined either way.
 _SAMPLE_SHARE = 0.01
-_LEAST_SAMPLED_PER_SLICE = 10
+_LEAST_SAMPLED = 10
+
+# Slices reach their tasks by hash, so they must be small for the load to even out.
+_SLICES_PER_HOT_SHARE = 8
 
 
 def row_salt(rows: DataFrame) -> Column:
@@ -51,7 +54,7 @@ def join_stream_lookup(
         return stream.join(F.broadcast(stored.frame), list(on), how)
     scattered = stream.withColumn("slice", F.pmod(row_salt(stream), n_slices).cast("int"))
     copied = stored.frame.withColumn("slice", F.explode(F.lit(list(range(n_slices)))))
-    return scattered.join(copied, [*on, "slice"], how).drop("slice")
+    return scattered.join(copied.hint("merge"), [*on, "slice"], how).drop("slice")
 
 
 def salted_join(
@@ -59,19 +62,20 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which no key is left to a single task.
 
-    A key with more than a task's fair share of the rows is cut into slices on its heavy side, and
+    A key with more than half a task's fair share of rows is cut into slices on its heavy side, and
     its partners are copied to each slice. ``how`` is inner, left, left_semi or left_anti; only an
     inner join may be sliced on the right too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of the kind {how!r}.")
     hot = _hot_keys(left, right, on, slice_right=how == "inner")
-    if hot is None:
-        return left.join(right, list(on), how)
-    slices = ["left_slice", "right_slice"]
-    left_sliced = _slice(left, hot, on, scatter="left_slice", copy="right_slice")
-    right_sliced = _slice(right, hot, on, scatter="right_slice", copy="left_slice")
-    return left_sliced.join(right_sliced, [*on, *slices], how).drop(*slices)
+    slices = []
+    if hot is not None:
+        slices = ["left_slice", "right_slice"]
+        left = _slice(left, hot, on, scatter="left_slice", copy="right_slice")
+        right = _slice(right, hot, on, scatter="right_slice", copy="left_slice")
+    # Without the hint, Spark would judge a side by its compressed files and might broadcast it.
+    return left.join(right.hint("merge"), [*on, *slices], how).drop(*slices)
 
 
 def _hot_keys(
@@ -79,7 +83,7 @@ def _hot_keys(
 ) -> DataFrame | None:
     """The hot keys with their number of slices per side: at most two keys per shuffle partition."""
     spark = left.sparkSession
-    most_slices = 2 * shuffle_partitions(spark)
+    most_hot = 2 * shuffle_partitions(spark)
     key = F.struct(*on).alias("hot_key")
     keys = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     counts = (
@@ -87,18 +91,18 @@ def _hot_keys(
         .rollup("hot_key")
         .agg(F.count("*").alias("n"), F.count_if("is_left").alias("n_left"))
         .orderBy(F.desc("n"))
-        .take(most_slices + 1)
+        .take(most_hot + 1)
     )
     total = max((row.n for row in counts), default=0)
-    per_slice = max(total / most_slices, _LEAST_SAMPLED_PER_SLICE)
+    hot_share = max(total / most_hot, _LEAST_SAMPLED)
 
     def slices(n: int) -> int:
-        return max(math.ceil(n / per_slice), 1)
+        return math.ceil(_SLICES_PER_HOT_SHARE * n / hot_share) if n > hot_share else 1
 
     hot = [
         (row.hot_key, slices(row.n_left), slices(row.n - row.n_left) if slice_right else 1)
         for row in counts
-        if row.hot_key is not None and row.n > per_slice
+        if row.hot_key is not None and row.n > hot_share
     ]
     schema = T.StructType([keys.schema["hot_key"]])
     schema.add("n_left_slice", "integer").add("n_right_slice", "integer")

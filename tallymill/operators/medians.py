@@ -1,11 +1,18 @@
-"""Exact medians that never bring a group's values together."""
+"""Exact medians."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def median_of_list(values: Column) -> Column:
+    """The median of a non-empty array without nulls, for groups that are known to be small."""
+    n = F.size(values)
+    middle = F.slice(F.sort_array(values), F.shiftright(n + 1, 1), 2 - n % 2)
+    return (F.element_at(middle, 1) + F.element_at(middle, -1)).cast("double") / 2
+
+
 def exact_median(
     histogram: DataFrame, group: Sequence[str], value: str, count: str, band_width: float
 ) -> DataFrame:

@@ -23,7 +23,7 @@ class Stored:
     """A result that lies in shared storage, with what was measured while it was written."""
 
     frame: DataFrame
-    path: str
+    paths: tuple[str, ...]
     n_rows: int
     n_bytes: int
     measures: Mapping[str, Any]
@@ -57,17 +57,24 @@ def store(frame: DataFrame, **measures: Column) -> Stored:
     seen = observation.get
     return Stored(
         frame=spark.read.schema(frame.schema).parquet(path),
-        path=path,
+        paths=(path,),
         n_rows=seen["n_rows"],
         n_bytes=seen["n_bytes"] or 0,
         measures={name: seen[name] for name in measures},
     )
 
 
-def read_together(parts: Sequence[Stored]) -> DataFrame:
-    """Results with the same columns as a single scan, where a union would grow with every part."""
+def combine(parts: Sequence[Stored]) -> Stored:
+    """Results as they were written, with equal columns, as one scan; a union would grow with every part."""
     first = parts[0].frame
-    return first.sparkSession.read.schema(first.schema).parquet(*(part.path for part in parts))
+    paths = tuple(path for part in parts for path in part.paths)
+    return Stored(
+        frame=first.sparkSession.read.schema(first.schema).parquet(*paths),
+        paths=paths,
+        n_rows=sum(part.n_rows for part in parts),
+        n_bytes=sum(part.n_bytes for part in parts),
+        measures={},
+    )
 
 
 def _row_bytes(schema: T.StructType) -> Column:

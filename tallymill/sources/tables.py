@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, each a file or folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.sources.schemas import TABLES
 
@@ -13,3 +14,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of the named table."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def spread_if_few_files(table: DataFrame) -> DataFrame:
+    """Deal a table's rows out to all cores if it has too few row groups to keep them busy.
+
+    This pays only before costly work on each row. Counting the rows per task reads no column.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if len(table.inputFiles()) >= cores:
+        return table
+    total, largest = table.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    return table.repartition(cores) if total and largest > 2 * total / cores else table

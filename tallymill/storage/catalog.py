@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tallymill.storage.folders import exists, make_folder, qualified, scratch_path
 
+# Dropping a schema removes its own folder, so that folder lies beside the tables, not above them.
+_SCHEMA_FOLDER = "/_schema"
+
 
 def quote_name(name: str) -> str:
     """A name as a Spark SQL identifier."""
@@ -58,12 +61,13 @@ class Table:
             f"USING {self.spec.format} OPTIONS ({listed}) {layout} "
             f"LOCATION {quote_text(self.folder)}"
         )
-        self.sync_partitions()
+        self._sync()
 
-    def sync_partitions(self) -> None:
-        """Bring the catalog's list of partitions in line with the folders that exist."""
+    def _sync(self) -> None:
+        """Bring the catalog and the session's cached file list in line with the folder."""
         if self.spec.partition_by:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
@@ -74,7 +78,7 @@ class Table:
         """Make ``rows`` the whole content of the table."""
         partitions = [self.spec.partition_by] if self.spec.partition_by else []
         _overwrite(self._in_table_order(rows), self.folder, self.spec, partitions)
-        self.sync_partitions()
+        self._sync()
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others untouched."""
@@ -102,13 +106,17 @@ class Namespace:
     """A schema in the catalog whose tables lie in subfolders of one location."""
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
-        """Create the schema if absent. The location defaults to ``<warehouse folder>/<name>``."""
+        """Create the schema if absent.
+
+        The location defaults to the one it was created with, or else ``<warehouse folder>/<name>``.
+        """
         self.spark = spark
         self.name = name
-        default = f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
-        self.location = qualified(spark, location or default)
-        # Dropping a schema removes its own folder, so that folder must not hold the tables.
-        own_folder = quote_text(f"{self.location}/_schema")
+        known = self._known_location()
+        self.location = qualified(spark, location or known or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}")
+        if known and known != self.location:
+            raise ValueError(f"The namespace {name} already lies in {known}.")
+        own_folder = quote_text(self.location + _SCHEMA_FOLDER)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(name)} LOCATION {own_folder}")
 
     @classmethod
@@ -171,6 +179,12 @@ class Namespace:
         """Forget the schema with all its tables and views; their files stay."""
         self.spark.sql(f"DROP SCHEMA IF EXISTS {quote_name(self.name)} CASCADE")
 
+    def _known_location(self) -> str | None:
+        if not self.spark.catalog.databaseExists(quote_name(self.name)):
+            return None
+        own_folder = self.spark.catalog.getDatabase(quote_name(self.name)).locationUri
+        return own_folder.removesuffix(_SCHEMA_FOLDER) if own_folder.endswith(_SCHEMA_FOLDER) else None
+
     def _folder(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.name}"
 

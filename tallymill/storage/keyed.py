@@ -1,15 +1,18 @@
-"""Upserts into partitioned tables, written as joins and partition overwrites."""
+"""Upserts into partitioned tables, written as an aggregate and a partition overwrite."""
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import greatest_per_key
-from tallymill.plans.lineage import store
 from tallymill.storage.catalog import Namespace, TableSpec, clustered
 from tallymill.storage.folders import OwnFolder, child_names, read_note, write_note
 
+_NULL_PARTITION = ""
+
 
 @dataclass(frozen=True)
 class KeyedSpec:
@@ -39,6 +42,7 @@ class KeyedTable:
         self._table = namespace.table(spec.table)
         self._partition = spec.table.partition_by
         self._columns = self._table.read().columns
+        self._unranked = [name for name in self._columns if name not in (*spec.key, *spec.precedence)]
         self._pending_note = f"{self._table.folder}/_pending_merge"
 
     def read(self) -> DataFrame:
@@ -48,78 +52,79 @@ class KeyedTable:
     def merge(self, delivery: DataFrame) -> None:
         """Upsert ``delivery``, which may repeat keys. Merging it again changes nothing."""
         self._publish_pending()
-        ranked = [*self._spec.key, *self._spec.precedence]
-        order = [*self._spec.precedence, *(c for c in self._columns if c not in ranked)]
-        incoming = greatest_per_key(delivery, self._spec.key, order).select(self._columns)
-        if not self._has_partitions():
-            self._table.replace_partitions(clustered(incoming, self._partition))
+        delivery = delivery.select(self._columns)
+        rivals = self._rivals(delivery) if self._has_partitions() else None
+        if rivals is None or rivals.isEmpty():
+            self._write(greatest_per_key(delivery, self._spec.key, [*self._spec.precedence, *self._unranked]))
             return
+        stage = OwnFolder(self._spark, self._table.folder, "_stage")
+        partitions = self._stage(self._contest(rivals, delivery), f"{stage.path}/rows")
+        write_note(self._spark, self._pending_note, json.dumps({"stage": stage.name, **partitions}))
+        self._publish_pending()
+        stage.remove()
 
-        changes = store(
-            self._changes(incoming),
-            entered=self._partitions_of(F.col("new")),
-            left=self._partitions_of(F.col("old")),
-        )
-        if changes.n_rows:
-            touched = changes.measures["entered"] + changes.measures["left"]
-            stage = OwnFolder(self._spark, self._table.folder, "_stage")
-            content = self._new_content(changes.frame, touched)
-            clustered(content, self._partition).write.parquet(f"{stage.path}/rows")
-            write_note(self._spark, self._pending_note, stage.name)
-            self._publish_pending()
-            stage.remove()
-
-    def _changes(self, incoming: DataFrame) -> DataFrame:
-        """Each incoming row that wins, as ``new``, beside the stored row it replaces, as ``old``."""
+    def _rivals(self, delivery: DataFrame) -> DataFrame:
+        """The stored rows of every partition that the delivery could change."""
         stored = self.read()
-        if not self._spec.keys_move:
-            kept = store(incoming, partitions=self._partitions_of(F.struct(self._partition)))
-            incoming = kept.frame
-            stored = stored.where(self._lies_in(kept.measures["partitions"]))
-
-        def keyed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(F.struct(*self._spec.key).alias("key"), F.struct("*").alias(name))
-
-        def precedence(name: str) -> Column:
-            return F.struct(F.lit(0), *(f"{name}.{column}" for column in self._spec.precedence))
-
-        replaces = (precedence("new") >= precedence("old")) & (F.col("new") != F.col("old"))
-        paired = keyed(incoming, "new").join(keyed(stored, "old"), "key", "left")
-        return paired.where(F.col("old").isNull() | replaces)
-
-    def _new_content(self, changes: DataFrame, touched: list) -> DataFrame:
-        """The touched partitions after the changes. Replaced rows remain, but are not ``live``."""
-        stored = self.read().where(self._lies_in(touched))
-        replaced = changes.where(F.col("old").isNotNull()).select("key", F.lit(False).alias("live"))
-        earlier = stored.join(replaced, F.struct(*self._spec.key) == replaced["key"], "left")
-        return earlier.select(*self._columns, F.col("live").isNull().alias("live")).unionByName(
-            changes.select("new.*", F.lit(True).alias("live"))
+        concerned = delivery.select(self._partition)
+        if self._spec.keys_move:
+            # Only hashes of the keys travel. A collision merely reads one partition too many.
+            key_hash = F.xxhash64(*self._spec.key).alias("key_hash")
+            delivered = delivery.select(key_hash).distinct()
+            holders = join_lookup(stored.select(key_hash, self._partition), delivered, ["key_hash"], "left_semi")
+            concerned = concerned.union(holders.select(self._partition))
+        (labels,) = concerned.agg(F.collect_set(_label(self._partition))).first()
+        return stored.where(_label(self._partition).isin(labels))
+
+    def _contest(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
+        """Each key's winning row, whether that is a change, and the partition it ``came_from``."""
+        key, precedence = self._spec.key, self._spec.precedence
+        values = F.struct(*precedence, *self._unranked)
+        is_stored = ~F.col("is_new")
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(delivery.withColumn("is_new", F.lit(True)))
+        decided = both.groupBy(*key).agg(
+            F.max(F.struct(*precedence, "is_new", *self._unranked)).alias("winner"),
+            F.max(F.when(is_stored, values)).alias("before"),
+            F.max(F.when(is_stored, _label(self._partition))).alias("came_from"),
+        )
+        winners = decided.select(*key, "winner.*", "before", "came_from")
+        return winners.select(*self._columns, (~values.eqNullSafe(F.col("before"))).alias("is_change"), "came_from")
+
+    def _stage(self, winners: DataFrame, folder: str) -> dict[str, list[str]]:
+        """Write the winners, and name the partitions that must be rewritten and emptied."""
+        partition, is_change = _label(self._partition), F.col("is_change")
+        observation = Observation()
+        observed = winners.observe(
+            observation,
+            F.collect_set(partition).alias("filled"),
+            F.collect_set(F.when(is_change, partition)).alias("entered"),
+            F.collect_set(F.when(is_change, F.col("came_from"))).alias("left"),
         )
+        observed.select(self._columns).write.parquet(folder)
+        seen = {name: set(labels) for name, labels in observation.get.items()}
+        changed = seen["entered"] | seen["left"]
+        return {"rewritten": sorted(changed & seen["filled"]), "emptied": sorted(changed - seen["filled"])}
 
     def _publish_pending(self) -> None:
         """Copy the noted stage into the table. Doing so twice is harmless."""
-        stage_name = read_note(self._spark, self._pending_note)
-        if not stage_name:
+        note = read_note(self._spark, self._pending_note)
+        if not note:
             return
-        staged = self._spark.read.parquet(f"{self._table.folder}/{stage_name}/rows")
-        self._table.replace_partitions(staged.where("live"))
-        if self._spec.keys_move:
-            occupancy = staged.groupBy(self._partition).agg(F.max("live").alias("live"))
-            for emptied in occupancy.where(~F.col("live")).collect():
-                self._table.clear_partition(emptied[self._partition])
+        pending = json.loads(note)
+        if pending["rewritten"]:
+            staged = self._spark.read.parquet(f"{self._table.folder}/{pending['stage']}/rows")
+            self._write(staged.where(_label(self._partition).isin(pending["rewritten"])))
+        for label in pending["emptied"]:
+            self._table.clear_partition(None if label == _NULL_PARTITION else label)
         write_note(self._spark, self._pending_note, "")
 
-    def _has_partitions(self) -> bool:
-        names = child_names(self._spark, self._table.folder)
-        return any(name.startswith(f"{self._partition}=") for name in names)
-
-    def _partitions_of(self, row: Column) -> Column:
-        """The labels of the partitions that the rows fall into: one entry per folder at most."""
-        return F.collect_set(F.when(row.isNotNull(), _label(row[self._partition])))
+    def _write(self, rows: DataFrame) -> None:
+        self._table.replace_partitions(clustered(rows, self._partition))
 
-    def _lies_in(self, labels: list) -> Column:
-        return _label(F.col(self._partition)).isin(labels)
+    def _has_partitions(self) -> bool:
+        return any(name.startswith(f"{self._partition}=") for name in child_names(self._spark, self._table.folder))
 
 
-def _label(partition: Column) -> Column:
-    return F.coalesce(partition.cast("string"), F.lit(""))
+def _label(partition: str) -> Column:
+    """A partition's value as text. A set of labels has at most one entry per folder of the table."""
+    return F.coalesce(F.col(partition).cast("string"), F.lit(_NULL_PARTITION))

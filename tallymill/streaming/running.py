@@ -65,7 +65,7 @@ def for_each_batch(
     def handle_stored(batch: DataFrame, batch_no: int) -> None:
         stored = store(batch)
         if stored.n_rows:
-            handle(spark.read.schema(batch.schema).parquet(stored.path), batch_no)
+            handle(spark.read.schema(batch.schema).parquet(*stored.paths), batch_no)
 
     return rows.writeStream.foreachBatch(handle_stored)
 

@@ -12,14 +12,7 @@ from tallymill.jobs.comments.parsing import parse_comments
 from tallymill.jobs.pageviews.leaders import top_article
 from tallymill.jobs.pageviews.parsing import ENGLISH, hourly_file_records
 from tallymill.jobs.warehouse.purchases import one_value_per_id
-from tallymill.jobs.weather.readings import (
-    HIGH,
-    LOW,
-    TENTHS,
-    is_kind,
-    observation_day,
-    usable_readings,
-)
+from tallymill.jobs.weather.readings import HIGH, LOW, TENTHS, current_values, observation_day
 from tallymill.operators.joins import join_stream_lookup
 from tallymill.sources.files import read_csv
 from tallymill.sources.schemas import DELIVERED_OBSERVATION, PAYMENT_METHOD, PURCHASE
@@ -85,17 +78,9 @@ def keep_station_ranges(
     Both readings share one row of state. A reading thus waits for its partner without a join of
     two streams, and a correction replaces it in place.
     """
-    version = F.struct("arrived", "obs_value")
-    high, low = (F.max(F.when(is_kind(kind), version))["obs_value"] for kind in (HIGH, LOW))
-    ranges = (
-        usable_readings(observations, HIGH, LOW)
-        .groupBy("station", "obs_date")
-        .agg(
-            (high / TENTHS).alias("tmax"),
-            (low / TENTHS).alias("tmin"),
-            ((high.cast("bigint") - low) / TENTHS).alias("range"),
-        )
-    )
+    high, low = F.col("high"), F.col("low")
+    in_degrees = {"tmax": high / TENTHS, "tmin": low / TENTHS, "range": (high - low) / TENTHS}
+    ranges = current_values(observations, high=HIGH, low=LOW).withColumns(in_degrees).drop("high", "low")
     paired = ranges.where(F.col("range").isNotNull()).withColumn("day", observation_day())
     return keep_current(paired, namespace, STATION_RANGES, schedule, large_state=True).drop("day")
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import json
 import math
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -18,6 +19,20 @@ from tallymill.plans.portable_sql import duckdb_sql
 from tallymill.sources.schemas import TABLES
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def then_stop(step):
+    """The step, followed at once by the end of the job."""
+
+    def stopping(*arguments):
+        step(*arguments)
+        raise Stopped
+
+    return stopping
+
+
 def rows_of(frame):
     """The rows as tuples, in the frame's order, with times in UTC."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]
@@ -119,6 +134,11 @@ def output_lines(folder):
     return b"".join(contents).decode().split("\n")[:-1]
 
 
+def output_objects(folder):
+    """The objects in a Spark output folder of JSON lines."""
+    return [json.loads(line) for line in output_lines(folder)]
+
+
 def data_files(folder):
     """Each data file under the folder with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(str(folder).removeprefix("file:")).rglob("part-*")}
