@@ -21,6 +21,7 @@ from tallymill.operators.copies import repeat_rows, union_all
 from tallymill.operators.splitting import DEFAULT_SEED, VALIDATION, in_split
 from tallymill.plans.concurrency import side_by_side
 from tallymill.sinks.files import write_csv
+from tallymill.sinks.models import write_model
 from tallymill.sources.files import read_csv
 from tallymill.sources.schemas import COLOUR_VOTE
 from tallymill.sources.tables import read_table
@@ -107,7 +108,7 @@ def run_colour_classifier(
     tally = tally_votes(read_csv(spark, input_folder, COLOUR_VOTE), seed)
     model = fit_namer(tally, space)
     if model_folder:
-        model.write().overwrite().save(model_folder)
+        write_model(spark, model, model_folder)
     return name_colours(model, tally).agg(*validation_scores()).first().asDict()
 
 

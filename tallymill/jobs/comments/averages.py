@@ -38,8 +38,8 @@ def average_scores(comments: DataFrame) -> DataFrame:
 class RunningAverages:
     """Forum means over all files taken in so far, kept in a folder as counts and totals.
 
-    Each run adds the new files to the previous run's totals and stores the sum under its own
-    number, so a run that stops halfway leaves the previous state in force.
+    Each run adds the new files to the previous run's totals and stores the sum in the other
+    of two folders, so a run that stops halfway leaves the previous state in force.
     """
 
     def __init__(self, spark: SparkSession, state_folder: str):
@@ -61,12 +61,15 @@ class RunningAverages:
         totals = both.groupBy("subreddit").agg(
             F.sum("n_comments").alias("n_comments"), F.sum("total_score").alias("total_score")
         )
-        write_parquet(totals, f"{self._folder}/totals/run-{run}")
+        write_parquet(totals, self._totals_folder(run))
 
     def _totals_after(self, run: int) -> DataFrame:
-        folders = [f"{self._folder}/totals/run-{run}"] if run else []
+        folders = [self._totals_folder(run)] if run else []
         return self._spark.read.schema(_TOTALS).parquet(*folders)
 
+    def _totals_folder(self, run: int) -> str:
+        return f"{self._folder}/totals-{run % 2}"
+
 
 def subreddit_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each forum's mean comment score. ``run_subreddit_average`` does so for files."""

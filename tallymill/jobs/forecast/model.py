@@ -23,6 +23,7 @@ from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.splitting import DEFAULT_SEED, TRAIN, VALIDATION, in_split
 from tallymill.plans.lineage import store
 from tallymill.sinks.files import write_csv
+from tallymill.sinks.models import write_model
 from tallymill.sources.files import read_csv
 from tallymill.sources.schemas import STATION_HIGH
 from tallymill.sources.tables import read_table
@@ -59,12 +60,12 @@ def fit_trees(
     return Pipeline(stages=[assembler, trees]).fit(examples)
 
 
-def save_model(predictor: PipelineModel, folder: str) -> None:
+def save_model(spark: SparkSession, predictor: PipelineModel, folder: str) -> None:
     """Save the predictor behind its feature preparation, replacing an earlier model.
 
     Loaded again, the model takes plain history rows.
     """
-    PipelineModel([ExamplePreparation(), *predictor.stages]).write().overwrite().save(folder)
+    write_model(spark, PipelineModel([ExamplePreparation(), *predictor.stages]), folder)
 
 
 def prediction_scores() -> list[Column]:
@@ -81,7 +82,7 @@ def train_and_save(history: DataFrame, model_folder: str, seed: int) -> DataFram
     """Fit on the training split, save the model, and return all examples with their prediction."""
     examples = split_examples(history, seed)
     predictor = fit_trees(examples.where(in_split(TRAIN)))
-    save_model(predictor, model_folder)
+    save_model(history.sparkSession, predictor, model_folder)
     return predictor.transform(examples)
 
 
@@ -114,17 +115,24 @@ def tmax_model_train(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_
 def tmax_model_test(
     spark: SparkSession, data_dir: str, *, test_from: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Train and save a model on the days before ``test_from``, then load it and test it on the rest."""
+    """Train and save a model on the days before ``test_from``, then load it and test it on the rest.
+
+    Without any earlier example there is no model, and only the baseline is measured.
+    """
     history = read_table(spark, data_dir, "station_tmax")
     earlier = history.where(F.col("obs_date") < F.lit(test_from))
     from_its_eve = history.where(F.col("obs_date") >= F.date_sub(F.lit(test_from), 1))
-    return evaluate(PipelineModel.load(_saved_model_of(earlier)).transform(from_its_eve))
+    training = store(ExamplePreparation().transform(earlier))
+    if not training.n_rows:
+        return evaluate(ExamplePreparation().transform(from_its_eve).withColumn("prediction", F.lit(None)))
+    return evaluate(_saved_and_loaded(spark, fit_trees(training.frame)).transform(from_its_eve))
 
 
 def tmax_forecast_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, then load it and predict each station's next high."""
     history = read_table(spark, data_dir, "station_tmax")
-    return forecast_next_day(PipelineModel.load(_saved_model_of(_complete(history))), history)
+    training = store(ExamplePreparation().transform(_complete(history)))
+    return forecast_next_day(_saved_and_loaded(spark, fit_trees(training.frame)), history)
 
 
 def run_tmax_model_train(
@@ -175,8 +183,7 @@ def _complete(history: DataFrame) -> DataFrame:
     return dated_highs(history).where(is_finite(*POSITION))
 
 
-def _saved_model_of(history: DataFrame) -> str:
-    """Fit on all examples of the history, and return the folder that the model is saved in."""
-    folder = scratch_path(history.sparkSession, "tmax-model")
-    save_model(fit_trees(store(ExamplePreparation().transform(history)).frame), folder)
-    return folder
+def _saved_and_loaded(spark: SparkSession, predictor: PipelineModel) -> PipelineModel:
+    folder = scratch_path(spark, "tmax-model")
+    save_model(spark, predictor, folder)
+    return PipelineModel.load(folder)

@@ -53,7 +53,7 @@ def tune_depth(examples: DataFrame, depths: Sequence[int], model_folder: str) ->
     depths = sorted(set(depths))
     predictors, scores = zip(*side_by_side(spark, trial, depths))
     best = min(range(len(depths)), key=lambda index: scores[index][VALIDATION] or 0.0)
-    save_model(predictors[best], model_folder)
+    save_model(spark, predictors[best], model_folder)
     rows = [(depth, *score, depth == depths[best]) for depth, score in zip(depths, scores)]
     return spark.createDataFrame(rows, _TUNING)
 

@@ -31,9 +31,19 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     return inspect_adjacency(lines).where(F.col("page").isNotNull()).drop("line")
 
 
+def links_as_listed(adjacency: DataFrame) -> DataFrame:
+    """The links from ``src`` to ``dst`` with their repeats, which spares a shuffle where they do no harm."""
+    return adjacency.select(F.col("page").alias("src"), F.explode("targets").alias("dst"))
+
+
 def distinct_links(adjacency: DataFrame) -> DataFrame:
     """One row per link from ``src`` to ``dst``, self-links included."""
-    return adjacency.select(F.col("page").alias("src"), F.explode("targets").alias("dst")).distinct()
+    return links_as_listed(adjacency).distinct()
+
+
+def links_and_dead_ends(adjacency: DataFrame) -> DataFrame:
+    """The links as listed, and a row with a null ``dst`` for each line without targets."""
+    return adjacency.select(F.col("page").alias("src"), F.explode_outer("targets").alias("dst"))
 
 
 def read_adjacency(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import Report
-from tallymill.jobs.links.parsing import distinct_links, parse_adjacency, read_adjacency
+from tallymill.jobs.links.parsing import distinct_links, links_as_listed, parse_adjacency, read_adjacency
 from tallymill.operators.copies import union_all
 from tallymill.operators.graph import Carried, Graph, distances_from_many, search_levels
 from tallymill.operators.joins import join_lookup
@@ -81,7 +81,7 @@ def shortest_path(
     max_links: int = MAX_LINKS,
 ) -> DataFrame:
     """Find a shortest chain of links between two pages. ``run_shortest_path`` does so for files."""
-    return find_path(_table_graph(spark, data_dir), source, destination, max_links)
+    return find_path(Graph(links_as_listed(read_adjacency(spark, data_dir))), source, destination, max_links)
 
 
 def shortest_path_snapshots(
@@ -135,7 +135,8 @@ def run_shortest_path(
     snapshots: bool = False,
 ) -> Report:
     """Write a shortest path under path/, one page per line, and on request the search's snapshots."""
-    graph = Graph(distinct_links(parse_adjacency(read_lines(spark, graph_folder))))
+    adjacency = parse_adjacency(read_lines(spark, graph_folder))
+    graph = Graph(distinct_links(adjacency) if snapshots else links_as_listed(adjacency))
     if snapshots:
         snapshot_search(graph, source, destination, output_folder, max_links)
     path = find_path(graph, source, destination, max_links).select("node")

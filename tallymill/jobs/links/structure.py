@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import wide_sum
 from tallymill.functions.statistics import pearson
 from tallymill.jobs import Report
-from tallymill.jobs.links.parsing import distinct_links, inspect_adjacency, read_adjacency
+from tallymill.jobs.links.parsing import distinct_links, inspect_adjacency, links_and_dead_ends, read_adjacency
 from tallymill.jobs.pageviews.parsing import ENGLISH, hourly_file_records
 from tallymill.operators.graph import Graph, connected_components, rank_nodes
 from tallymill.operators.joins import join_lookup
@@ -16,14 +16,8 @@ from tallymill.sources.files import read_lines
 from tallymill.sources.tables import read_table
 
 
-def listed_links(adjacency: DataFrame) -> DataFrame:
-    """The distinct links, and a row with a null ``dst`` for each line without targets."""
-    pairs = adjacency.select(F.col("page").alias("src"), F.explode_outer("targets").alias("dst"))
-    return pairs.distinct()
-
-
 def node_degrees(listed: DataFrame) -> DataFrame:
-    """``out_degree``, ``in_degree`` and ``has_line`` of every node in ``listed_links``."""
+    """``out_degree``, ``in_degree`` and ``has_line`` of every node, from distinct ``links_and_dead_ends``."""
     ends = listed.select("dst", F.posexplode(F.array("src", "dst")).alias("end", "node"))
     is_source = F.col("end") == 0
     return (
@@ -44,12 +38,12 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each page's links in and out, which shows dead ends and pages that are only linked to."""
-    return node_degrees(listed_links(read_adjacency(spark, data_dir)))
+    return node_degrees(links_and_dead_ends(read_adjacency(spark, data_dir)).distinct())
 
 
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group pages into islands, each named by its smallest id, ignoring the links' direction."""
-    pairs = read_adjacency(spark, data_dir).select(F.col("page").alias("src"), F.explode_outer("targets").alias("dst"))
+    pairs = links_and_dead_ends(read_adjacency(spark, data_dir))
     # A page without targets gets a link to itself, which keeps it in the graph.
     labelled = connected_components(store(pairs.withColumn("dst", F.coalesce("dst", "src"))).frame)
     islands = labelled.groupBy("label").agg(
@@ -62,7 +56,7 @@ def page_rank(
     spark: SparkSession, data_dir: str, *, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
     """Score pages by the weight that flows to them along links; the scores sum to 1."""
-    listed = store(listed_links(read_adjacency(spark, data_dir)))
+    listed = store(links_and_dead_ends(read_adjacency(spark, data_dir)).distinct())
     graph = Graph(listed.narrowed(listed.frame.dropna()))
     return rank_nodes(graph, node_degrees(listed.frame), iterations, damping)
 

@@ -33,7 +33,7 @@ _JSON_TYPES = {
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _RAW_LINES = TableSpec(
-    "amenity_lines", "line string", format="text", options={"recursiveFileLookup": "true"}
+    "amenity_lines", "line string", format="text", options={"recursiveFileLookup": "true", "lineSep": "\n"}
 )
 
 

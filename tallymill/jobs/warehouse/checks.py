@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs.warehouse.declarations import DECLARATIONS, Declaration, file_inputs, table_inputs
 from tallymill.operators.copies import union_all
 from tallymill.sinks.files import write_csv
+from tallymill.sources.tables import read_table
 
 
 def duplicate_keys(inputs: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,6 +62,25 @@ def column_checks(inputs: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(map(check, DECLARATIONS.values()))
 
 
+def control_total(purchases: DataFrame) -> DataFrame:
+    """The number of rows, their exact total and a checksum, to compare before and after a move.
+
+    Every partition contributes one subtotal. All three are exact sums, so they depend neither on
+    the number of partitions nor on the order of the rows.
+    """
+    fingerprint = F.conv(F.substring(F.md5("purchid"), 1, 8), 16, 10).cast("decimal(20,0)")
+    return purchases.agg(
+        F.count("*").alias("n_rows"),
+        F.sum("amount").alias("total_amount"),
+        (F.sum(fingerprint) % 2**32).cast("bigint").alias("id_checksum"),
+    )
+
+
+def partition_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up the purchases partition by partition into control totals for reconciling a load."""
+    return control_total(read_table(spark, data_dir, "purchases"))
+
+
 def warehouse_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the primary key values that occur more than once in the warehouse's inputs."""
     return duplicate_keys(table_inputs(spark, data_dir, "amenid"))

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tallymill.jobs import Report
 from tallymill.jobs.weblogs.parsing import parse_requests
 from tallymill.jobs.weblogs.traffic import correlate_requests_and_bytes
+from tallymill.jobs.weblogs.upserts import identified_requests
+from tallymill.sources.files import number_lines, read_lines
 from tallymill.sources.lines import FolderLines, LineSource, TableLines
 from tallymill.sources.tables import read_table
 from tallymill.storage.catalog import Namespace, Table, TableSpec
+from tallymill.storage.connectors import ConnectorTable
 from tallymill.storage.ledger import FileLedger
 
 REQUESTS = TableSpec(
@@ -67,27 +70,39 @@ def run_log_load(
     table: str,
     *,
     location: str | None = None,
-) -> Report:
-    """Append the requests of a folder's new plain or gzip log files to a table."""
+    connector: str | None = None,
+) -> Report | None:
+    """Append the requests of a folder's new plain or gzip log files to a table.
+
+    With a connector, the table lies in that keyed store instead. A request's id is then its place
+    in the input, so a load that is started again overwrites its own rows.
+    """
+    if connector:
+        lines = number_lines(read_lines(spark, input_folder))
+        ConnectorTable(spark, connector, namespace, table).append(identified_requests(lines).drop("file_id"))
+        return None
     requests = Namespace(spark, namespace, location).table(replace(REQUESTS, name=table))
     return {"new_files": append_requests(FolderLines(spark, input_folder), requests)}
 
 
 def run_log_table_correlation(
-    spark: SparkSession, namespace: str, table: str, *, location: str | None = None
+    spark: SparkSession, namespace: str, table: str, *, location: str | None = None, connector: str | None = None
 ) -> Report:
     """Report r and r2 of requests and bytes per host, from a stored log table."""
-    requests = _stored_requests(Namespace(spark, namespace, location), table)
+    requests = _stored_requests(spark, namespace, table, location, connector)
     return correlate_requests_and_bytes(requests).first().asDict()
 
 
 def run_log_total_bytes(
-    spark: SparkSession, namespace: str, table: str, *, location: str | None = None
+    spark: SparkSession, namespace: str, table: str, *, location: str | None = None, connector: str | None = None
 ) -> Report:
     """Report the number of requests and the bytes served, from a stored log table."""
-    requests = _stored_requests(Namespace(spark, namespace, location), table)
-    return total_bytes(requests).first().asDict()
+    return total_bytes(_stored_requests(spark, namespace, table, location, connector)).first().asDict()
 
 
-def _stored_requests(namespace: Namespace, table: str) -> DataFrame:
-    return namespace.existing_table(replace(REQUESTS, name=table)).read()
+def _stored_requests(
+    spark: SparkSession, namespace: str, table: str, location: str | None, connector: str | None
+) -> DataFrame:
+    if connector:
+        return ConnectorTable(spark, connector, namespace, table).read()
+    return Namespace(spark, namespace, location).existing_table(replace(REQUESTS, name=table)).read()

@@ -1,8 +1,9 @@
 """Equal rows as one row with a count, and back."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,21 @@ def number_copies(rows: DataFrame) -> DataFrame:
     return repeat_rows(rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies")), "n_copies")
 
 
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each few thousand rows of a task, without a shuffle.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle. After this step, a row with
+    very many copies no longer floods the one task that is responsible for it.
+    """
+
+    def distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            grouped = pa.Table.from_batches([chunk]).group_by(chunk.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_chunk, rows.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name, repeats included."""
     return reduce(DataFrame.unionByName, frames)

@@ -28,7 +28,7 @@ _TAIL_RATIO = 100
 
 
 class Graph:
-    """Distinct links from ``src`` to ``dst``, stored once and followed many times."""
+    """Links from ``src`` to ``dst``, stored once and followed many times."""
 
     def __init__(self, links: DataFrame | Stored):
         self._stored = links if isinstance(links, Stored) else store(links)

@@ -42,21 +42,6 @@ def join_lookup(
     return salted_join(rows, stored.frame, on, how)
 
 
-def join_stream_lookup(
-    stream: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", n_slices: int = 8
-) -> DataFrame:
-    """Like ``join_lookup`` for a stream, whose hot keys cannot be known in advance.
-
-    Beyond the broadcast limit, every key is therefore cut into ``n_slices``.
-    """
-    stored = store(lookup)
-    if stored.fits_broadcast:
-        return stream.join(F.broadcast(stored.frame), list(on), how)
-    scattered = stream.withColumn("slice", F.pmod(row_salt(stream), n_slices).cast("int"))
-    copied = stored.frame.withColumn("slice", F.explode(F.lit(list(range(n_slices)))))
-    return scattered.join(copied.hint("merge"), [*on, "slice"], how).drop("slice")
-
-
 def salted_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

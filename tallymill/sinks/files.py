@@ -1,45 +1,50 @@
-"""Output folders. Every writer replaces what an earlier run left in its folder."""
+"""Output folders. Every writer replaces an earlier output, but refuses a folder with other content."""
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import row_salt
 from tallymill.sources.files import CSV_DIALECT
+from tallymill.storage.folders import require_replaceable
 
 OutputFormat = Literal["json", "csv", "tsv", "parquet"]
 
 
 def in_order(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Sort rows across all output files. A long stretch of ties is shared by several tasks."""
-    return rows.withColumn("salt", row_salt(rows)).orderBy(*order, "salt").drop("salt")
+    return rows.orderBy(*order, row_salt(rows))
 
 
 def write_text(rows: DataFrame, folder: str, separator: str = "\t", gzip: bool = False) -> None:
     """One line per row: its columns between separators, unquoted, with null as empty text."""
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns]
     lines = rows.select(F.concat_ws(separator, *fields).alias("line"))
-    lines.write.mode("overwrite").text(folder, compression="gzip" if gzip else None)
+    _replacing(lines, folder).text(folder, compression="gzip" if gzip else None)
 
 
 def write_json(rows: DataFrame, folder: str, gzip: bool = False) -> None:
     """One JSON object per row, with nulls written out."""
-    compression = "gzip" if gzip else None
-    rows.write.json(folder, mode="overwrite", compression=compression, ignoreNullFields=False)
+    _replacing(rows, folder).json(folder, compression="gzip" if gzip else None, ignoreNullFields=False)
 
 
 def write_csv(rows: DataFrame, folder: str, header: bool = False) -> None:
-    """CSV that ``read_csv`` reads back unchanged, optionally with a header in each file."""
-    rows.write.options(**CSV_DIALECT).csv(folder, mode="overwrite", header=header)
+    """CSV in the dialect of ``read_csv``, optionally with a header in each file."""
+    _replacing(rows, folder).options(**CSV_DIALECT).csv(folder, header=header)
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
     """Parquet files."""
-    rows.write.parquet(folder, mode="overwrite")
+    _replacing(rows, folder).parquet(folder)
 
 
 def write_as(rows: DataFrame, folder: str, output_format: OutputFormat) -> None:
     """Write in the format that a user chose."""
     writers = {"json": write_json, "csv": write_csv, "tsv": write_text, "parquet": write_parquet}
     writers[output_format](rows, folder)
+
+
+def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    require_replaceable(rows.sparkSession, folder, "part-")
+    return rows.write.mode("overwrite")

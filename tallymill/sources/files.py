@@ -47,16 +47,14 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(F.col("path").alias("file_name"), "length")
 
 
-def number_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Identify the lines of an unshuffled scan of ``folder`` by ``file_name`` and ``line_no``.
+def number_lines(lines: DataFrame, relative_to: str | None = None) -> DataFrame:
+    """Identify the lines of an unshuffled text scan by ``file_name`` and ``line_no``, from 1.
 
-    The name is relative to the folder, so a file that is delivered again elsewhere keeps it.
+    With names ``relative_to`` the scanned folder, a file keeps its name when delivered elsewhere.
     """
-    return number_within_blocks(lines, ["file_name"]).select(
-        _name_within(qualified(lines.sparkSession, folder)).alias("file_name"),
-        (F.col("row_no") + 1).alias("line_no"),
-        "line",
-    )
+    name = _name_within(qualified(lines.sparkSession, relative_to)) if relative_to else F.col("file_name")
+    numbered = number_within_blocks(lines, ["file_name"])
+    return numbered.select(name.alias("file_name"), (F.col("row_no") + 1).alias("line_no"), "line")
 
 
 def _name_within(folder: str) -> Column:

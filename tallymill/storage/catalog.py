@@ -5,16 +5,17 @@ opened, so jobs work the same with a permanent metastore and with Spark's in-mem
 dropping a table or a namespace never removes data.
 """
 
+import atexit
 import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.storage.folders import exists, make_folder, qualified, scratch_path
+from tallymill.operators.joins import row_salt
+from tallymill.storage.folders import exists, make_folder, qualified, require_replaceable, scratch_path
 
 # Dropping a schema removes its own folder, so that folder lies beside the tables, not above them.
 _SCHEMA_FOLDER = "/_schema"
@@ -84,14 +85,14 @@ class Table:
         """Replace the partitions that ``rows`` fall into and leave all others untouched."""
         self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
 
-    def clear_partition(self, value: Any) -> None:
-        """Leave no rows in one partition."""
+    def clear_partition(self, value: str | None) -> None:
+        """Leave no rows in the partition with this value."""
         partition = self.spec.partition_by
         self.spark.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({partition} = :value) "
             f"SELECT * EXCEPT ({partition}) FROM {{nothing}}",
             args={"value": value},
-            nothing=empty_frame(self.spark, self.spark.table(self.name)),
+            nothing=_no_rows(self.spark.table(self.name)),
         )
 
     def drop(self) -> None:
@@ -121,8 +122,11 @@ class Namespace:
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Namespace":
-        """A new, empty namespace whose files last as long as the application."""
-        return cls(spark, f"{purpose}_{uuid.uuid4().hex[:12]}", scratch_path(spark, purpose))
+        """A new, empty namespace that lasts as long as the application."""
+        namespace = cls(spark, f"{purpose}_{uuid.uuid4().hex[:12]}", scratch_path(spark, purpose))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(lambda: SparkSession.getActiveSession() and namespace.drop())
+        return namespace
 
     def qualify(self, name: str) -> str:
         """The SQL name of a table or view of this namespace."""
@@ -189,19 +193,20 @@ class Namespace:
         return f"{self.location}/{spec.name}"
 
 
-def clustered(rows: DataFrame, *partition_columns: str) -> DataFrame:
+def clustered(rows: DataFrame, partition: str) -> DataFrame:
     """Bring each partition's rows together, so that a write makes few, well-filled files.
 
-    Unlike ``repartition``, rebalancing splits a partition that is too large for one task.
+    Tasks get ranges with equally many rows, so a very large partition is shared by several.
     """
-    return rows.hint("rebalance", *partition_columns)
+    return rows.repartitionByRange(partition, row_salt(rows))
 
 
-def empty_frame(spark: SparkSession, like: DataFrame) -> DataFrame:
+def _no_rows(like: DataFrame) -> DataFrame:
     """No rows, with the columns of ``like`` but none of its lineage."""
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema])
+    return like.sparkSession.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema])
 
 
 def _overwrite(rows: DataFrame, folder: str, spec: TableSpec, partitions: list[str]) -> None:
+    require_replaceable(rows.sparkSession, folder, f"{partitions[0]}=" if partitions else "part-")
     writer = rows.write.format(spec.format).options(**spec.options, partitionOverwriteMode="static")
     writer.partitionBy(partitions).mode("overwrite").save(folder)

@@ -3,13 +3,20 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_NAMES_CHECKED = 1_000
+
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _scratch_lock = threading.Lock()
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,12 +48,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside ``folder``; none if it is absent."""
     file_system, hadoop_path = _locate(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    if file_system.exists(hadoop_path):
+        for status in file_system.listStatus(hadoop_path):
+            yield status.getPath().getName()
+
+
+def require_replaceable(spark: SparkSession, folder: str, *own_prefixes: str) -> None:
+    """Refuse a folder that does not look like an earlier output, so a mistyped path costs no data."""
+    for name in islice(child_names(spark, folder), _NAMES_CHECKED):
+        if not name.startswith((*own_prefixes, "_", ".spark-staging")) and not name.endswith(".crc"):
+            raise FileExistsError(f"{folder} holds {name}, which is not from an earlier run of this job.")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -94,6 +108,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
+    return f"{_short_lived.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Make the scratch paths taken inside a ``with`` block last only until its end."""
+    folder = OwnFolder(spark, _scratch_root(spark), "step")
+    token = _short_lived.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.remove()
+
+
+def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
     key = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
@@ -101,7 +131,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             root = OwnFolder(spark, shared or _fallback_folder(spark), "tallymill")
             root.remove_at_exit()
             _scratch_roots[key] = root.path
-    return f"{_scratch_roots[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+        return _scratch_roots[key]
 
 
 def _fallback_folder(spark: SparkSession) -> str:

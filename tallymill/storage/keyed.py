@@ -33,7 +33,7 @@ class KeyedTable:
     """A table that deliveries are merged into, by one writer at a time.
 
     Only partitions whose content changes are rewritten. Their new content is staged in full and
-    noted before any stored file is replaced, so the next merge can finish one that was stopped.
+    noted before any stored file is replaced, so a stopped merge is finished when the table is next used.
     """
 
     def __init__(self, namespace: Namespace, spec: KeyedSpec):
@@ -44,6 +44,7 @@ class KeyedTable:
         self._columns = self._table.read().columns
         self._unranked = [name for name in self._columns if name not in (*spec.key, *spec.precedence)]
         self._pending_note = f"{self._table.folder}/_pending_merge"
+        self._publish_pending()
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs.colours.model import fit_namer, name_colours, tally_votes
 from tallymill.jobs.colours.votes import usable_votes
 from tallymill.operators.splitting import DEFAULT_SEED
+from tallymill.sinks.models import write_model
 from tallymill.sources.schemas import COLOUR_VOTE
 from tallymill.sources.streams import stream_csv, stream_table
 from tallymill.sources.tables import read_table
 from tallymill.storage.catalog import Namespace
-from tallymill.storage.folders import is_finished, write_note
+from tallymill.storage.folders import is_finished
 from tallymill.streaming.running import UNTIL_CAUGHT_UP, Schedule, await_stream
 
 _OUTPUT = "named_colours"
@@ -32,8 +33,7 @@ def name_continuously(
     spark = namespace.spark
     own_model = f"{namespace.location}/{_OUTPUT}_model"
     if not is_finished(spark, own_model):
-        first_model().write().overwrite().save(own_model)
-        write_note(spark, f"{own_model}/_SUCCESS", "")
+        write_model(spark, first_model(), own_model)
     named = name_colours(PipelineModel.load(own_model), usable_votes(votes))
     folder = f"{namespace.location}/{_OUTPUT}"
     await_stream(named.writeStream.format("parquet").option("path", folder), namespace, _OUTPUT, schedule)

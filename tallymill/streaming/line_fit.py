@@ -13,6 +13,7 @@ from tallymill.functions.statistics import line_fit
 from tallymill.functions.text import space_field
 from tallymill.functions.times import utc_day, utc_hour
 from tallymill.jobs import Report
+from tallymill.operators.copies import drop_nearby_copies
 from tallymill.plans.barriers import with_column_once
 from tallymill.sources.schemas import MESSAGE
 from tallymill.sources.streams import stream_parquet, stream_table, stream_topic
@@ -22,7 +23,7 @@ from tallymill.streaming.running import (
     UNTIL_CAUGHT_UP,
     Schedule,
     await_stream,
-    for_each_batch,
+    for_each_update,
     keep_current,
 )
 
@@ -60,15 +61,15 @@ def fit_running_line(
     """
     points = parse_points(messages)
     if deduplicate:
-        points = points.dropDuplicates(["shard", "msg_offset"])
+        points = drop_nearby_copies(points.drop("sent_at")).dropDuplicates(["shard", "msg_offset"])
     table = namespace.table(TableSpec("deduplicated_line_fit" if deduplicate else "line_fit", _FIT))
 
-    def emit(estimate: DataFrame, _: int) -> None:
+    def emit(estimate: DataFrame) -> None:
         table.replace(estimate)
         if on_estimate:
             on_estimate(estimate.first())
 
-    writer = for_each_batch(namespace.spark, points.agg(*line_fit(F.col("x"), F.col("y"))), emit)
+    writer = for_each_update(points.agg(*line_fit(F.col("x"), F.col("y"))), emit)
     await_stream(writer.outputMode("complete"), namespace, table.spec.name, schedule, deduplicate)
     return table.read().selectExpr("coalesce(max(n), 0) AS n", "max(alpha) AS alpha", "max(beta) AS beta")
 

@@ -16,7 +16,7 @@ from tallymill.sources.files import number_lines
 from tallymill.sources.streams import stream_lines, stream_table
 from tallymill.storage.catalog import Namespace, TableSpec
 from tallymill.storage.keyed import KeyedSpec, KeyedTable
-from tallymill.streaming.running import UNTIL_CAUGHT_UP, Schedule, await_stream
+from tallymill.streaming.running import UNTIL_CAUGHT_UP, Schedule, await_stream, for_each_batch
 
 _POSITION = ("file_name", "line_no")
 
@@ -61,8 +61,7 @@ def load_continuously(
         }
         side_by_side(batch.sparkSession, lambda table: table.merge(deliveries[table]), list(deliveries))
 
-    writer = lines.writeStream.foreachBatch(load_batch)
-    await_stream(writer, namespace, STREAMED_REQUESTS.table.name, schedule)
+    await_stream(for_each_batch(lines, load_batch), namespace, STREAMED_REQUESTS.table.name, schedule)
     return requests.read().drop("file_id")
 
 

@@ -3,12 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.plans.lineage import store
 from tallymill.session import session_settings
 from tallymill.storage.catalog import Namespace
+from tallymill.storage.folders import short_lived_scratch
 from tallymill.storage.keyed import KeyedSpec, KeyedTable
 
 # State that grows with the input goes to RocksDB, off the heap, and only its changes are uploaded.
@@ -53,21 +55,29 @@ def await_stream(
         query.stop()
 
 
-def for_each_batch(
-    spark: SparkSession, rows: DataFrame, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that passes each non-empty batch and its number to ``handle``.
+def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that passes each batch and its number to ``handle``, then frees its scratch space."""
 
-    The batch is stored first. ``handle`` can then read it several times without redoing stateful
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with short_lived_scratch(rows.sparkSession):
+            handle(batch, batch_no)
+
+    return rows.writeStream.foreachBatch(handle_and_tidy)
+
+
+def for_each_update(aggregate: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """A writer that passes the rows that a batch of a streaming aggregate emits, if any, to ``handle``.
+
+    They are stored first. ``handle`` can then read them several times without redoing stateful
     work, and with adaptive execution, which Spark switches off in the stream's own session.
     """
 
-    def handle_stored(batch: DataFrame, batch_no: int) -> None:
+    def handle_stored(batch: DataFrame, _: int) -> None:
         stored = store(batch)
         if stored.n_rows:
-            handle(spark.read.schema(batch.schema).parquet(*stored.paths), batch_no)
+            handle(aggregate.sparkSession.read.schema(batch.schema).parquet(*stored.paths))
 
-    return rows.writeStream.foreachBatch(handle_stored)
+    return for_each_batch(aggregate, handle_stored)
 
 
 def keep_current(
@@ -82,6 +92,32 @@ def keep_current(
     A batch that is replayed after a stop yields the same rows, so merging it again is harmless.
     """
     table = KeyedTable(namespace, spec)
-    writer = for_each_batch(namespace.spark, aggregate, lambda changed, _: table.merge(changed))
+    writer = for_each_update(aggregate, table.merge)
     await_stream(writer.outputMode("update"), namespace, spec.table.name, schedule, large_state)
     return table.read()
+
+
+def keep_adding(
+    rows: DataFrame,
+    subtotals: Callable[[DataFrame], DataFrame],
+    namespace: Namespace,
+    spec: KeyedSpec,
+    schedule: Schedule,
+) -> DataFrame:
+    """Add each batch's ``subtotals`` per key to a table of totals, and return the table at the end.
+
+    This is for sums that need batch operators, such as a join that looks for hot keys. Each row
+    notes the ``last_batch`` that it includes, so a replayed batch is not added twice.
+    """
+    table = KeyedTable(namespace, spec)
+
+    def add_batch(batch: DataFrame, batch_no: int) -> None:
+        added = subtotals(batch)
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in added.schema if f.name not in spec.key]
+        both = table.read().unionByName(added.withColumn("last_batch", F.lit(-1)))
+        totals = both.groupBy(*spec.key).agg(*sums, F.max("last_batch").alias("last_batch"))
+        due = totals.where(F.col("last_batch") < batch_no).withColumn("last_batch", F.lit(batch_no).cast("bigint"))
+        table.merge(store(due).frame)
+
+    await_stream(for_each_batch(rows, add_batch), namespace, spec.table.name, schedule)
+    return table.read().drop("last_batch")

@@ -1,6 +1,6 @@
 """Running summaries of comments, page views, weather readings and purchases.
 
-Each is a streaming aggregate with one row of state per result row, parsed by the same code as the
+Each keeps one row of state per result row, and parses its input with the same code as the
 batch jobs. Tasks aggregate before the shuffle, so a hot key costs one row per task and batch.
 """
 
@@ -13,14 +13,15 @@ from tallymill.jobs.pageviews.leaders import top_article
 from tallymill.jobs.pageviews.parsing import ENGLISH, hourly_file_records
 from tallymill.jobs.warehouse.purchases import one_value_per_id
 from tallymill.jobs.weather.readings import HIGH, LOW, TENTHS, current_values, observation_day
-from tallymill.operators.joins import join_stream_lookup
+from tallymill.operators.joins import join_lookup
+from tallymill.plans.lineage import store
 from tallymill.sources.files import read_csv
 from tallymill.sources.schemas import DELIVERED_OBSERVATION, PAYMENT_METHOD, PURCHASE
 from tallymill.sources.streams import stream_csv, stream_lines, stream_table
 from tallymill.sources.tables import read_table
 from tallymill.storage.catalog import Namespace, TableSpec
 from tallymill.storage.keyed import KeyedSpec
-from tallymill.streaming.running import UNTIL_CAUGHT_UP, Schedule, keep_current
+from tallymill.streaming.running import UNTIL_CAUGHT_UP, Schedule, keep_adding, keep_current
 
 FORUM_MEANS = KeyedSpec(
     TableSpec(
@@ -45,10 +46,10 @@ STATION_RANGES = KeyedSpec(
 DAILY_SPEND = KeyedSpec(
     TableSpec(
         "daily_spend",
-        "pdate date, mtype string, n_purchases bigint, total_amount decimal(17,2), month date",
+        "pdate date, mtype string, n_purchases bigint, total_amount decimal(17,2), last_batch bigint, month date",
         partition_by="month",
     ),
-    key=("pdate", "mtype"),
+    key=("month", "pdate", "mtype"),
 )
 
 _FORUM_BUCKETS = 8
@@ -89,14 +90,15 @@ def keep_daily_spend(
     purchases: DataFrame, methods: DataFrame, namespace: Namespace, schedule: Schedule = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the purchases and spending per day and payment type in the table ``daily_spend``."""
-    types = one_value_per_id(methods, "pmid", "mtype")
-    totals = (
-        join_stream_lookup(purchases.select("pmid", "pdate", "amount"), types, ["pmid"], "left")
-        .groupBy("pdate", "mtype")
-        .agg(F.count("*").alias("n_purchases"), F.sum("amount").alias("total_amount"))
-    )
-    by_month = totals.withColumn("month", F.trunc("pdate", "month"))
-    return keep_current(by_month, namespace, DAILY_SPEND, schedule).drop("month")
+    types = store(one_value_per_id(methods, "pmid", "mtype"))
+
+    def subtotals(batch: DataFrame) -> DataFrame:
+        by_day = join_lookup(batch, types, ["pmid"], "left").groupBy("pdate", "mtype")
+        totals = by_day.agg(F.count("*").alias("n_purchases"), F.sum("amount").alias("total_amount"))
+        return totals.withColumn("month", F.trunc("pdate", "month"))
+
+    needed = purchases.select("pmid", "pdate", "amount")
+    return keep_adding(needed, subtotals, namespace, DAILY_SPEND, schedule).drop("month")
 
 
 def stream_subreddit_average(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,13 @@ def assert_maps(spark, value_type, expression, cases):
 
 def test_only_ascii_digits_within_64_bits_are_numbers(spark):
     unreadable = dict.fromkeys(["", "-1", "+1", " 1", "1\n", "1.0", "٣", str(2**63), None])
-    assert_maps(spark, "string", digits_to_long(F.col("value")), {"007": 7, str(2**63 - 1): 2**63 - 1, **unreadable})
+    cases = {"007": 7, str(2**63 - 1): 2**63 - 1, **unreadable}
+    assert_maps(spark, "string", digits_to_long(F.col("value")), cases)
 
 
 def test_a_whole_match_allows_nothing_around_it(spark):
-    assert_maps(spark, "string", matches_whole(F.col("value"), "a|b"), {"a": True, "ab": False, "a\n": False, " b": False})
+    cases = {"a": True, "ab": False, "a\n": False, " b": False}
+    assert_maps(spark, "string", matches_whole(F.col("value"), "a|b"), cases)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Vancouver", "Asia/Kathmandu"])

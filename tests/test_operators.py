@@ -9,8 +9,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.copies import number_copies, repeat_rows
-from tallymill.operators.joins import join_lookup, salted_join
+from tallymill.operators.copies import drop_nearby_copies, number_copies, repeat_rows
+from tallymill.operators.joins import join_lookup, row_salt, salted_join
 from tallymill.operators.medians import exact_median, median_of_list
 from tallymill.operators.ranking import greatest_per_key, number_rows, rows_at_group_max, top_k, top_k_per_group
 from tallymill.operators.splitting import by_arrival, random_split
@@ -60,6 +60,12 @@ def test_a_key_that_is_hot_on_both_sides_keeps_every_pairing(spark, nothing_broa
     assert_rows(totals, [(2_500**2, sum(range(2_500)) ** 2)])
 
 
+def test_a_task_that_sees_its_rows_in_another_order_gives_them_the_same_salt(spark):
+    forwards, backwards = (skewed(spark).sortWithinPartitions("key", ascending=up) for up in (True, False))
+    assert rows_of(forwards.select("key", row_salt(forwards))) != rows_of(backwards.select("key", row_salt(backwards)))
+    assert_rows(forwards.select("key", row_salt(forwards)), rows_of(backwards.select("key", row_salt(backwards))))
+
+
 def test_a_salted_join_refuses_kinds_that_copies_would_distort(spark):
     with pytest.raises(ValueError):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -121,6 +127,12 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark, eight_tasks):
     assert largest_share(repeat_rows(spark.sql("SELECT 'x' AS name, 20000000L AS n"), "n")) < 0.25
 
 
+def test_nearby_copies_are_thinned_out_without_losing_a_row(spark):
+    thinned = Counter(rows_of(drop_nearby_copies(skewed(spark, "NULL"))))
+    assert set(thinned) == set(rows_of(skewed(spark, "NULL")))
+    assert thinned[(None,)] == 32
+
+
 def test_equal_rows_get_different_copy_numbers(spark):
     frame = spark.createDataFrame([("a",), ("a",), (None,), (None,), ("b",)], "name string")
     assert_rows(number_copies(frame), [("a", 1), ("a", 2), (None, 1), (None, 2), ("b", 1)])

@@ -114,7 +114,7 @@ def test_commands_stream_raw_files(spark, namespace, tmp_path):
     purchases = write_lines(tmp_path / "purchases" / "a.csv", ["p,c,m,a,2024-08-02,1.50"])
     methods = write_lines(tmp_path / "methods" / "a.csv", ["m,c,,,debit"])
     summaries.run_stream_spend_by_payment_type(spark, purchases, methods, namespace.name)
-    assert stored("daily_spend") == (date(2024, 8, 2), "debit", 1, Decimal("1.50"))
+    assert stored("daily_spend") == (date(2024, 8, 2), "debit", 1, Decimal("1.50"), 0)
 
     logs = write_lines(tmp_path / "logs" / "a.log", ["", 'h - - [01/Aug/1995:00:00:01 -0400] "GET / HTTP/1.0" 200 7'])
     log_load.run_stream_log_load(spark, logs, namespace.name)

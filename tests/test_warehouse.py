@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tallymill.jobs.warehouse.amenities import run_amenities_external_table, run_amenities_load
-from tallymill.jobs.warehouse.checks import run_warehouse_checks
+from tallymill.jobs.warehouse.checks import control_total, run_warehouse_checks
 from tallymill.jobs.warehouse.customers import spend_profiles
 from tallymill.jobs.warehouse.loading import run_warehouse_load, run_warehouse_teardown
 from tallymill.jobs.warehouse.metro import metro_customer_view
@@ -55,9 +55,9 @@ def source(tmp_path):
 
 
 def test_load_report_and_tear_down(spark, source, namespace, tmp_path):
-    prefix_file = write_csv_file(tmp_path / "prefixes" / "list.csv", [("Hill", "V5A"), ("Dale", "V5A")])
+    prefixes = write_csv_file(tmp_path / "prefixes" / "list.csv", [("Hill", "V5A"), ("Dale", "V5A")])
     for _ in range(2):
-        report = run_warehouse_load(spark, source, namespace.location, namespace=namespace.name, prefix_file=prefix_file)
+        report = run_warehouse_load(spark, source, namespace.location, namespace=namespace.name, prefix_file=prefixes)
     accounts = [("amenities", 5, 2, 3), ("customers", 4, 3, 1), ("paymentmethods", 4, 4, 0), ("purchases", 4, 4, 0)]
     assert [tuple(account.values()) for account in report["tables"]] == accounts
     assert_rows(spark.table(namespace.qualify("customers")), CUSTOMERS[:3])
@@ -85,6 +85,12 @@ def test_checks_write_their_findings(spark, source, tmp_path):
     assert "customers,province,4,0,1" in output_lines(tmp_path / "out" / "column_checks")
 
 
+@pytest.mark.parametrize("n_partitions", [1, 8, 80])
+def test_control_totals_do_not_depend_on_the_partitions(spark, small_sample_dir, n_partitions):
+    purchases = read_table(spark, small_sample_dir, "purchases").repartition(n_partitions)
+    assert_matches_sql(control_total(purchases), small_sample_dir, "partition_sum")
+
+
 def test_loaded_tags_stay_open_ended(spark, source, namespace):
     report = run_amenities_load(spark, f"{source}/amenities", namespace.name)
     assert report == {"loaded": 2, "skipped_lines": 2, "rejected_records": 1}

@@ -16,6 +16,7 @@ from tallymill.session import session_settings
 from tallymill.sinks.batched import deliver_in_batches, open_folder_store
 from tallymill.sources.files import number_lines, read_lines
 from tallymill.storage.catalog import Table
+from tests.keyed_store import register_keyed_store
 from tests.support import Stopped, assert_rows, output_lines, rows_of, sql_rows, table_rows, then_stop, write_lines
 
 TRAFFIC = [("a", 100), ("a", 200), ("b", 50), ("c", 80), ("c", 80), ("c", 80)]
@@ -55,6 +56,14 @@ def test_a_load_that_stops_after_writing_doubles_nothing(spark, folder, namespac
     assert run_log_total_bytes(spark, namespace.name, "logs") == {"n_requests": 6, "total_bytes": 590}
 
 
+def test_a_keyed_store_behind_a_connector_takes_a_load_twice(spark, folder, tmp_path):
+    register_keyed_store(spark, "keyed_store", tmp_path / "store", "host string, bytes bigint")
+    for _ in range(2):
+        run_log_load(spark, folder, "web", "logs", connector="keyed_store")
+    assert run_log_total_bytes(spark, "web", "logs", connector="keyed_store") == {"n_requests": 6, "total_bytes": 590}
+    assert run_log_table_correlation(spark, "web", "logs", connector="keyed_store") == pytest.approx(CORRELATION)
+
+
 def test_the_loaded_table_holds_every_request_under_its_own_id(spark, sample_dir):
     table = log_load(spark, sample_dir)
     requests = sql_rows(sample_dir, "parsed_requests", "SELECT host, datetime, path, bytes FROM result")
