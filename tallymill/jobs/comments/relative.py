@@ -7,7 +7,7 @@ from tallymill.functions.numbers import wide_sum
 from tallymill.jobs.comments.averages import average_scores, with_average
 from tallymill.jobs.comments.parsing import DELETED_AUTHOR, parse_comments
 from tallymill.operators.joins import join_lookup
-from tallymill.plans.lineage import store
+from tallymill.plans.lineage import Stored, store
 from tallymill.sinks.files import in_order, write_text
 from tallymill.sources.files import read_lines
 from tallymill.sources.tables import read_table
@@ -16,9 +16,9 @@ from tallymill.sources.tables import read_table
 def relative_scores(lines: DataFrame) -> DataFrame:
     """Each comment's score divided by its forum's mean, for forums whose mean is above zero."""
     comments = _parsed_once(lines, "author")
-    means = average_scores(comments).where(F.col("average_score") > 0)
+    means = comments.reduced(average_scores(comments.frame).where(F.col("average_score") > 0))
     relative = (F.col("score") / F.col("average_score")).alias("relative_score")
-    return join_lookup(comments, means, ["subreddit"]).select(relative, "author", "subreddit")
+    return join_lookup(comments.frame, means, ["subreddit"]).select(relative, "author", "subreddit")
 
 
 def rate_authors(lines: DataFrame) -> DataFrame:
@@ -35,13 +35,13 @@ def rate_authors(lines: DataFrame) -> DataFrame:
 def best_comments(lines: DataFrame) -> DataFrame:
     """The distinct comments with their forum's highest score, beside the forum's mean."""
     comments = _parsed_once(lines, "id", "author")
-    totals = comments.groupBy("subreddit").agg(
+    totals = comments.frame.groupBy("subreddit").agg(
         F.count("*").alias("n_comments"),
         wide_sum("score").alias("total_score"),
         F.max("score").alias("score"),
     )
-    forums = with_average(totals).select("subreddit", "score", "average_score")
-    best = join_lookup(comments, forums, ["subreddit", "score"])
+    forums = comments.reduced(with_average(totals).select("subreddit", "score", "average_score"))
+    best = join_lookup(comments.frame, forums, ["subreddit", "score"])
     return best.select("subreddit", "id", "author", "score", "average_score").distinct()
 
 
@@ -66,6 +66,6 @@ def run_relative_score(spark: SparkSession, input_folder: str, output_folder: st
     write_text(in_order(scores, F.desc("relative_score"), "author"), output_folder)
 
 
-def _parsed_once(lines: DataFrame, *fields: str) -> DataFrame:
+def _parsed_once(lines: DataFrame, *fields: str) -> Stored:
     """A stored copy of a few fields. It is far cheaper to read twice than the JSON is."""
-    return store(parse_comments(lines.select("line"), *fields)).frame
+    return store(parse_comments(lines.select("line"), *fields))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.jobs import Report
 from tallymill.jobs.links.parsing import distinct_links, links_as_listed, parse_adjacency, read_adjacency
 from tallymill.operators.copies import union_all
-from tallymill.operators.graph import Carried, Graph, distances_from_many, search_levels
+from tallymill.operators.graph import Carried, Graph, distances_from_many, find_path, search_outwards
 from tallymill.operators.joins import join_lookup
-from tallymill.plans.lineage import combine, store
+from tallymill.plans.lineage import store
 from tallymill.sinks.files import write_csv, write_text
 from tallymill.sources.files import read_csv, read_lines
 from tallymill.storage.folders import is_finished, scratch_path
@@ -20,23 +20,6 @@ MAX_LINKS = 6
 _SNAPSHOT = "node bigint, source bigint, distance int"
 
 
-def find_path(graph: Graph, source: int, destination: int, max_links: int) -> DataFrame:
-    """``step`` and ``node`` of a shortest path; no rows if it would need more than ``max_links``.
-
-    Going back from the destination, the smallest possible predecessor is taken, so the path is
-    the same on every run.
-    """
-    carried = {"predecessor": Carried(None, F.min("src"))}
-    levels = search_levels(graph, source, carried, max_links, destination)
-    path = []
-    if levels[-1].measures["arrived"]:
-        path.append(destination)
-        for level in reversed(levels[1:]):
-            path.append(level.frame.where(F.col("node") == path[-1]).first().predecessor)
-    steps = combine(levels).frame.where(F.col("node").isin(path))
-    return steps.select(F.col("distance").alias("step"), "node").orderBy("step")
-
-
 def snapshot_search(
     graph: Graph, origin: int, destination: int, folder: str, max_links: int
 ) -> DataFrame:
@@ -99,19 +82,17 @@ def shortest_path_snapshots(
 
 def hop_distances(spark: SparkSession, data_dir: str, *, origin: int = DEFAULT_ORIGIN) -> DataFrame:
     """Find how many links away every reachable page is, and from how many nearer pages."""
-    graph = _table_graph(spark, data_dir)
-    levels = search_levels(graph, origin, {"n_predecessors": Carried(0, F.count("*"))})
-    return combine(levels).frame.select("node", "distance", "n_predecessors")
+    reached = search_outwards(_table_graph(spark, data_dir), origin, {"n_predecessors": Carried(0, F.count("*"))})
+    return reached.select("node", "distance", "n_predecessors")
 
 
 def shortest_path_counts(
     spark: SparkSession, data_dir: str, *, origin: int = DEFAULT_ORIGIN, max_links: int = MAX_LINKS
 ) -> DataFrame:
     """Count the shortest paths to every page nearby by adding up counts, never by listing paths."""
-    graph = _table_graph(spark, data_dir)
     carried = {"n_paths": Carried(1, F.sum("n_paths"))}
-    levels = search_levels(graph, origin, carried, max_links)
-    return combine(levels).frame.select("node", "distance", "n_paths")
+    reached = search_outwards(_table_graph(spark, data_dir), origin, carried, max_links)
+    return reached.select("node", "distance", "n_paths")
 
 
 def hub_distances(

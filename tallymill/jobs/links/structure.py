@@ -46,10 +46,8 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = links_and_dead_ends(read_adjacency(spark, data_dir))
     # A page without targets gets a link to itself, which keeps it in the graph.
     labelled = connected_components(store(pairs.withColumn("dst", F.coalesce("dst", "src"))).frame)
-    islands = labelled.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("n_nodes")
-    )
-    return join_lookup(labelled, islands, ["label"]).drop("label")
+    islands = labelled.frame.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
+    return join_lookup(labelled.frame, labelled.reduced(islands), ["label"]).drop("label")
 
 
 def page_rank(

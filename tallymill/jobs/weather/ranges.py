@@ -18,7 +18,6 @@ from tallymill.jobs.weather.readings import (
 from tallymill.operators.copies import repeat_rows
 from tallymill.operators.joins import join_lookup, salted_join
 from tallymill.operators.ranking import rows_at_group_max
-from tallymill.plans.lineage import store
 from tallymill.sinks.files import in_order, write_csv
 from tallymill.sources.files import read_csv
 from tallymill.sources.schemas import OBSERVATION
@@ -59,7 +58,7 @@ def widest_ranges(observations: DataFrame) -> DataFrame:
         .agg(F.max(high).alias("highest"), F.min(low).alias("lowest"))
         .withColumn("range", (F.col("highest") - F.col("lowest")) / TENTHS)
     )
-    winners = rows_at_group_max(store(extremes).frame, ["date"], "range")
+    winners = rows_at_group_max(extremes, ["date"], "range")
     n_pairings = F.count_if(high == F.col("highest")) * F.count_if(low == F.col("lowest"))
     counted = (
         join_lookup(readings, winners, _STATION_DAY)

@@ -10,7 +10,6 @@ from tallymill.jobs import Report
 from tallymill.jobs.weblogs.parsing import parse_requests, request_time, skip_reason, with_bytes
 from tallymill.operators.ranking import rows_at_group_max
 from tallymill.plans.barriers import with_column_once
-from tallymill.plans.lineage import store
 from tallymill.sources.files import read_lines
 from tallymill.sources.tables import read_table
 
@@ -68,7 +67,7 @@ def log_hourly_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = requests.groupBy("hour", "path").agg(
         F.count("*").alias("n_requests"), F.sum("bytes").alias("total_bytes")
     )
-    return rows_at_group_max(store(paths).frame, ["hour"], "n_requests")
+    return rows_at_group_max(paths, ["hour"], "n_requests")
 
 
 def approx_daily_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,5 +49,5 @@ def drop_nearby_copies(rows: DataFrame) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name, repeats included."""
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of all frames, repeats included. Columns match by name, and a missing one is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

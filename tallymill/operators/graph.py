@@ -88,42 +88,64 @@ class Carried(NamedTuple):
     ``src`` and the values carried by ``src``.
     """
 
-    at_origin: int | None
+    at_origin: int
     combine: Column
 
 
-def search_levels(
-    graph: Graph,
-    origin: int,
-    carried: Mapping[str, Carried],
-    max_distance: int | None = None,
-    destination: int | None = None,
-) -> list[Stored]:
-    """Breadth-first search; level d holds the ``node``s at ``distance`` d, with the ``carried`` values.
+def search_outwards(
+    graph: Graph, origin: int, carried: Mapping[str, Carried], max_distance: int | None = None
+) -> DataFrame:
+    """Breadth-first search: every ``node`` within reach with its ``distance`` and the ``carried`` values.
 
     Only the newest level is expanded, and arrivals are combined before the shuffle, so a node with
-    very many incoming links costs one row per task. The search ends when nothing new is reached,
-    at ``max_distance``, or with the level that holds ``destination``, whose measure ``arrived`` is true.
+    very many incoming links costs one row per task.
     """
-    arrived = F.count_if(F.col("node") == F.lit(destination)) > 0
     start = {name: F.lit(value.at_origin).cast("bigint") for name, value in carried.items()}
     combined = [value.combine.alias(name) for name, value in carried.items()]
-    levels = [store(graph.single_node(origin).withColumns({**start, "distance": F.lit(0)}), arrived=arrived)]
-    reachable_again = levels.copy()
-    for distance in count(1) if max_distance is None else range(1, max_distance + 1):
-        frontier = levels[-1]
-        if frontier.measures["arrived"] or not frontier.n_rows:
-            break
+    frontier = store(graph.single_node(origin).withColumns({**start, "distance": F.lit(0)}))
+    levels, still_linked_to = [frontier], [frontier]
+    while frontier.n_rows and (max_distance is None or len(levels) <= max_distance):
+        visited = combine(still_linked_to)
         reached = graph.follow(frontier).groupBy(F.col("dst").alias("node")).agg(*combined)
-        new = reached.join(combine(reachable_again).frame, "node", "left_anti")
-        levels.append(store(new.withColumn("distance", F.lit(distance)), arrived=arrived))
-
-        visited = combine(reachable_again)
-        if max_distance is None and 0 < levels[-1].n_rows * _TAIL_RATIO < visited.n_rows:
+        frontier = store(reached.join(visited.frame, "node", "left_anti").withColumn("distance", F.lit(len(levels))))
+        if max_distance is None and 0 < frontier.n_rows * _TAIL_RATIO < visited.n_rows:
             # A long, thin tail may follow. Without the links into visited nodes, its steps are tiny.
-            graph, reachable_again = graph.without_links_into(visited), []
-        reachable_again.append(levels[-1])
-    return levels
+            graph, still_linked_to = graph.without_links_into(visited), []
+        levels.append(frontier)
+        still_linked_to.append(frontier)
+    return combine(levels).frame
+
+
+def find_path(graph: Graph, source: int, destination: int, max_links: int) -> DataFrame:
+    """``step`` and ``node`` of a shortest path; no rows if it would need more than ``max_links``.
+
+    The search grows from both ends until they meet, which takes half the steps and visits a
+    fraction of the nodes. Paths are spelled backwards from the destination, and each node keeps
+    the smallest ``head`` (before it) and ``tail`` (from it on). The smallest whole path thus takes
+    the smallest possible predecessor at every step back, and is the same on every run.
+    """
+    backwards = graph.reversed()
+    path = F.concat("head", "tail")
+    best = [
+        F.min(F.when(F.isnotnull(half), F.struct(F.size(half), half)))[half].alias(half) for half in ("head", "tail")
+    ]
+    at_source = graph.single_node(source).withColumn("tail", F.array("node"))
+    at_destination = graph.single_node(destination).withColumn("head", F.array().cast("array<bigint>"))
+    offers = [at_source, at_destination]
+    for links_per_end in count():
+        known = store(union_all(offers).groupBy("node").agg(*best), n_meetings=F.count(path))
+        if known.measures["n_meetings"] or 2 * links_per_end >= max_links:
+            break
+        tails = known.narrowed(known.frame.where(F.array_size("tail") == links_per_end + 1).drop("head"))
+        heads = known.narrowed(known.frame.where(F.array_size("head") == links_per_end).drop("tail"))
+        offers = [
+            known.frame,
+            graph.follow(tails).selectExpr("dst AS node", "concat(array(dst), tail) AS tail"),
+            backwards.follow(heads).selectExpr("dst AS node", "concat(head, array(src)) AS head"),
+        ]
+    found = known.frame.select(path.alias("path")).where(F.array_size("path") <= max_links + 1)
+    shortest = found.orderBy(F.size("path"), "path").limit(1)
+    return shortest.select(F.posexplode(F.reverse("path")).alias("step", "node"))
 
 
 def distances_from_many(graph: Graph, origins: Sequence[int], max_distance: int) -> DataFrame:
@@ -150,7 +172,7 @@ def distances_from_many(graph: Graph, origins: Sequence[int], max_distance: int)
     return reached.select("origin", "node", "distance")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame) -> Stored:
     """Each ``node`` of the links with a ``label`` that it shares with exactly those connected to it.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
@@ -160,7 +182,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     *merges, labels = _contract(links)
     for earlier in reversed(merges):
         labels = store(_relabelled(earlier.frame, "label", labels))
-    return labels.frame.select("node", "label")
+    return labels
 
 
 def _contract(links: DataFrame) -> Iterator[Stored]:

@@ -24,11 +24,14 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 def rows_at_group_max(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """All rows that reach the greatest ``value`` of their group, whose columns are not null.
 
-    ``rows`` is read twice and the maxima are joined back, so even a group in which every row
-    ties is never gathered in one task.
+    Each task first keeps its own leaders, and the groups' maxima are joined back to those. So even
+    a group in which every row ties is never gathered in one task.
     """
-    maxima = rows.groupBy(*group).agg(F.max(value).alias(value))
-    return join_lookup(rows, maxima, [*group, value], "left_semi").select(rows.columns)
+    rank_in_task = F.rank().over(Window.partitionBy(*group, "task").orderBy(F.desc(value)))
+    ranked = rows.withColumn("task", F.spark_partition_id()).withColumn("rank_in_task", rank_in_task)
+    leaders = store(ranked.where(F.col("rank_in_task") == 1).select(rows.columns))
+    maxima = leaders.reduced(leaders.frame.groupBy(*group).agg(F.max(value).alias(value)))
+    return join_lookup(leaders.frame, maxima, [*group, value], "left_semi").select(rows.columns)
 
 
 def top_k_per_group(

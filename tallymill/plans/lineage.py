@@ -38,6 +38,10 @@ class Stored:
         """A filter or projection of this result, for which the measured size is an upper bound."""
         return replace(self, frame=frame)
 
+    def reduced(self, frame: DataFrame) -> "Stored":
+        """An aggregate of this result. It is measured itself only if this result is too large to vouch for it."""
+        return self.narrowed(frame) if self.fits_broadcast else store(frame)
+
 
 def store(frame: DataFrame, **measures: Column) -> Stored:
     """Compute ``frame`` once and read it back as Parquet.
@@ -82,6 +86,8 @@ def _row_bytes(schema: T.StructType) -> Column:
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.IntegralType):
+            size += F.coalesce(F.array_size(field.name) * _BYTES_PER_FIELD + _BYTES_PER_ROW, F.lit(0))
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
             size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) * _BYTES_PER_FIELD
     return size

@@ -20,6 +20,8 @@ from tallymill.sources.streams import stream_parquet, stream_table, stream_topic
 from tallymill.storage.catalog import Namespace, TableSpec
 from tallymill.storage.keyed import KeyedSpec
 from tallymill.streaming.running import (
+    LARGE_STATE,
+    SMALL_STATE,
     UNTIL_CAUGHT_UP,
     Schedule,
     await_stream,
@@ -70,7 +72,8 @@ def fit_running_line(
             on_estimate(estimate.first())
 
     writer = for_each_update(points.agg(*line_fit(F.col("x"), F.col("y"))), emit)
-    await_stream(writer.outputMode("complete"), namespace, table.spec.name, schedule, deduplicate)
+    state = LARGE_STATE if deduplicate else SMALL_STATE
+    await_stream(writer.outputMode("complete"), namespace, table.spec.name, schedule, state)
     return table.read().selectExpr("coalesce(max(n), 0) AS n", "max(alpha) AS alpha", "max(beta) AS beta")
 
 
@@ -80,7 +83,7 @@ def fit_hourly_lines(
     """Keep one fit per UTC hour of sending in the table ``hourly_line_fits``."""
     by_hour = parse_points(messages).groupBy(utc_hour(F.col("sent_at")).alias("hour"))
     fits = by_hour.agg(*line_fit(F.col("x"), F.col("y"))).withColumn("day", utc_day(F.col("hour")))
-    return keep_current(fits, namespace, HOURLY_FITS, schedule).drop("day")
+    return keep_current(fits, namespace, HOURLY_FITS, schedule, SMALL_STATE).drop("day")
 
 
 def stream_line_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running a stream and storing its updates."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# State with a row per hour, or just one, is not worth a file per shuffle partition and batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -41,13 +44,13 @@ def await_stream(
     namespace: Namespace,
     name: str,
     schedule: Schedule,
-    large_state: bool = False,
+    state: Mapping[str, str] | None = None,
 ) -> None:
     """Run a stream to its end. Its checkpoint lies in the namespace, beside what it writes."""
     writer = writer.option("checkpointLocation", f"{namespace.location}/_checkpoints/{name}")
     if not schedule.follow:
         writer = writer.trigger(availableNow=True)
-    with session_settings(namespace.spark, LARGE_STATE if large_state else {}):
+    with session_settings(namespace.spark, state or {}):
         query = writer.start()
     try:
         query.awaitTermination(schedule.time_limit)
@@ -85,7 +88,7 @@ def keep_current(
     namespace: Namespace,
     spec: KeyedSpec,
     schedule: Schedule,
-    large_state: bool = False,
+    state: Mapping[str, str],
 ) -> DataFrame:
     """Merge the rows that each batch changes into a table, and return the table at the end.
 
@@ -93,7 +96,7 @@ def keep_current(
     """
     table = KeyedTable(namespace, spec)
     writer = for_each_update(aggregate, table.merge)
-    await_stream(writer.outputMode("update"), namespace, spec.table.name, schedule, large_state)
+    await_stream(writer.outputMode("update"), namespace, spec.table.name, schedule, state)
     return table.read()
 
 

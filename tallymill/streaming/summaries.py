@@ -21,7 +21,7 @@ from tallymill.sources.streams import stream_csv, stream_lines, stream_table
 from tallymill.sources.tables import read_table
 from tallymill.storage.catalog import Namespace, TableSpec
 from tallymill.storage.keyed import KeyedSpec
-from tallymill.streaming.running import UNTIL_CAUGHT_UP, Schedule, keep_adding, keep_current
+from tallymill.streaming.running import LARGE_STATE, SMALL_STATE, UNTIL_CAUGHT_UP, Schedule, keep_adding, keep_current
 
 FORUM_MEANS = KeyedSpec(
     TableSpec(
@@ -59,7 +59,7 @@ def keep_forum_means(lines: DataFrame, namespace: Namespace, schedule: Schedule
     """Keep each forum's number of comments and mean score in the table ``forum_means``."""
     means = with_average(score_totals(parse_comments(lines))).drop("total_score")
     bucketed = means.withColumn("bucket", F.pmod(F.hash("subreddit"), _FORUM_BUCKETS))
-    return keep_current(bucketed, namespace, FORUM_MEANS, schedule, large_state=True).drop("bucket")
+    return keep_current(bucketed, namespace, FORUM_MEANS, schedule, LARGE_STATE).drop("bucket")
 
 
 def keep_hourly_leaders(
@@ -68,7 +68,7 @@ def keep_hourly_leaders(
     """Keep each hour's most viewed English article in the table ``hourly_leaders``."""
     leaders = top_article(hourly_file_records(lines, ENGLISH))
     by_day = leaders.withColumn("day", F.substring_index("hour", "-", 1))
-    return keep_current(by_day, namespace, HOURLY_LEADERS, schedule).drop("day")
+    return keep_current(by_day, namespace, HOURLY_LEADERS, schedule, SMALL_STATE).drop("day")
 
 
 def keep_station_ranges(
@@ -83,7 +83,7 @@ def keep_station_ranges(
     in_degrees = {"tmax": high / TENTHS, "tmin": low / TENTHS, "range": (high - low) / TENTHS}
     ranges = current_values(observations, high=HIGH, low=LOW).withColumns(in_degrees).drop("high", "low")
     paired = ranges.where(F.col("range").isNotNull()).withColumn("day", observation_day())
-    return keep_current(paired, namespace, STATION_RANGES, schedule, large_state=True).drop("day")
+    return keep_current(paired, namespace, STATION_RANGES, schedule, LARGE_STATE).drop("day")
 
 
 def keep_daily_spend(

@@ -1,5 +1,6 @@
 """The link jobs on files, and the graph algorithms on shapes that are hard for them."""
 
+import random
 from unittest import mock
 
 import pytest
@@ -8,8 +9,15 @@ from pyspark.sql import functions as F
 from tallymill.jobs.links.paths import run_shortest_path, snapshot_search
 from tallymill.jobs.links.structure import run_link_edges
 from tallymill.operators import graph as algorithms
-from tallymill.operators.graph import Carried, Graph, connected_components, distances_from_many, search_levels
-from tallymill.plans.lineage import combine, store
+from tallymill.operators.graph import (
+    Carried,
+    Graph,
+    connected_components,
+    distances_from_many,
+    find_path,
+    search_outwards,
+)
+from tallymill.plans.lineage import store
 from tests.support import assert_rows, data_files, final_plan, output_lines, rows_of, write_lines
 
 DIAMOND_WITH_TAIL = ["10: 30 20 10", "20: 40", "30: 40 10", "40:\t50 ", "50:", "60: 10", "no links here"]
@@ -60,12 +68,26 @@ def test_very_long_lines_load_and_bad_ones_are_counted(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 200_000
 
 
+@pytest.mark.parametrize("n_links", range(1, 8))
+def test_the_path_is_the_smallest_of_all_shortest_ones_read_backwards(spark, n_links):
+    rng = random.Random(n_links)
+    ids = iter(rng.sample(range(2, 100), 40))
+    layers = [[0], *([next(ids) for _ in range(4)] for _ in range(n_links - 1)), [1]]
+    pairs = [(src, dst) for near, far in zip(layers, layers[1:]) for src in near for dst in rng.choices(far, k=3)]
+    walks = [[0]]
+    for _ in range(n_links):
+        walks = [[dst, *walk] for walk in walks for src, dst in pairs if src == walk[0]]
+    graph = Graph(links(spark, pairs + [(dst, src) for src, dst in pairs[::3]]))
+    expected = list(enumerate(reversed(min(walks)))) if n_links <= 5 else []
+    assert rows_of(find_path(graph, 0, 1, max_links=5)) == expected
+
+
 def test_a_search_follows_a_thin_tail_after_a_wide_level(spark):
     fan = [(0, leaf) for leaf in range(1, 501)]
     tail = [(500 + step, target) for step in range(4) for target in (501 + step, 499 + step, 0, 7)]
-    levels = search_levels(Graph(links(spark, fan + tail)), 0, {"n": Carried(0, F.count("*"))})
+    reached = search_outwards(Graph(links(spark, fan + tail)), 0, {"n": Carried(0, F.count("*"))})
     expected = [(0, 0, 0), *((node, 1, max(node - 499, 1)) for node in range(1, 505))]
-    assert_rows(combine(levels).frame, expected)
+    assert_rows(reached, expected)
 
 
 def test_more_searches_than_fit_one_pass(spark):
@@ -77,7 +99,7 @@ def test_more_searches_than_fit_one_pass(spark):
 def test_long_chains_contract_in_few_steps(spark):
     two_chains = spark.range(2_000).selectExpr("id AS src", "id + 2 AS dst")
     with mock.patch.object(algorithms, "store", wraps=store) as stores:
-        labelled = connected_components(two_chains)
+        labelled = connected_components(two_chains).frame
     islands = labelled.groupBy("label").agg(F.min("node"), F.max("node"), F.count("*")).drop("label")
     assert_rows(islands, [(0, 2_000, 1_001), (1, 2_001, 1_001)])
     assert stores.call_count < 60
