@@ -20,10 +20,10 @@ def inspect_adjacency(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     numbers = F.regexp_extract_all(line, F.lit(r"\d+"), 0).try_cast("array<bigint>")
     parsed = with_column_once(lines, "ids", F.when(matches_whole(line, _ADJACENCY_LINE), numbers))
-    ids = F.when(F.forall("ids", lambda number: number.isNotNull()), F.col("ids"))
-    return with_column_once(parsed, "ids", ids).select(
-        *lines.columns, F.get("ids", 0).alias("page"), F.slice("ids", 2, F.size("ids")).alias("targets")
-    )
+    # An id beyond 64 bits was cast to null, and a null makes the search for an absent id null too.
+    all_fit = F.array_contains("ids", -1).isNotNull()
+    page, targets = F.get("ids", 0), F.slice("ids", 2, F.size("ids"))
+    return parsed.select(*lines.columns, F.when(all_fit, page).alias("page"), F.when(all_fit, targets).alias("targets"))
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def views_inlinks_correlation(
     inlinks = distinct_links(adjacency).groupBy(F.col("dst").alias("page")).agg(F.count("*").alias("x"))
     records = hourly_file_records(read_table(spark, data_dir, "pagecount_lines"), language)
     views = records.groupBy("title").agg(wide_sum("views").alias("y"))
-    pages = join_lookup(join_lookup(titled, inlinks, ["page"], "left"), views, ["title"], "left")
+    pages = join_lookup(join_lookup(titled, inlinks, ["page"], "left"), views, ["title"], "left", keys_like=titled)
     x, y = (F.coalesce(name, F.lit(0)) for name in ("x", "y"))
     return pages.agg(F.count("*").alias("n"), pearson(x, y).alias("r"))
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import parse_utc
 from tallymill.jobs import Report
+from tallymill.plans.quoting import quote_name
 from tallymill.sinks.files import write_text
 from tallymill.sources.files import read_lines
-from tallymill.sources.json_lines import envelope_sql, record_sql, with_json_record
+from tallymill.sources.json_lines import json_record_sql, with_json_record
 from tallymill.sources.schemas import FILE_LINE
 from tallymill.sources.tables import read_table
-from tallymill.storage.catalog import Namespace, Table, TableSpec, quote_name
-from tallymill.storage.folders import scratch_path
+from tallymill.storage.catalog import Namespace, Table, TableSpec
+from tallymill.storage.folders import exists, scratch_path
 
 AMENITIES = TableSpec(
     "amenities",
@@ -79,6 +80,8 @@ def register_external_amenities(namespace: Namespace, folder: str, tags: Sequenc
     The files become an external text table, and ``amenities`` is a view that parses it. Spark's
     own JSON tables would count cut-off lines whenever a query needs none of their fields.
     """
+    if not exists(namespace.spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
     lines = namespace.table_over(_RAW_LINES, folder)
     tag_fields = ", ".join(f"{quote_name(tag)} string" for tag in tags)
     declared = {**_JSON_TYPES, "tags": f"struct<{tag_fields}>"}
@@ -89,9 +92,7 @@ def register_external_amenities(namespace: Namespace, folder: str, tags: Sequenc
         SELECT record.amenid, record.lat, record.lon,
                try_to_timestamp(record.ts || ' Z', '{_TIME_FORMAT} X') AS ts,
                record.amenity, record.amname, record.tags
-        FROM {lines.name}
-        LATERAL VIEW explode(array({envelope_sql(fields)})) AS envelope
-        LATERAL VIEW explode(array({record_sql()})) AS record
+        FROM {lines.name} LATERAL VIEW {json_record_sql(fields)} AS record
         WHERE record IS NOT NULL""",
     )
 

@@ -48,7 +48,7 @@ def tear_down(namespace: Namespace) -> None:
     """Drop the warehouse's view and tables, as far as they exist. Their files stay."""
     namespace.spark.sql(f"DROP VIEW IF EXISTS {namespace.qualify(METRO_VIEW)}")
     for name in (PREFIXES.name, *DECLARATIONS, *(f"{name}_rejects" for name in DECLARATIONS)):
-        namespace.spark.sql(f"DROP TABLE IF EXISTS {namespace.qualify(name)}")
+        namespace.drop_table(name)
 
 
 def warehouse_load(

@@ -61,7 +61,7 @@ def store_enriched(inputs: Mapping[str, DataFrame], namespace: Namespace) -> Tab
     lookups = [one_value_per_id(inputs[name], key, column) for name, key, column in _DETAILS]
     enriched = inputs["purchases"]
     for (_, key, _), lookup in zip(_DETAILS, side_by_side(namespace.spark, store, lookups)):
-        enriched = join_lookup(enriched, lookup, [key], "left").drop(key)
+        enriched = join_lookup(enriched, lookup, [key], "left", keys_like=inputs["purchases"]).drop(key)
     table = namespace.table(ENRICHED_PURCHASES)
     table.replace(enriched)
     return table

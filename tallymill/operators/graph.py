@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.copies import union_all
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import join_lookup, row_salt
 from tallymill.plans.lineage import Stored, combine, store
 from tallymill.session import shuffle_partitions
 from tallymill.storage.catalog import Namespace
@@ -60,7 +60,7 @@ class Graph:
         bucketed, wide_nodes = self._bucketed
         every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("n_slices", F.lit(1)) - 1))
         sliced = join_lookup(senders, wide_nodes, ["src"], "left").withColumn("slice", every_slice)
-        return bucketed.join(sliced, ["src", "slice"]).drop("slice", "n_slices")
+        return bucketed.join(sliced.hint("merge"), ["src", "slice"]).drop("slice", "n_slices")
 
     @cached_property
     def _bucketed(self) -> tuple[DataFrame, Stored]:
@@ -73,7 +73,7 @@ class Graph:
         n_slices = F.ceil(F.count("*") / links_per_slice).alias("n_slices")
         wide_nodes = store(self.links.groupBy("src").agg(n_slices).where(F.col("n_slices") > 1))
 
-        own_slice = F.pmod(F.xxhash64("dst"), F.coalesce("n_slices", F.lit(1))).alias("slice")
+        own_slice = F.pmod(row_salt(self.links), F.coalesce("n_slices", F.lit(1))).alias("slice")
         sliced = join_lookup(self.links, wide_nodes, ["src"], "left").select("src", own_slice, "dst")
         name = Namespace.scratch(spark, "graph").qualify("links")
         writer = sliced.repartition(n_buckets, "src", "slice").write.format("parquet")
@@ -133,11 +133,13 @@ def find_path(graph: Graph, source: int, destination: int, max_links: int) -> Da
     at_destination = graph.single_node(destination).withColumn("head", F.array().cast("array<bigint>"))
     offers = [at_source, at_destination]
     for links_per_end in count():
-        known = store(union_all(offers).groupBy("node").agg(*best), n_meetings=F.count(path))
-        if known.measures["n_meetings"] or 2 * links_per_end >= max_links:
+        new_tail, new_head = F.array_size("tail") == links_per_end + 1, F.array_size("head") == links_per_end
+        stuck = F.least(F.count_if(new_tail), F.count_if(new_head)) == 0
+        known = store(union_all(offers).groupBy("node").agg(*best), met=F.count(path) > 0, stuck=stuck)
+        if known.measures["met"] or known.measures["stuck"] or 2 * links_per_end >= max_links:
             break
-        tails = known.narrowed(known.frame.where(F.array_size("tail") == links_per_end + 1).drop("head"))
-        heads = known.narrowed(known.frame.where(F.array_size("head") == links_per_end).drop("tail"))
+        tails = known.narrowed(known.frame.where(new_tail).drop("head"))
+        heads = known.narrowed(known.frame.where(new_head).drop("tail"))
         offers = [
             known.frame,
             graph.follow(tails).selectExpr("dst AS node", "concat(array(dst), tail) AS tail"),
@@ -181,7 +183,7 @@ def connected_components(links: DataFrame) -> Stored:
     """
     *merges, labels = _contract(links)
     for earlier in reversed(merges):
-        labels = store(_relabelled(earlier.frame, "label", labels))
+        labels = store(_relabelled(earlier.frame, labels, "label"))
     return labels
 
 
@@ -195,7 +197,7 @@ def _contract(links: DataFrame) -> Iterator[Stored]:
         label = F.when(place["neighbour"] < place["node"], F.col("neighbour")).otherwise(F.col("node"))
         merge = store(first.select("node", label.alias("label")))
         yield merge
-        remaining = store(_undirected(_relabelled(_relabelled(links, "src", merge), "dst", merge)))
+        remaining = store(_undirected(_relabelled(links, merge, "src", "dst")))
         if not remaining.n_rows:
             return
         links = remaining.frame
@@ -206,11 +208,14 @@ def _undirected(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _relabelled(rows: DataFrame, column: str, labels: Stored) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels; a node without one stays itself."""
-    renamed = labels.frame.select(F.col("node").alias(column), F.col("label").alias("new_label"))
-    joined = join_lookup(rows, labels.narrowed(renamed), [column], "left")
-    return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
+def _relabelled(rows: DataFrame, labels: Stored, *columns: str) -> DataFrame:
+    """Replace the nodes in these columns by their labels; a node without one stays itself."""
+    result = rows
+    for column in columns:
+        renamed = labels.frame.select(F.col("node").alias(column), F.col("label").alias("new_label"))
+        joined = join_lookup(result, labels.narrowed(renamed), [column], "left", keys_like=rows)
+        result = joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
+    return result
 
 
 def rank_nodes(graph: Graph, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -29,7 +29,11 @@ def row_salt(rows: DataFrame) -> Column:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Stored, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Stored,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has few rows per key.
 
@@ -39,21 +43,24 @@ def join_lookup(
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
     if stored.fits_broadcast:
         return rows.join(F.broadcast(stored.frame), list(on), how)
-    return salted_join(rows, stored.frame, on, how)
+    return salted_join(rows, stored.frame, on, how, keys_like)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """A shuffle join in which no key is left to a single task.
 
     A key with more than half a task's fair share of rows is cut into slices on its heavy side, and
     its partners are copied to each slice. ``how`` is inner, left, left_semi or left_anti; only an
     inner join may be sliced on the right too.
+
+    Hot keys are found from a sample. Where ``left`` is costly, such as the result of another join,
+    ``keys_like`` names a cheaper frame with the same keys to take it from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of the kind {how!r}.")
-    hot = _hot_keys(left, right, on, slice_right=how == "inner")
+    hot = _hot_keys(left if keys_like is None else keys_like, right, on, slice_right=how == "inner")
     slices = []
     if hot is not None:
         slices = ["left_slice", "right_slice"]

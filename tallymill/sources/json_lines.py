@@ -2,40 +2,28 @@
 
 Left alone, ``from_json`` accepts text after the object, single quotes and the readable half of a
 cut-off line. So each line is parsed as the only element of an array inside an envelope: anything
-other than one complete object breaks the envelope. The expressions are SQL text so that catalog
-views can use them as well.
+other than one complete object breaks the envelope.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.plans.barriers import with_column_once
-from tallymill.storage.catalog import quote_text
+from tallymill.plans.quoting import quote_text
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'problem')"
-)
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'problem')"
 
 
-def envelope_sql(fields: str) -> str:
-    """SQL that parses the column ``line`` into an envelope with the declared ``fields``."""
-    schema = f"objects array<struct<{fields}>>, end_of_envelope boolean, problem string"
-    wrapped = """concat('{"objects":[', line, '],"end_of_envelope":true}')"""
-    return f"from_json({wrapped}, {quote_text(schema)}, {_STRICT})"
-
-
-def record_sql() -> str:
-    """SQL that takes the record out of the column ``envelope``; null for a malformed line.
+def json_record_sql(fields: str) -> str:
+    """A SQL generator that yields one record per ``line``, which is null if the line holds no object.
 
     A value of the wrong type is reported like a syntax error, but should only make its own field
     null. The few lines with a problem are therefore parsed again without types to tell which.
     """
-    return (
-        "CASE WHEN envelope.end_of_envelope AND size(envelope.objects) = 1 "
-        f"AND (envelope.problem IS NULL OR {envelope_sql('unused string')}.problem IS NULL) "
-        "THEN envelope.objects[0] END"
-    )
+    return f"""
+        explode(transform(array({_envelope_sql(fields)}), envelope ->
+            CASE WHEN envelope.end_of_envelope AND size(envelope.objects) = 1
+                  AND (envelope.problem IS NULL OR {_envelope_sql("unused string")}.problem IS NULL)
+                 THEN envelope.objects[0] END))"""
 
 
 def with_json_record(lines: DataFrame, fields: str) -> DataFrame:
@@ -44,10 +32,15 @@ def with_json_record(lines: DataFrame, fields: str) -> DataFrame:
     A missing key or a value of another type gives a null field, except that ``string`` fields
     take any value as its JSON text. Undeclared keys are skipped without being decoded.
     """
-    parsed = with_column_once(lines, "envelope", F.expr(envelope_sql(fields)))
-    return with_column_once(parsed, "record", F.expr(record_sql())).drop("envelope")
+    return lines.withColumn("record", F.expr(json_record_sql(fields)))
 
 
 def json_string(value: Column) -> Column:
     """The text of a field declared as ``variant``; null unless it is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _envelope_sql(fields: str) -> str:
+    schema = f"objects array<struct<{fields}>>, end_of_envelope boolean, problem string"
+    wrapped = """concat('{"objects":[', line, '],"end_of_envelope":true}')"""
+    return f"from_json({wrapped}, {quote_text(schema)}, {_STRICT})"

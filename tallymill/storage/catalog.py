@@ -6,29 +6,23 @@ dropping a table or a namespace never removes data.
 """
 
 import atexit
-import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import row_salt
+from tallymill.plans.quoting import quote_name, quote_text
 from tallymill.storage.folders import exists, make_folder, qualified, require_replaceable, scratch_path
 
 # Dropping a schema removes its own folder, so that folder lies beside the tables, not above them.
 _SCHEMA_FOLDER = "/_schema"
 
-
-def quote_name(name: str) -> str:
-    """A name as a Spark SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_text(text: str) -> str:
-    """A text as a Spark SQL literal."""
-    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
+# Marks the tables registered here. Dropping or overwriting any other could cost someone's data.
+_TABLE_COMMENT = "External table kept by tallymill"
 
 
 @dataclass(frozen=True)
@@ -56,11 +50,12 @@ class Table:
         options = {**self.spec.options, "partitionOverwriteMode": "dynamic"}
         listed = ", ".join(f"{quote_text(k)} = {quote_text(v)}" for k, v in options.items())
         layout = f"PARTITIONED BY ({self.spec.partition_by})" if self.spec.partition_by else ""
+        _require_own(self.spark, self.name)
         make_folder(self.spark, self.folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.columns}) "
             f"USING {self.spec.format} OPTIONS ({listed}) {layout} "
-            f"LOCATION {quote_text(self.folder)}"
+            f"LOCATION {quote_text(self.folder)} COMMENT {quote_text(_TABLE_COMMENT)}"
         )
         self._sync()
 
@@ -95,10 +90,6 @@ class Table:
             nothing=_no_rows(self.spark.table(self.name)),
         )
 
-    def drop(self) -> None:
-        """Forget the table; its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.spark.table(self.name).columns)
 
@@ -140,15 +131,13 @@ class Namespace:
 
     def existing_table(self, spec: TableSpec) -> Table:
         """Open a table that an earlier job wrote; a mistyped name is an error, not an empty table."""
-        known = self.spark.catalog.tableExists(self.qualify(spec.name))
-        if not known and not exists(self.spark, self._folder(spec)):
-            raise LookupError(f"There is no table {spec.name} under {self.location}.")
+        self._require_written(spec)
         return self.table(spec)
 
     def table_over(self, spec: TableSpec, folder: str) -> Table:
         """Declare a table over files that lie anywhere, replacing an earlier declaration."""
         table = Table(self.spark, self.qualify(spec.name), qualified(self.spark, folder), spec)
-        table.drop()
+        self.drop_table(spec.name)
         table.register()
         return table
 
@@ -170,8 +159,7 @@ class Namespace:
 
     def loaded_table(self, spec: TableSpec) -> Table:
         """Open a table that ``load`` wrote."""
-        if not exists(self.spark, self._folder(spec)):
-            raise LookupError(f"There is no table {spec.name} under {self.location}.")
+        self._require_written(spec)
         return self.table_over(spec, f"{self._folder(spec)}/status=loaded")
 
     def publish_view(self, name: str, query: str) -> DataFrame:
@@ -179,16 +167,27 @@ class Namespace:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} AS {query}")
         return self.spark.table(self.qualify(name))
 
+    def drop_table(self, name: str) -> None:
+        """Forget a table, if it is known; its files stay."""
+        _require_own(self.spark, self.qualify(name))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualify(name)}")
+
     def drop(self) -> None:
         """Forget the schema with all its tables and views; their files stay."""
+        if self.spark.catalog.databaseExists(quote_name(self.name)) and not self._known_location():
+            raise ValueError(f"The schema {self.name} belongs to someone else.")
         self.spark.sql(f"DROP SCHEMA IF EXISTS {quote_name(self.name)} CASCADE")
 
     def _known_location(self) -> str | None:
         if not self.spark.catalog.databaseExists(quote_name(self.name)):
             return None
-        own_folder = self.spark.catalog.getDatabase(quote_name(self.name)).locationUri
+        own_folder = unquote(self.spark.catalog.getDatabase(quote_name(self.name)).locationUri)
         return own_folder.removesuffix(_SCHEMA_FOLDER) if own_folder.endswith(_SCHEMA_FOLDER) else None
 
+    def _require_written(self, spec: TableSpec) -> None:
+        if not exists(self.spark, self._folder(spec)):
+            raise LookupError(f"There is no table {spec.name} under {self.location}.")
+
     def _folder(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.name}"
 
@@ -201,6 +200,11 @@ def clustered(rows: DataFrame, partition: str) -> DataFrame:
     return rows.repartitionByRange(partition, row_salt(rows))
 
 
+def _require_own(spark: SparkSession, table: str) -> None:
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).description != _TABLE_COMMENT:
+        raise ValueError(f"The name {table} is taken by a table or view of someone else.")
+
+
 def _no_rows(like: DataFrame) -> DataFrame:
     """No rows, with the columns of ``like`` but none of its lineage."""
     return like.sparkSession.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema])

@@ -46,7 +46,7 @@ def assert_rows(frame, expected, tolerance=1e-9):
     """The frame has exactly these rows, in any order; floats may differ by the tolerance."""
 
     def order(row):
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
         return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
 
     def same(left, right):
