@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import wide_sum
 from tallymill.jobs import Report
 from tallymill.jobs.comments.parsing import parse_comments, read_comments
-from tallymill.operators.splitting import file_group
+from tallymill.operators.splitting import file_ranges
 from tallymill.sinks.files import OutputFormat, write_as, write_parquet
 from tallymill.sources.files import read_lines
 from tallymill.sources.lines import FolderLines, LineSource, TableLines
@@ -82,8 +82,8 @@ def subreddit_average_incremental(
     """Build forum means by taking in the files over ``n_runs`` runs that share only stored totals."""
     lines = read_table(spark, data_dir, "comment_lines")
     averages = RunningAverages(spark, scratch_path(spark, "averages"))
-    for run in range(n_runs):
-        averages.take_in(TableLines(lines.where(file_group(n_runs) <= run)))
+    for in_run in file_ranges(lines, n_runs):
+        averages.take_in(TableLines(lines.where(in_run)))
     return averages.read()
 
 

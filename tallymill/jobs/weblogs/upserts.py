@@ -1,12 +1,13 @@
 """A log table in which a request that is delivered again overwrites itself."""
 
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.weblogs.parsing import parse_requests
-from tallymill.operators.splitting import file_group
+from tallymill.operators.splitting import file_ranges
 from tallymill.sources.files import number_lines, read_lines
 from tallymill.sources.tables import read_table
 from tallymill.storage.catalog import Namespace, TableSpec
@@ -37,9 +38,8 @@ def log_table_upsert(spark: SparkSession, data_dir: str, *, n_loads: int = 2) ->
     """Merge the log files into a keyed table in loads that each reach back into the one before."""
     lines = read_table(spark, data_dir, "log_lines")
     table = KeyedTable(Namespace.scratch(spark, "weblogs"), KEYED_REQUESTS)
-    for load in range(n_loads):
-        in_load = file_group(n_loads + 1).between(load, load + 1)
-        table.merge(identified_requests(lines.where(in_load)))
+    for earlier, later in pairwise(file_ranges(lines, n_loads + 1)):
+        table.merge(identified_requests(lines.where(earlier | later)))
     return table.read().drop("file_id")
 
 

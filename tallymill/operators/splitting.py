@@ -51,6 +51,12 @@ def by_arrival(rows: DataFrame, n_deliveries: int) -> list[DataFrame]:
     return [rows.where(delivery == number) for number in range(n_deliveries)]
 
 
-def file_group(n_groups: int) -> Column:
-    """Which of ``n_groups`` a row's ``file_name`` falls into, for taking in a backlog in portions."""
-    return F.pmod(F.xxhash64("file_name"), n_groups)
+def file_ranges(rows: DataFrame, n_ranges: int) -> list[Column]:
+    """Conditions that cut the ``file_name``s, in order, into ranges of about equally many files.
+
+    They reach the scan, so a backlog can be taken in portions without reading it again for each.
+    """
+    names = rows.select("file_name").distinct().repartitionByRange(n_ranges, "file_name")
+    bounds = names.groupBy(F.spark_partition_id()).agg(F.min("file_name"), F.max("file_name")).take(n_ranges)
+    ranges = [F.col("file_name").between(first, last) for _, first, last in sorted(bounds)]
+    return ranges + [F.lit(False)] * (n_ranges - len(ranges))

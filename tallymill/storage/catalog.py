@@ -14,7 +14,6 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import row_salt
 from tallymill.plans.quoting import quote_name, quote_text
 from tallymill.storage.folders import exists, make_folder, qualified, require_replaceable, scratch_path
 
@@ -195,9 +194,9 @@ class Namespace:
 def clustered(rows: DataFrame, partition: str) -> DataFrame:
     """Bring each partition's rows together, so that a write makes few, well-filled files.
 
-    Tasks get ranges with equally many rows, so a very large partition is shared by several.
+    Tasks get ranges with about equally many rows, so a very large partition is shared by several.
     """
-    return rows.repartitionByRange(partition, row_salt(rows))
+    return rows.repartitionByRange(partition, F.spark_partition_id())
 
 
 def _require_own(spark: SparkSession, table: str) -> None:

@@ -13,7 +13,7 @@ from tallymill.operators.copies import drop_nearby_copies, number_copies, repeat
 from tallymill.operators.joins import join_lookup, row_salt, salted_join
 from tallymill.operators.medians import exact_median, median_of_list
 from tallymill.operators.ranking import greatest_per_key, number_rows, rows_at_group_max, top_k, top_k_per_group
-from tallymill.operators.splitting import by_arrival, random_split
+from tallymill.operators.splitting import by_arrival, file_ranges, random_split
 from tallymill.plans.lineage import BROADCAST_LIMIT_SETTING
 from tallymill.session import session_settings
 from tallymill.sinks.files import in_order
@@ -168,3 +168,11 @@ def test_deliveries_cover_every_row_once_in_order_of_arrival(spark):
     days = [(None,), *((date(2024, 1, day),) for day in range(1, 7))]
     deliveries = by_arrival(spark.createDataFrame(days, "arrived date"), 3)
     assert [rows_of(delivery) for delivery in deliveries] == [days[:3], days[3:5], days[5:]]
+
+
+@pytest.mark.parametrize("n_files", [1, 30])
+def test_file_ranges_cover_every_row_once_in_order_of_name(spark, n_files):
+    lines = spark.range(90).selectExpr(f"string(id % {n_files}) AS file_name")
+    portions = [sorted(rows_of(lines.where(in_range))) for in_range in file_ranges(lines, 3)]
+    assert sum(portions, []) == sorted(rows_of(lines))
+    assert [len(portion) for portion in portions] == ([90, 0, 0] if n_files == 1 else [30, 30, 30])
