@@ -13,6 +13,7 @@ from tallymill.storage.catalog import Namespace
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
