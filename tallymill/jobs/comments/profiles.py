@@ -56,6 +56,13 @@ def estimate_authors(summaries: DataFrame) -> DataFrame:
     )
 
 
+def favourite_words(comments: DataFrame, k: int) -> DataFrame:
+    """The ``k`` words that occur most often in each forum's bodies, with their ``rank``."""
+    counts = count_words(comments, "body", "subreddit")
+    ranked = top_k_per_group(counts, ["subreddit"], [F.desc("n"), F.asc("word")], k)
+    return ranked.select("subreddit", "rank", "word", "n")
+
+
 def approx_subreddit_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each forum's number of different authors from stored per-file summaries."""
     summaries = AuthorSummaries(spark, scratch_path(spark, "authors"))
@@ -65,9 +72,7 @@ def approx_subreddit_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subreddit_top_words(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Rank the ``k`` most used words in each forum's comments; ties go by the word."""
-    counts = count_words(read_comments(spark, data_dir, "body"), "body", "subreddit")
-    ranked = top_k_per_group(counts, ["subreddit"], [F.desc("n"), F.asc("word")], k)
-    return ranked.select("subreddit", "rank", "word", "n")
+    return favourite_words(read_comments(spark, data_dir, "body"), k)
 
 
 def run_approx_subreddit_authors(

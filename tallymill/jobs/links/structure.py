@@ -31,6 +31,32 @@ def node_degrees(listed: DataFrame) -> DataFrame:
     )
 
 
+def islands(adjacency: DataFrame) -> DataFrame:
+    """Each ``node`` with the smallest id (``component``) and the size of the island it is on."""
+    # A page without targets gets a link to itself, which keeps it in the graph.
+    links = links_and_dead_ends(adjacency).withColumn("dst", F.coalesce("dst", "src"))
+    labelled = connected_components(store(links).frame)
+    summary = labelled.frame.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
+    return join_lookup(labelled.frame, labelled.reduced(summary), ["label"]).drop("label")
+
+
+def page_scores(adjacency: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The PageRank ``score`` of every ``node``, also of those that are only linked to."""
+    listed = store(links_and_dead_ends(adjacency).distinct())
+    graph = Graph(listed.narrowed(listed.frame.dropna()))
+    return rank_nodes(graph, node_degrees(listed.frame), iterations, damping)
+
+
+def correlate_inlinks_and_views(adjacency: DataFrame, records: DataFrame) -> DataFrame:
+    """Over the ``n`` distinct pairs of page and title, the correlation ``r`` of incoming links with views."""
+    titled = adjacency.where(F.col("title").isNotNull()).select("page", "title").distinct()
+    inlinks = distinct_links(adjacency).groupBy(F.col("dst").alias("page")).agg(F.count("*").alias("x"))
+    views = records.groupBy("title").agg(wide_sum("views").alias("y"))
+    with_inlinks = join_lookup(titled, inlinks, ["page"], "left")
+    pages = join_lookup(with_inlinks, views, ["title"], "left", keys_like=titled).fillna(0)
+    return pages.agg(F.count("*").alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
+
+
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct directed links. ``run_link_edges`` writes them from text files."""
     return distinct_links(read_adjacency(spark, data_dir))
@@ -42,35 +68,19 @@ def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group pages into islands, each named by its smallest id, ignoring the links' direction."""
-    pairs = links_and_dead_ends(read_adjacency(spark, data_dir))
-    # A page without targets gets a link to itself, which keeps it in the graph.
-    labelled = connected_components(store(pairs.withColumn("dst", F.coalesce("dst", "src"))).frame)
-    islands = labelled.frame.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
-    return join_lookup(labelled.frame, labelled.reduced(islands), ["label"]).drop("label")
+    """Group pages into islands between which no path exists, ignoring the links' direction."""
+    return islands(read_adjacency(spark, data_dir))
 
 
-def page_rank(
-    spark: SparkSession, data_dir: str, *, iterations: int = 10, damping: float = 0.85
-) -> DataFrame:
+def page_rank(spark: SparkSession, data_dir: str, *, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Score pages by the weight that flows to them along links; the scores sum to 1."""
-    listed = store(links_and_dead_ends(read_adjacency(spark, data_dir)).distinct())
-    graph = Graph(listed.narrowed(listed.frame.dropna()))
-    return rank_nodes(graph, node_degrees(listed.frame), iterations, damping)
+    return page_scores(read_adjacency(spark, data_dir), iterations, damping)
 
 
-def views_inlinks_correlation(
-    spark: SparkSession, data_dir: str, *, language: str = ENGLISH
-) -> DataFrame:
-    """Measure, over ``n`` titled pages, how incoming links correlate with views."""
-    adjacency = read_adjacency(spark, data_dir, "title")
-    titled = adjacency.where(F.col("title").isNotNull()).select("page", "title").distinct()
-    inlinks = distinct_links(adjacency).groupBy(F.col("dst").alias("page")).agg(F.count("*").alias("x"))
+def views_inlinks_correlation(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
+    """Measure whether pages with more incoming links get more views."""
     records = hourly_file_records(read_table(spark, data_dir, "pagecount_lines"), language)
-    views = records.groupBy("title").agg(wide_sum("views").alias("y"))
-    pages = join_lookup(join_lookup(titled, inlinks, ["page"], "left"), views, ["title"], "left", keys_like=titled)
-    x, y = (F.coalesce(name, F.lit(0)) for name in ("x", "y"))
-    return pages.agg(F.count("*").alias("n"), pearson(x, y).alias("r"))
+    return correlate_inlinks_and_views(read_adjacency(spark, data_dir, "title"), records)
 
 
 def run_link_edges(spark: SparkSession, graph_folder: str, output_folder: str) -> Report:

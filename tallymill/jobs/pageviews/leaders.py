@@ -34,6 +34,14 @@ def top_articles_with_ties(records: DataFrame) -> DataFrame:
     return rows_at_group_max(articles, ["hour"], "views")
 
 
+def top_articles_by_day(records: DataFrame, k: int) -> DataFrame:
+    """The ``k`` articles with the greatest sum of views in each day and language, with their ``rank``."""
+    day = F.substring_index("hour", "-", 1).alias("day")
+    totals = records.where(is_article()).groupBy(day, "language", "title").agg(F.sum("views").alias("views"))
+    ranked = top_k_per_group(totals, ["day", "language"], [F.desc("views"), F.asc("title")], k)
+    return ranked.select("day", "language", "rank", "title", "views")
+
+
 def stamped_summary(lines: DataFrame, language: str) -> DataFrame:
     """``n_lines`` and an article's ``max_views`` per ``hour``; skipped lines have a null hour."""
     counts = is_article() & (F.col("language") == language)
@@ -96,11 +104,7 @@ def hourly_rising_pages(
 
 def daily_top_pages(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Rank the ``k`` articles with the most views in each day and language; ties go by title."""
-    articles = hourly_file_records(_lines(spark, data_dir)).where(is_article())
-    day = F.substring_index("hour", "-", 1).alias("day")
-    totals = articles.groupBy(day, "language", "title").agg(F.sum("views").alias("views"))
-    ranked = top_k_per_group(totals, ["day", "language"], [F.desc("views"), F.asc("title")], k)
-    return ranked.select("day", "language", "rank", "title", "views")
+    return top_articles_by_day(hourly_file_records(_lines(spark, data_dir)), k)
 
 
 def run_hourly_max_views(

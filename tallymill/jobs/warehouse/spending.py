@@ -76,6 +76,16 @@ def daily_means(purchases: DataFrame, month: int, first_day: int, last_day: int)
     return purchases.where(in_report).groupBy("pdate").agg(mean).orderBy("pdate")
 
 
+def daily_quantiles(purchases: DataFrame, accuracy: int, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Each date's number of amounts and their estimated percentiles, from summaries that tasks merge.
+
+    An estimate is a real amount whose rank is off by at most 1 / ``accuracy`` of the day's count.
+    """
+    estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy)
+    columns = [estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
+    return purchases.dropna(subset=["pdate", "amount"]).groupBy("pdate").agg(F.count("*").alias("n"), *columns)
+
+
 def totals_by_cuisine(amenities: DataFrame, purchases: DataFrame) -> DataFrame:
     """Places, purchases and spending per cuisine; a purchase counts in full for each of its place's."""
     entries = _restaurants(amenities).select("amenid", F.explode(F.split("cuisines", ";")).alias("entry"))
@@ -128,15 +138,8 @@ def spend_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 2_000) -> DataFrame:
-    """Estimate each day's median and upper percentiles of the amounts from mergeable summaries.
-
-    An estimate is a real amount whose rank is off by at most 1 / ``accuracy`` of the day's count.
-    """
-    percents = (50, 90, 99)
-    estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy)
-    columns = [estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
-    purchases = read_table(spark, data_dir, "purchases").dropna(subset=["pdate", "amount"])
-    return purchases.groupBy("pdate").agg(F.count("*").alias("n"), *columns)
+    """Estimate each day's median and upper percentiles of the purchase amounts."""
+    return daily_quantiles(read_table(spark, data_dir, "purchases"), accuracy)
 
 
 def run_spending_reports(

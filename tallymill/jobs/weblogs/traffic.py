@@ -36,6 +36,31 @@ def account_for_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def summarise_hosts(requests: DataFrame) -> DataFrame:
+    """One row per host. A request without a real time counts everywhere but in the times seen."""
+    return requests.groupBy("host").agg(
+        F.count("*").alias("n_requests"),
+        F.sum("bytes").alias("total_bytes"),
+        F.count_distinct("path").alias("n_paths"),
+        F.min("datetime").alias("first_seen"),
+        F.max("datetime").alias("last_seen"),
+    )
+
+
+def busiest_paths(requests: DataFrame) -> DataFrame:
+    """The paths with the most requests of their UTC ``hour``."""
+    by_path = _in_periods(requests, "hour", utc_hour(F.col("datetime"))).groupBy("hour", "path")
+    paths = by_path.agg(F.count("*").alias("n_requests"), F.sum("bytes").alias("total_bytes"))
+    return rows_at_group_max(paths, ["hour"], "n_requests")
+
+
+def estimate_daily_hosts(requests: DataFrame) -> DataFrame:
+    """Exact ``n_requests`` and ``approx_hosts`` per UTC ``day``; sketches are shuffled, never hosts."""
+    approx_hosts = F.hll_sketch_estimate(distinct_sketch(F.col("host")))
+    by_day = _in_periods(requests, "day", utc_day(F.col("datetime"))).groupBy("day")
+    return by_day.agg(F.count("*").alias("n_requests"), approx_hosts.alias("approx_hosts"))
+
+
 def log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how a host's number of requests correlates with the bytes it received."""
     return correlate_requests_and_bytes(_requests(spark, data_dir))
@@ -48,35 +73,17 @@ def log_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each host's requests, bytes, different paths and time of activity."""
-    return (
-        _requests(spark, data_dir)
-        .groupBy("host")
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.sum("bytes").alias("total_bytes"),
-            F.count_distinct("path").alias("n_paths"),
-            F.min("datetime").alias("first_seen"),
-            F.max("datetime").alias("last_seen"),
-        )
-    )
+    return summarise_hosts(_requests(spark, data_dir))
 
 
 def log_hourly_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the most requested paths of each hour, ties included, with the bytes they served."""
-    requests = _in_periods(_requests(spark, data_dir), "hour", utc_hour(F.col("datetime")))
-    paths = requests.groupBy("hour", "path").agg(
-        F.count("*").alias("n_requests"), F.sum("bytes").alias("total_bytes")
-    )
-    return rows_at_group_max(paths, ["hour"], "n_requests")
+    return busiest_paths(_requests(spark, data_dir))
 
 
 def approx_daily_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of different hosts per day; only sketches are shuffled, never hosts."""
-    requests = _in_periods(_requests(spark, data_dir), "day", utc_day(F.col("datetime")))
-    return requests.groupBy("day").agg(
-        F.count("*").alias("n_requests"),
-        F.hll_sketch_estimate(distinct_sketch(F.col("host"))).alias("approx_hosts"),
-    )
+    """Estimate the number of different hosts per day, to within a few percent."""
+    return estimate_daily_hosts(_requests(spark, data_dir))
 
 
 def run_log_correlation(spark: SparkSession, input_folder: str) -> Report:

@@ -54,7 +54,8 @@ class FolderStore:
 
     @contextmanager
     def connect(self, shard: int, schema: pa.Schema) -> Iterator[Send]:
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(quote(self.folder, safe=":/@"))
+        uri = quote(self.folder, safe=":/@").replace("s3a://", "s3://", 1)
+        file_system, folder = pyarrow.fs.FileSystem.from_uri(uri)
         attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
         waiting: list[pa.RecordBatch] = []
         n_waiting, last_batch_no = 0, -1

@@ -18,7 +18,7 @@ from tallymill.plans.barriers import with_column_once
 from tallymill.sources.schemas import MESSAGE
 from tallymill.sources.streams import stream_parquet, stream_table, stream_topic
 from tallymill.storage.catalog import Namespace, TableSpec
-from tallymill.storage.keyed import KeyedSpec
+from tallymill.storage.keyed import KeyedSpec, KeyedTable
 from tallymill.streaming.running import (
     LARGE_STATE,
     SMALL_STATE,
@@ -64,16 +64,17 @@ def fit_running_line(
     points = parse_points(messages)
     if deduplicate:
         points = drop_nearby_copies(points.drop("sent_at")).dropDuplicates(["shard", "msg_offset"])
-    table = namespace.table(TableSpec("deduplicated_line_fit" if deduplicate else "line_fit", _FIT))
+    name = "deduplicated_line_fit" if deduplicate else "line_fit"
+    table = KeyedTable(namespace, KeyedSpec(TableSpec(name, f"{_FIT}, scope string", "scope"), key=("scope",)))
 
     def emit(estimate: DataFrame) -> None:
-        table.replace(estimate)
+        table.merge(estimate.withColumn("scope", F.lit("all")))
         if on_estimate:
             on_estimate(estimate.first())
 
-    writer = for_each_update(points.agg(*line_fit(F.col("x"), F.col("y"))), emit)
-    state = LARGE_STATE if deduplicate else SMALL_STATE
-    await_stream(writer.outputMode("complete"), namespace, table.spec.name, schedule, state)
+    writer = for_each_update(points.agg(*line_fit(F.col("x"), F.col("y"))), emit).outputMode("complete")
+    await_stream(writer, namespace, name, schedule, LARGE_STATE if deduplicate else SMALL_STATE)
+    # Aggregating the single row gives an estimate even if no batch has run yet.
     return table.read().selectExpr("coalesce(max(n), 0) AS n", "max(alpha) AS alpha", "max(beta) AS beta")
 
 

@@ -1,5 +1,6 @@
 """Running a stream and storing its updates."""
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ LARGE_STATE = {
 # State with a row per hour, or just one, is not worth a file per shuffle partition and batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -50,7 +53,8 @@ def await_stream(
     writer = writer.option("checkpointLocation", f"{namespace.location}/_checkpoints/{name}")
     if not schedule.follow:
         writer = writer.trigger(availableNow=True)
-    with session_settings(namespace.spark, state or {}):
+    # A stream copies the session's settings as it starts, so two must not start at the same time.
+    with _starting, session_settings(namespace.spark, state or {}):
         query = writer.start()
     try:
         query.awaitTermination(schedule.time_limit)

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from tallymill.plans.lineage import BROADCAST_LIMIT_SETTING
 from tallymill.session import build_session, session_settings
 from tallymill.storage.catalog import Namespace
+from tests.support import NOTHING_BROADCAST
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +45,5 @@ def namespace(spark):
 @pytest.fixture
 def nothing_broadcast(spark):
     """Make every table count as large, which exercises the plans that a cluster would run."""
-    limits = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    with session_settings(spark, NOTHING_BROADCAST):
         yield

@@ -5,7 +5,6 @@ import gzip
 import io
 import json
 import math
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -15,9 +14,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymill.plans.lineage import BROADCAST_LIMIT_SETTING
 from tallymill.plans.portable_sql import duckdb_sql
 from tallymill.sources.schemas import TABLES
 
+NOTHING_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -144,9 +146,12 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(str(folder).removeprefix("file:")).rglob("part-*")}
 
 
+def plan_of(frame):
+    """The physical plan as it stands."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame):
     """The physical plan after the frame has run."""
     frame.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return plan_of(frame).split("== Initial Plan ==")[0]

@@ -1,43 +1,70 @@
-"""Every query whose result SQL can state returns exactly what DuckDB computes from that statement."""
+"""Every query whose result SQL can state returns exactly what DuckDB computes from that statement.
+
+On tables this small a query mostly waits, so each test's queries are checked several at a time.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallymill.cli import table_queries
 from tallymill.plans.portable_sql import sql_files
-from tallymill.session import session_settings
 from tallymill.sources.schemas import TABLES
 from tallymill.sources.streams import BATCH_BYTES_SETTING
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, write_table
+from tests.support import NOTHING_BROADCAST, assert_matches_sql, plan_of, write_table
 
 QUERIES = {name: query for name, query in table_queries().items() if name in sql_files()}
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 pytestmark = pytest.mark.parametrize("name", QUERIES)
 
 
+def check_selected(request, spark, data_dir, settings):
+    """Check the queries of the selected tests that use the calling fixture, each in a session of its own."""
+
+    def check(name):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, data_dir, name)
+        plan = plan_of(result)
+        assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in (item.callspec.params["name"] for item in selected)}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample_dir):
+    return check_selected(request, spark, sample_dir, {})
+
+
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+def awkward_checks(request, spark, tmp_path_factory):
+    data_dir = write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+    settings = {**NOTHING_BROADCAST, BATCH_BYTES_SETTING: "1", "spark.sql.session.timeZone": "America/St_Johns"}
+    return check_selected(request, spark, data_dir, settings)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in TABLES:
-        write_table(folder, name, [])
-    return str(folder)
+def empty_checks(request, spark, tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_table(data_dir, table, [])
+    return check_selected(request, spark, str(data_dir), {})
 
 
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, name)
+def test_on_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
-def test_on_awkward_rows_with_cluster_plans(spark, awkward_dir, nothing_broadcast, name):
+def test_on_awkward_rows_with_cluster_plans(awkward_checks, name):
     """Nothing is broadcast, streams take one file per batch, and the session is not in UTC."""
-    settings = {BATCH_BYTES_SETTING: "1", "spark.sql.session.timeZone": "America/St_Johns"}
-    with session_settings(spark, settings):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+    awkward_checks[name].result()
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, name)
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()

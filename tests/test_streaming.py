@@ -15,11 +15,12 @@ from pyspark.ml import PipelineModel
 from tallymill.jobs.colours.model import name_colours
 from tallymill.jobs.colours.studies import run_colour_classifier
 from tallymill.jobs.colours.votes import usable_votes
-from tallymill.sources.streams import as_messages, stream_table
+from tallymill.session import session_settings
+from tallymill.sources.streams import BATCH_BYTES_SETTING, as_messages, stream_table
 from tallymill.sources.tables import read_table
-from tallymill.storage.catalog import Table
 from tallymill.storage.keyed import KeyedTable
 from tallymill.streaming import colour_scoring, line_fit, log_load, summaries
+from tallymill.streaming.running import Schedule
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -62,7 +63,6 @@ def test_a_stream_is_current_after_each_run_and_survives_a_replayed_batch(
     write_table(tmp_path, table, rows[::2] + rows[:50], part=1)
     with (
         mock.patch.object(KeyedTable, "merge", then_stop(KeyedTable.merge)),
-        mock.patch.object(Table, "replace", then_stop(Table.replace)),
         pytest.raises(StreamingQueryException, match="Stopped"),
     ):
         run()
@@ -89,6 +89,17 @@ def test_a_followed_stream_ends_at_its_time_limit(spark, namespace, tmp_path):
     assert spark.streams.active == []
 
 
+def test_a_time_limit_may_strike_in_the_middle_of_a_backlog(spark, small_sample_dir, namespace, tmp_path):
+    rows = table_rows(small_sample_dir, "xy_messages")
+    for part in range(8):
+        write_table(tmp_path, "xy_messages", rows[part::8], part)
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        messages = stream_table(spark, str(tmp_path), "xy_messages")
+    seen = [line_fit.fit_running_line(messages, namespace, Schedule(time_limit=s)).first().n for s in (1.3, 1.9, 2.5)]
+    assert seen == sorted(seen)
+    assert_matches_sql(line_fit.fit_running_line(messages, namespace), tmp_path, "stream_line_fit")
+
+
 def test_broker_records_become_messages(spark):
     columns = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
     records = spark.createDataFrame([("xy", 1, 7, NOON, b"1 2")], columns)
