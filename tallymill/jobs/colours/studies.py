@@ -64,22 +64,33 @@ def decision_regions(tally: DataFrame, lightness: float, resolution: int) -> Dat
 
 
 def colour_classifier_rgb(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Learn colour names from RGB channels, and return every vote with its split and prediction."""
+    """Teach a model to name colours from their raw channels.
+
+    Returns every usable vote with its ``split`` and what was ``predicted``. ``run_colour_classifier``
+    reads CSV files and reports the validation accuracy.
+    """
     return _predict_votes(_tally(spark, data_dir, seed), "rgb")
 
 
 def colour_classifier_lab(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Learn colour names from Lab coordinates, and return every vote with its split and prediction."""
+    """Teach a model to name colours from coordinates that follow human perception.
+
+    The model converts RGB to Lab itself. Returns every usable vote with its ``split`` and what was
+    ``predicted``. ``run_colour_classifier`` reads CSV files and reports the validation accuracy.
+    """
     return _predict_votes(_tally(spark, data_dir, seed), "lab")
 
 
 def colour_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Compare RGB, Lab and HSV as features for naming colours."""
+    """Find out whether RGB, Lab or HSV makes colour names easiest to learn.
+
+    All three are scored on the same held-out votes. ``run_colour_model_comparison`` reads CSV files.
+    """
     return compare_spaces(_tally(spark, data_dir, seed))
 
 
 def colour_confusion_matrix(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Show which names the RGB model confuses on held-out votes."""
+    """Count which names the RGB model takes for which others among the held-out votes."""
     tally = _tally(spark, data_dir, seed)
     return confusion_matrix(tally, fit_namer(tally, "rgb"))
 
@@ -92,7 +103,11 @@ def colour_prediction_grid(
     resolution: int = 256,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Map the decision regions of the RGB and the Lab model on a slice of colour space."""
+    """Chart where one colour name ends and the next begins, for the RGB and the Lab model.
+
+    Both learn from the votes and then name each cell of a slice of Lab space.
+    ``run_colour_prediction_grid`` writes the chart's data.
+    """
     return decision_regions(_tally(spark, data_dir, seed), lightness, resolution)
 
 

@@ -30,17 +30,26 @@ def index_labels(votes: DataFrame) -> DataFrame:
 
 
 def rgb_to_lab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert each vote's colour to CIE Lab. ``with_lab`` has the options for other tables."""
+    """Give each vote its colour's lightness and its green-red and blue-yellow coordinates.
+
+    ``with_lab`` has the options for other column names and channel ranges.
+    """
     return with_lab(read_table(spark, data_dir, "colour_votes"), passthrough=VOTE)
 
 
 def rgb_to_hsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert each vote's colour to HSV. ``with_hsv`` has the options for other tables."""
+    """Give each vote its colour's hue, saturation and value, from 0 to 1.
+
+    ``with_hsv`` has the options for other column names and channel ranges.
+    """
     return with_hsv(read_table(spark, data_dir, "colour_votes"), passthrough=VOTE)
 
 
 def colour_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the colour names by frequency, to encode labels and decode predictions."""
+    """Assign each colour name a class number, 0 for the commonest.
+
+    Joining on ``word`` encodes votes, and joining on ``label`` decodes predictions.
+    """
     return index_labels(read_table(spark, data_dir, "colour_votes"))
 
 
@@ -52,6 +61,6 @@ def colour_random_split(
     validation_weight: float = DEFAULT_WEIGHTS[VALIDATION],
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Assign every vote at random, but repeatably, to training or validation."""
+    """Hold a share of the votes out for validation; the same ``seed`` picks the same ones."""
     weights = {TRAIN: train_weight, VALIDATION: validation_weight}
     return random_split(read_table(spark, data_dir, "colour_votes"), weights, seed)

@@ -72,14 +72,22 @@ class RunningAverages:
 
 
 def subreddit_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each forum's mean comment score. ``run_subreddit_average`` does so for files."""
+    """Show how generously each forum votes, as its ``average_score``.
+
+    Forums with a mean of zero or less are included. ``run_subreddit_average`` reads JSON-lines files
+    and writes the means.
+    """
     return average_scores(read_comments(spark, data_dir))
 
 
 def subreddit_average_incremental(
     spark: SparkSession, data_dir: str, *, n_runs: int = 2
 ) -> DataFrame:
-    """Build forum means by taking in the files over ``n_runs`` runs that share only stored totals."""
+    """Arrive at the forum means in several runs that share nothing but stored totals.
+
+    Each of the ``n_runs`` takes in the next range of files. ``run_subreddit_average_incremental`` does
+    one such run over the new files of a folder.
+    """
     lines = read_table(spark, data_dir, "comment_lines")
     averages = RunningAverages(spark, scratch_path(spark, "averages"))
     for in_run in file_ranges(lines, n_runs):

@@ -65,13 +65,21 @@ def load_comments(lines: DataFrame, namespace: Namespace) -> tuple[Table, Table]
 def comment_etl_split(
     spark: SparkSession, data_dir: str, *, forums_containing: str = "e"
 ) -> DataFrame:
-    """Extract the comments of matching forums into a positive and a negative folder."""
+    """Separate the well received comments of some forums from the others.
+
+    Both sets are written as JSON lines and read back with their ``sign``. ``run_comment_etl_split``
+    does this between folders of your choice.
+    """
     lines = read_table(spark, data_dir, "comment_lines")
     return split_by_sign(lines, scratch_path(spark, "comments-by-sign"), forums_containing)
 
 
 def comment_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the comments into a typed table without repeats, and return what it holds."""
+    """Make the raw comments a typed table by day, in which each appears once.
+
+    Returns the table's rows; rejected lines are kept beside it. ``run_comment_load`` loads files into a
+    lasting namespace.
+    """
     lines = read_table(spark, data_dir, "comment_lines")
     comments, _ = load_comments(lines, Namespace.scratch(spark, "forum"))
     return comments.read().drop("day")

@@ -64,14 +64,21 @@ def favourite_words(comments: DataFrame, k: int) -> DataFrame:
 
 
 def approx_subreddit_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each forum's number of different authors from stored per-file summaries."""
+    """Size each forum's community from stored sketches, to within a few percent.
+
+    Closed accounts and comments without an author count in ``n_comments`` but not in
+    ``approx_authors``. ``run_approx_subreddit_authors`` adds new files to lasting sketches.
+    """
     summaries = AuthorSummaries(spark, scratch_path(spark, "authors"))
     summaries.take_in(TableLines(read_table(spark, data_dir, "comment_lines")))
     return estimate_authors(summaries.read())
 
 
 def subreddit_top_words(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Rank the ``k`` most used words in each forum's comments; ties go by the word."""
+    """Characterise each forum by the ``k`` words that its comments use most.
+
+    Words with equal counts are ranked in code point order.
+    """
     return favourite_words(read_comments(spark, data_dir, "body"), k)
 
 

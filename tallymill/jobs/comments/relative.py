@@ -46,17 +46,27 @@ def best_comments(lines: DataFrame) -> DataFrame:
 
 
 def relative_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each comment against its forum's mean. ``run_relative_score`` does so for files."""
+    """Make scores comparable across forums by dividing each by its forum's mean.
+
+    One row per comment, with its ``author``, for forums whose mean is positive. ``run_relative_score``
+    reads files and writes the rows best first.
+    """
     return relative_scores(read_table(spark, data_dir, "comment_lines")).drop("subreddit")
 
 
 def author_relative_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate authors in a way that does not favour those who write in generous forums."""
+    """Rate authors in a way that does not favour those who write in generous forums.
+
+    One row per named author, with the mean and the best of their relative scores.
+    """
     return rate_authors(read_table(spark, data_dir, "comment_lines"))
 
 
 def subreddit_best_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each forum's highest-scoring comments, ties included, beside its mean."""
+    """Put each forum's best comments next to what is usual there.
+
+    Every comment with the forum's top ``score`` appears once, beside the ``average_score``.
+    """
     return best_comments(read_table(spark, data_dir, "comment_lines"))
 
 

@@ -48,5 +48,8 @@ def split_examples(history: DataFrame, seed: int) -> DataFrame:
 
 
 def tmax_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each station day its day of the year and the previous calendar day's high."""
+    """Line each station day up with the day before it, as input for forecasting.
+
+    Nulls are passed on; models pick the complete rows.
+    """
     return with_yesterday(read_table(spark, data_dir, "station_tmax"))

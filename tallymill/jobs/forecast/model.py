@@ -106,7 +106,11 @@ def forecast_next_day(model: PipelineModel, history: DataFrame) -> DataFrame:
 
 
 def tmax_model_train(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train and save the model, and return every example with its split and prediction."""
+    """Fit and save the forecasting model on three quarters of the examples.
+
+    Returns every example with its ``split`` and ``prediction``. ``run_tmax_model_train`` reads CSV
+    files, keeps the model and reports its validation scores.
+    """
     history = read_table(spark, data_dir, "station_tmax")
     scored = train_and_save(history, scratch_path(spark, "tmax-model"), seed)
     return scored.select("station", "obs_date", "tmax", "yesterday_tmax", "split", "prediction")
@@ -115,9 +119,10 @@ def tmax_model_train(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_
 def tmax_model_test(
     spark: SparkSession, data_dir: str, *, test_from: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Train and save a model on the days before ``test_from``, then load it and test it on the rest.
+    """Score a model of the past on the days from ``test_from`` on.
 
-    Without any earlier example there is no model, and only the baseline is measured.
+    The model is trained on the earlier days, saved and loaded again; without any such example only the
+    baseline is measured. ``run_tmax_model_test`` tests an existing model on CSV files.
     """
     history = read_table(spark, data_dir, "station_tmax")
     earlier = history.where(F.col("obs_date") < F.lit(test_from))
@@ -129,7 +134,11 @@ def tmax_model_test(
 
 
 def tmax_forecast_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a model, then load it and predict each station's next high."""
+    """Look one day past each station's latest complete reading.
+
+    A model is trained, saved and loaded first. ``run_tmax_forecast_tomorrow`` and
+    ``run_tmax_forecast_place`` use an existing one.
+    """
     history = read_table(spark, data_dir, "station_tmax")
     training = store(ExamplePreparation().transform(_complete(history)))
     return forecast_next_day(_saved_and_loaded(spark, fit_trees(training.frame)), history)

@@ -90,12 +90,15 @@ def persistence_lines(history: DataFrame) -> DataFrame:
 
 
 def tmax_persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the forecast 'same as yesterday' month by month."""
+    """Set the bar for any model: the monthly errors of simply repeating yesterday's high."""
     return persistence_errors(read_table(spark, data_dir, "station_tmax"))
 
 
 def station_persistence_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, for every station, a line that predicts the day's high from yesterday's."""
+    """Measure per station how strongly one day's high carries over to the next.
+
+    Gives the line's intercept ``alpha`` and slope ``beta``, and the correlation ``r``.
+    """
     return persistence_lines(read_table(spark, data_dir, "station_tmax"))
 
 

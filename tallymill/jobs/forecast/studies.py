@@ -59,7 +59,7 @@ def tune_depth(examples: DataFrame, depths: Sequence[int], model_folder: str) ->
 
 
 def tmax_feature_importances(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Show which features the model relies on, with and without yesterday's high."""
+    """Explain the trees: each feature's share of their gain, with and without yesterday's high."""
     rows = [
         (name, feature, importance)
         for name, predictor in fit_feature_sets(_examples(spark, data_dir, seed)).items()
@@ -69,7 +69,10 @@ def tmax_feature_importances(spark: SparkSession, data_dir: str, *, seed: int =
 
 
 def tmax_yesterday_ablation(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Measure what yesterday's high adds to the model, and how much each variant overfits."""
+    """Take yesterday's high away from the model and see how much worse it gets.
+
+    Training and validation errors are listed apart, so overfitting shows too.
+    """
     examples = _examples(spark, data_dir, seed)
     scored = union_all(
         predictor.transform(examples).select(F.lit(name).alias("model"), "split", "tmax", "prediction")
@@ -82,7 +85,10 @@ def tmax_yesterday_ablation(spark: SparkSession, data_dir: str, *, seed: int = D
 def tmax_model_tuning(
     spark: SparkSession, data_dir: str, *, depths: Sequence[int] = DEPTHS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Choose the trees' depth by the error on held-out examples, and save the chosen model."""
+    """Let the held-out examples decide how deep the trees should grow.
+
+    The ``chosen`` model is saved. ``run_tmax_model_tuning`` reads CSV files and keeps it.
+    """
     return tune_depth(_examples(spark, data_dir, seed), depths, scratch_path(spark, "tmax-model"))
 
 

@@ -63,7 +63,11 @@ def shortest_path(
     destination: int = DEFAULT_DESTINATION,
     max_links: int = MAX_LINKS,
 ) -> DataFrame:
-    """Find a shortest chain of links between two pages. ``run_shortest_path`` does so for files."""
+    """Trace how to get from one page to another in as few links as possible.
+
+    One row per ``step``, or none if more than ``max_links`` are needed. ``run_shortest_path`` reads
+    adjacency text and writes the path.
+    """
     return find_path(Graph(links_as_listed(read_adjacency(spark, data_dir))), source, destination, max_links)
 
 
@@ -75,13 +79,20 @@ def shortest_path_snapshots(
     destination: int = DEFAULT_DESTINATION,
     max_links: int = MAX_LINKS,
 ) -> DataFrame:
-    """Show all shortest paths that are known after each iteration of a bounded search."""
+    """Record what a search knows after each ``iteration``, to inspect it or to resume it.
+
+    The snapshots are written as CSV and read back. ``run_shortest_path`` with ``snapshots`` keeps them
+    in a folder of your choice.
+    """
     folder = scratch_path(spark, "snapshots")
     return snapshot_search(_table_graph(spark, data_dir), origin, destination, folder, max_links)
 
 
 def hop_distances(spark: SparkSession, data_dir: str, *, origin: int = DEFAULT_ORIGIN) -> DataFrame:
-    """Find how many links away every reachable page is, and from how many nearer pages."""
+    """Map everything that can be reached from one page, however far away.
+
+    ``n_predecessors`` counts the pages one link nearer that link to the ``node``.
+    """
     reached = search_outwards(_table_graph(spark, data_dir), origin, {"n_predecessors": Carried(0, F.count("*"))})
     return reached.select("node", "distance", "n_predecessors")
 
@@ -89,7 +100,10 @@ def hop_distances(spark: SparkSession, data_dir: str, *, origin: int = DEFAULT_O
 def shortest_path_counts(
     spark: SparkSession, data_dir: str, *, origin: int = DEFAULT_ORIGIN, max_links: int = MAX_LINKS
 ) -> DataFrame:
-    """Count the shortest paths to every page nearby by adding up counts, never by listing paths."""
+    """Measure how many equally short ways (``n_paths``) lead to each page nearby.
+
+    Counts are added up level by level, so the paths themselves are never listed.
+    """
     carried = {"n_paths": Carried(1, F.sum("n_paths"))}
     reached = search_outwards(_table_graph(spark, data_dir), origin, carried, max_links)
     return reached.select("node", "distance", "n_paths")
@@ -98,7 +112,11 @@ def shortest_path_counts(
 def hub_distances(
     spark: SparkSession, data_dir: str, *, n_hubs: int = 5, max_links: int = MAX_LINKS
 ) -> DataFrame:
-    """Find how many links each page needs to reach the most linked pages, in one backward search."""
+    """Measure how far each page is from each of the ``n_hubs`` most linked pages.
+
+    All hubs share one search against the direction of the links. Of equally linked pages, the smaller
+    id is the hub.
+    """
     graph = _table_graph(spark, data_dir)
     most_linked = graph.links.groupBy("dst").count().orderBy(F.desc("count"), "dst").take(n_hubs)
     distances = distances_from_many(graph.reversed(), [row.dst for row in most_linked], max_links)

@@ -58,27 +58,39 @@ def correlate_inlinks_and_views(adjacency: DataFrame, records: DataFrame) -> Dat
 
 
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct directed links. ``run_link_edges`` writes them from text files."""
+    """Flatten the adjacency lines into one row per link from ``src`` to ``dst``.
+
+    ``run_link_edges`` writes the links from text files and reports the skipped lines.
+    """
     return distinct_links(read_adjacency(spark, data_dir))
 
 
 def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each page's links in and out, which shows dead ends and pages that are only linked to."""
+    """Reveal dead ends and missing pages from each node's ``out_degree``, ``in_degree`` and ``has_line``."""
     return node_degrees(links_and_dead_ends(read_adjacency(spark, data_dir)).distinct())
 
 
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group pages into islands between which no path exists, ignoring the links' direction."""
+    """Split the graph into islands, treating links as two-way.
+
+    Each ``node`` gets its island's smallest id as ``component``, and its size as ``n_nodes``.
+    """
     return islands(read_adjacency(spark, data_dir))
 
 
 def page_rank(spark: SparkSession, data_dir: str, *, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """Score pages by the weight that flows to them along links; the scores sum to 1."""
+    """Estimate each page's importance as the chance that a random reader is on it.
+
+    The scores sum to 1.
+    """
     return page_scores(read_adjacency(spark, data_dir), iterations, damping)
 
 
 def views_inlinks_correlation(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
-    """Measure whether pages with more incoming links get more views."""
+    """Check whether being linked to goes together with being read.
+
+    Pages are matched to views by title; a page without links or views counts with 0.
+    """
     records = hourly_file_records(read_table(spark, data_dir, "pagecount_lines"), language)
     return correlate_inlinks_and_views(read_adjacency(spark, data_dir, "title"), records)
 

@@ -79,31 +79,48 @@ def rising_articles(records: DataFrame, k: int) -> DataFrame:
 
 
 def hourly_max_views(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
-    """Find the highest view count of an article in each hour, from stamped lines."""
+    """Track the hourly peak: the most views that any one article record has.
+
+    Reads stamped lines. ``run_hourly_max_views`` writes the peaks from files and reports the skipped
+    lines.
+    """
     return _hourly_maxima(stamped_summary(_lines(spark, data_dir), language))
 
 
 def hourly_top_page(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
-    """Name one most viewed article per hour, from stamped lines."""
+    """Pick a single leading article for every hour of the stamped lines.
+
+    The greatest title wins a tie. ``run_hourly_top_page`` writes the leaders from files.
+    """
     return top_article(stamped_records(_lines(spark, data_dir), language))
 
 
 def hourly_top_pages_with_ties(
     spark: SparkSession, data_dir: str, *, language: str = ENGLISH
 ) -> DataFrame:
-    """List all most viewed articles of each hour, from hourly files."""
+    """Pick every leading article for each hour of the hourly files.
+
+    A line that repeats gives a row again. ``run_hourly_top_pages_with_ties`` writes the leaders from
+    files.
+    """
     return top_articles_with_ties(hourly_file_records(_lines(spark, data_dir), language))
 
 
 def hourly_rising_pages(
     spark: SparkSession, data_dir: str, *, language: str = ENGLISH, k: int = 10
 ) -> DataFrame:
-    """Rank the articles whose views rose most over the previous hour."""
+    """Spot what is trending: the ``k`` articles per hour with the greatest ``gain`` in views.
+
+    Only real gains are listed, and equal ones are ranked by title.
+    """
     return rising_articles(hourly_file_records(_lines(spark, data_dir), language), k)
 
 
 def daily_top_pages(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """Rank the ``k`` articles with the most views in each day and language; ties go by title."""
+    """Draw up each day's chart of ``k`` articles for every language.
+
+    A title's views are added up over the day; equal sums are ranked by title.
+    """
     return top_articles_by_day(hourly_file_records(_lines(spark, data_dir)), k)
 
 

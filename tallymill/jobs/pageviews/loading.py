@@ -31,7 +31,11 @@ def load_page_views(lines: DataFrame, namespace: Namespace) -> tuple[Table, Tabl
 
 
 def pagecounts_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all page views into a table by hour, and sum up what it holds per hour and language."""
+    """Unite hourly files and stamped lines in one table, and account for its content.
+
+    Returns the records, titles and views that the table holds per hour and language.
+    ``run_pagecounts_load`` loads files into a lasting namespace.
+    """
     lines = read_table(spark, data_dir, "pagecount_lines")
     page_views, _ = load_page_views(lines, Namespace.scratch(spark, "pageviews"))
     return (

@@ -62,7 +62,7 @@ def unloadable_reason() -> Column:
     )
 
 
-def judged_lines(inspected: DataFrame, reason: Column) -> DataFrame:
+def with_reason(inspected: DataFrame, reason: Column) -> DataFrame:
     """Add ``reason``, and keep the raw line and its file only where there is one."""
     raw = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("file_name", "line")}
     return inspected.withColumn("reason", reason).withColumns(raw)
@@ -70,7 +70,7 @@ def judged_lines(inspected: DataFrame, reason: Column) -> DataFrame:
 
 def load_amenities(lines: DataFrame, namespace: Namespace) -> tuple[Table, Table]:
     """Replace the typed table, whose ``tags['x']`` is null for an absent tag, and its rejects."""
-    rows = judged_lines(inspect_amenities(lines), unloadable_reason())
+    rows = with_reason(inspect_amenities(lines), unloadable_reason())
     return namespace.load(rows, AMENITIES, f"{FILE_LINE}, is_record boolean")
 
 
@@ -111,7 +111,11 @@ def tag_inventory(amenities: DataFrame) -> DataFrame:
 
 
 def amenities_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the places into a typed table that keeps every tag, and return an overview of its rows."""
+    """Store the places with typed columns and a map of all their tags.
+
+    Returns the stored rows with the number of filled tags and the cuisine. ``run_amenities_load`` loads
+    files and reports what it set aside.
+    """
     lines = read_table(spark, data_dir, "amenity_lines")
     amenities, _ = load_amenities(lines, Namespace.scratch(spark, "places"))
     n_tags = F.coalesce(F.array_size(F.array_compact(F.map_values("tags"))), F.lit(0))
@@ -122,7 +126,11 @@ def amenities_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def amenities_external_table(
     spark: SparkSession, data_dir: str, *, tags: Sequence[str] = DECLARED_TAGS
 ) -> DataFrame:
-    """Export the places as JSON files and query them in place, through declared tag fields."""
+    """Read the places straight from JSON files, with the chosen ``tags`` as columns.
+
+    The lines are first exported to a folder. ``run_amenities_external_table`` registers a folder that
+    already exists.
+    """
     folder = scratch_path(spark, "amenity-files")
     write_text(read_table(spark, data_dir, "amenity_lines").select("line"), folder)
     amenities = register_external_amenities(Namespace.scratch(spark, "external"), folder, tags)
@@ -130,7 +138,7 @@ def amenities_external_table(
 
 
 def amenity_tag_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which tags the places use, to choose the fields of a declared table."""
+    """Take stock of the tags in use, to decide which deserve a column."""
     return tag_inventory(parse_amenities(read_table(spark, data_dir, "amenity_lines"), "tags"))
 
 

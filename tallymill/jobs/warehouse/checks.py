@@ -77,22 +77,31 @@ def control_total(purchases: DataFrame) -> DataFrame:
 
 
 def partition_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the purchases partition by partition into control totals for reconciling a load."""
+    """Compute control totals of the purchases, for reconciling a load with its source."""
     return control_total(read_table(spark, data_dir, "purchases"))
 
 
 def warehouse_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the primary key values that occur more than once in the warehouse's inputs."""
+    """Find primary keys that are not unique, and tell plain repeats from conflicts.
+
+    ``run_warehouse_checks`` checks source files.
+    """
     return duplicate_keys(table_inputs(spark, data_dir, "amenid"))
 
 
 def warehouse_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the foreign key values that point to no row."""
+    """Find ids that point to a customer, payment method or place that does not exist.
+
+    ``run_warehouse_checks`` checks source files.
+    """
     return orphans(table_inputs(spark, data_dir, "amenid"))
 
 
 def warehouse_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count nulls and overlong values in every declared text column of the inputs."""
+    """See before a load which text columns have nulls or values that would not fit.
+
+    ``run_warehouse_checks`` checks source files.
+    """
     return column_checks(table_inputs(spark, data_dir, *DECLARATIONS["amenities"].limits))
 
 

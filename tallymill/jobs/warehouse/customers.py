@@ -37,13 +37,19 @@ def spend_profiles(purchases: DataFrame, most_gathered: int = MOST_GATHERED) ->
 
 
 def customer_purchase_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag which customers have a payment method, a purchase or a refund."""
+    """Segment the customers by whether they can pay, have bought and were refunded.
+
+    One row per id, with 1 or 0 in each flag.
+    """
     names = ("customers", "paymentmethods", "purchases")
     return purchase_flags(*(read_table(spark, data_dir, name) for name in names))
 
 
 def customer_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each buyer's number of purchases, total, median and favourite place."""
+    """Describe each buyer's habits: how often, how much, typically how much, and where.
+
+    Refunds count as purchases. Of equally visited places, the smallest id is the favourite.
+    """
     return spend_profiles(read_table(spark, data_dir, "purchases"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import Report
-from tallymill.jobs.warehouse.amenities import judged_lines, unloadable_reason
+from tallymill.jobs.warehouse.amenities import unloadable_reason, with_reason
 from tallymill.jobs.warehouse.declarations import (
     DECLARATIONS,
     Declaration,
@@ -54,7 +54,11 @@ def tear_down(namespace: Namespace) -> None:
 def warehouse_load(
     spark: SparkSession, data_dir: str, *, prefixes: Sequence[str] = METRO_PREFIXES
 ) -> DataFrame:
-    """Load a new warehouse, and return each table's numbers of rows read, loaded and rejected."""
+    """Build the warehouse from its inputs, and reconcile each table's rows.
+
+    Rows loaded and rows rejected add up to the rows read. ``run_warehouse_load`` loads source files
+    into a lasting location, and ``run_warehouse_teardown`` drops the tables again.
+    """
     namespace = Namespace.scratch(spark, "warehouse")
     return load_warehouse(table_inputs(spark, data_dir), prefix_table(spark, prefixes), namespace)
 
@@ -85,11 +89,11 @@ def _load_table(rows: DataFrame, declaration: Declaration, namespace: Namespace)
         for column, limit in declaration.limits.items()
     ]
     if declaration.name == "amenities":
-        judged, shown = judged_lines(rows, F.coalesce(unloadable_reason(), *overlong)), FILE_LINE
+        checked, shown = with_reason(rows, F.coalesce(unloadable_reason(), *overlong)), FILE_LINE
     else:
-        judged, shown = rows.withColumn("reason", F.coalesce(*overlong)), declaration.columns
+        checked, shown = rows.withColumn("reason", F.coalesce(*overlong)), declaration.columns
     read = Observation()
-    loaded, rejects = namespace.load(judged.observe(read, F.count("*").alias("n")), declaration.spec, shown)
+    loaded, rejects = namespace.load(checked.observe(read, F.count("*").alias("n")), declaration.spec, shown)
     stored = loaded.read().selectExpr("true AS loaded").union(rejects.read().selectExpr("false"))
     return stored.select(
         F.lit(declaration.name).alias("table_name"),

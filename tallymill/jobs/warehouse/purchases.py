@@ -68,7 +68,11 @@ def store_enriched(inputs: Mapping[str, DataFrame], namespace: Namespace) -> Tab
 
 
 def purchases_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the purchases out as an external table of daily folders, and sum up each day from it."""
+    """Export the purchases as a CSV folder per day that SQL can query, and audit each day.
+
+    The counts and totals are read back through the registered table.
+    ``run_purchases_partitioned_table`` adds days from files.
+    """
     return (
         _daily_table(spark, data_dir)
         .groupBy("pdate")
@@ -83,12 +87,19 @@ def purchases_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame
 def august_daily_spend_partitioned(
     spark: SparkSession, data_dir: str, *, month: int = AUGUST, first_day: int = 1, last_day: int = 5
 ) -> DataFrame:
-    """Answer the early-August report from daily folders, opening only the days it needs."""
+    """Get the means of ``august_daily_spend`` from daily folders, leaving all other days unopened.
+
+    The folders are written first. ``run_daily_spend`` reads existing ones.
+    """
     return daily_means(_daily_table(spark, data_dir), month, first_day, last_day)
 
 
 def purchases_daily_merge(spark: SparkSession, data_dir: str, *, n_deliveries: int = 2) -> DataFrame:
-    """Merge purchases into daily folders in order of arrival, keeping each purchase's latest row."""
+    """Apply the deliveries of purchases to daily folders, leaving each purchase's current version.
+
+    They are merged in ``n_deliveries`` steps, and a corrected date moves the purchase to another
+    folder. ``run_purchases_daily_merge`` merges one delivery of CSV files.
+    """
     purchases = read_table(spark, data_dir, "purchases")
     table = KeyedTable(Namespace.scratch(spark, "sales"), CURRENT_PURCHASES)
     for delivery in by_arrival(purchases, n_deliveries):
@@ -97,7 +108,11 @@ def purchases_daily_merge(spark: SparkSession, data_dir: str, *, n_deliveries: i
 
 
 def purchases_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one wide table of purchases, so that analysts need no joins, and return its rows."""
+    """Spare analysts the joins: store each purchase with province, payment type and kind of place.
+
+    An unknown id gives null, so no purchase is lost or doubled. ``run_purchases_enriched`` builds a
+    lasting table from files.
+    """
     inputs = table_inputs(spark, data_dir, "amenid", "amenity")
     return store_enriched(inputs, Namespace.scratch(spark, "sales")).read()
 

@@ -104,7 +104,10 @@ def totals_by_cuisine(amenities: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def spend_by_payment_type(spark: SparkSession, data_dir: str, *, province: str = "ON") -> DataFrame:
-    """Compare the mean purchase by type of payment method for one province's card holders."""
+    """See whether a province's residents spend more by credit or by debit.
+
+    A purchase belongs to the owner of its payment method, whoever made it.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("paymentmethods", "customers", "purchases"))
     return mean_by_payment_type(*tables, province)
 
@@ -112,7 +115,10 @@ def spend_by_payment_type(spark: SparkSession, data_dir: str, *, province: str =
 def spend_by_home_region(
     spark: SparkSession, data_dir: str, *, prefixes: Sequence[str] = METRO_PREFIXES
 ) -> DataFrame:
-    """Compare the spending of metro residents, the rest of their province and visitors."""
+    """See whether locals, people from the rest of the province or visitors spend more.
+
+    The median is exact, and refunds count with their sign.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("customers", "purchases"))
     return spend_by_region(*tables, prefix_table(spark, prefixes))
 
@@ -120,7 +126,10 @@ def spend_by_home_region(
 def sushi_spend(
     spark: SparkSession, data_dir: str, *, cuisine: str = "sushi", prefixes: Sequence[str] = METRO_PREFIXES
 ) -> DataFrame:
-    """Compare what metro residents and others spend on average at restaurants of one cuisine."""
+    """See whether locals or others run up larger bills at the restaurants of one ``cuisine``.
+
+    The rows come sorted by ``in_metro``.
+    """
     tables = (read_table(spark, data_dir, name) for name in ("purchases", "customers"))
     return mean_at_cuisine(_amenities(spark, data_dir), *tables, prefix_table(spark, prefixes), cuisine)
 
@@ -128,17 +137,20 @@ def sushi_spend(
 def august_daily_spend(
     spark: SparkSession, data_dir: str, *, month: int = AUGUST, first_day: int = 1, last_day: int = 5
 ) -> DataFrame:
-    """Report the mean purchase for each of the first five days of August, or of other days."""
+    """Follow the mean purchase from day to day, by default from 1 to 5 August.
+
+    Every year gives rows of its own, and they come sorted by date.
+    """
     return daily_means(read_table(spark, data_dir, "purchases"), month, first_day, last_day)
 
 
 def spend_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the restaurant spending for every cuisine named in the places' tags."""
+    """Break the restaurants' takings down by what they serve."""
     return totals_by_cuisine(_amenities(spark, data_dir), read_table(spark, data_dir, "purchases"))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 2_000) -> DataFrame:
-    """Estimate each day's median and upper percentiles of the purchase amounts."""
+    """Sketch each day's typical and large purchases as ``p50``, ``p90`` and ``p99``."""
     return daily_quantiles(read_table(spark, data_dir, "purchases"), accuracy)
 
 

@@ -24,7 +24,11 @@ def merge_observations(table: KeyedTable, delivery: DataFrame) -> None:
 
 
 def observations_upsert(spark: SparkSession, data_dir: str, *, n_deliveries: int = 2) -> DataFrame:
-    """Merge the readings into a new table in order of arrival, and return each key's current row."""
+    """Apply the deliveries of readings to a table, leaving the current version of each.
+
+    The readings are merged in ``n_deliveries`` steps, in order of arrival. ``run_observations_upsert``
+    merges one delivery of CSV files.
+    """
     table = KeyedTable(Namespace.scratch(spark, "weather"), CURRENT_OBSERVATIONS)
     for delivery in by_arrival(read_table(spark, data_dir, "observations"), n_deliveries):
         merge_observations(table, delivery)

@@ -47,12 +47,19 @@ def new_history_rows(observations: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def tmax_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express each daily high as a departure from its station's normal for that month."""
+    """Show how unusual each day was for its station and time of year.
+
+    The ``normal`` is the station's mean high in that calendar month over all years.
+    """
     return anomalies(read_table(spark, data_dir, "station_tmax"))
 
 
 def tmax_history_extend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write fresh readings as CSV input for the temperature model, and return what was written."""
+    """Prepare the days that the temperature model's history does not have yet.
+
+    The rows are written as CSV in the history's schema and read back. ``run_tmax_history_extend`` does
+    this between folders.
+    """
     rows = new_history_rows(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "station_tmax")
     )

@@ -88,12 +88,19 @@ def publish_range_views(observations: DataFrame) -> DataFrame:
 
 
 def daily_max_temp_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stations with the widest temperature range of each day, ties included."""
+    """Find where the temperature swung most on each date, in degrees.
+
+    All ties are kept. ``run_daily_max_temp_range`` reads CSV files and writes the sorted result.
+    """
     return widest_ranges(read_table(spark, data_dir, "observations"))
 
 
 def temp_range_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the temperature ranges as views for SQL users, each beside its day's maximum."""
+    """Open the temperature ranges to SQL users, step by step, as views of the session.
+
+    Returns the last view: every pairing of a high and a low with its ``range`` and the date's
+    ``max_range``. ``run_temp_range_views`` reads CSV files.
+    """
     return publish_range_views(read_table(spark, data_dir, "observations"))
 
 

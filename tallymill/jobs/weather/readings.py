@@ -80,12 +80,18 @@ def monthly_climate(observations: DataFrame) -> DataFrame:
 
 
 def weather_etl(spark: SparkSession, data_dir: str, *, country: str = "CA") -> DataFrame:
-    """Extract one country's checked daily highs. ``run_weather_etl`` does so for files."""
+    """Cut the readings down to one country's trustworthy highs, in degrees.
+
+    Repeats and corrections stay. ``run_weather_etl`` reads CSV files and writes gzip JSON lines.
+    """
     return country_highs(read_table(spark, data_dir, "observations"), country)
 
 
 def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each station's corrected temperatures and precipitation by month."""
+    """Condense the readings into a climate record per station and month.
+
+    Corrections replace what they correct; readings that are flagged or have no real date are left out.
+    """
     return monthly_climate(read_table(spark, data_dir, "observations"))
 
 

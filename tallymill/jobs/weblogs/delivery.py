@@ -24,7 +24,11 @@ def request_records(numbered_lines: DataFrame) -> DataFrame:
 def log_batched_load(
     spark: SparkSession, data_dir: str, *, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
-    """Deliver the requests to a store in small batches, and sum up per host what it then holds."""
+    """Feed the requests to a store at most ``batch_size`` at a time, and audit the store.
+
+    Returns the records and bytes that it holds per host afterwards. ``run_log_batched_load`` delivers
+    log files.
+    """
     records = request_records(read_table(spark, data_dir, "log_lines"))
     store = open_folder_store(spark, scratch_path(spark, "record-store"))
     deliver_in_batches(records, store, "id", batch_size)
@@ -44,6 +48,6 @@ def run_log_batched_load(
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> Report:
     """Deliver the requests of plain or gzip log files in small batches to a folder as the store."""
-    records = request_records(number_lines(read_lines(spark, input_folder), input_folder))
+    records = identified_requests(number_lines(read_lines(spark, input_folder), input_folder)).drop("file_id")
     store = open_folder_store(spark, store_folder)
     return deliver_in_batches(records, store, "id", batch_size).asDict()

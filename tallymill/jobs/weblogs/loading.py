@@ -47,19 +47,28 @@ def total_bytes(requests: DataFrame) -> DataFrame:
 
 
 def log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the requests into a new log table, keyed by host and id, and return what it holds."""
+    """Turn the log lines into rows of a new table, each with an ``id`` of its own.
+
+    Returns what the table holds. ``run_log_load`` appends files to a lasting table.
+    """
     table = Namespace.scratch(spark, "weblogs").table(REQUESTS)
     append_requests(TableLines(read_table(spark, data_dir, "log_lines")), table)
     return table.read().drop("load_no")
 
 
 def log_table_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a log table, then correlate requests and bytes per host from that table alone."""
+    """Relate requests to bytes per host, reading a stored table instead of raw lines.
+
+    The table is loaded first. ``run_log_table_correlation`` reads an existing one by name.
+    """
     return correlate_requests_and_bytes(log_load(spark, data_dir))
 
 
 def log_total_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a log table, then total the bytes served from that table alone."""
+    """Add up all traffic in a stored log table.
+
+    The table is loaded first. ``run_log_total_bytes`` reads an existing one by name.
+    """
     return total_bytes(log_load(spark, data_dir))
 
 

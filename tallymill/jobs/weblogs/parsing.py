@@ -11,20 +11,14 @@ from tallymill.functions.text import matches_whole, space_field
 from tallymill.functions.times import parse_utc
 from tallymill.plans.barriers import with_column_once
 
-# The same as \S+, which the JVM matches three times slower.
-_TOKEN = r"[^ \t\n\x0B\f\r]+"
-
-# The common log format up to its last field, the bytes, and the format of its time.
-BEFORE_BYTES = rf'{_TOKEN} - - \[{_TOKEN} [+-]\d+\] "[A-Z]+ {_TOKEN} HTTP/\d\.\d" \d+ '
+# A line of the common log format, and the format of its time.
+REQUEST_PATTERN = r'\S+ - - \[\S+ [+-]\d+\] "[A-Z]+ \S+ HTTP/\d\.\d" \d+ \d+'
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
 
 def with_bytes(lines: DataFrame) -> DataFrame:
     """Add ``bytes`` to every line; it is null exactly when the line is no request."""
-    line = F.col("line")
-    last_field = F.substring_index(line, " ", -1).try_cast("bigint")
-    is_request = matches_whole(line, rf"{BEFORE_BYTES}\d+")
-    return with_column_once(lines, "bytes", F.when(is_request, last_field))
+    return with_column_once(lines, "bytes", _request_bytes(F.col("line")))
 
 
 def request_time() -> Column:
@@ -39,7 +33,7 @@ def skip_reason() -> Column:
     return (
         F.when(F.col("bytes").isNotNull(), None)
         .when(matches_whole(line, r"\s*"), "blank")
-        .when(matches_whole(line, f"{BEFORE_BYTES}-"), "no_bytes")
+        .when(_request_bytes(F.regexp_replace(line, r"-\z", "0")).isNotNull(), "no_bytes")
         .otherwise("other")
     )
 
@@ -58,3 +52,7 @@ def parse_requests(lines: DataFrame, *kept: str | Column) -> DataFrame:
         "bytes",
         *kept,
     )
+
+
+def _request_bytes(line: Column) -> Column:
+    return F.when(matches_whole(line, REQUEST_PATTERN), F.substring_index(line, " ", -1).try_cast("bigint"))

@@ -22,7 +22,11 @@ def write_evenly(lines: DataFrame, folder: str, n_files: int) -> None:
 def log_file_rebalance(
     spark: SparkSession, data_dir: str, *, n_files: int = DEFAULT_FILES
 ) -> DataFrame:
-    """Rewrite the log lines as evenly filled files, and return each line with its file's number."""
+    """Deal the log lines out to ``n_files`` gzip files of equal length.
+
+    Returns each ``line`` as read back, with its ``file_no``. ``run_log_file_rebalance`` does this
+    between folders.
+    """
     folder = scratch_path(spark, "even-logs")
     write_evenly(read_table(spark, data_dir, "log_lines"), folder, n_files)
     file_no = F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")

@@ -62,27 +62,37 @@ def estimate_daily_hosts(requests: DataFrame) -> DataFrame:
 
 
 def log_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how a host's number of requests correlates with the bytes it received."""
+    """Check whether hosts that ask more also receive more.
+
+    One row: the number ``n`` of hosts, Pearson's ``r`` and ``r2``, which are null unless both
+    quantities vary. ``run_log_correlation`` reads log files.
+    """
     return correlate_requests_and_bytes(_requests(spark, data_dir))
 
 
 def log_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of each log file, so that nothing is skipped unnoticed."""
+    """Explain what became of each file's lines, so that nothing is skipped unnoticed.
+
+    Requests, blank lines, lines without a byte count and all others add up to ``n_lines``.
+    """
     return account_for_lines(read_table(spark, data_dir, "log_lines"))
 
 
 def host_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each host's requests, bytes, different paths and time of activity."""
+    """Profile each client: how much it fetched, from how many paths, and between which times."""
     return summarise_hosts(_requests(spark, data_dir))
 
 
 def log_hourly_top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the most requested paths of each hour, ties included, with the bytes they served."""
+    """See what was most in demand in each hour, ties included, and the bytes it took.
+
+    A request belongs to the hour of its own time, whichever file it was logged in.
+    """
     return busiest_paths(_requests(spark, data_dir))
 
 
 def approx_daily_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the number of different hosts per day, to within a few percent."""
+    """Gauge the daily audience: exact requests, and different hosts to within a few percent."""
     return estimate_daily_hosts(_requests(spark, data_dir))
 
 

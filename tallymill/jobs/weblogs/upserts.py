@@ -35,7 +35,11 @@ def identified_requests(numbered_lines: DataFrame) -> DataFrame:
 
 
 def log_table_upsert(spark: SparkSession, data_dir: str, *, n_loads: int = 2) -> DataFrame:
-    """Merge the log files into a keyed table in loads that each reach back into the one before."""
+    """Build a log table that is immune to redelivery, from loads that overlap.
+
+    Each of the ``n_loads`` reaches back into the files of the one before. Returns one row per host and
+    ``<file_name>:<line_no>``. ``run_log_table_upsert`` merges one folder.
+    """
     lines = read_table(spark, data_dir, "log_lines")
     table = KeyedTable(Namespace.scratch(spark, "weblogs"), KEYED_REQUESTS)
     for earlier, later in pairwise(file_ranges(lines, n_loads + 1)):

@@ -64,12 +64,19 @@ def frequent_words(rows: DataFrame, text: str, share: float, error: float) -> Da
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every word of the documents. ``run_word_count`` does so for text files."""
+    """Build the documents' vocabulary: each ``word`` and how often (``n``) it occurs.
+
+    A document that repeats counts again. ``run_word_count`` reads text files and writes the sorted
+    counts.
+    """
     return count_words(_documents(spark, data_dir), "text")
 
 
 def top_words(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
-    """Rank the ``k`` most frequent words of the documents; ties go by the word."""
+    """Show the head of the vocabulary: the ``k`` commonest words with their ``rank``.
+
+    Words with equal counts are ranked in code point order, so the list is the same on every run.
+    """
     ranked = top_k(word_count(spark, data_dir), [F.desc("n"), F.asc("word")], k)
     return ranked.select("rank", "word", "n")
 
@@ -77,7 +84,11 @@ def top_words(spark: SparkSession, data_dir: str, *, k: int = 100) -> DataFrame:
 def approx_frequent_words(
     spark: SparkSession, data_dir: str, *, share: float = 0.001, error: float = 0.0001
 ) -> DataFrame:
-    """Find the words that make up a large share of the documents, without counting the rest."""
+    """Spot the dominant words without counting the rest of the vocabulary.
+
+    Lists every word with at least ``share`` of ``total_words``; ``approx_n`` is off by at most
+    ``error`` of that total.
+    """
     return frequent_words(_documents(spark, data_dir), "text", share, error)
 
 

@@ -66,7 +66,7 @@ def salted_join(
         slices = ["left_slice", "right_slice"]
         left = _slice(left, hot, on, scatter="left_slice", copy="right_slice")
         right = _slice(right, hot, on, scatter="right_slice", copy="left_slice")
-    # Without the hint, Spark would judge a side by its compressed files and might broadcast it.
+    # Without the hint, Spark would size a side by its compressed files and might broadcast it.
     return left.join(right.hint("merge"), [*on, *slices], how).drop(*slices)
 
 

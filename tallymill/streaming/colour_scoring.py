@@ -41,7 +41,11 @@ def name_continuously(
 
 
 def stream_colour_scoring(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train and save an RGB model, then stream the votes and name each colour with it."""
+    """Put a saved colour model to work on a stream of votes.
+
+    An RGB model is trained first. ``run_stream_colour_scoring`` uses an existing model on a growing
+    folder.
+    """
     tally = tally_votes(read_table(spark, data_dir, "colour_votes"), seed)
     votes = stream_table(spark, data_dir, "colour_votes")
     return name_continuously(votes, lambda: fit_namer(tally, "rgb"), Namespace.scratch(spark, "colours"))

@@ -88,18 +88,28 @@ def fit_hourly_lines(
 
 
 def stream_line_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line to all points of the message stream. ``run_stream_line_fit`` follows a live one."""
+    """Estimate the line behind a stream of noisy points: intercept ``alpha`` and slope ``beta``.
+
+    Runs until the table is used up. ``run_stream_line_fit`` reads a folder or a topic, prints each
+    estimate and has a time limit.
+    """
     return fit_running_line(stream_table(spark, data_dir, "xy_messages"), Namespace.scratch(spark, "fits"))
 
 
 def stream_line_fit_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line to the message stream, counting each redelivered message once."""
+    """Estimate the stream's line without giving redelivered messages extra weight.
+
+    ``run_stream_line_fit`` does so with ``deduplicate``.
+    """
     messages = stream_table(spark, data_dir, "xy_messages")
     return fit_running_line(messages, Namespace.scratch(spark, "fits"), deduplicate=True)
 
 
 def stream_line_fit_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how the stream's line drifts, by fitting each hour of sending time separately."""
+    """Watch the stream's line change over time, with one fit per hour of sending.
+
+    ``run_stream_line_fit_hourly`` reads a folder or a topic.
+    """
     return fit_hourly_lines(stream_table(spark, data_dir, "xy_messages"), Namespace.scratch(spark, "fits"))
 
 

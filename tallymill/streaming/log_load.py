@@ -66,7 +66,10 @@ def load_continuously(
 
 
 def stream_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log lines into a table that holds each request once, setting bad lines aside."""
+    """Grow a table of requests as log lines arrive, storing each position of a file once.
+
+    Other lines go to a second table. ``run_stream_log_load`` follows a folder of log files.
+    """
     return load_continuously(stream_table(spark, data_dir, "log_lines"), Namespace.scratch(spark, "weblogs"))
 
 

@@ -102,25 +102,38 @@ def keep_daily_spend(
 
 
 def stream_subreddit_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the comments, keeping every forum's running mean score current."""
+    """Maintain each forum's number of comments and mean score as the comments arrive.
+
+    ``run_stream_subreddit_average`` follows a folder of files.
+    """
     lines = stream_table(spark, data_dir, "comment_lines")
     return keep_forum_means(lines, Namespace.scratch(spark, "forum"))
 
 
 def stream_hourly_top_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the page views, keeping each hour's most viewed English article current."""
+    """Maintain each hour's leading English article as the page views arrive.
+
+    The greatest title wins a tie. ``run_stream_hourly_top_page`` follows a folder of files.
+    """
     lines = stream_table(spark, data_dir, "pagecount_lines")
     return keep_hourly_leaders(lines, Namespace.scratch(spark, "pageviews"))
 
 
 def stream_station_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the readings, keeping each station day's range current under corrections."""
+    """Maintain each station day's high, low and range as readings and corrections arrive.
+
+    A day appears once it has both readings. ``run_stream_station_range`` follows a folder of files.
+    """
     observations = stream_table(spark, data_dir, "observations")
     return keep_station_ranges(observations, Namespace.scratch(spark, "weather"))
 
 
 def stream_spend_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the purchases, keeping daily spending by payment type current."""
+    """Maintain each day's takings per type of payment as the purchases arrive.
+
+    An unknown method counts under a null ``mtype``. ``run_stream_spend_by_payment_type`` follows a
+    folder of files.
+    """
     purchases = stream_table(spark, data_dir, "purchases")
     methods = read_table(spark, data_dir, "paymentmethods")
     return keep_daily_spend(purchases, methods, Namespace.scratch(spark, "sales"))

@@ -90,7 +90,7 @@ def _log_line(rng, number):
     time = f"{rng.choice(['29/Feb/2024:23', '01/Mar/2024:00', '10/Mar/2024:02'])}:{rng.randrange(60):02}:07"
     time = _mostly(rng, time, "31/Feb/2024:10:00:00", "01/Mär/2024:10:00:00", "01/Mar/2024:25:00:00", "unknown")
     path = _mostly(rng, rng.choice(["/", "/a", "/A"]), "/a b", '/"q"', "/é ")
-    size = _mostly(rng, rng.randrange(1000), "-", 2**40, 2**63, "007", "1 ")
+    size = _mostly(rng, rng.randrange(1000), "-", "12-", 2**40, 2**63, "007", "1 ")
     line = f'{rng.choice(["a.test", "A.test", "b.test", "c"])} - - [{time} -0500] "GET {path} HTTP/1.0" 200 {size}'
     damaged = ("", " \t", line[:40], line.replace("- -", "- ann"), line.replace("GET", "get"), f" {line}")
     return f"logs/access-{number % 5}.log", number // 5 + 1, _mostly(rng, line, *damaged)
