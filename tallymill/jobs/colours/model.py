@@ -3,7 +3,7 @@
 from typing import Literal
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from tallymill.jobs.colours.votes import VOTE, usable_votes
 from tallymill.operators.colour_spaces import HSV, LAB, RGB, with_hsv, with_lab
 from tallymill.operators.splitting import TRAIN, VALIDATION, in_split, random_split
 from tallymill.plans.lineage import store
+from tallymill.storage.folders import scratch_path
 
 ColourSpace = Literal["rgb", "lab", "hsv"]
 
@@ -60,6 +61,11 @@ def fit_namer(tally: DataFrame, space: ColourSpace) -> PipelineModel:
     ]
     examples = PipelineModel([*preparation, labels]).transform(training)
     regression = LogisticRegression(family="multinomial", weightCol="n").fit(examples)
+    if regression.numClasses <= 2:
+        # A two-class model's training summary holds the session and cannot be sent to tasks. Saving sheds it.
+        path = scratch_path(tally.sparkSession, "regression")
+        regression.save(path)
+        regression = LogisticRegressionModel.load(path)
     words = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
     return PipelineModel([*preparation, regression, words])
 

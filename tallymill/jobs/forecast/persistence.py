@@ -18,21 +18,25 @@ def consecutive_days(history: DataFrame) -> DataFrame:
     ``max_`` of x and of y.
     """
     counted = dated_highs(history).groupBy("station", "obs_date", "tmax").count()
-    values = counted.selectExpr(
-        "station",
-        "double(tmax) AS value",
-        "stack(2, date_add(obs_date, 1), count, 0L, obs_date, 0L, count) AS (day, n_x, n_y)",
+    in_both_roles = counted.selectExpr(
+        "station", "tmax", "stack(2, date_add(obs_date, 1), count, 0L, obs_date, 0L, count) AS (day, n_x, n_y)"
+    )
+    # These rows are narrower than partial moments, and a month's days stay together for the sums to come.
+    values = (
+        in_both_roles.withColumn("month", F.year("day") * 100 + F.month("day"))
+        .repartition("station", "month")
+        .withColumn("value", F.col("tmax").cast("double"))
     )
     value = F.col("value")
     # With a day's distinct values in order, running sums give each one's distance to all below it.
-    so_far = Window.partitionBy("station", "day").orderBy("value")
+    so_far = Window.partitionBy("station", "month", "day").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     distance_down = sum(
         F.col(own) * (value * F.sum(other).over(so_far) - F.sum(F.col(other) * value).over(so_far))
         for own, other in (("n_x", "n_y"), ("n_y", "n_x"))
     )
     return (
         values.withColumn("distance_down", distance_down)
-        .groupBy("station", "day")
+        .groupBy("station", "month", "day")
         .agg(
             (F.sum("n_x") * F.sum("n_y")).alias("n_pairs"),
             F.sum("distance_down").alias("absolute_error"),
@@ -51,7 +55,7 @@ def persistence_errors(history: DataFrame) -> DataFrame:
     variance = _mean_over_pairs(F.col("var_y") + mean_y**2) - _mean_over_pairs(mean_y) ** 2
     return (
         consecutive_days(history)
-        .groupBy(F.date_format("day", "yyyyMM").alias("month"))
+        .groupBy(F.lpad(F.col("month").cast("string"), 6, "0").alias("month"))
         .agg(
             F.sum("n_pairs").alias("n"),
             (F.sum("absolute_error") / F.sum("n_pairs")).alias("mae"),
@@ -63,30 +67,31 @@ def persistence_errors(history: DataFrame) -> DataFrame:
 
 def persistence_lines(history: DataFrame) -> DataFrame:
     """Per station, the least-squares line of the day's high on yesterday's, and their correlation."""
-    # A station has one row per day by now, which bounds this window. Centring keeps the sums exact.
-    station = Window.partitionBy("station")
-    weight = F.col("n_pairs")
+    # Spark's stable moments know no weights, so days are first pooled with others of equal weight.
+    pools = (
+        consecutive_days(history)
+        .groupBy("station", F.col("n_pairs").alias("pairs_per_day"))
+        .agg(
+            F.sum("n_pairs").alias("n_pairs"),
+            F.covar_pop("mean_x", "mean_y").alias("covariance"),
+            *_pooled_moments("x"),
+            *_pooled_moments("y"),
+        )
+    )
+    station, weight = Window.partitionBy("station"), F.col("n_pairs")
     centres = {
         f"centre_{side}": F.sum(weight * F.col(f"mean_{side}")).over(station) / F.sum(weight).over(station)
         for side in "xy"
     }
     dx, dy = (F.col(f"mean_{side}") - F.col(f"centre_{side}") for side in "xy")
-    covariance = _mean_over_pairs(dx * dy)
+    covariance = _mean_over_pairs(F.col("covariance") + dx * dy)
     variance_x = _mean_over_pairs(F.col("var_x") + dx * dx)
     variance_y = _mean_over_pairs(F.col("var_y") + dy * dy)
     beta = F.when(_varies("x"), F.try_divide(covariance, variance_x))
     r = F.when(_varies("x") & _varies("y"), F.try_divide(covariance, F.sqrt(variance_x * variance_y)))
-    return (
-        consecutive_days(history)
-        .withColumns(centres)
-        .groupBy("station")
-        .agg(
-            F.sum(weight).alias("n"),
-            (F.max("centre_y") - beta * F.max("centre_x")).alias("alpha"),
-            beta.alias("beta"),
-            r.alias("r"),
-        )
-    )
+    alpha = F.max("centre_y") - beta * F.max("centre_x")
+    by_station = pools.withColumns(centres).groupBy("station")
+    return by_station.agg(F.sum(weight).alias("n"), alpha.alias("alpha"), beta.alias("beta"), r.alias("r"))
 
 
 def tmax_persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +119,17 @@ def _moments(side: str) -> list[Column]:
     ]
 
 
-def _mean_over_pairs(per_day: Column) -> Column:
-    return F.sum(F.col("n_pairs") * per_day) / F.sum("n_pairs")
+def _pooled_moments(side: str) -> list[Column]:
+    return [
+        F.avg(f"mean_{side}").alias(f"mean_{side}"),
+        (F.avg(f"var_{side}") + F.var_pop(f"mean_{side}")).alias(f"var_{side}"),
+        F.min(f"min_{side}").alias(f"min_{side}"),
+        F.max(f"max_{side}").alias(f"max_{side}"),
+    ]
+
+
+def _mean_over_pairs(per_row: Column) -> Column:
+    return F.sum(F.col("n_pairs") * per_row) / F.sum("n_pairs")
 
 
 def _varies(side: str) -> Column:

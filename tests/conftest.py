@@ -5,8 +5,10 @@ import os
 import pytest
 
 from tallymill.session import build_session, session_settings
+from tallymill.sources.schemas import TABLES
 from tallymill.storage.catalog import Namespace
-from tests.support import NOTHING_BROADCAST
+from tests.awkward_tables import write_awkward_tables
+from tests.support import NOTHING_BROADCAST, write_table
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +37,24 @@ def small_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_table(data_dir, table, [])
+    return str(data_dir)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def namespace(spark):
     scratch = Namespace.scratch(spark, "test")

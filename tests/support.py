@@ -49,7 +49,7 @@ def assert_rows(frame, expected, tolerance=1e-9):
 
     def order(row):
         exact = ["" if isinstance(value, float) else repr(value) for value in row]
-        return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+        return exact, [(1,) if math.isnan(value) else (0, value) for value in row if isinstance(value, float)]
 
     def same(left, right):
         if isinstance(left, float) and isinstance(right, float):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs.colours import studies
 from tallymill.jobs.colours.model import fit_namer, name_colours, tally_votes, validation_scores
+from tallymill.jobs.colours.votes import colour_random_split
 from tallymill.operators.colour_spaces import with_hsv, with_lab, with_rgb
 from tallymill.sources.tables import read_table
 from tests.support import assert_rows, output_lines, rows_of, table_rows, write_csv_file
@@ -46,6 +47,28 @@ def test_hsv_agrees_with_the_standard_library(spark):
     assert_rows(with_hsv(spark.createDataFrame(CUBE, "r int, g int, b int")), expected)
 
 
+def test_the_split_keeps_every_vote_and_its_weights_for_every_word(spark, any_dir):
+    rows = rows_of(colour_random_split(spark, any_dir))
+    assert Counter(row[:5] for row in rows) == Counter(table_rows(any_dir, "colour_votes"))
+    in_training = Counter(row[3] for row in rows if row[5] == "train")
+    for word, n in Counter(row[3] for row in rows).items():
+        assert in_training[word] == pytest.approx(0.75 * n, abs=2.5 * n**0.5)
+
+
+def test_awkward_votes_all_get_a_known_word(spark, awkward_dir):
+    rows = rows_of(studies.colour_classifier_lab(spark, awkward_dir))
+    assert Counter(row[:4] for row in rows) == Counter(usable(awkward_dir))
+    assert {row[5] for row in rows} <= {row[3] for row in rows if row[4] == "train"}
+
+
+@pytest.mark.parametrize("n_words", [1, 2])
+def test_very_few_words_can_be_learned(spark, n_words):
+    votes = [(0, 0, 0, "black"), (255, 0, 0, "red")][:n_words]
+    colours = spark.createDataFrame(votes * 20, "r int, g int, b int, word string")
+    named = name_colours(fit_namer(tally_votes(colours, seed=1), "rgb"), colours)
+    assert_rows(named.drop("word").distinct(), votes)
+
+
 @pytest.mark.parametrize("query", [studies.colour_classifier_rgb, studies.colour_classifier_lab])
 def test_classifiers_name_most_held_out_votes(spark, small_sample_dir, query):
     rows = rows_of(query(spark, small_sample_dir))

@@ -81,8 +81,8 @@ def test_an_author_in_several_runs_counts_once(spark, folder, tmp_path):
     assert sorted(output_lines(tmp_path / "out")) == ["be,3,2", "gone,1,0", "we,3,2", "xx,2,2"]
 
 
-def test_author_estimates_are_close(spark, sample_dir):
+def test_author_estimates_are_close(spark, any_dir):
     query = "SELECT subreddit, count(*), count(DISTINCT nullif(author, '[deleted]')) FROM result GROUP BY 1"
-    exact = {row[:2]: row[2] for row in sql_rows(sample_dir, "parsed_comments", query)}
-    estimated = {row[:2]: row[2] for row in rows_of(approx_subreddit_authors(spark, sample_dir))}
+    exact = {row[:2]: row[2] for row in sql_rows(any_dir, "parsed_comments", query)}
+    estimated = {row[:2]: row[2] for row in rows_of(approx_subreddit_authors(spark, any_dir))}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)

@@ -19,10 +19,26 @@ def root_mean_square(differences):
     return float(np.sqrt(np.mean(np.square(list(differences)))))
 
 
+def examples_in(data_dir):
+    query = f"SELECT station, obs_date, tmax, yesterday_tmax FROM result WHERE {COMPLETE} AND isfinite(yesterday_tmax)"
+    return sql_rows(data_dir, "tmax_features", query)
+
+
 @pytest.fixture(scope="module")
 def examples(sample_dir):
-    query = f"SELECT station, obs_date, tmax, yesterday_tmax FROM result WHERE {COMPLETE} AND isfinite(yesterday_tmax)"
-    return sql_rows(sample_dir, "tmax_features", query)
+    return examples_in(sample_dir)
+
+
+def test_awkward_rows_give_only_complete_examples_and_finite_predictions(spark, awkward_dir):
+    rows = model.tmax_model_train(spark, awkward_dir).collect()
+    assert Counter(row[:4] for row in rows) == Counter(examples_in(awkward_dir))
+    assert np.isfinite([row.prediction for row in rows]).all()
+
+
+def test_without_earlier_days_only_the_baseline_is_measured(spark, awkward_dir):
+    (scores,) = model.tmax_model_test(spark, awkward_dir, test_from=date(2000, 1, 1)).collect()
+    assert (scores.n, scores.rmse, scores.r2) == (len(examples_in(awkward_dir)), None, None)
+    assert scores.baseline_rmse > 0
 
 
 def test_training_keeps_every_example_and_rivals_the_baseline(spark, sample_dir, examples):

@@ -9,10 +9,8 @@ import pytest
 
 from tallymill.cli import table_queries
 from tallymill.plans.portable_sql import sql_files
-from tallymill.sources.schemas import TABLES
 from tallymill.sources.streams import BATCH_BYTES_SETTING
-from tests.awkward_tables import write_awkward_tables
-from tests.support import NOTHING_BROADCAST, assert_matches_sql, plan_of, write_table
+from tests.support import NOTHING_BROADCAST, assert_matches_sql, plan_of
 
 QUERIES = {name: query for name, query in table_queries().items() if name in sql_files()}
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -43,18 +41,14 @@ def sample_checks(request, spark, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def awkward_checks(request, spark, tmp_path_factory):
-    data_dir = write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+def awkward_checks(request, spark, awkward_dir):
     settings = {**NOTHING_BROADCAST, BATCH_BYTES_SETTING: "1", "spark.sql.session.timeZone": "America/St_Johns"}
-    return check_selected(request, spark, data_dir, settings)
+    return check_selected(request, spark, awkward_dir, settings)
 
 
 @pytest.fixture(scope="module")
-def empty_checks(request, spark, tmp_path_factory):
-    data_dir = tmp_path_factory.mktemp("empty")
-    for table in TABLES:
-        write_table(data_dir, table, [])
-    return check_selected(request, spark, str(data_dir), {})
+def empty_checks(request, spark, empty_dir):
+    return check_selected(request, spark, empty_dir, {})
 
 
 def test_on_sample_tables(sample_checks, name):

@@ -154,10 +154,10 @@ def test_frequent_buyers_get_the_same_profile_from_counts(spark, small_sample_di
     assert_matches_sql(profiles, small_sample_dir, "customer_spend_profile")
 
 
-def test_quantile_estimates_are_real_amounts_of_nearly_the_right_rank(spark, sample_dir):
+def test_quantile_estimates_are_real_amounts_of_nearly_the_right_rank(spark, any_dir):
     usable = "purchases WHERE pdate IS NOT NULL AND amount IS NOT NULL"
-    days = dict(run_sql(sample_dir, f"SELECT pdate, list(amount ORDER BY amount) FROM {usable} GROUP BY 1")[1])
-    estimates = rows_of(approx_spend_quantiles(spark, sample_dir))
+    days = dict(run_sql(any_dir, f"SELECT pdate, list(amount ORDER BY amount) FROM {usable} GROUP BY 1")[1])
+    estimates = rows_of(approx_spend_quantiles(spark, any_dir))
     assert {day: n for day, n, *_ in estimates} == {day: len(amounts) for day, amounts in days.items()}
     for day, n, *quantiles in estimates:
         for share, amount in zip((0.5, 0.9, 0.99), quantiles):

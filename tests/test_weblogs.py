@@ -64,9 +64,9 @@ def test_a_keyed_store_behind_a_connector_takes_a_load_twice(spark, folder, tmp_
     assert run_log_table_correlation(spark, "web", "logs", connector="keyed_store") == pytest.approx(CORRELATION)
 
 
-def test_the_loaded_table_holds_every_request_under_its_own_id(spark, sample_dir):
-    table = log_load(spark, sample_dir)
-    requests = sql_rows(sample_dir, "parsed_requests", "SELECT host, datetime, path, bytes FROM result")
+def test_the_loaded_table_holds_every_request_under_its_own_id(spark, any_dir):
+    table = log_load(spark, any_dir)
+    requests = sql_rows(any_dir, "parsed_requests", "SELECT host, datetime, path, bytes FROM result")
     assert_rows(table.drop("id"), requests)
     assert table.select("id").dropna().distinct().count() == len(requests)
 
@@ -126,11 +126,12 @@ def test_batches_stay_small_and_a_lost_acknowledgement_doubles_nothing(spark, tm
     assert_rows(spark.read.parquet(str(tmp_path)), [(number,) for number in range(2_345)])
 
 
-def test_rebalanced_files_are_even_and_keep_every_line(spark, sample_dir):
-    written = rows_of(log_file_rebalance(spark, sample_dir))
-    assert Counter(line for _, line in written) == Counter(row[-1] for row in table_rows(sample_dir, "log_lines"))
+def test_rebalanced_files_are_even_and_keep_every_line(spark, any_dir):
+    written = rows_of(log_file_rebalance(spark, any_dir))
+    assert Counter(line for _, line in written) == Counter(row[-1] for row in table_rows(any_dir, "log_lines"))
     sizes = Counter(file_no for file_no, _ in written)
-    assert sizes == pytest.approx(dict.fromkeys(range(80), len(written) / 80), abs=5)
+    assert set(sizes) <= set(range(80))
+    assert [sizes[file_no] for file_no in range(80)] == pytest.approx([len(written) / 80] * 80, abs=5)
 
 
 def test_copies_of_one_line_are_spread_over_gzip_files(spark, tmp_path):
@@ -142,8 +143,8 @@ def test_copies_of_one_line_are_spread_over_gzip_files(spark, tmp_path):
     assert [size for _, size in rows_of(sizes)] == pytest.approx([250] * 4, abs=2)
 
 
-def test_host_estimates_are_close(spark, sample_dir):
+def test_host_estimates_are_close(spark, any_dir):
     query = "SELECT datetime::DATE, count(*), count(DISTINCT host) FROM result WHERE datetime IS NOT NULL GROUP BY 1"
-    exact = {row[:2]: row[2] for row in sql_rows(sample_dir, "parsed_requests", query)}
-    estimated = {row[:2]: row[2] for row in rows_of(approx_daily_hosts(spark, sample_dir))}
+    exact = {row[:2]: row[2] for row in sql_rows(any_dir, "parsed_requests", query)}
+    estimated = {row[:2]: row[2] for row in rows_of(approx_daily_hosts(spark, any_dir))}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)

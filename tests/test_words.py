@@ -26,10 +26,10 @@ def test_lines_are_only_moved_when_one_file_dwarfs_the_others(spark, tmp_path):
     assert spread_if_uneven(uneven, folder) is not uneven
 
 
-def test_frequent_words_keep_their_error_bounds(spark, sample_dir):
-    exact = dict(sql_rows(sample_dir, "word_count"))
+def test_frequent_words_keep_their_error_bounds(spark, any_dir):
+    exact = dict(sql_rows(any_dir, "word_count"))
     total = sum(exact.values())
-    reported = rows_of(approx_frequent_words(spark, sample_dir))
+    reported = rows_of(approx_frequent_words(spark, any_dir))
     assert {word for word, n in exact.items() if n >= 0.001 * total} <= {word for word, _, _ in reported}
     for word, approx_n, total_words in reported:
         assert total_words == total
