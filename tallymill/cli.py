@@ -101,9 +101,7 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 
 def _add_function(subparsers: Any, name: str, function: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(function).replace("``", "")
-    parser = subparsers.add_parser(
-        name.replace("_", "-"), help=description.splitlines()[0], description=description
-    )
+    parser = subparsers.add_parser(name.replace("_", "-"), help=description.splitlines()[0], description=description)
     parser.set_defaults(job=function)
     for parameter in _parameters(function):
         reading = _how_to_read(parameter.annotation)

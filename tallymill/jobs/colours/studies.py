@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import Report
-from tallymill.jobs.colours.model import (
-    ColourSpace,
-    fit_namer,
-    name_colours,
-    tally_votes,
-    validation_scores,
-)
+from tallymill.jobs.colours.model import ColourSpace, fit_namer, name_colours, tally_votes, validation_scores
 from tallymill.operators.colour_spaces import RGB, with_rgb
 from tallymill.operators.copies import repeat_rows, union_all
 from tallymill.operators.splitting import DEFAULT_SEED, VALIDATION, in_split
@@ -32,9 +26,7 @@ _GRID_EXTENT = 100
 
 def compare_spaces(tally: DataFrame) -> DataFrame:
     """The held-out accuracy of one ``model`` per colour space, all on the same split."""
-    return _per_model(
-        tally, get_args(ColourSpace), lambda model: name_colours(model, tally).agg(*validation_scores())
-    )
+    return _per_model(tally, get_args(ColourSpace), lambda model: name_colours(model, tally).agg(*validation_scores()))
 
 
 def confusion_matrix(tally: DataFrame, model: PipelineModel) -> DataFrame:
@@ -160,6 +152,4 @@ def _per_model(
     tally: DataFrame, spaces: Sequence[ColourSpace], result: Callable[[PipelineModel], DataFrame]
 ) -> DataFrame:
     models = side_by_side(tally.sparkSession, lambda space: fit_namer(tally, space), spaces)
-    return union_all(
-        result(model).select(F.lit(space).alias("model"), "*") for space, model in zip(spaces, models)
-    )
+    return union_all(result(model).select(F.lit(space).alias("model"), "*") for space, model in zip(spaces, models))

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.colour_spaces import RGB, in_gamut, with_hsv, with_lab
 from tallymill.operators.ranking import number_rows
-from tallymill.operators.splitting import (
-    DEFAULT_SEED,
-    DEFAULT_WEIGHTS,
-    TRAIN,
-    VALIDATION,
-    random_split,
-)
+from tallymill.operators.splitting import DEFAULT_SEED, DEFAULT_WEIGHTS, TRAIN, VALIDATION, random_split
 from tallymill.sources.tables import read_table
 
 VOTE = (*RGB, "word")

@@ -19,9 +19,7 @@ _TOTALS = "subreddit string, n_comments bigint, total_score decimal(38,0)"
 
 def score_totals(comments: DataFrame) -> DataFrame:
     """``n_comments`` and the exact ``total_score`` of each forum. Unlike means, these add up."""
-    return comments.groupBy("subreddit").agg(
-        F.count("*").alias("n_comments"), wide_sum("score").alias("total_score")
-    )
+    return comments.groupBy("subreddit").agg(F.count("*").alias("n_comments"), wide_sum("score").alias("total_score"))
 
 
 def with_average(totals: DataFrame) -> DataFrame:
@@ -80,9 +78,7 @@ def subreddit_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return average_scores(read_comments(spark, data_dir))
 
 
-def subreddit_average_incremental(
-    spark: SparkSession, data_dir: str, *, n_runs: int = 2
-) -> DataFrame:
+def subreddit_average_incremental(spark: SparkSession, data_dir: str, *, n_runs: int = 2) -> DataFrame:
     """Arrive at the forum means in several runs that share nothing but stored totals.
 
     Each of the ``n_runs`` takes in the next range of files. ``run_subreddit_average_incremental`` does

@@ -35,9 +35,7 @@ def split_by_sign(lines: DataFrame, output_folder: str, forums_containing: str)
     for sign, belongs in sides.items():
         write_json(kept.where(belongs), f"{output_folder}/{sign}")
     reader = lines.sparkSession.read.schema(kept.schema)
-    return union_all(
-        reader.json(f"{output_folder}/{sign}").withColumn("sign", F.lit(sign)) for sign in sides
-    )
+    return union_all(reader.json(f"{output_folder}/{sign}").withColumn("sign", F.lit(sign)) for sign in sides)
 
 
 def load_comments(lines: DataFrame, namespace: Namespace) -> tuple[Table, Table]:
@@ -62,9 +60,7 @@ def load_comments(lines: DataFrame, namespace: Namespace) -> tuple[Table, Table]
     return namespace.load(clustered(by_day.drop("reject_no"), "day"), COMMENTS, FILE_LINE)
 
 
-def comment_etl_split(
-    spark: SparkSession, data_dir: str, *, forums_containing: str = "e"
-) -> DataFrame:
+def comment_etl_split(spark: SparkSession, data_dir: str, *, forums_containing: str = "e") -> DataFrame:
     """Separate the well received comments of some forums from the others.
 
     Both sets are written as JSON lines and read back with their ``sign``. ``run_comment_etl_split``
@@ -92,9 +88,7 @@ def run_comment_etl_split(
     split_by_sign(read_lines(spark, input_folder), output_folder, forums_containing)
 
 
-def run_comment_load(
-    spark: SparkSession, input_folder: str, namespace: str, *, location: str | None = None
-) -> Report:
+def run_comment_load(spark: SparkSession, input_folder: str, namespace: str, *, location: str | None = None) -> Report:
     """Load nested folders of comment files into the tables comments and comments_rejects."""
     lines = read_lines(spark, input_folder)
     comments, rejects = load_comments(lines, Namespace(spark, namespace, location))

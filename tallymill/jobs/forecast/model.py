@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import is_finite
 from tallymill.functions.statistics import r_squared, rmse
 from tallymill.jobs import Report
-from tallymill.jobs.forecast.features import (
-    FEATURES,
-    ExamplePreparation,
-    split_examples,
-    with_day_of_year,
-)
+from tallymill.jobs.forecast.features import FEATURES, ExamplePreparation, split_examples, with_day_of_year
 from tallymill.jobs.weather.history import POSITION, dated_highs
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.splitting import DEFAULT_SEED, TRAIN, VALIDATION, in_split
@@ -38,9 +33,7 @@ STEP_SIZE = 0.1
 _BINS = 128
 
 
-def fit_trees(
-    examples: DataFrame, features: Sequence[str] = FEATURES, max_depth: int = DEFAULT_DEPTH
-) -> PipelineModel:
+def fit_trees(examples: DataFrame, features: Sequence[str] = FEATURES, max_depth: int = DEFAULT_DEPTH) -> PipelineModel:
     """Fit a predictor that adds ``prediction`` to rows with these features.
 
     Training reads ``examples`` several times, so pass stored ones.
@@ -116,9 +109,7 @@ def tmax_model_train(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_
     return scored.select("station", "obs_date", "tmax", "yesterday_tmax", "split", "prediction")
 
 
-def tmax_model_test(
-    spark: SparkSession, data_dir: str, *, test_from: date = date(2024, 1, 1)
-) -> DataFrame:
+def tmax_model_test(spark: SparkSession, data_dir: str, *, test_from: date = date(2024, 1, 1)) -> DataFrame:
     """Score a model of the past on the days from ``test_from`` on.
 
     The model is trained on the earlier days, saved and loaded again; without any such example only the
@@ -159,9 +150,7 @@ def run_tmax_model_test(spark: SparkSession, model_folder: str, input_folder: st
     return {**scores.first().asDict(), "importances": feature_importances(model)}
 
 
-def run_tmax_forecast_tomorrow(
-    spark: SparkSession, model_folder: str, input_folder: str, output_folder: str
-) -> None:
+def run_tmax_forecast_tomorrow(spark: SparkSession, model_folder: str, input_folder: str, output_folder: str) -> None:
     """Write a saved model's forecast for each station in CSV files as CSV with a header."""
     history = read_csv(spark, input_folder, STATION_HIGH)
     write_csv(forecast_next_day(PipelineModel.load(model_folder), history), output_folder, header=True)

@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.statistics import rmse
 from tallymill.jobs import Report
 from tallymill.jobs.forecast.features import FEATURES, PLACE_AND_SEASON, split_examples
-from tallymill.jobs.forecast.model import (
-    feature_importances,
-    fit_trees,
-    prediction_scores,
-    save_model,
-)
+from tallymill.jobs.forecast.model import feature_importances, fit_trees, prediction_scores, save_model
 from tallymill.operators.copies import union_all
 from tallymill.operators.splitting import DEFAULT_SEED, TRAIN, VALIDATION, in_split
 from tallymill.plans.concurrency import side_by_side

@@ -20,9 +20,7 @@ MAX_LINKS = 6
 _SNAPSHOT = "node bigint, source bigint, distance int"
 
 
-def snapshot_search(
-    graph: Graph, origin: int, destination: int, folder: str, max_links: int
-) -> DataFrame:
+def snapshot_search(graph: Graph, origin: int, destination: int, folder: str, max_links: int) -> DataFrame:
     """Search towards ``destination``, writing all known shortest paths after every iteration.
 
     ``iter-<i>`` holds each page within i + 1 links once per predecessor (``source``); the origin
@@ -45,9 +43,7 @@ def snapshot_search(
         snapshot = f"{folder}/iter-{iteration}"
         if not is_finished(spark, snapshot):
             frontier = visited.narrowed(visited.frame.where(F.col("distance") == iteration))
-            arrivals = graph.follow(frontier).selectExpr(
-                "dst AS node", "src AS source", "distance + 1 AS distance"
-            )
+            arrivals = graph.follow(frontier).selectExpr("dst AS node", "src AS source", "distance + 1 AS distance")
             new = join_lookup(arrivals, visited, ["node"], "left_anti")
             write_csv(known.unionByName(new), snapshot)
         known = read_csv(spark, snapshot, _SNAPSHOT)
@@ -109,9 +105,7 @@ def shortest_path_counts(
     return reached.select("node", "distance", "n_paths")
 
 
-def hub_distances(
-    spark: SparkSession, data_dir: str, *, n_hubs: int = 5, max_links: int = MAX_LINKS
-) -> DataFrame:
+def hub_distances(spark: SparkSession, data_dir: str, *, n_hubs: int = 5, max_links: int = MAX_LINKS) -> DataFrame:
     """Measure how far each page is from each of the ``n_hubs`` most linked pages.
 
     All hubs share one search against the direction of the links. Of equally linked pages, the smaller

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import epoch_hour, parse_utc
 from tallymill.jobs import Report
-from tallymill.jobs.pageviews.parsing import (
-    ENGLISH,
-    hourly_file_records,
-    inspect_stamped,
-    is_article,
-    stamped_records,
-)
+from tallymill.jobs.pageviews.parsing import ENGLISH, hourly_file_records, inspect_stamped, is_article, stamped_records
 from tallymill.operators.ranking import greatest_per_key, rows_at_group_max, top_k_per_group
 from tallymill.plans.barriers import with_column_once
 from tallymill.plans.lineage import store
@@ -95,9 +89,7 @@ def hourly_top_page(spark: SparkSession, data_dir: str, *, language: str = ENGLI
     return top_article(stamped_records(_lines(spark, data_dir), language))
 
 
-def hourly_top_pages_with_ties(
-    spark: SparkSession, data_dir: str, *, language: str = ENGLISH
-) -> DataFrame:
+def hourly_top_pages_with_ties(spark: SparkSession, data_dir: str, *, language: str = ENGLISH) -> DataFrame:
     """Pick every leading article for each hour of the hourly files.
 
     A line that repeats gives a row again. ``run_hourly_top_pages_with_ties`` writes the leaders from
@@ -106,9 +98,7 @@ def hourly_top_pages_with_ties(
     return top_articles_with_ties(hourly_file_records(_lines(spark, data_dir), language))
 
 
-def hourly_rising_pages(
-    spark: SparkSession, data_dir: str, *, language: str = ENGLISH, k: int = 10
-) -> DataFrame:
+def hourly_rising_pages(spark: SparkSession, data_dir: str, *, language: str = ENGLISH, k: int = 10) -> DataFrame:
     """Spot what is trending: the ``k`` articles per hour with the greatest ``gain`` in views.
 
     Only real gains are listed, and equal ones are ranked by title.

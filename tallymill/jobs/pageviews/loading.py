@@ -10,9 +10,7 @@ from tallymill.sources.schemas import FILE_LINE
 from tallymill.sources.tables import read_table
 from tallymill.storage.catalog import Namespace, Table, TableSpec
 
-PAGE_VIEWS = TableSpec(
-    "page_views", "language string, title string, views bigint, hour string", partition_by="hour"
-)
+PAGE_VIEWS = TableSpec("page_views", "language string, title string, views bigint, hour string", partition_by="hour")
 
 
 def load_page_views(lines: DataFrame, namespace: Namespace) -> tuple[Table, Table]:

@@ -123,9 +123,7 @@ def amenities_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return amenities.read().withColumns(overview).drop("tags")
 
 
-def amenities_external_table(
-    spark: SparkSession, data_dir: str, *, tags: Sequence[str] = DECLARED_TAGS
-) -> DataFrame:
+def amenities_external_table(spark: SparkSession, data_dir: str, *, tags: Sequence[str] = DECLARED_TAGS) -> DataFrame:
     """Read the places straight from JSON files, with the chosen ``tags`` as columns.
 
     The lines are first exported to a folder. ``run_amenities_external_table`` registers a folder that

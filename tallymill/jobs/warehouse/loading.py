@@ -7,19 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill.jobs import Report
 from tallymill.jobs.warehouse.amenities import unloadable_reason, with_reason
-from tallymill.jobs.warehouse.declarations import (
-    DECLARATIONS,
-    Declaration,
-    file_inputs,
-    table_inputs,
-)
-from tallymill.jobs.warehouse.metro import (
-    METRO_PREFIXES,
-    METRO_VIEW,
-    PREFIXES,
-    prefix_table,
-    publish_metro_view,
-)
+from tallymill.jobs.warehouse.declarations import DECLARATIONS, Declaration, file_inputs, table_inputs
+from tallymill.jobs.warehouse.metro import METRO_PREFIXES, METRO_VIEW, PREFIXES, prefix_table, publish_metro_view
 from tallymill.operators.copies import union_all
 from tallymill.plans.concurrency import side_by_side
 from tallymill.sources.files import read_csv
@@ -27,9 +16,7 @@ from tallymill.sources.schemas import FILE_LINE, POSTAL_PREFIX
 from tallymill.storage.catalog import Namespace
 
 
-def load_warehouse(
-    inputs: Mapping[str, DataFrame], prefixes: DataFrame, namespace: Namespace
-) -> DataFrame:
+def load_warehouse(inputs: Mapping[str, DataFrame], prefixes: DataFrame, namespace: Namespace) -> DataFrame:
     """Replace all tables, and account per table for the rows read, loaded and rejected.
 
     A row that does not fit its declaration goes to ``<table>_rejects`` with the reason.
@@ -51,9 +38,7 @@ def tear_down(namespace: Namespace) -> None:
         namespace.drop_table(name)
 
 
-def warehouse_load(
-    spark: SparkSession, data_dir: str, *, prefixes: Sequence[str] = METRO_PREFIXES
-) -> DataFrame:
+def warehouse_load(spark: SparkSession, data_dir: str, *, prefixes: Sequence[str] = METRO_PREFIXES) -> DataFrame:
     """Build the warehouse from its inputs, and reconcile each table's rows.
 
     Rows loaded and rows rejected add up to the rows read. ``run_warehouse_load`` loads source files

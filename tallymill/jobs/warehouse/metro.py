@@ -40,14 +40,13 @@ def publish_metro_view(namespace: Namespace) -> DataFrame:
     )
 
 
-def metro_customer_view(
-    spark: SparkSession, data_dir: str, *, prefixes: Sequence[str] = METRO_PREFIXES
-) -> DataFrame:
+def metro_customer_view(spark: SparkSession, data_dir: str, *, prefixes: Sequence[str] = METRO_PREFIXES) -> DataFrame:
     """Offer ``in_metro`` for every customer row to later queries, as the view ``metro_customers``.
 
     ``flag_metro`` takes the prefixes as a table, and a loaded warehouse has a lasting view of this
     name.
     """
-    flagged = flag_metro(read_table(spark, data_dir, "customers"), prefix_table(spark, prefixes))
+    customers = read_table(spark, data_dir, "customers").select("custid", "postalcode")
+    flagged = flag_metro(customers, prefix_table(spark, prefixes))
     flagged.select("custid", "in_metro").createOrReplaceTempView(METRO_VIEW)
     return spark.table(METRO_VIEW)

@@ -18,9 +18,7 @@ from tallymill.sources.tables import read_table
 from tallymill.storage.catalog import Namespace, Table, TableSpec, clustered
 from tallymill.storage.keyed import KeyedSpec, KeyedTable
 
-DAILY_PURCHASES = TableSpec(
-    "daily_purchases", PURCHASE, partition_by="pdate", format="csv", options=CSV_DIALECT
-)
+DAILY_PURCHASES = TableSpec("daily_purchases", PURCHASE, partition_by="pdate", format="csv", options=CSV_DIALECT)
 CURRENT_PURCHASES = KeyedSpec(
     TableSpec("current_purchases", DELIVERED_PURCHASE, partition_by="pdate"),
     key=("purchid",),

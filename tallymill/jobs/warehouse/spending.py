@@ -26,9 +26,7 @@ METRO_PROVINCE = "BC"
 AUGUST = 8
 
 
-def mean_by_payment_type(
-    methods: DataFrame, customers: DataFrame, purchases: DataFrame, province: str
-) -> DataFrame:
+def mean_by_payment_type(methods: DataFrame, customers: DataFrame, purchases: DataFrame, province: str) -> DataFrame:
     """The mean purchase per ``mtype``, over the payment methods whose owner lives in ``province``."""
     owners = _weighted(customers.where(F.col("province") == province), "custid")
     owned = (
@@ -44,7 +42,7 @@ def spend_by_region(customers: DataFrame, purchases: DataFrame, prefixes: DataFr
     """Count, mean and median of purchases from the metro area, the rest of its province and elsewhere."""
     region = ["from_metro", "from_bc_non_metro"]
     rest_of_province = F.col("province").eqNullSafe(METRO_PROVINCE) & (F.col("in_metro") == 0)
-    homes = flag_metro(customers, prefixes).withColumns(
+    homes = flag_metro(customers.select("custid", "province", "postalcode"), prefixes).withColumns(
         {"from_metro": F.col("in_metro"), "from_bc_non_metro": rest_of_province.cast("int")}
     )
     matched = join_lookup(purchases.select("custid", "amount"), _weighted(homes, "custid", *region), ["custid"])
@@ -61,7 +59,7 @@ def mean_at_cuisine(
     """The mean purchase by ``in_metro`` at restaurants whose cuisine tag contains ``cuisine``."""
     serving = _restaurants(amenities).where(F.col("cuisines").contains(cuisine.lower()))
     visits = join_lookup(purchases.select("amenid", "custid", "amount"), _weighted(serving, "amenid"), ["amenid"])
-    diners = _weighted(flag_metro(customers, prefixes), "custid", "in_metro")
+    diners = _weighted(flag_metro(customers.select("custid", "postalcode"), prefixes), "custid", "in_metro")
     spent = _totals(visits, "custid", F.col("weight")).join(diners, "custid")
     return spent.groupBy("in_metro").agg(_weighted_mean().alias("avg_amount")).orderBy("in_metro")
 
@@ -112,9 +110,7 @@ def spend_by_payment_type(spark: SparkSession, data_dir: str, *, province: str =
     return mean_by_payment_type(*tables, province)
 
 
-def spend_by_home_region(
-    spark: SparkSession, data_dir: str, *, prefixes: Sequence[str] = METRO_PREFIXES
-) -> DataFrame:
+def spend_by_home_region(spark: SparkSession, data_dir: str, *, prefixes: Sequence[str] = METRO_PREFIXES) -> DataFrame:
     """See whether locals, people from the rest of the province or visitors spend more.
 
     The median is exact, and refunds count with their sign.

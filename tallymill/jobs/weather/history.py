@@ -60,9 +60,7 @@ def tmax_history_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows are written as CSV in the history's schema and read back. ``run_tmax_history_extend`` does
     this between folders.
     """
-    rows = new_history_rows(
-        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "station_tmax")
-    )
+    rows = new_history_rows(read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "station_tmax"))
     folder = scratch_path(spark, "new-history")
     write_csv(rows, folder)
     return read_csv(spark, folder, STATION_HIGH)

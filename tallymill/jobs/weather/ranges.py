@@ -7,14 +7,7 @@ and corrections each give a range of their own.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.weather.readings import (
-    HIGH,
-    LOW,
-    PASSED_QUALITY_CHECK,
-    TENTHS,
-    is_kind,
-    usable_readings,
-)
+from tallymill.jobs.weather.readings import HIGH, LOW, PASSED_QUALITY_CHECK, TENTHS, is_kind, usable_readings
 from tallymill.operators.copies import repeat_rows
 from tallymill.operators.joins import join_lookup, salted_join
 from tallymill.operators.ranking import rows_at_group_max
@@ -51,7 +44,9 @@ def widest_ranges(observations: DataFrame) -> DataFrame:
     Only a station's highest high and lowest low can win, so no pairs are formed: the winners are
     found from the extremes and then repeated once per pairing of readings with those values.
     """
-    readings = usable_readings(observations, HIGH, LOW).withColumnRenamed("obs_date", "date")
+    readings = usable_readings(observations, HIGH, LOW).selectExpr(
+        "obs_date AS date", "station", "observation", "obs_value"
+    )
     high, low = (F.when(is_kind(kind), F.col("obs_value").cast("bigint")) for kind in (HIGH, LOW))
     extremes = (
         readings.groupBy(_STATION_DAY)
@@ -113,7 +108,5 @@ def run_daily_max_temp_range(spark: SparkSession, input_folder: str, output_fold
 def run_temp_range_views(spark: SparkSession, input_folder: str, output_folder: str) -> None:
     """Publish the range views over CSV files, and write each day's widest ranges by SQL."""
     publish_range_views(read_csv(spark, input_folder, OBSERVATION))
-    widest = spark.sql(
-        "SELECT date, station, max_range FROM ranges_with_daily_max WHERE range = max_range"
-    )
+    widest = spark.sql("SELECT date, station, max_range FROM ranges_with_daily_max WHERE range = max_range")
     write_csv(in_order(widest, *_STATION_DAY), output_folder, header=True)

@@ -95,9 +95,7 @@ def station_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_climate(read_table(spark, data_dir, "observations"))
 
 
-def run_weather_etl(
-    spark: SparkSession, input_folder: str, output_folder: str, *, country: str = "CA"
-) -> None:
+def run_weather_etl(spark: SparkSession, input_folder: str, output_folder: str, *, country: str = "CA") -> None:
     """Extract one country's checked daily highs from CSV files to gzip JSON lines."""
     highs = country_highs(read_csv(spark, input_folder, OBSERVATION), country)
     write_json(highs, output_folder, gzip=True)

@@ -21,9 +21,7 @@ def request_records(numbered_lines: DataFrame) -> DataFrame:
     return requests.withColumn("id", F.concat_ws(":", "id", "copy_no")).drop("copy_no")
 
 
-def log_batched_load(
-    spark: SparkSession, data_dir: str, *, batch_size: int = DEFAULT_BATCH_SIZE
-) -> DataFrame:
+def log_batched_load(spark: SparkSession, data_dir: str, *, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Feed the requests to a store at most ``batch_size`` at a time, and audit the store.
 
     Returns the records and bytes that it holds per host afterwards. ``run_log_batched_load`` delivers

@@ -41,9 +41,7 @@ def append_requests(source: LineSource, table: Table) -> int:
 
 def total_bytes(requests: DataFrame) -> DataFrame:
     """``n_requests`` and their ``total_bytes``; both are 0 without requests."""
-    return requests.agg(
-        F.count("*").alias("n_requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes")
-    )
+    return requests.agg(F.count("*").alias("n_requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"))
 
 
 def log_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,7 @@ def write_evenly(lines: DataFrame, folder: str, n_files: int) -> None:
     write_text(lines.select("line").repartition(n_files), folder, gzip=True)
 
 
-def log_file_rebalance(
-    spark: SparkSession, data_dir: str, *, n_files: int = DEFAULT_FILES
-) -> DataFrame:
+def log_file_rebalance(spark: SparkSession, data_dir: str, *, n_files: int = DEFAULT_FILES) -> DataFrame:
     """Deal the log lines out to ``n_files`` gzip files of equal length.
 
     Returns each ``line`` as read back, with its ``file_no``. ``run_log_file_rebalance`` does this

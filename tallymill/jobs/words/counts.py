@@ -20,7 +20,7 @@ SEPARATORS = {"space": " ", "tab": "\t"}
 
 # A frequent-items sketch that tracks m words miscounts each by less than 3.5 / m of all words.
 _SKETCH_ERROR_FACTOR = 3.5
-_SKETCH_MERGE_GROUPS = 100
+_SKETCH_MERGE_GROUPS = 1_000
 
 
 def words_of(rows: DataFrame, text: str, *kept: str) -> DataFrame:

@@ -77,9 +77,7 @@ def with_hsv(
     return staged.select(*kept, *_named((F.pmod(sixths / 6, 1.0), saturation, value), outputs))
 
 
-def with_rgb(
-    colours: DataFrame, coordinates: Sequence[str] = LAB, outputs: Sequence[str] = RGB
-) -> DataFrame:
+def with_rgb(colours: DataFrame, coordinates: Sequence[str] = LAB, outputs: Sequence[str] = RGB) -> DataFrame:
     """Add the sRGB channels of Lab colours, clipped to 0 to 255."""
     lightness, a, b = map(F.col, coordinates)
     fy = (lightness + 16) / 116

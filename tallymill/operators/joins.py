@@ -1,6 +1,5 @@
 """Equi-joins that broadcast only what was measured to be small, and split hot keys otherwise."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -70,35 +69,27 @@ def salted_join(
     return left.join(right.hint("merge"), [*on, *slices], how).drop(*slices)
 
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], slice_right: bool
-) -> DataFrame | None:
-    """The hot keys with their number of slices per side: at most two keys per shuffle partition."""
-    spark = left.sparkSession
-    most_hot = 2 * shuffle_partitions(spark)
+def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], slice_right: bool) -> DataFrame | None:
+    """The hot keys with their number of slices per side. There can be at most two per shuffle partition."""
     key = F.struct(*on).alias("hot_key")
     keys = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    counts = (
-        keys.sample(_SAMPLE_SHARE, seed=0)
-        .rollup("hot_key")
-        .agg(F.count("*").alias("n"), F.count_if("is_left").alias("n_left"))
-        .orderBy(F.desc("n"))
-        .take(most_hot + 1)
+    sampled = keys.sample(_SAMPLE_SHARE, seed=0).groupBy("hot_key")
+    counts = store(
+        sampled.agg(F.count("*").alias("n"), F.count_if("is_left").alias("n_left")), total=F.sum("n"), most=F.max("n")
     )
-    total = max((row.n for row in counts), default=0)
-    hot_share = max(total / most_hot, _LEAST_SAMPLED)
-
-    def slices(n: int) -> int:
-        return math.ceil(_SLICES_PER_HOT_SHARE * n / hot_share) if n > hot_share else 1
-
-    hot = [
-        (row.hot_key, slices(row.n_left), slices(row.n - row.n_left) if slice_right else 1)
-        for row in counts
-        if row.hot_key is not None and row.n > hot_share
-    ]
-    schema = T.StructType([keys.schema["hot_key"]])
-    schema.add("n_left_slice", "integer").add("n_right_slice", "integer")
-    return spark.createDataFrame(hot, schema) if hot else None
+    total, most = (counts.measures[name] or 0 for name in ("total", "most"))
+    hot_share = max(total / (2 * shuffle_partitions(left.sparkSession)), _LEAST_SAMPLED)
+    if most <= hot_share:
+        return None
+
+    def slices(n: Column) -> Column:
+        return F.when(n > hot_share, F.ceil(_SLICES_PER_HOT_SHARE * n / hot_share)).otherwise(1).cast("int")
+
+    n_right = F.col("n") - F.col("n_left") if slice_right else F.lit(0)
+    hot = counts.frame.where(F.col("n") > hot_share).select(
+        "hot_key", slices(F.col("n_left")).alias("n_left_slice"), slices(n_right).alias("n_right_slice")
+    )
+    return counts.reduced(hot).frame
 
 
 def _slice(side: DataFrame, hot: DataFrame, on: Sequence[str], scatter: str, copy: str) -> DataFrame:

@@ -13,9 +13,7 @@ def median_of_list(values: Column) -> Column:
     return (F.element_at(middle, 1) + F.element_at(middle, -1)).cast("double") / 2
 
 
-def exact_median(
-    histogram: DataFrame, group: Sequence[str], value: str, count: str, band_width: float
-) -> DataFrame:
+def exact_median(histogram: DataFrame, group: Sequence[str], value: str, count: str, band_width: float) -> DataFrame:
     """Each group's ``median``, from rows that say how often (``count``) a ``value`` occurs.
 
     Values are put into bands of ``band_width``. Running totals over the bands locate the middle,

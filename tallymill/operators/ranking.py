@@ -34,9 +34,7 @@ def rows_at_group_max(rows: DataFrame, group: Sequence[str], value: str) -> Data
     return join_lookup(leaders.frame, maxima, [*group, value], "left_semi").select(rows.columns)
 
 
-def top_k_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int
-) -> DataFrame:
+def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1 as ``rank``.
 
     Up to a configured k, Spark keeps only each task's first k rows per group before it shuffles.

@@ -3,7 +3,7 @@
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
@@ -41,7 +41,8 @@ class KeyedTable:
         self._spec = spec
         self._table = namespace.table(spec.table)
         self._partition = spec.table.partition_by
-        self._columns = self._table.read().columns
+        self._schema = self._table.read().schema
+        self._columns = self._schema.names
         self._unranked = [name for name in self._columns if name not in (*spec.key, *spec.precedence)]
         self._pending_note = f"{self._table.folder}/_pending_merge"
 
@@ -74,7 +75,7 @@ class KeyedTable:
             delivered = delivery.select(key_hash).distinct()
             holders = join_lookup(stored.select(key_hash, self._partition), delivered, ["key_hash"], "left_semi")
             concerned = concerned.union(holders.select(self._partition))
-        (labels,) = concerned.agg(F.collect_set(_label(self._partition))).first()
+        labels = [label for (label,) in concerned.distinct().select(_label(self._partition)).collect()]
         return stored.where(_label(self._partition).isin(labels))
 
     def _contest(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -93,18 +94,17 @@ class KeyedTable:
 
     def _stage(self, winners: DataFrame, folder: str) -> dict[str, list[str]]:
         """Write the winners, and name the partitions that must be rewritten and emptied."""
-        partition, is_change = _label(self._partition), F.col("is_change")
-        observation = Observation()
-        observed = winners.observe(
-            observation,
-            F.collect_set(partition).alias("filled"),
-            F.collect_set(F.when(is_change, partition)).alias("entered"),
-            F.collect_set(F.when(is_change, F.col("came_from"))).alias("left"),
+        winners.write.parquet(folder)
+        staged = self._spark.read.schema(winners.schema).parquet(folder)
+        ends = staged.withColumn("lies_in", _label(self._partition)).selectExpr(
+            "is_change", "stack(2, lies_in, true, came_from, false) AS (label, holds_it)"
         )
-        observed.select(self._columns).write.parquet(folder)
-        seen = {name: set(labels) for name, labels in observation.get.items()}
-        changed = seen["entered"] | seen["left"]
-        return {"rewritten": sorted(changed & seen["filled"]), "emptied": sorted(changed - seen["filled"])}
+        summary = ends.groupBy("label").agg(F.bool_or("is_change").alias("changed"), F.count_if("holds_it").alias("n"))
+        changed = summary.where("changed AND label IS NOT NULL").collect()
+        return {
+            "rewritten": [partition.label for partition in changed if partition.n],
+            "emptied": [partition.label for partition in changed if not partition.n],
+        }
 
     def _publish_pending(self) -> None:
         """Copy the noted stage into the table. Doing so twice is harmless."""
@@ -113,7 +113,7 @@ class KeyedTable:
             return
         pending = json.loads(note)
         if pending["rewritten"]:
-            staged = self._spark.read.parquet(f"{self._table.folder}/{pending['stage']}/rows")
+            staged = self._spark.read.schema(self._schema).parquet(f"{self._table.folder}/{pending['stage']}/rows")
             self._write(staged.where(_label(self._partition).isin(pending["rewritten"])))
         for label in pending["emptied"]:
             self._table.clear_partition(None if label == _NULL_PARTITION else label)
@@ -127,5 +127,5 @@ class KeyedTable:
 
 
 def _label(partition: str) -> Column:
-    """A partition's value as text. A set of labels has at most one entry per folder of the table."""
+    """A partition's value as text. Distinct labels are safe to collect: there is one per folder."""
     return F.coalesce(F.col(partition).cast("string"), F.lit(_NULL_PARTITION))

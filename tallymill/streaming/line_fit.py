@@ -78,9 +78,7 @@ def fit_running_line(
     return table.read().selectExpr("coalesce(max(n), 0) AS n", "max(alpha) AS alpha", "max(beta) AS beta")
 
 
-def fit_hourly_lines(
-    messages: DataFrame, namespace: Namespace, schedule: Schedule = UNTIL_CAUGHT_UP
-) -> DataFrame:
+def fit_hourly_lines(messages: DataFrame, namespace: Namespace, schedule: Schedule = UNTIL_CAUGHT_UP) -> DataFrame:
     """Keep one fit per UTC hour of sending in the table ``hourly_line_fits``."""
     by_hour = parse_points(messages).groupBy(utc_hour(F.col("sent_at")).alias("hour"))
     fits = by_hour.agg(*line_fit(F.col("x"), F.col("y"))).withColumn("day", utc_day(F.col("hour")))

@@ -62,9 +62,7 @@ def keep_forum_means(lines: DataFrame, namespace: Namespace, schedule: Schedule
     return keep_current(bucketed, namespace, FORUM_MEANS, schedule, LARGE_STATE).drop("bucket")
 
 
-def keep_hourly_leaders(
-    lines: DataFrame, namespace: Namespace, schedule: Schedule = UNTIL_CAUGHT_UP
-) -> DataFrame:
+def keep_hourly_leaders(lines: DataFrame, namespace: Namespace, schedule: Schedule = UNTIL_CAUGHT_UP) -> DataFrame:
     """Keep each hour's most viewed English article in the table ``hourly_leaders``."""
     leaders = top_article(hourly_file_records(lines, ENGLISH))
     by_day = leaders.withColumn("day", F.substring_index("hour", "-", 1))

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,12 @@ def test_every_job_explains_itself(capsys):
         assert ended.value.code == 0 and "usage" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*table_queries(), *(name.replace("_", "-") for name in commands())]
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+
 def test_arguments_get_the_types_of_the_parameters():
     parse = build_parser().parse_args
     place = parse(["tmax-forecast-place", "model", "49.5", "-123", "330", "2024-11-22", "12"])
