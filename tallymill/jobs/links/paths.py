@@ -11,7 +11,7 @@ from tallymill.operators.joins import join_lookup
 from tallymill.plans.lineage import store
 from tallymill.sinks.files import write_csv, write_text
 from tallymill.sources.files import read_csv, read_lines
-from tallymill.storage.folders import is_finished, scratch_path
+from tallymill.storage.folders import is_finished, mark_finished, scratch_path
 
 DEFAULT_ORIGIN = 92
 DEFAULT_DESTINATION = 19
@@ -46,6 +46,7 @@ def snapshot_search(graph: Graph, origin: int, destination: int, folder: str, ma
             arrivals = graph.follow(frontier).selectExpr("dst AS node", "src AS source", "distance + 1 AS distance")
             new = join_lookup(arrivals, visited, ["node"], "left_anti")
             write_csv(known.unionByName(new), snapshot)
+            mark_finished(spark, snapshot)
         known = read_csv(spark, snapshot, _SNAPSHOT)
         snapshots.append(known.select(F.lit(iteration).alias("iteration"), "*"))
     return union_all(snapshots)

@@ -47,9 +47,8 @@ def spend_by_region(customers: DataFrame, purchases: DataFrame, prefixes: DataFr
     )
     matched = join_lookup(purchases.select("custid", "amount"), _weighted(homes, "custid", *region), ["custid"])
     histogram = store(matched.groupBy(*region, "amount").agg(F.sum("weight").alias("weight"))).frame
-    n = F.sum(F.when(F.col("amount").isNotNull(), F.col("weight")).otherwise(0))
-    average = mean_in_cents(F.sum(F.col("amount") * F.col("weight")), n)
-    means = histogram.groupBy(region).agg(n.alias("n"), average.alias("average"))
+    average = mean_in_cents(F.col("total"), F.col("n")).alias("average")
+    means = _weighted_totals(histogram, *region).select(*region, "n", average)
     return means.join(exact_median(histogram, region, "amount", "weight", band_width=100), region, "left")
 
 
@@ -60,7 +59,7 @@ def mean_at_cuisine(
     serving = _restaurants(amenities).where(F.col("cuisines").contains(cuisine.lower()))
     visits = join_lookup(purchases.select("amenid", "custid", "amount"), _weighted(serving, "amenid"), ["amenid"])
     diners = _weighted(flag_metro(customers.select("custid", "postalcode"), prefixes), "custid", "in_metro")
-    spent = _totals(visits, "custid", F.col("weight")).join(diners, "custid")
+    spent = _weighted_totals(visits, "custid").join(diners, "custid")
     return spent.groupBy("in_metro").agg(_weighted_mean().alias("avg_amount")).orderBy("in_metro")
 
 
@@ -194,12 +193,16 @@ def _weighted(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("weight"))
 
 
-def _totals(purchases: DataFrame, key: str, weight: Column | int = 1) -> DataFrame:
+def _totals(purchases: DataFrame, key: str) -> DataFrame:
     """The ``total`` and the number ``n`` of non-null amounts per key."""
-    amount = F.col("amount")
-    return purchases.groupBy(key).agg(
-        F.sum(amount * weight).alias("total"), F.sum(F.when(amount.isNotNull(), weight)).alias("n")
-    )
+    return purchases.groupBy(key).agg(F.sum("amount").alias("total"), F.count("amount").alias("n"))
+
+
+def _weighted_totals(purchases: DataFrame, *keys: str) -> DataFrame:
+    """Like ``_totals``, for rows that each stand for ``weight`` purchases."""
+    amount, weight = F.col("amount"), F.col("weight")
+    n = F.sum(F.when(amount.isNotNull(), weight).otherwise(0))
+    return purchases.groupBy(*keys).agg(F.sum(amount * weight).alias("total"), n.alias("n"))
 
 
 def _weighted_mean() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs import Report
 from tallymill.jobs.weblogs.upserts import identified_requests
 from tallymill.operators.copies import number_copies
-from tallymill.sinks.batched import DEFAULT_BATCH_SIZE, deliver_in_batches, open_folder_store
+from tallymill.sinks.batched import DEFAULT_BATCH_SIZE, deliver_to_folder
 from tallymill.sources.files import number_lines, read_lines
 from tallymill.sources.tables import read_table
 from tallymill.storage.folders import scratch_path
@@ -28,14 +28,10 @@ def log_batched_load(spark: SparkSession, data_dir: str, *, batch_size: int = DE
     log files.
     """
     records = request_records(read_table(spark, data_dir, "log_lines"))
-    store = open_folder_store(spark, scratch_path(spark, "record-store"))
-    deliver_in_batches(records, store, "id", batch_size)
-    return (
-        spark.read.schema(records.schema)
-        .parquet(store.folder)
-        .groupBy("host")
-        .agg(F.count("*").alias("n_records"), F.sum("bytes").alias("total_bytes"))
-    )
+    folder = scratch_path(spark, "record-store")
+    deliver_to_folder(records, folder, "id", batch_size)
+    held = spark.read.schema(records.schema).parquet(folder)
+    return held.groupBy("host").agg(F.count("*").alias("n_records"), F.sum("bytes").alias("total_bytes"))
 
 
 def run_log_batched_load(
@@ -47,5 +43,4 @@ def run_log_batched_load(
 ) -> Report:
     """Deliver the requests of plain or gzip log files in small batches to a folder as the store."""
     records = identified_requests(number_lines(read_lines(spark, input_folder), input_folder)).drop("file_id")
-    store = open_folder_store(spark, store_folder)
-    return deliver_in_batches(records, store, "id", batch_size).asDict()
+    return deliver_to_folder(records, store_folder, "id", batch_size).asDict()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymill.session import shuffle_partitions
-from tallymill.storage.folders import qualified, read_note, write_note
+from tallymill.storage.folders import qualified, read_note, require_replaceable, write_note
 
 DEFAULT_BATCH_SIZE = 100
 
@@ -52,10 +52,13 @@ class FolderStore:
     folder: str
     n_shards: int
 
+    def locate(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        """The folder's file system and its path there."""
+        return pyarrow.fs.FileSystem.from_uri(quote(self.folder, safe=":/@").replace("s3a://", "s3://", 1))
+
     @contextmanager
     def connect(self, shard: int, schema: pa.Schema) -> Iterator[Send]:
-        uri = quote(self.folder, safe=":/@").replace("s3a://", "s3://", 1)
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(uri)
+        file_system, folder = self.locate()
         attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
         waiting: list[pa.RecordBatch] = []
         n_waiting, last_batch_no = 0, -1
@@ -131,6 +134,27 @@ def deliver_in_batches(
     receipts = records.repartition(store.n_shards, key).mapInArrow(
         deliver_shard, "n_records bigint, n_batches bigint, largest_batch bigint"
     )
+    return _add_up(receipts)
+
+
+def deliver_to_folder(records: DataFrame, folder: str, key: str, batch_size: int = DEFAULT_BATCH_SIZE) -> Row:
+    """Deliver to the ``FolderStore`` in ``folder``.
+
+    On storage that only Spark can reach, not PyArrow, Spark commits each batch as a file of its own.
+    """
+    spark = records.sparkSession
+    store = open_folder_store(spark, folder)
+    try:
+        store.locate()
+    except (OSError, pa.ArrowException):
+        require_replaceable(spark, folder, "part-")
+        records.write.option("maxRecordsPerFile", batch_size).parquet(folder, mode="overwrite")
+        sizes = spark.read.schema(records.schema).parquet(folder).groupBy("_metadata.file_path").count()
+        return _add_up(sizes.selectExpr("count AS n_records", "1 AS n_batches", "count AS largest_batch"))
+    return deliver_in_batches(records, store, key, batch_size)
+
+
+def _add_up(receipts: DataFrame) -> Row:
     totals = receipts.agg(
         F.sum("n_records").alias("n_records"),
         F.sum("n_batches").alias("n_batches"),

@@ -3,11 +3,11 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from tallymill.storage.folders import require_replaceable, write_note
+from tallymill.storage.folders import mark_finished, require_replaceable
 
 
 def write_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Save a model in place of an earlier one, and mark the folder as finished."""
     require_replaceable(spark, folder, "metadata", "stages")
     model.write().overwrite().save(folder)
-    write_note(spark, f"{folder}/_SUCCESS", "")
+    mark_finished(spark, folder)

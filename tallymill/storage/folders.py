@@ -42,6 +42,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Make ``is_finished`` true, also on a cluster that tells Spark to leave no success markers."""
+    if not is_finished(spark, folder):
+        write_note(spark, f"{folder}/_SUCCESS", "")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     file_system, hadoop_path = _locate(spark, folder)

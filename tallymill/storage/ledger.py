@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.lineage import store
+from tallymill.sinks.files import write_parquet
 from tallymill.sources.lines import LineSource
-from tallymill.storage.folders import child_names, is_finished
+from tallymill.storage.folders import child_names, is_finished, mark_finished
 
 
 class FileLedger:
@@ -38,7 +39,8 @@ class FileLedger:
         unseen = store(files)
         if unseen.n_rows:
             write_run(source.lines(unseen), run)
-            unseen.frame.write.mode("overwrite").parquet(self._entry(run))
+            write_parquet(unseen.frame, self._entry(run))
+            mark_finished(self._spark, self._entry(run))
         return unseen.n_rows
 
     def _entry(self, run: int) -> str:

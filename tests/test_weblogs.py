@@ -13,7 +13,7 @@ from tallymill.jobs.weblogs.rebalancing import log_file_rebalance, run_log_file_
 from tallymill.jobs.weblogs.traffic import approx_daily_hosts, run_log_correlation
 from tallymill.jobs.weblogs.upserts import run_log_table_upsert
 from tallymill.session import session_settings
-from tallymill.sinks.batched import deliver_in_batches, open_folder_store
+from tallymill.sinks.batched import FolderStore, deliver_in_batches, deliver_to_folder, open_folder_store
 from tallymill.sources.files import number_lines, read_lines
 from tallymill.storage.catalog import Table
 from tests.keyed_store import register_keyed_store
@@ -126,6 +126,13 @@ def test_batches_stay_small_and_a_lost_acknowledgement_doubles_nothing(spark, tm
     assert_rows(spark.read.parquet(str(tmp_path)), [(number,) for number in range(2_345)])
 
 
+def test_storage_that_only_spark_reaches_gets_one_file_per_batch(spark, tmp_path):
+    with mock.patch.object(FolderStore, "locate", side_effect=OSError):
+        for _ in range(2):
+            assert deliver_to_folder(spark.range(250, numPartitions=1), str(tmp_path), "id") == (250, 3, 100)
+    assert spark.read.parquet(str(tmp_path)).count() == 250
+
+
 def test_rebalanced_files_are_even_and_keep_every_line(spark, any_dir):
     written = rows_of(log_file_rebalance(spark, any_dir))
     assert Counter(line for _, line in written) == Counter(row[-1] for row in table_rows(any_dir, "log_lines"))
