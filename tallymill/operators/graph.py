@@ -19,12 +19,20 @@ from tallymill.plans.lineage import Stored, combine, store
 from tallymill.session import shuffle_partitions
 from tallymill.storage.catalog import Namespace
 
+# The layout of the bucketed links: a bucket is one task's work, and a node fills a quarter of one at most.
 _MOST_LINKS_PER_BUCKET = 20_000_000
 _MOST_BUCKETS = 100_000
 _SLICES_PER_BUCKET = 4
+
+# A search is in its tail once the visited nodes outnumber the newest level this many times,
+# unless the links in turn outnumber them by as much.
+_TAIL_RATIO = 100
+
+# Visited levels are merged at this number, so that a deep search does not open ever more files.
+_MOST_VISITED_PARTS = 12
+
 _SEARCHES_PER_PASS = 63
 _STEPS_PER_ORDER = 4
-_TAIL_RATIO = 100
 
 
 class Graph:
@@ -33,6 +41,7 @@ class Graph:
     def __init__(self, links: DataFrame | Stored):
         self._stored = links if isinstance(links, Stored) else store(links)
         self.links = self._stored.frame
+        self.n_links = self._stored.n_rows
 
     def reversed(self) -> "Graph":
         """The graph with every link reversed."""
@@ -66,10 +75,9 @@ class Graph:
     def _bucketed(self) -> tuple[DataFrame, Stored]:
         """The links bucketed by source, and the nodes whose many links span several ``slice``s."""
         spark = self.links.sparkSession
-        n_links = self._stored.n_rows
-        by_size = min(math.ceil(n_links / _MOST_LINKS_PER_BUCKET), _MOST_BUCKETS)
+        by_size = min(math.ceil(self.n_links / _MOST_LINKS_PER_BUCKET), _MOST_BUCKETS)
         n_buckets = max(shuffle_partitions(spark), by_size)
-        links_per_slice = max(n_links // (n_buckets * _SLICES_PER_BUCKET), 1)
+        links_per_slice = max(self.n_links // (n_buckets * _SLICES_PER_BUCKET), 1)
         n_slices = F.ceil(F.count("*") / links_per_slice).alias("n_slices")
         wide_nodes = store(self.links.groupBy("src").agg(n_slices).where(F.col("n_slices") > 1))
 
@@ -108,9 +116,12 @@ def search_outwards(
         visited = combine(still_linked_to)
         reached = graph.follow(frontier).groupBy(F.col("dst").alias("node")).agg(*combined)
         frontier = store(reached.join(visited.frame, "node", "left_anti").withColumn("distance", F.lit(len(levels))))
-        if max_distance is None and 0 < frontier.n_rows * _TAIL_RATIO < visited.n_rows:
+        mostly_done = visited.n_rows > max(frontier.n_rows * _TAIL_RATIO, graph.n_links / _TAIL_RATIO)
+        if max_distance is None and frontier.n_rows and mostly_done:
             # A long, thin tail may follow. Without the links into visited nodes, its steps are tiny.
             graph, still_linked_to = graph.without_links_into(visited), []
+        elif len(still_linked_to) >= _MOST_VISITED_PARTS:
+            still_linked_to = [store(visited.frame.hint("rebalance"))]
         levels.append(frontier)
         still_linked_to.append(frontier)
     return combine(levels).frame

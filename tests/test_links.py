@@ -90,6 +90,12 @@ def test_a_search_follows_a_thin_tail_after_a_wide_level(spark):
     assert_rows(reached, expected)
 
 
+def test_a_deep_search_remembers_where_it_started(spark):
+    ring = Graph(links(spark, ((node, (node + 1) % 16) for node in range(16))))
+    reached = search_outwards(ring, 0, {"n_paths": Carried(1, F.sum("n_paths"))})
+    assert_rows(reached, [(node, 1, node) for node in range(16)])
+
+
 def test_more_searches_than_fit_one_pass(spark):
     ring = Graph(links(spark, ((node, (node + 1) % 70) for node in range(70))))
     expected = [(origin, (origin + distance) % 70, distance) for origin in range(70) for distance in range(3)]
