@@ -1,18 +1,25 @@
 """Cutting lineage by writing an intermediate result to the cluster's shared folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallymill.storage.folders import scratch_path
+from tallymill.plans.quoting import quote_name
+from tallymill.session import session_settings
+from tallymill.storage.folders import OwnFolder, scratch_folder, short_lived_scratch
 
 BROADCAST_LIMIT_SETTING = "spark.tallymill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # What a row and each of its fields take in a join's hash table, apart from text.
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
@@ -23,11 +30,16 @@ class Stored:
     """A result that lies in shared storage, with what was measured while it was written."""
 
     frame: DataFrame
-    paths: tuple[str, ...]
+    folders: tuple[OwnFolder, ...]
     n_rows: int
     n_bytes: int
     measures: Mapping[str, Any]
 
+    @property
+    def paths(self) -> list[str]:
+        """Where its files lie."""
+        return [folder.path for folder in self.folders]
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether its measured size allows sending it to every executor."""
@@ -42,6 +54,11 @@ class Stored:
         """An aggregate of this result. It is measured itself only if this result is too large to vouch for it."""
         return self.narrowed(frame) if self.fits_broadcast else store(frame)
 
+    def release(self) -> None:
+        """Free the space now. Nothing that is yet to be computed may depend on this result."""
+        for folder in self.folders:
+            folder.remove()
+
 
 def store(frame: DataFrame, **measures: Column) -> Stored:
     """Compute ``frame`` once and read it back as Parquet.
@@ -50,18 +67,18 @@ def store(frame: DataFrame, **measures: Column) -> Stored:
     Its size and any extra ``measures`` (aggregate expressions) come from the same pass.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "stored")
+    folder = scratch_folder(spark, "stored")
     observation = Observation()
     frame.observe(
         observation,
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(_row_bytes(frame.schema)).alias("n_bytes"),
         *(measure.alias(name) for name, measure in measures.items()),
-    ).write.parquet(path)
+    ).write.parquet(folder.path, mode="append")
     seen = observation.get
     return Stored(
-        frame=spark.read.schema(frame.schema).parquet(path),
-        paths=(path,),
+        frame=spark.read.schema(frame.schema).parquet(folder.path),
+        folders=(folder,),
         n_rows=seen["n_rows"],
         n_bytes=seen["n_bytes"] or 0,
         measures={name: seen[name] for name in measures},
@@ -71,23 +88,36 @@ def store(frame: DataFrame, **measures: Column) -> Stored:
 def combine(parts: Sequence[Stored]) -> Stored:
     """Results as they were written, with equal columns, as one scan; a union would grow with every part."""
     first = parts[0].frame
-    paths = tuple(path for part in parts for path in part.paths)
+    folders = tuple(folder for part in parts for folder in part.folders)
     return Stored(
-        frame=first.sparkSession.read.schema(first.schema).parquet(*paths),
-        paths=paths,
+        frame=first.sparkSession.read.schema(first.schema).parquet(*(folder.path for folder in folders)),
+        folders=folders,
         n_rows=sum(part.n_rows for part in parts),
         n_bytes=sum(part.n_bytes for part in parts),
         measures={},
     )
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Callable[..., Stored]]:
+    """Space for a job of many steps, of which only the outcome is needed afterwards.
+
+    Inside the ``with`` block, an action's shuffle files go as soon as it is done, and what was stored
+    goes at the end. The block gets a function ``keep``, a ``store`` whose result outlives the block.
+    """
+    outside = copy_context()
+    with short_lived_scratch(spark), session_settings(spark, {_FREE_SHUFFLES_SETTING: "true"}):
+        yield partial(outside.run, store)
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(schema)).cast("bigint")
     for field in schema:
+        column = F.col(quote_name(field.name))
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            size += F.coalesce(F.octet_length(column), F.lit(0))
         elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.IntegralType):
-            size += F.coalesce(F.array_size(field.name) * _BYTES_PER_FIELD + _BYTES_PER_ROW, F.lit(0))
+            size += F.coalesce(F.array_size(column) * _BYTES_PER_FIELD + _BYTES_PER_ROW, F.lit(0))
         elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)) * _BYTES_PER_FIELD
+            size += F.coalesce(F.octet_length(F.to_json(column)), F.lit(0)) * _BYTES_PER_FIELD
     return size

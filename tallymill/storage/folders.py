@@ -6,14 +6,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import islice
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_NAMES_CHECKED = 1_000
-
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _scratch_lock = threading.Lock()
 _short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
@@ -64,7 +61,7 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def require_replaceable(spark: SparkSession, folder: str, *own_prefixes: str) -> None:
     """Refuse a folder that does not look like an earlier output, so a mistyped path costs no data."""
-    for name in islice(child_names(spark, folder), _NAMES_CHECKED):
+    for name in child_names(spark, folder):
         if not name.startswith((*own_prefixes, "_", ".spark-staging")) and not name.endswith(".crc"):
             raise FileExistsError(f"{folder} holds {name}, which is not from an earlier run of this job.")
 
@@ -117,6 +114,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_short_lived.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder beside the ``scratch_path``s, which its maker may remove before the application ends."""
+    return OwnFolder(spark, _short_lived.get() or _scratch_root(spark), purpose)
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Make the scratch paths taken inside a ``with`` block last only until its end."""
