@@ -1,15 +1,19 @@
 """Strict reading of lines that should each hold exactly one JSON object.
 
 Left alone, ``from_json`` accepts text after the object, single quotes and the readable half of a
-cut-off line. So each line is parsed as the only element of an array inside an envelope: anything
-other than one complete object breaks the envelope.
+cut-off line. So each line is parsed inside an envelope, as the first of two array elements: anything
+other than one complete object keeps the second, the seal, from its place. The array and the seal have a
+random name, so no line can imitate them.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.plans.quoting import quote_text
 
+_SEAL = f"k{secrets.token_hex(8)}"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'problem')"
 
 
@@ -21,9 +25,9 @@ def json_record_sql(fields: str) -> str:
     """
     return f"""
         explode(transform(array({_envelope_sql(fields)}), envelope ->
-            CASE WHEN envelope.end_of_envelope AND size(envelope.objects) = 1
+            CASE WHEN size(envelope.{_SEAL}) = 2 AND get(envelope.{_SEAL}, 1).{_SEAL}
                   AND (envelope.problem IS NULL OR {_envelope_sql("unused string")}.problem IS NULL)
-                 THEN envelope.objects[0] END))"""
+                 THEN envelope.{_SEAL}[0] END))"""
 
 
 def with_json_record(lines: DataFrame, fields: str) -> DataFrame:
@@ -41,6 +45,6 @@ def json_string(value: Column) -> Column:
 
 
 def _envelope_sql(fields: str) -> str:
-    schema = f"objects array<struct<{fields}>>, end_of_envelope boolean, problem string"
-    wrapped = """concat('{"objects":[', line, '],"end_of_envelope":true}')"""
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, problem string"
+    wrapped = f"""concat('{{"{_SEAL}":[', line, ',{{"{_SEAL}":true}}]}}')"""
     return f"from_json({wrapped}, {quote_text(schema)}, {_STRICT})"

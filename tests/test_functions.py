@@ -128,3 +128,10 @@ def test_filters_do_not_repeat_the_json_parse(spark):
     parsed = with_json_record(spark.createDataFrame([("{}",)], "line string"), "a bigint, b bigint")
     filtered = parsed.where("record.a > 0 AND record.b > 0").select("record.*")
     assert final_plan(filtered).count("from_json") == final_plan(parsed).count("from_json")
+
+
+def test_a_line_cannot_close_the_envelope_itself(spark):
+    # Made-up lines that are no JSON by themselves, but would be inside a known envelope.
+    lines = ['{"n":1}],"x":[1', '],"objects":[{"n":1}', '{"n":1},{"n":2}]}', '{"n":1}]}', '{"n":1},{"n":2}', '{"n":3}']
+    parsed = with_json_record(spark.createDataFrame([(line,) for line in lines], "line string"), "n bigint")
+    assert_rows(parsed.where("record IS NOT NULL").select("record.n"), [(3,)])
