@@ -12,6 +12,7 @@ from tallymill.session import shuffle_partitions
 # The sample only decides how rows are spread over tasks; every row is joined either way.
 _SAMPLE_SHARE = 0.01
 _LEAST_SAMPLED = 10
+_LEAST_SAMPLED_PAIRS = 25
 
 # Slices reach their tasks by hash, so they must be small for the load to even out.
 _SLICES_PER_HOT_SHARE = 8
@@ -50,16 +51,16 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which no key is left to a single task.
 
-    A key with more than half a task's fair share of rows is cut into slices on its heavy side, and
-    its partners are copied to each slice. ``how`` is inner, left, left_semi or left_anti; only an
-    inner join may be sliced on the right too.
+    A key with more than half a task's fair share of the rows, or of the pairs that the join makes, is
+    cut into slices, and its partners are copied to each slice. ``how`` is inner, left, left_semi or
+    left_anti; only an inner join may be sliced on the right too.
 
     Hot keys are found from a sample. Where ``left`` is costly, such as the result of another join,
     ``keys_like`` names a cheaper frame with the same keys to take it from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of the kind {how!r}.")
-    hot = _hot_keys(left if keys_like is None else keys_like, right, on, slice_right=how == "inner")
+    hot = _hot_keys(left if keys_like is None else keys_like, right, on, how)
     slices = []
     if hot is not None:
         slices = ["left_slice", "right_slice"]
@@ -69,25 +70,35 @@ def salted_join(
     return left.join(right.hint("merge"), [*on, *slices], how).drop(*slices)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], slice_right: bool) -> DataFrame | None:
-    """The hot keys with their number of slices per side. There can be at most two per shuffle partition."""
+def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame | None:
+    """The hot keys with their number of slices per side. There can be at most four per shuffle partition."""
     key = F.struct(*on).alias("hot_key")
     keys = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     sampled = keys.sample(_SAMPLE_SHARE, seed=0).groupBy("hot_key")
+    n, n_left = F.col("n"), F.col("n_left")
+    n_pairs = n_left.cast("double") * (n - n_left) if how in ("inner", "left") else F.lit(0.0)
     counts = store(
-        sampled.agg(F.count("*").alias("n"), F.count_if("is_left").alias("n_left")), total=F.sum("n"), most=F.max("n")
+        sampled.agg(F.count("*").alias("n"), F.count_if("is_left").alias("n_left")),
+        rows=F.sum(n),
+        most_rows=F.max(n),
+        pairs=F.sum(n_pairs),
+        most_pairs=F.max(n_pairs),
     )
-    total, most = (counts.measures[name] or 0 for name in ("total", "most"))
-    hot_share = max(total / (2 * shuffle_partitions(left.sparkSession)), _LEAST_SAMPLED)
-    if most <= hot_share:
+    rows, most_rows, pairs, most_pairs = (value or 0 for value in counts.measures.values())
+    n_shares = 2 * shuffle_partitions(left.sparkSession)
+    hot_rows = max(rows / n_shares, _LEAST_SAMPLED)
+    # A pair is in the sample only if both its rows are, so a sampled row weighs that much less.
+    hot_pairs = max((pairs + rows * _SAMPLE_SHARE) / n_shares, _LEAST_SAMPLED_PAIRS)
+    if most_rows <= hot_rows and most_pairs <= hot_pairs:
         return None
 
-    def slices(n: Column) -> Column:
-        return F.when(n > hot_share, F.ceil(_SLICES_PER_HOT_SHARE * n / hot_share)).otherwise(1).cast("int")
+    def slices(load: Column, hot_load: float) -> Column:
+        return F.when(load > hot_load, F.ceil(_SLICES_PER_HOT_SHARE * load / hot_load)).otherwise(1)
 
-    n_right = F.col("n") - F.col("n_left") if slice_right else F.lit(0)
-    hot = counts.frame.where(F.col("n") > hot_share).select(
-        "hot_key", slices(F.col("n_left")).alias("n_left_slice"), slices(n_right).alias("n_right_slice")
+    right_slices = slices(n - n_left, hot_rows) if how == "inner" else F.lit(1)
+    left_slices = F.greatest(slices(n_left, hot_rows), F.ceil(slices(n_pairs, hot_pairs) / right_slices))
+    hot = counts.frame.where((n > hot_rows) | (n_pairs > hot_pairs)).select(
+        "hot_key", left_slices.cast("int").alias("n_left_slice"), right_slices.cast("int").alias("n_right_slice")
     )
     return counts.reduced(hot).frame
 

@@ -60,6 +60,13 @@ def test_a_key_that_is_hot_on_both_sides_keeps_every_pairing(spark, nothing_broa
     assert_rows(totals, [(2_500**2, sum(range(2_500)) ** 2)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_with_few_rows_but_very_many_pairs_is_spread(spark, eight_tasks, how):
+    left, right = (spark.range(400_000).selectExpr("IF(id < 2000, 0, id) AS key", f"id AS {name}") for name in "ab")
+    joined = salted_join(left, right, ["key"], how)
+    assert joined.count() == 2_000**2 + 398_000 and largest_share(joined) < 0.3
+
+
 def test_a_task_that_sees_its_rows_in_another_order_gives_them_the_same_salt(spark):
     forwards, backwards = (skewed(spark).sortWithinPartitions("key", ascending=up) for up in (True, False))
     assert rows_of(forwards.select("key", row_salt(forwards))) != rows_of(backwards.select("key", row_salt(backwards)))
