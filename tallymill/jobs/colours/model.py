@@ -1,38 +1,26 @@
-"""A multinomial logistic regression that names colours."""
+"""A multinomial logistic regression that names colours.
+
+All its stages are built into Spark, so a saved model loads and predicts without this package.
+"""
 
 from typing import Literal
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.jobs.colours.votes import VOTE, usable_votes
-from tallymill.operators.colour_spaces import HSV, LAB, RGB, with_hsv, with_lab
+from tallymill.operators.colour_spaces import HSV, LAB, RGB, hsv_statement, lab_statement
 from tallymill.operators.splitting import TRAIN, VALIDATION, in_split, random_split
 from tallymill.plans.lineage import store
+from tallymill.sinks.models import STAGE_INPUT, NothingToLearn, abstaining_model
 from tallymill.storage.folders import scratch_path
 
 ColourSpace = Literal["rgb", "lab", "hsv"]
 
-
-class LabConversion(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that adds Lab coordinates to RGB rows."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_lab(dataset)
-
-
-class HsvConversion(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage that adds hue, saturation and value to RGB rows."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_hsv(dataset)
-
-
-_SPACES = {"rgb": ((), RGB), "lab": ((LabConversion,), LAB), "hsv": ((HsvConversion,), HSV)}
+_SPACES = {"rgb": ((), RGB), "lab": ((lab_statement,), LAB), "hsv": ((hsv_statement,), HSV)}
 
 
 def tally_votes(votes: DataFrame, seed: int) -> DataFrame:
@@ -53,10 +41,10 @@ def fit_namer(tally: DataFrame, space: ColourSpace) -> PipelineModel:
     training = tally.where(in_split(TRAIN))
     labels = StringIndexer(inputCol="word", outputCol="label").fit(training)
     if not labels.labels:
-        raise ValueError("There are no usable votes to learn from.")
+        raise NothingToLearn("There are no usable votes to learn from.")
     conversions, features = _SPACES[space]
     preparation = [
-        *(conversion() for conversion in conversions),
+        *(SQLTransformer(statement=conversion(STAGE_INPUT)) for conversion in conversions),
         VectorAssembler(inputCols=list(features), outputCol="features"),
     ]
     examples = PipelineModel([*preparation, labels]).transform(training)
@@ -70,6 +58,24 @@ def fit_namer(tally: DataFrame, space: ColourSpace) -> PipelineModel:
     return PipelineModel([*preparation, regression, words])
 
 
+def fit_or_abstain(tally: DataFrame, space: ColourSpace) -> PipelineModel:
+    """Like ``fit_namer``, but without a training vote the model names nothing."""
+    try:
+        return fit_namer(tally, space)
+    except NothingToLearn:
+        return abstaining_model("predicted", "string")
+
+
+def word_weights(model: PipelineModel) -> list[tuple]:
+    """Each word of a model with its intercept and its weight for each unscaled coordinate."""
+    *_, regression, decoding = model.stages
+    words = decoding.getLabels()
+    # Spark gives a sole word an infinite intercept, although any number would make it win.
+    intercepts = regression.interceptVector.toArray().tolist() if len(words) > 1 else [0.0]
+    rows = regression.coefficientMatrix.toArray().tolist()
+    return [(word, intercept, *weights) for word, intercept, weights in zip(words, intercepts, rows)]
+
+
 def name_colours(model: PipelineModel, colours: DataFrame) -> DataFrame:
     """Add ``predicted`` to a batch or a stream of colours, and none of the model's working columns."""
     return model.transform(colours).select(*colours.columns, "predicted")

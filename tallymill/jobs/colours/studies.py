@@ -1,6 +1,7 @@
 """How well colour names can be learned, in which colour space, and where the models go wrong."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from typing import get_args
 
 from pyspark.ml import PipelineModel
@@ -9,16 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import Report
-from tallymill.jobs.colours.model import ColourSpace, fit_namer, name_colours, tally_votes, validation_scores
+from tallymill.jobs.colours.model import (
+    ColourSpace,
+    fit_namer,
+    fit_or_abstain,
+    name_colours,
+    tally_votes,
+    validation_scores,
+    word_weights,
+)
 from tallymill.operators.colour_spaces import RGB, with_rgb
 from tallymill.operators.copies import repeat_rows, union_all
 from tallymill.operators.splitting import DEFAULT_SEED, VALIDATION, in_split
 from tallymill.plans.concurrency import side_by_side
 from tallymill.sinks.files import write_csv
-from tallymill.sinks.models import write_model
+from tallymill.sinks.models import NothingToLearn, write_model
 from tallymill.sources.files import read_csv
 from tallymill.sources.schemas import COLOUR_VOTE
 from tallymill.sources.tables import read_table
+from tallymill.storage.folders import scratch_path
 
 # The grid covers Lab's a and b from minus this to plus this.
 _GRID_EXTENT = 100
@@ -35,7 +45,7 @@ def confusion_matrix(tally: DataFrame, model: PipelineModel) -> DataFrame:
     confusions = held_out.groupBy("word", "predicted").agg(F.sum("n").alias("n"))
     classes = StringIndexer(inputCol="word", outputCol="label").fit(tally).labels
     totals = tally.groupBy("word").agg(F.sum("n").alias("word_votes"))
-    cells = totals.withColumn("predicted", F.explode(F.lit(classes)))
+    cells = totals.withColumn("predicted", F.explode(F.lit(classes).cast("array<string>")))
     matrix = cells.join(confusions, ["word", "predicted"], "left").fillna(0)
     return matrix.select("word", "predicted", "n", "word_votes")
 
@@ -55,6 +65,26 @@ def decision_regions(tally: DataFrame, lightness: float, resolution: int) -> Dat
     return named.selectExpr("model", "i", "j", "cell_a AS lab_a", "cell_b AS lab_b", *RGB, "predicted")
 
 
+def export_lab_model(tally: DataFrame, folder: str) -> DataFrame:
+    """Fit and save the Lab model, and return its weights; without a training vote, nothing is saved."""
+    spark, weights = tally.sparkSession, []
+    with suppress(NothingToLearn):
+        model = fit_namer(tally, "lab")
+        write_model(spark, model, folder)
+        weights = word_weights(model)
+    columns = "word string, intercept double, weight_l double, weight_a double, weight_b double"
+    return tally.groupBy("word").agg(F.sum("n").alias("n_votes")).join(spark.createDataFrame(weights, columns), "word")
+
+
+def colour_model_export(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Publish the Lab model for use elsewhere, as a saved model and as a table of weights.
+
+    The word with the greatest ``intercept`` plus weighted Lab values is the model's answer.
+    ``run_colour_model_export`` reads CSV files and keeps the model.
+    """
+    return export_lab_model(_tally(spark, data_dir, seed), scratch_path(spark, "colour-model"))
+
+
 def colour_classifier_rgb(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Teach a model to name colours from their raw channels.
 
@@ -84,7 +114,7 @@ def colour_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = D
 def colour_confusion_matrix(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Count which names the RGB model takes for which others among the held-out votes."""
     tally = _tally(spark, data_dir, seed)
-    return confusion_matrix(tally, fit_namer(tally, "rgb"))
+    return confusion_matrix(tally, fit_or_abstain(tally, "rgb"))
 
 
 def colour_prediction_grid(
@@ -119,6 +149,14 @@ def run_colour_classifier(
     return name_colours(model, tally).agg(*validation_scores()).first().asDict()
 
 
+def run_colour_model_export(
+    spark: SparkSession, input_folder: str, model_folder: str, *, seed: int = DEFAULT_SEED
+) -> Report:
+    """Learn from CSV votes, save a Lab model that plain Spark can load, and report its weights."""
+    weights = export_lab_model(tally_votes(read_csv(spark, input_folder, COLOUR_VOTE), seed), model_folder)
+    return {"words": [row.asDict() for row in weights.collect()]}
+
+
 def run_colour_model_comparison(spark: SparkSession, input_folder: str, *, seed: int = DEFAULT_SEED) -> Report:
     """Report the validation accuracy of each colour space on CSV votes."""
     scores = compare_spaces(tally_votes(read_csv(spark, input_folder, COLOUR_VOTE), seed))
@@ -145,7 +183,7 @@ def _tally(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
 
 def _predict_votes(tally: DataFrame, space: ColourSpace) -> DataFrame:
     """One row per vote. Each distinct colour and word is scored once and then repeated."""
-    return repeat_rows(name_colours(fit_namer(tally, space), tally), "n").drop("copy_no")
+    return repeat_rows(name_colours(fit_or_abstain(tally, space), tally), "n").drop("copy_no")
 
 
 def _per_model(

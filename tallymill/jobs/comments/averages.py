@@ -12,7 +12,7 @@ from tallymill.sources.files import read_lines
 from tallymill.sources.lines import FolderLines, LineSource, TableLines
 from tallymill.sources.tables import read_table
 from tallymill.storage.folders import scratch_path
-from tallymill.storage.ledger import FileLedger
+from tallymill.storage.ledger import FileLedger, Intake
 
 _TOTALS = "subreddit string, n_comments bigint, total_score decimal(38,0)"
 
@@ -45,8 +45,8 @@ class RunningAverages:
         self._folder = state_folder
         self._ledger = FileLedger(spark, f"{state_folder}/files")
 
-    def take_in(self, source: LineSource) -> int:
-        """Add the files that were not offered before, and return how many those are."""
+    def take_in(self, source: LineSource) -> Intake:
+        """Add the files that were not offered before."""
         return self._ledger.take_in(source, self._store_totals)
 
     def read(self) -> DataFrame:
@@ -113,6 +113,6 @@ def run_subreddit_average_incremental(
 ) -> Report:
     """Add a folder's new comment files to the stored totals and write the current means."""
     averages = RunningAverages(spark, state_folder)
-    n_files = averages.take_in(FolderLines(spark, input_folder))
+    intake = averages.take_in(FolderLines(spark, input_folder))
     write_as(averages.read(), output_folder, output_format)
-    return {"new_files": n_files}
+    return intake._asdict()

@@ -12,7 +12,7 @@ from tallymill.sinks.files import OutputFormat, write_as, write_parquet
 from tallymill.sources.lines import FolderLines, LineSource, TableLines
 from tallymill.sources.tables import read_table
 from tallymill.storage.folders import scratch_path
-from tallymill.storage.ledger import FileLedger
+from tallymill.storage.ledger import FileLedger, Intake
 
 _SUMMARY = "file_name string, subreddit string, n_comments bigint, authors binary"
 
@@ -29,8 +29,8 @@ class AuthorSummaries:
         self._folder = f"{state_folder}/summaries"
         self._ledger = FileLedger(spark, f"{state_folder}/files")
 
-    def take_in(self, source: LineSource) -> int:
-        """Summarise the files that were not offered before, and return how many those are."""
+    def take_in(self, source: LineSource) -> Intake:
+        """Summarise the files that were not offered before."""
         return self._ledger.take_in(source, self._store_summaries)
 
     def read(self) -> DataFrame:
@@ -92,6 +92,6 @@ def run_approx_subreddit_authors(
 ) -> Report:
     """Summarise a folder's new comment files and write each forum's estimated number of authors."""
     summaries = AuthorSummaries(spark, state_folder)
-    n_files = summaries.take_in(FolderLines(spark, input_folder))
+    intake = summaries.take_in(FolderLines(spark, input_folder))
     write_as(estimate_authors(summaries.read()), output_folder, output_format)
-    return {"new_files": n_files}
+    return intake._asdict()

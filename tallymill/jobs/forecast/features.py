@@ -1,7 +1,6 @@
 """Turning the stations' history into examples to learn from."""
 
-from pyspark.ml import Transformer
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from tallymill.jobs.weather.history import POSITION
 from tallymill.operators.joins import salted_join
 from tallymill.operators.splitting import random_split
 from tallymill.plans.lineage import store
+from tallymill.sinks.models import STAGE_INPUT
 from tallymill.sources.tables import read_table
 
 PLACE_AND_SEASON = (*POSITION, "day_of_year")
@@ -32,11 +32,22 @@ def with_yesterday(history: DataFrame) -> DataFrame:
     return salted_join(with_day_of_year(history), yesterdays, ["station", "obs_date"])
 
 
-class ExamplePreparation(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A pipeline stage from history rows to examples, whose label and features are all finite."""
+def examples_of(history: DataFrame) -> DataFrame:
+    """The pairs of days whose label and features are all finite."""
+    return with_yesterday(history).where(is_finite("tmax", *FEATURES))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_yesterday(dataset).where(is_finite("tmax", *FEATURES))
+
+def example_stage() -> SQLTransformer:
+    """``examples_of`` as a stage that plain Spark can load. It leaves busy keys to adaptive execution."""
+    finite = " AND ".join(f"abs({name}) < double('inf')" for name in ("tmax", *FEATURES))
+    return SQLTransformer(
+        statement=f"""
+        SELECT *
+        FROM (SELECT *, dayofyear(obs_date) AS day_of_year FROM {STAGE_INPUT})
+        JOIN (SELECT station, date_add(obs_date, 1) AS obs_date, tmax AS yesterday_tmax FROM {STAGE_INPUT})
+        USING (station, obs_date)
+        WHERE {finite}"""
+    )
 
 
 def split_examples(history: DataFrame, seed: int) -> DataFrame:
@@ -44,7 +55,7 @@ def split_examples(history: DataFrame, seed: int) -> DataFrame:
 
     Days are paired first. Splitting first would lose each day whose eve fell into the other set.
     """
-    return store(random_split(ExamplePreparation().transform(history), seed=seed)).frame
+    return store(random_split(examples_of(history), seed=seed)).frame
 
 
 def tmax_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import is_finite
 from tallymill.functions.statistics import r_squared, rmse
 from tallymill.jobs import Report
-from tallymill.jobs.forecast.features import FEATURES, ExamplePreparation, split_examples, with_day_of_year
+from tallymill.jobs.forecast.features import FEATURES, example_stage, examples_of, split_examples, with_day_of_year
 from tallymill.jobs.weather.history import POSITION, dated_highs
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.splitting import DEFAULT_SEED, TRAIN, VALIDATION, in_split
 from tallymill.plans.lineage import store
 from tallymill.sinks.files import write_csv
-from tallymill.sinks.models import write_model
+from tallymill.sinks.models import NothingToLearn, abstaining_model, write_model
 from tallymill.sources.files import read_csv
 from tallymill.sources.schemas import STATION_HIGH
 from tallymill.sources.tables import read_table
@@ -39,7 +39,7 @@ def fit_trees(examples: DataFrame, features: Sequence[str] = FEATURES, max_depth
     Training reads ``examples`` several times, so pass stored ones.
     """
     if examples.isEmpty():
-        raise ValueError("There are no examples to learn from.")
+        raise NothingToLearn("There are no examples to learn from.")
     trees = GBTRegressor(
         labelCol="tmax",
         lossType="squared",
@@ -56,9 +56,14 @@ def fit_trees(examples: DataFrame, features: Sequence[str] = FEATURES, max_depth
 def save_model(spark: SparkSession, predictor: PipelineModel, folder: str) -> None:
     """Save the predictor behind its feature preparation, replacing an earlier model.
 
-    Loaded again, the model takes plain history rows.
+    Loaded again, with or without this package, the model takes plain history rows.
     """
-    write_model(spark, PipelineModel([ExamplePreparation(), *predictor.stages]), folder)
+    write_model(spark, PipelineModel([example_stage(), *predictor.stages]), folder)
+
+
+def score_history(model: PipelineModel, history: DataFrame) -> DataFrame:
+    """What a saved model's ``transform`` gives, but with busy station days shared by several tasks."""
+    return PipelineModel(model.stages[1:]).transform(examples_of(history))
 
 
 def prediction_scores() -> list[Column]:
@@ -105,7 +110,10 @@ def tmax_model_train(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_
     files, keeps the model and reports its validation scores.
     """
     history = read_table(spark, data_dir, "station_tmax")
-    scored = train_and_save(history, scratch_path(spark, "tmax-model"), seed)
+    try:
+        scored = train_and_save(history, scratch_path(spark, "tmax-model"), seed)
+    except NothingToLearn:
+        scored = abstaining_model("prediction", "double").transform(split_examples(history, seed))
     return scored.select("station", "obs_date", "tmax", "yesterday_tmax", "split", "prediction")
 
 
@@ -118,10 +126,7 @@ def tmax_model_test(spark: SparkSession, data_dir: str, *, test_from: date = dat
     history = read_table(spark, data_dir, "station_tmax")
     earlier = history.where(F.col("obs_date") < F.lit(test_from))
     from_its_eve = history.where(F.col("obs_date") >= F.date_sub(F.lit(test_from), 1))
-    training = store(ExamplePreparation().transform(earlier))
-    if not training.n_rows:
-        return evaluate(ExamplePreparation().transform(from_its_eve).withColumn("prediction", F.lit(None)))
-    return evaluate(_saved_and_loaded(spark, fit_trees(training.frame)).transform(from_its_eve))
+    return evaluate(score_history(_trained_and_reloaded(earlier), from_its_eve))
 
 
 def tmax_forecast_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +136,7 @@ def tmax_forecast_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
     ``run_tmax_forecast_place`` use an existing one.
     """
     history = read_table(spark, data_dir, "station_tmax")
-    training = store(ExamplePreparation().transform(_complete(history)))
-    return forecast_next_day(_saved_and_loaded(spark, fit_trees(training.frame)), history)
+    return forecast_next_day(_trained_and_reloaded(_complete(history)), history)
 
 
 def run_tmax_model_train(
@@ -146,7 +150,7 @@ def run_tmax_model_train(
 def run_tmax_model_test(spark: SparkSession, model_folder: str, input_folder: str) -> Report:
     """Report a saved model's errors on CSV files, and the importance of its features."""
     model = PipelineModel.load(model_folder)
-    scores = evaluate(model.transform(read_csv(spark, input_folder, STATION_HIGH)))
+    scores = evaluate(score_history(model, read_csv(spark, input_folder, STATION_HIGH)))
     return {**scores.first().asDict(), "importances": feature_importances(model)}
 
 
@@ -181,7 +185,10 @@ def _complete(history: DataFrame) -> DataFrame:
     return dated_highs(history).where(is_finite(*POSITION))
 
 
-def _saved_and_loaded(spark: SparkSession, predictor: PipelineModel) -> PipelineModel:
-    folder = scratch_path(spark, "tmax-model")
-    save_model(spark, predictor, folder)
+def _trained_and_reloaded(history: DataFrame) -> PipelineModel:
+    """A model of this history as it comes back from storage; without an example, it predicts null."""
+    training = store(examples_of(history))
+    predictor = fit_trees(training.frame) if training.n_rows else abstaining_model("prediction", "double")
+    folder = scratch_path(history.sparkSession, "tmax-model")
+    save_model(history.sparkSession, predictor, folder)
     return PipelineModel.load(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import parse_utc
 from tallymill.jobs import Report
 from tallymill.plans.quoting import quote_name
-from tallymill.sinks.files import write_text
+from tallymill.sinks.files import write_lines
 from tallymill.sources.files import read_lines
 from tallymill.sources.json_lines import json_record_sql, with_json_record
 from tallymill.sources.schemas import FILE_LINE
@@ -56,9 +56,9 @@ def parse_amenities(lines: DataFrame, *fields: str) -> DataFrame:
 def unloadable_reason() -> Column:
     """Why an inspected line cannot be a row of the amenities table; null if it can."""
     return (
-        F.when(~F.col("is_record"), "not a JSON object")
-        .when(F.col("amenid").isNull(), "amenid is null")
-        .when(F.col("amenity").isNull(), "amenity is null")
+        F.when(~F.col("is_record"), "malformed")
+        .when(F.col("amenid").isNull(), "missing_amenid")
+        .when(F.col("amenity").isNull(), "missing_amenity")
     )
 
 
@@ -130,7 +130,7 @@ def amenities_external_table(spark: SparkSession, data_dir: str, *, tags: Sequen
     already exists.
     """
     folder = scratch_path(spark, "amenity-files")
-    write_text(read_table(spark, data_dir, "amenity_lines").select("line"), folder)
+    write_lines(read_table(spark, data_dir, "amenity_lines"), folder)
     amenities = register_external_amenities(Namespace.scratch(spark, "external"), folder, tags)
     return amenities.select("amenid", "amenity", "amname", "tags.*")
 

@@ -5,13 +5,14 @@ Limits are enforced on loading. Keys are only declared; ``checks`` reports where
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.warehouse.amenities import AMENITIES, inspect_amenities
 from tallymill.sources import schemas
-from tallymill.sources.files import read_csv, read_lines
+from tallymill.sources.files import read_checked_csv, read_csv, read_lines
 from tallymill.sources.tables import read_table
 from tallymill.storage.catalog import TableSpec
 
@@ -78,7 +79,8 @@ DECLARATIONS = {
     )
 }
 
-_CSV_TABLES = ("customers", "paymentmethods", "purchases")
+CsvTable = Literal["customers", "paymentmethods", "purchases"]
+_CSV_TABLES = get_args(CsvTable)
 
 
 def table_inputs(spark: SparkSession, data_dir: str, *amenity_fields: str) -> dict[str, DataFrame]:
@@ -88,11 +90,14 @@ def table_inputs(spark: SparkSession, data_dir: str, *amenity_fields: str) -> di
     return {"amenities": inspect_amenities(lines, *amenity_fields), **rows}
 
 
-def file_inputs(spark: SparkSession, source_folder: str) -> dict[str, DataFrame]:
-    """Each table's input rows from the subfolder of its name: JSON lines for amenities, else CSV."""
+def file_inputs(
+    spark: SparkSession, source_folder: str, checked: bool = False, multi_line: bool = True
+) -> dict[str, DataFrame]:
+    """Each table's input rows from the subfolder of its name: JSON lines for amenities, else CSV.
+
+    If ``checked``, a CSV record that does not fit its columns has a ``reason`` and its ``line``.
+    """
     lines = read_lines(spark, f"{source_folder}/amenities")
-    rows = {
-        name: read_csv(spark, f"{source_folder}/{name}", DECLARATIONS[name].columns)
-        for name in _CSV_TABLES
-    }
+    read = read_checked_csv if checked else read_csv
+    rows = {name: read(spark, f"{source_folder}/{name}", DECLARATIONS[name].columns, multi_line) for name in _CSV_TABLES}
     return {"amenities": inspect_amenities(lines), **rows}

@@ -2,18 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import Report
 from tallymill.jobs.warehouse.amenities import unloadable_reason, with_reason
-from tallymill.jobs.warehouse.declarations import DECLARATIONS, Declaration, file_inputs, table_inputs
+from tallymill.jobs.warehouse.declarations import DECLARATIONS, CsvTable, Declaration, file_inputs, table_inputs
 from tallymill.jobs.warehouse.metro import METRO_PREFIXES, METRO_VIEW, PREFIXES, prefix_table, publish_metro_view
 from tallymill.operators.copies import union_all
 from tallymill.plans.concurrency import side_by_side
-from tallymill.sources.files import read_csv
+from tallymill.sources.files import read_checked_csv, read_csv
 from tallymill.sources.schemas import FILE_LINE, POSTAL_PREFIX
-from tallymill.storage.catalog import Namespace
+from tallymill.storage.catalog import Namespace, Table, TableSpec
 
 
 def load_warehouse(inputs: Mapping[str, DataFrame], prefixes: DataFrame, namespace: Namespace) -> DataFrame:
@@ -31,6 +31,13 @@ def load_warehouse(inputs: Mapping[str, DataFrame], prefixes: DataFrame, namespa
     return union_all(accounts)
 
 
+def load_csv(namespace: Namespace, folder: str, table: CsvTable, multi_line: bool = True) -> tuple[Table, Table]:
+    """Replace one typed table and its rejects from CSV files, without checking the lengths of texts."""
+    columns = DECLARATIONS[table].columns
+    records = read_checked_csv(namespace.spark, folder, columns, multi_line)
+    return namespace.load(records, TableSpec(table, columns), f"{columns}, line string")
+
+
 def tear_down(namespace: Namespace) -> None:
     """Drop the warehouse's view and tables, as far as they exist. Their files stay."""
     namespace.spark.sql(f"DROP VIEW IF EXISTS {namespace.qualify(METRO_VIEW)}")
@@ -48,6 +55,33 @@ def warehouse_load(spark: SparkSession, data_dir: str, *, prefixes: Sequence[str
     return load_warehouse(table_inputs(spark, data_dir), prefix_table(spark, prefixes), namespace)
 
 
+def warehouse_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that a load of the warehouse would set aside, by table and first reason."""
+    inputs = table_inputs(spark, data_dir, *DECLARATIONS["amenities"].limits)
+    reasons = union_all(
+        rows.select(F.lit(name).alias("table_name"), _reject_reason(rows, DECLARATIONS[name]).alias("reason"))
+        for name, rows in inputs.items()
+    )
+    return reasons.dropna().groupBy("table_name", "reason").agg(F.count("*").alias("n_rows"))
+
+
+def run_csv_bulk_load(
+    spark: SparkSession,
+    input_folder: str,
+    table: CsvTable,
+    namespace: str,
+    *,
+    location: str | None = None,
+    single_line: bool = False,
+) -> Report:
+    """Replace one typed table from CSV files, setting aside records with a wrong field count or amount.
+
+    With single_line, no field may hold a line break, and large files are shared by several tasks.
+    """
+    loaded, rejects = load_csv(Namespace(spark, namespace, location), input_folder, table, not single_line)
+    return {"loaded": loaded.read().count(), "rejected": rejects.read().count()}
+
+
 def run_warehouse_load(
     spark: SparkSession,
     source_folder: str,
@@ -56,10 +90,15 @@ def run_warehouse_load(
     namespace: str = "warehouse",
     prefixes: Sequence[str] = METRO_PREFIXES,
     prefix_file: str | None = None,
+    single_line: bool = False,
 ) -> Report:
-    """Load the subfolders amenities, customers, paymentmethods and purchases into typed tables."""
+    """Load the subfolders amenities, customers, paymentmethods and purchases into typed tables.
+
+    With single_line, no CSV field may hold a line break, and large files are shared by several tasks.
+    """
     metro = read_csv(spark, prefix_file, POSTAL_PREFIX) if prefix_file else prefix_table(spark, prefixes)
-    accounts = load_warehouse(file_inputs(spark, source_folder), metro, Namespace(spark, namespace, location))
+    inputs = file_inputs(spark, source_folder, checked=True, multi_line=not single_line)
+    accounts = load_warehouse(inputs, metro, Namespace(spark, namespace, location))
     return {"tables": [row.asDict() for row in accounts.take(len(DECLARATIONS))]}
 
 
@@ -68,15 +107,20 @@ def run_warehouse_teardown(spark: SparkSession, location: str, *, namespace: str
     tear_down(Namespace(spark, namespace, location))
 
 
+def _reject_reason(rows: DataFrame, declaration: Declaration) -> Column:
+    """The first reason not to load a row: one that its reader found, or its first text that is too long."""
+    unreadable = [unloadable_reason()] if declaration.name == "amenities" else {"reason"}.intersection(rows.columns)
+    overlong = [F.when(declaration.too_long(column), f"too_long_{column}") for column in declaration.limits]
+    return F.coalesce(*unreadable, *overlong)
+
+
 def _load_table(rows: DataFrame, declaration: Declaration, namespace: Namespace) -> DataFrame:
-    overlong = [
-        F.when(declaration.too_long(column), f"{column} is longer than {limit} characters")
-        for column, limit in declaration.limits.items()
-    ]
+    reason = _reject_reason(rows, declaration)
     if declaration.name == "amenities":
-        checked, shown = with_reason(rows, F.coalesce(unloadable_reason(), *overlong)), FILE_LINE
+        checked, shown = with_reason(rows, reason), FILE_LINE
     else:
-        checked, shown = rows.withColumn("reason", F.coalesce(*overlong)), declaration.columns
+        checked = rows.withColumn("reason", reason)
+        shown = f"{declaration.columns}, line string" if "line" in rows.columns else declaration.columns
     read = Observation()
     loaded, rejects = namespace.load(checked.observe(read, F.count("*").alias("n")), declaration.spec, shown)
     stored = loaded.read().selectExpr("true AS loaded").union(rejects.read().selectExpr("false"))

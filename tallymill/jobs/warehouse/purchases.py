@@ -1,10 +1,13 @@
 """Tables made of purchases: daily folders, their merged form, and one wide table."""
 
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.jobs import Report
 from tallymill.jobs.warehouse.declarations import file_inputs, table_inputs
 from tallymill.jobs.warehouse.spending import AUGUST, daily_means
 from tallymill.operators.joins import join_lookup
@@ -13,12 +16,19 @@ from tallymill.plans.concurrency import side_by_side
 from tallymill.plans.lineage import store
 from tallymill.sinks.files import write_csv
 from tallymill.sources.files import CSV_DIALECT, read_csv
+from tallymill.sources.lines import FolderLines, LineSource, TableLines
 from tallymill.sources.schemas import DELIVERED_PURCHASE, PURCHASE
 from tallymill.sources.tables import read_table
+from tallymill.storage.additive import add_deliveries
 from tallymill.storage.catalog import Namespace, Table, TableSpec, clustered
 from tallymill.storage.keyed import KeyedSpec, KeyedTable
+from tallymill.storage.ledger import Intake
 
-DAILY_PURCHASES = TableSpec("daily_purchases", PURCHASE, partition_by="pdate", format="csv", options=CSV_DIALECT)
+# Quoted line breaks are data. That makes a file one task's work, and each is only what one task wrote.
+_EXACT_CSV = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n"}
+
+DAILY_PURCHASES = TableSpec("daily_purchases", PURCHASE, partition_by="pdate", format="csv", options=_EXACT_CSV)
+DELIVERED_PURCHASES = replace(DAILY_PURCHASES, name="delivered_purchases", columns=DELIVERED_PURCHASE)
 CURRENT_PURCHASES = KeyedSpec(
     TableSpec("current_purchases", DELIVERED_PURCHASE, partition_by="pdate"),
     key=("purchid",),
@@ -38,15 +48,30 @@ _DETAILS = (
 )
 
 
-def store_daily(purchases: DataFrame, namespace: Namespace) -> Table:
-    """Write purchases as CSV under ``pdate=`` folders of an external table, and register them.
+def add_daily(deliveries: LineSource, table: Table) -> Intake:
+    """Add the purchases of unseen deliveries as CSV under the table's ``pdate=`` folders, and register them.
 
-    The dates in ``purchases`` are replaced and all others stay, so later dates can be added and
-    a rerun doubles nothing.
+    Late and undated rows join those already there, and a delivery that is offered again changes nothing.
     """
-    table = namespace.table(DAILY_PURCHASES)
-    table.replace_partitions(clustered(purchases, "pdate"))
-    return table
+    return add_deliveries(table, deliveries, lambda purchases, _: clustered(purchases, "pdate"))
+
+
+def account_for_deliveries(stored: DataFrame) -> DataFrame:
+    """Per day of arrival, what it added to new and to known dates, and what the table held after it."""
+    cells = stored.groupBy("arrived", "pdate").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    is_first = F.col("arrived") == F.min("arrived").over(Window.partitionBy("pdate"))
+    so_far = Window.orderBy("arrived")
+    return (
+        cells.withColumn("is_first", is_first)
+        .groupBy("arrived")
+        .agg(
+            F.sum("n").alias("n_added"),
+            F.count_if("is_first").alias("n_new_dates"),
+            F.sum(F.when(F.col("is_first"), 0).otherwise(F.col("n"))).alias("n_to_old_dates"),
+            F.sum(F.sum("n")).over(so_far).alias("n_stored"),
+            F.sum(F.sum("amount")).over(so_far).cast("decimal(17,2)").alias("total_stored"),
+        )
+    )
 
 
 def one_value_per_id(rows: DataFrame, key: str, column: str) -> DataFrame:
@@ -69,7 +94,7 @@ def purchases_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame
     """Export the purchases as a CSV folder per day that SQL can query, and audit each day.
 
     The counts and totals are read back through the registered table.
-    ``run_purchases_partitioned_table`` adds days from files.
+    ``run_purchases_partitioned_table`` adds deliveries of files.
     """
     return (
         _daily_table(spark, data_dir)
@@ -92,6 +117,17 @@ def august_daily_spend_partitioned(
     return daily_means(_daily_table(spark, data_dir), month, first_day, last_day)
 
 
+def purchases_delivery_ledger(spark: SparkSession, data_dir: str, *, n_runs: int = 2) -> DataFrame:
+    """Add each day's delivery to the daily folders, removing nothing, and account for what it brought.
+
+    The deliveries are added in ``n_runs``, and the account is read from the table afterwards.
+    """
+    table = Namespace.scratch(spark, "external").table(DELIVERED_PURCHASES)
+    for purchases in by_arrival(read_table(spark, data_dir, "purchases"), n_runs):
+        add_daily(TableLines(purchases.withColumn("file_name", F.concat_ws("", "arrived"))), table)
+    return account_for_deliveries(table.read())
+
+
 def purchases_daily_merge(spark: SparkSession, data_dir: str, *, n_deliveries: int = 2) -> DataFrame:
     """Apply the deliveries of purchases to daily folders, leaving each purchase's current version.
 
@@ -117,9 +153,10 @@ def purchases_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_purchases_partitioned_table(
     spark: SparkSession, input_folder: str, namespace: str, *, location: str | None = None
-) -> None:
-    """Add the dates in CSV files of purchases to the external table daily_purchases."""
-    store_daily(read_csv(spark, input_folder, PURCHASE), Namespace(spark, namespace, location))
+) -> Report:
+    """Add a folder's new CSV files of purchases to the external table daily_purchases, keeping all it holds."""
+    files = FolderLines(spark, input_folder, partial(read_csv, schema=PURCHASE, multi_line=True))
+    return add_daily(files, Namespace(spark, namespace, location).table(DAILY_PURCHASES))._asdict()
 
 
 def run_daily_spend(
@@ -142,7 +179,7 @@ def run_purchases_daily_merge(
 ) -> None:
     """Merge CSV purchases, each ending in its day of arrival, into the table current_purchases."""
     table = KeyedTable(Namespace(spark, namespace, location), CURRENT_PURCHASES)
-    table.merge(read_csv(spark, input_folder, DELIVERED_PURCHASE))
+    table.merge(read_csv(spark, input_folder, DELIVERED_PURCHASE, multi_line=True))
 
 
 def run_purchases_enriched(
@@ -153,5 +190,6 @@ def run_purchases_enriched(
 
 
 def _daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    purchases = read_table(spark, data_dir, "purchases")
-    return store_daily(purchases, Namespace.scratch(spark, "external")).read()
+    table = Namespace.scratch(spark, "external").table(DAILY_PURCHASES)
+    add_daily(TableLines(read_table(spark, data_dir, "purchases").withColumn("file_name", F.lit("purchases"))), table)
+    return table.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs import Report
-from tallymill.jobs.weblogs.upserts import identified_requests
+from tallymill.jobs.weblogs.parsing import parse_requests
 from tallymill.operators.copies import number_copies
 from tallymill.sinks.batched import DEFAULT_BATCH_SIZE, deliver_to_folder
 from tallymill.sources.files import number_lines, read_lines
@@ -13,12 +13,11 @@ from tallymill.storage.folders import scratch_path
 
 
 def request_records(numbered_lines: DataFrame) -> DataFrame:
-    """One record per request, whose ``id`` is unique even where whole rows repeat.
+    """One record per request, whose ``id`` is its place in its file and a hash of its line.
 
-    The id comes from the data alone, so a retry sends the same record under the same id.
+    The same request thus has the same id in every delivery, and another file of the same name does no harm.
     """
-    requests = number_copies(identified_requests(numbered_lines).drop("file_id"))
-    return requests.withColumn("id", F.concat_ws(":", "id", "copy_no")).drop("copy_no")
+    return parse_requests(numbered_lines, F.concat_ws(":", "file_name", "line_no", F.hex(F.xxhash64("line"))).alias("id"))
 
 
 def log_batched_load(spark: SparkSession, data_dir: str, *, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -27,7 +26,8 @@ def log_batched_load(spark: SparkSession, data_dir: str, *, batch_size: int = DE
     Returns the records and bytes that it holds per host afterwards. ``run_log_batched_load`` delivers
     log files.
     """
-    records = request_records(read_table(spark, data_dir, "log_lines"))
+    copies = number_copies(request_records(read_table(spark, data_dir, "log_lines")))
+    records = copies.withColumn("id", F.concat_ws(":", "id", "copy_no")).drop("copy_no")
     folder = scratch_path(spark, "record-store")
     deliver_to_folder(records, folder, "id", batch_size)
     held = spark.read.schema(records.schema).parquet(folder)
@@ -41,6 +41,6 @@ def run_log_batched_load(
     *,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> Report:
-    """Deliver the requests of plain or gzip log files in small batches to a folder as the store."""
-    records = identified_requests(number_lines(read_lines(spark, input_folder), input_folder)).drop("file_id")
+    """Add the new requests of plain or gzip log files, in small batches, to a folder as the store."""
+    records = request_records(number_lines(read_lines(spark, input_folder), input_folder))
     return deliver_to_folder(records, store_folder, "id", batch_size).asDict()

@@ -1,5 +1,6 @@
-"""The append-only log table, and the reports that read it."""
+"""The append-only log table, laid out by host, and the reports that read it."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,34 +10,42 @@ from tallymill.jobs import Report
 from tallymill.jobs.weblogs.parsing import parse_requests
 from tallymill.jobs.weblogs.traffic import correlate_requests_and_bytes
 from tallymill.jobs.weblogs.upserts import identified_requests
+from tallymill.sinks.files import write_csv
 from tallymill.sources.files import number_lines, read_lines
 from tallymill.sources.lines import FolderLines, LineSource, TableLines
 from tallymill.sources.tables import read_table
-from tallymill.storage.catalog import Namespace, Table, TableSpec
+from tallymill.storage.additive import add_deliveries
+from tallymill.storage.catalog import Namespace, Table, TableSpec, clustered
 from tallymill.storage.connectors import ConnectorTable
-from tallymill.storage.ledger import FileLedger
+from tallymill.storage.ledger import Intake
 
 REQUESTS = TableSpec(
     "requests",
-    "host string, datetime timestamp, path string, bytes bigint, id string, load_no int",
-    partition_by="load_no",
+    "host string, datetime timestamp, path string, bytes bigint, id string, host_bucket int",
+    partition_by="host_bucket",
 )
+EXAMPLE_HOSTS = ("proxy.drethmoor.example", "pla0.venokri.example", "10.0.0.4", "absent.example")
 
 
-def append_requests(source: LineSource, table: Table) -> int:
-    """Append the requests of the files that the table has not seen; return how many files.
+def append_requests(source: LineSource, table: Table) -> Intake:
+    """Append the requests of the files that the table has not seen.
 
-    Each load fills a partition of its own, so starting it again after a stop replaces only its
-    own rows. ``id`` is unique, so equal requests stay apart. Files are sorted by host, which lets
-    a search for one host skip most of them without a shuffle that a busy host would skew.
+    ``id`` is unique, so equal requests stay apart. All of a host's requests lie in one bucket, in files
+    that are sorted by host.
     """
 
-    def write_load(lines: DataFrame, load_no: int) -> None:
-        unique_id = F.concat_ws("-", F.lit(load_no), F.monotonically_increasing_id()).alias("id")
-        requests = parse_requests(lines, unique_id, F.lit(load_no).alias("load_no"))
-        table.replace_partitions(requests.sortWithinPartitions("load_no", "host"))
+    def laid_out(lines: DataFrame, load_no: int) -> DataFrame:
+        requests = parse_requests(lines).withColumn("host_bucket", table.bucket_of(F.col("host")))
+        unique_id = F.concat_ws("-", F.lit(load_no), F.monotonically_increasing_id())
+        return clustered(requests, "host_bucket").withColumn("id", unique_id).sortWithinPartitions("host_bucket", "host")
 
-    return FileLedger(table.spark, f"{table.folder}/_loaded_files").take_in(source, write_load)
+    return add_deliveries(table, source, laid_out)
+
+
+def requests_of(table: Table, hosts: Sequence[str]) -> DataFrame:
+    """All stored requests of these hosts. Only their buckets are opened."""
+    in_their_buckets = F.col("host_bucket").isin([table.bucket_of(F.lit(host)) for host in hosts])
+    return table.read().where(in_their_buckets & F.col("host").isin(list(hosts))).drop("id", "host_bucket")
 
 
 def total_bytes(requests: DataFrame) -> DataFrame:
@@ -49,9 +58,15 @@ def log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns what the table holds. ``run_log_load`` appends files to a lasting table.
     """
-    table = Namespace.scratch(spark, "weblogs").table(REQUESTS)
-    append_requests(TableLines(read_table(spark, data_dir, "log_lines")), table)
-    return table.read().drop("load_no")
+    return _loaded_table(spark, data_dir).read().drop("host_bucket")
+
+
+def log_host_lookup(spark: SparkSession, data_dir: str, *, hosts: Sequence[str] = EXAMPLE_HOSTS) -> DataFrame:
+    """Fetch everything that some hosts asked for, without reading the whole log table.
+
+    The table is loaded first. ``run_log_host_lookup`` reads an existing one by name.
+    """
+    return requests_of(_loaded_table(spark, data_dir), hosts)
 
 
 def log_table_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +96,30 @@ def run_log_load(
 ) -> Report | None:
     """Append the requests of a folder's new plain or gzip log files to a table.
 
+    A file that has grown since it was loaded is counted in changed_files; log-table-upsert takes such files.
     With a connector, the table lies in that keyed store instead. A request's id is then its place
     in the input, so a load that is started again overwrites its own rows.
     """
     if connector:
         lines = number_lines(read_lines(spark, input_folder))
-        ConnectorTable(spark, connector, namespace, table).append(identified_requests(lines).drop("file_id"))
+        ConnectorTable(spark, connector, namespace, table).append(identified_requests(lines))
         return None
     requests = Namespace(spark, namespace, location).table(replace(REQUESTS, name=table))
-    return {"new_files": append_requests(FolderLines(spark, input_folder), requests)}
+    return append_requests(FolderLines(spark, input_folder), requests)._asdict()
+
+
+def run_log_host_lookup(
+    spark: SparkSession,
+    namespace: str,
+    table: str,
+    output_folder: str,
+    hosts: Sequence[str],
+    *,
+    location: str | None = None,
+) -> None:
+    """Write the requests of some hosts from a stored log table as CSV with a header."""
+    requests = Namespace(spark, namespace, location).existing_table(replace(REQUESTS, name=table))
+    write_csv(requests_of(requests, hosts), output_folder, header=True)
 
 
 def run_log_table_correlation(
@@ -107,6 +137,12 @@ def run_log_total_bytes(
     return total_bytes(_stored_requests(spark, namespace, table, location, connector)).first().asDict()
 
 
+def _loaded_table(spark: SparkSession, data_dir: str) -> Table:
+    table = Namespace.scratch(spark, "weblogs").table(REQUESTS)
+    append_requests(TableLines(read_table(spark, data_dir, "log_lines")), table)
+    return table
+
+
 def _stored_requests(
     spark: SparkSession, namespace: str, table: str, location: str | None, connector: str | None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sinks.files import write_text
+from tallymill.sinks.files import write_lines
 from tallymill.sources.files import read_lines
 from tallymill.sources.tables import read_table
 from tallymill.storage.folders import scratch_path
@@ -16,7 +16,7 @@ def write_evenly(lines: DataFrame, folder: str, n_files: int) -> None:
 
     Lines are dealt out in turn rather than by hash, so a line that repeats often is spread too.
     """
-    write_text(lines.select("line").repartition(n_files), folder, gzip=True)
+    write_lines(lines.select("line").repartition(n_files), folder, gzip=True)
 
 
 def log_file_rebalance(spark: SparkSession, data_dir: str, *, n_files: int = DEFAULT_FILES) -> DataFrame:

@@ -16,22 +16,22 @@ from tallymill.storage.keyed import KeyedSpec, KeyedTable
 KEYED_REQUESTS = KeyedSpec(
     TableSpec(
         "keyed_requests",
-        "host string, id string, datetime timestamp, path string, bytes bigint, file_id bigint",
-        partition_by="file_id",
+        "host string, id string, datetime timestamp, path string, bytes bigint, file_bucket int",
+        partition_by="file_bucket",
     ),
     key=("host", "id"),
 )
 
 
-def file_id() -> Column:
-    """The partition of a request. A load then only meets the stored rows of its own files."""
-    return F.xxhash64("file_name").alias("file_id")
+def file_bucket(table: KeyedTable) -> Column:
+    """The partition of a line. There is a fixed number, and a load searches only those of its own files."""
+    return table.bucket_of(F.col("file_name")).alias("file_bucket")
 
 
-def identified_requests(numbered_lines: DataFrame) -> DataFrame:
+def identified_requests(numbered_lines: DataFrame, *kept: Column) -> DataFrame:
     """The requests with ``<file_name>:<line_no>`` as ``id``, the same in every delivery."""
     position = F.concat_ws(":", "file_name", "line_no").alias("id")
-    return parse_requests(numbered_lines, position, file_id())
+    return parse_requests(numbered_lines, position, *kept)
 
 
 def log_table_upsert(spark: SparkSession, data_dir: str, *, n_loads: int = 2) -> DataFrame:
@@ -43,8 +43,8 @@ def log_table_upsert(spark: SparkSession, data_dir: str, *, n_loads: int = 2) ->
     lines = read_table(spark, data_dir, "log_lines")
     table = KeyedTable(Namespace.scratch(spark, "weblogs"), KEYED_REQUESTS)
     for earlier, later in pairwise(file_ranges(lines, n_loads + 1)):
-        table.merge(identified_requests(lines.where(earlier | later)))
-    return table.read().drop("file_id")
+        table.merge(identified_requests(lines.where(earlier | later), file_bucket(table)))
+    return table.read().drop("file_bucket")
 
 
 def run_log_table_upsert(
@@ -58,4 +58,5 @@ def run_log_table_upsert(
     """Merge a folder of log files, which may have grown or been loaded before, into a table."""
     spec = replace(KEYED_REQUESTS, table=replace(KEYED_REQUESTS.table, name=table))
     lines = number_lines(read_lines(spark, input_folder), input_folder)
-    KeyedTable(Namespace(spark, namespace, location), spec).merge(identified_requests(lines))
+    requests = KeyedTable(Namespace(spark, namespace, location), spec)
+    requests.merge(identified_requests(lines, file_bucket(requests)))

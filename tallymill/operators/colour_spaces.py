@@ -1,4 +1,7 @@
-"""Conversions between sRGB, CIE Lab (D65, 2 degree observer) and HSV, as column expressions."""
+"""Conversions between sRGB, CIE Lab (D65, 2 degree observer) and HSV.
+
+Those from sRGB are SQL, so that a saved model can carry them as a built-in stage.
+"""
 
 from collections.abc import Sequence
 
@@ -6,12 +9,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.plans.quoting import quote_name
+
 RGB = ("r", "g", "b")
 LAB = ("lab_l", "lab_a", "lab_b")
 HSV = ("h", "s", "v")
 
 BYTE_MAX = 255
 
+_SHARES = ("_red", "_green", "_blue")
+
 # The matrix from linear sRGB to CIE XYZ, and the XYZ of the D65 white point.
 RGB_TO_XYZ = (
     (0.412453, 0.357580, 0.180423),
@@ -44,14 +51,7 @@ def with_lab(
 
     Channels run from 0 to ``channel_max``, so 1 means fractions. Other colours give nulls.
     """
-    linear = [_srgb_to_linear(share) for share in _shares(channels, channel_max)]
-    staged = colours.withColumn("_linear", F.array(linear))
-    xyz = _multiply(RGB_TO_XYZ, _elements("_linear"))
-    curved = [_lab_curve(value / white) for value, white in zip(xyz, WHITE_POINT)]
-    fx, fy, fz = _elements("_curved")
-    lab = (116 * fy - 16, 500 * (fx - fy), 200 * (fy - fz))
-    kept = colours.columns if passthrough is None else passthrough
-    return staged.withColumn("_curved", F.array(curved)).select(*kept, *_named(lab, outputs))
+    return _converted(colours, _lab_steps(channels, channel_max), outputs, passthrough)
 
 
 def with_hsv(
@@ -62,19 +62,17 @@ def with_hsv(
     channel_max: float = BYTE_MAX,
 ) -> DataFrame:
     """Like ``with_lab``, for hue, saturation and value from 0 to 1. Greys have hue and saturation 0."""
-    staged = colours.withColumn("_shares", F.array(_shares(channels, channel_max)))
-    red, green, blue = _elements("_shares")
-    value = F.greatest(red, green, blue)
-    chroma = value - F.least(red, green, blue)
-    sixths = (
-        F.when(chroma == 0, 0.0)
-        .when(red > F.greatest(green, blue), (green - blue) / chroma)
-        .when(green > blue, 2 + (blue - red) / chroma)
-        .otherwise(4 + (red - green) / chroma)
-    )
-    saturation = F.when(chroma == 0, 0.0).otherwise(chroma / value)
-    kept = colours.columns if passthrough is None else passthrough
-    return staged.select(*kept, *_named((F.pmod(sixths / 6, 1.0), saturation, value), outputs))
+    return _converted(colours, _hsv_steps(channels, channel_max), outputs, passthrough)
+
+
+def lab_statement(table: str) -> str:
+    """A query for the rows of ``table`` with the Lab coordinates of their r, g and b."""
+    return _statement(table, _lab_steps(RGB, BYTE_MAX), LAB)
+
+
+def hsv_statement(table: str) -> str:
+    """A query for the rows of ``table`` with the hue, saturation and value of their r, g and b."""
+    return _statement(table, _hsv_steps(RGB, BYTE_MAX), HSV)
 
 
 def with_rgb(colours: DataFrame, coordinates: Sequence[str] = LAB, outputs: Sequence[str] = RGB) -> DataFrame:
@@ -90,14 +88,64 @@ def with_rgb(colours: DataFrame, coordinates: Sequence[str] = LAB, outputs: Sequ
     return staged.select(*colours.columns, *_named(channels, outputs))
 
 
-def _shares(channels: Sequence[str], channel_max: float) -> list[Column]:
-    valid = in_gamut(channels, channel_max)
-    return [F.when(valid, F.col(name).cast("double") / channel_max) for name in channels]
+def _shares(channels: Sequence[str], channel_max: float) -> dict[str, str]:
+    names = [quote_name(name) for name in channels]
+    valid = " AND ".join(f"{name} BETWEEN 0 AND {channel_max}" for name in names)
+    return {share: f"IF({valid}, double({name}) / {channel_max}, NULL)" for share, name in zip(_SHARES, names)}
+
+
+def _lab_steps(channels: Sequence[str], channel_max: float) -> list[dict[str, str]]:
+    """Named SQL expressions in steps, each built on those before; the last step is the result."""
+
+    def linear(share: str) -> str:
+        bright = f"pow(({share} + {SRGB_OFFSET}D) / {1 + SRGB_OFFSET}D, {SRGB_GAMMA}D)"
+        return f"IF({share} > {SRGB_KNEE}D, {bright}, {share} / {SRGB_SLOPE}D)"
 
+    def share_of_white(factors: Sequence[float], white: float) -> str:
+        terms = " + ".join(f"{factor}D * {share}_linear" for factor, share in zip(factors, _SHARES))
+        return f"({terms}) / {white}D"
 
-def _srgb_to_linear(share: Column) -> Column:
-    bright = F.pow((share + SRGB_OFFSET) / (1 + SRGB_OFFSET), SRGB_GAMMA)
-    return F.when(share > SRGB_KNEE, bright).otherwise(share / SRGB_SLOPE)
+    def curved(ratio: str) -> str:
+        return f"IF({ratio} > {LAB_KNEE}D, cbrt({ratio}), {LAB_SLOPE}D * {ratio} + {LAB_OFFSET}D)"
+
+    return [
+        _shares(channels, channel_max),
+        {f"{share}_linear": linear(share) for share in _SHARES},
+        {f"_{axis}": share_of_white(factors, white) for axis, factors, white in zip("xyz", RGB_TO_XYZ, WHITE_POINT)},
+        {f"_f{axis}": curved(f"_{axis}") for axis in "xyz"},
+        {"_lightness": "116 * _fy - 16", "_green_red": "500 * (_fx - _fy)", "_blue_yellow": "200 * (_fy - _fz)"},
+    ]
+
+
+def _hsv_steps(channels: Sequence[str], channel_max: float) -> list[dict[str, str]]:
+    sixths = """CASE WHEN _chroma = 0 THEN 0D
+                     WHEN _red > greatest(_green, _blue) THEN (_green - _blue) / _chroma
+                     WHEN _green > _blue THEN 2 + (_blue - _red) / _chroma
+                     ELSE 4 + (_red - _green) / _chroma END"""
+    return [
+        _shares(channels, channel_max),
+        {"_most": "greatest(_red, _green, _blue)"},
+        {"_chroma": "_most - least(_red, _green, _blue)"},
+        {"_hue": f"pmod({sixths} / 6, 1D)", "_saturation": "IF(_chroma = 0, 0D, _chroma / _most)", "_value": "_most"},
+    ]
+
+
+def _converted(
+    colours: DataFrame, steps: list[dict[str, str]], outputs: Sequence[str], passthrough: Sequence[str] | None
+) -> DataFrame:
+    staged = colours
+    for step in steps:
+        staged = staged.withColumns({name: F.expr(sql) for name, sql in step.items()})
+    kept = colours.columns if passthrough is None else passthrough
+    return staged.select(*kept, *_named([F.col(name) for name in steps[-1]], outputs))
+
+
+def _statement(table: str, steps: list[dict[str, str]], outputs: Sequence[str]) -> str:
+    for step in steps:
+        table = f"(SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in step.items())} FROM {table})"
+    working = ", ".join(name for step in steps for name in step)
+    results = ", ".join(f"{name} AS {output}" for name, output in zip(steps[-1], outputs))
+    return f"SELECT * EXCEPT ({working}), {results} FROM {table}"
 
 
 def _linear_to_srgb(linear: Column) -> Column:
@@ -105,10 +153,6 @@ def _linear_to_srgb(linear: Column) -> Column:
     return F.when(linear > SRGB_KNEE / SRGB_SLOPE, bright).otherwise(linear * SRGB_SLOPE)
 
 
-def _lab_curve(ratio: Column) -> Column:
-    return F.when(ratio > LAB_KNEE, F.cbrt(ratio)).otherwise(LAB_SLOPE * ratio + LAB_OFFSET)
-
-
 def _inverse_lab_curve(curved: Column) -> Column:
     cubed = F.pow(curved, 3)
     return F.when(cubed > LAB_KNEE, cubed).otherwise((curved - LAB_OFFSET) / LAB_SLOPE)

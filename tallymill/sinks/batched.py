@@ -4,7 +4,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import quote
 
@@ -12,12 +12,11 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallymill.session import shuffle_partitions
-from tallymill.storage.folders import qualified, read_note, require_replaceable, write_note
+from tallymill.storage.folders import child_names, make_folder, qualified
 
 DEFAULT_BATCH_SIZE = 100
 
@@ -30,9 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class RecordStore(Protocol):
-    """A store that is divided into shards. It is pickled and sent to the executors."""
-
-    n_shards: int
+    """A store that each task sends its shard of a delivery to. It is pickled and sent to the executors."""
 
     def connect(self, shard: int, schema: pa.Schema) -> AbstractContextManager[Send]:
         """Open a shard and yield ``send(batch_no, records)``.
@@ -44,13 +41,13 @@ class RecordStore(Protocol):
 
 @dataclass(frozen=True)
 class FolderStore:
-    """A folder that stands in for a store and holds one delivery, as a Parquet file per shard.
+    """A folder that stands in for a store, as one ``delivery`` sees it. Each shard adds a Parquet file.
 
-    A shard's file appears only when its connection closes cleanly, in place of an earlier one.
+    The file appears only when its connection closes cleanly, in place of an earlier attempt at that shard.
     """
 
     folder: str
-    n_shards: int
+    delivery: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def locate(self) -> tuple[pyarrow.fs.FileSystem, str]:
         """The folder's file system and its path there."""
@@ -82,28 +79,16 @@ class FolderStore:
 
             yield send
             flush()
-        file_system.move(attempt, f"{folder}/shard-{shard:05d}.parquet")
-
-
-def open_folder_store(spark: SparkSession, folder: str) -> FolderStore:
-    """The store in ``folder``. It keeps the number of shards it was first opened with."""
-    note = f"{folder}/_n_shards"
-    if not read_note(spark, note):
-        write_note(spark, note, str(shuffle_partitions(spark)))
-    return FolderStore(qualified(spark, folder), int(read_note(spark, note)))
+        file_system.move(attempt, f"{folder}/shard-{shard:05d}-{self.delivery}.parquet")
 
 
 def deliver_in_batches(
-    records: DataFrame,
-    store: RecordStore,
-    key: str,
-    batch_size: int = DEFAULT_BATCH_SIZE,
-    attempts: int = 3,
+    records: DataFrame, store: RecordStore, batch_size: int = DEFAULT_BATCH_SIZE, attempts: int = 3
 ) -> Row:
     """Send every record once, in batches of at most ``batch_size``, and account for what was sent.
 
-    Records are assigned to shards by their unique ``key``, so shards are even and a task that
-    runs again sends the same records to the same shard.
+    A shard is a partition of ``records``, so nothing is shuffled and a task that runs again sends the
+    same shard again.
     """
     if batch_size < 1 or attempts < 1:
         raise ValueError("The batch size and the number of attempts must be at least 1.")
@@ -131,33 +116,28 @@ def deliver_in_batches(
         receipt = {"n_records": n_records, "n_batches": n_batches, "largest_batch": largest_batch}
         yield pa.RecordBatch.from_pylist([receipt])
 
-    receipts = records.repartition(store.n_shards, key).mapInArrow(
-        deliver_shard, "n_records bigint, n_batches bigint, largest_batch bigint"
+    receipts = records.mapInArrow(deliver_shard, "n_records bigint, n_batches bigint, largest_batch bigint")
+    totals = receipts.agg(
+        F.sum("n_records").alias("n_records"),
+        F.sum("n_batches").alias("n_batches"),
+        F.max("largest_batch").alias("largest_batch"),
     )
-    return _add_up(receipts)
+    return totals.fillna(0).first()
 
 
 def deliver_to_folder(records: DataFrame, folder: str, key: str, batch_size: int = DEFAULT_BATCH_SIZE) -> Row:
-    """Deliver to the ``FolderStore`` in ``folder``.
+    """Add the records whose unique ``key`` it does not hold yet to the ``FolderStore`` in ``folder``.
 
-    On storage that only Spark can reach, not PyArrow, Spark commits each batch as a file of its own.
+    Earlier deliveries stay, and repeating or resuming one doubles nothing.
     """
     spark = records.sparkSession
-    store = open_folder_store(spark, folder)
+    store = FolderStore(qualified(spark, folder))
     try:
         store.locate()
-    except (OSError, pa.ArrowException):
-        require_replaceable(spark, folder, "part-")
-        records.write.option("maxRecordsPerFile", batch_size).parquet(folder, mode="overwrite")
-        sizes = spark.read.schema(records.schema).parquet(folder).groupBy("_metadata.file_path").count()
-        return _add_up(sizes.selectExpr("count AS n_records", "1 AS n_batches", "count AS largest_batch"))
-    return deliver_in_batches(records, store, key, batch_size)
-
-
-def _add_up(receipts: DataFrame) -> Row:
-    totals = receipts.agg(
-        F.sum("n_records").alias("n_records"),
-        F.sum("n_batches").alias("n_batches"),
-        F.max("largest_batch").alias("largest_batch"),
-    )
-    return totals.fillna(0).first()
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"The store must lie on storage that PyArrow can open, and {folder} does not.") from error
+    make_folder(spark, folder)
+    if any(name.startswith("shard-") for name in child_names(spark, folder)):
+        held = spark.read.schema(records.schema).parquet(folder).select(key)
+        records = records.join(held.hint("merge"), key, "left_anti").select(records.columns)
+    return deliver_in_batches(records, store, batch_size)

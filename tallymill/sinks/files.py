@@ -11,17 +11,28 @@ from tallymill.storage.folders import require_replaceable
 
 OutputFormat = Literal["json", "csv", "tsv", "parquet"]
 
+_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
+
 
 def in_order(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Sort rows across all output files. A long stretch of ties is shared by several tasks."""
     return rows.orderBy(*order, row_salt(rows))
 
 
-def write_text(rows: DataFrame, folder: str, separator: str = "\t", gzip: bool = False) -> None:
-    """One line per row: its columns between separators, unquoted, with null as empty text."""
+def write_text(rows: DataFrame, folder: str, separator: str = "\t") -> None:
+    """Exactly one line per row: its columns between separators, with null as empty text.
+
+    A backslash, tab, line feed or carriage return in a value is written as a backslash and \\, t, n or r.
+    """
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns]
-    lines = rows.select(F.concat_ws(separator, *fields).alias("line"))
-    _replacing(lines, folder).text(folder, compression="gzip" if gzip else None)
+    for character, escaped in _ESCAPES.items():
+        fields = [F.replace(field, F.lit(character), F.lit(escaped)) for field in fields]
+    write_lines(rows.select(F.concat_ws(separator, *fields).alias("line")), folder)
+
+
+def write_lines(rows: DataFrame, folder: str, gzip: bool = False) -> None:
+    """Each row's ``line`` as it is."""
+    _replacing(rows.select("line"), folder).text(folder, compression="gzip" if gzip else None)
 
 
 def write_json(rows: DataFrame, folder: str, gzip: bool = False) -> None:

@@ -1,10 +1,23 @@
 """Fitted models."""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import SparkSession
 
 from tallymill.storage.folders import mark_finished, require_replaceable
 
+# What the statement of an SQL stage calls its input.
+STAGE_INPUT = "__THIS__"
+
+
+class NothingToLearn(ValueError):
+    """There is no usable training row."""
+
+
+def abstaining_model(column: str, data_type: str) -> PipelineModel:
+    """What stands in for a model where there was nothing to learn: it predicts null."""
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {data_type}(NULL) AS {column} FROM {STAGE_INPUT}")])
+
 
 def write_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Save a model in place of an earlier one, and mark the folder as finished."""

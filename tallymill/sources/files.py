@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallymill.operators.ranking import number_within_blocks
 from tallymill.storage.folders import qualified
@@ -16,6 +17,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_MISCOUNTED = "miscounted_record"
 _UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)$"
 _SPLIT_BYTES = 128 * 2**20
 _COMPRESSED_BYTES_PER_TASK = 32 * 2**20
@@ -35,10 +37,37 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).select(line_columns())
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Headerless CSV files. An empty or unreadable field is null."""
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    return reader.csv(path, recursiveFileLookup=True)
+def read_csv(spark: SparkSession, path: str | list[str], schema: str, multi_line: bool = False) -> DataFrame:
+    """Headerless CSV files. An empty or unreadable field is null.
+
+    With ``multi_line``, a quoted line break is data. Each file is then read by a single task.
+    """
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord=_MISCOUNTED)
+    return reader.csv(path, recursiveFileLookup=True, multiLine=multi_line)
+
+
+def read_checked_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+    """Like ``read_csv``, but a record that does not fit has a ``reason`` and keeps its text as ``line``.
+
+    The reason is ``field_count``, or ``bad_<column>`` for a decimal that is no number or would lose digits.
+    An unreadable date is just null.
+    """
+    fields = T.StructType.fromDDL(schema)
+    texts = read_csv(spark, path, ", ".join(f"{name} string" for name in [*fields.names, _MISCOUNTED]), multi_line)
+    misfits = [
+        F.when(~_fits_decimal(F.col(field.name), field.dataType), f"bad_{field.name}")
+        for field in fields
+        if isinstance(field.dataType, T.DecimalType)
+    ]
+    reason = F.coalesce(F.when(F.isnotnull(_MISCOUNTED), "field_count"), *misfits)
+    line = F.coalesce(F.btrim(_MISCOUNTED, F.lit("\r\n")), F.to_csv(F.struct(fields.names), CSV_DIALECT))
+    typed = (F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields)
+    return texts.select(*typed, F.when(reason.isNotNull(), line).alias("line"), reason.alias("reason"))
+
+
+def _fits_decimal(text: Column, decimal: T.DecimalType) -> Column:
+    unrounded = text.try_cast(T.DecimalType(38, 38 - decimal.precision + decimal.scale))
+    return text.isNull() | F.coalesce(text.try_cast(decimal) == unrounded, F.lit(False))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

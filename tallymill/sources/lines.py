@@ -1,10 +1,13 @@
-"""Sets of text files that an incremental job can list first and read in part."""
+"""Sets of files that an incremental job can list first and read in part."""
 
 import re
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
 from tallymill.plans.lineage import Stored
@@ -12,39 +15,44 @@ from tallymill.sources.files import list_files, read_lines
 
 
 class LineSource(Protocol):
-    """Text files that are told apart by name and do not change once offered."""
+    """Files that are told apart by name and should not change once offered. A run takes about ``files_per_run``."""
+
+    files_per_run: int
 
     def files(self) -> DataFrame:
-        """One row per ``file_name`` on offer."""
+        """One row per ``file_name`` on offer, with its ``length``."""
 
     def lines(self, files: Stored) -> DataFrame:
-        """``file_name`` and ``line`` of the chosen files."""
+        """The rows of the chosen files."""
 
 
 @dataclass(frozen=True)
 class FolderLines:
-    """The files under a folder. Files that are not chosen are never opened."""
+    """The files under a folder, as ``read`` gives them. Files that are not chosen are never opened."""
 
     spark: SparkSession
     folder: str
+    read: Callable[[SparkSession, list[str]], DataFrame] = read_lines
+    files_per_run: int = 20_000
 
     def files(self) -> DataFrame:
-        return list_files(self.spark, self.folder).select("file_name")
+        return list_files(self.spark, self.folder)
 
     def lines(self, files: Stored) -> DataFrame:
         # Spark plans every scan from a list of paths, and reads each entry as a glob pattern.
         names = (row.file_name for row in files.frame.toLocalIterator())
-        return read_lines(self.spark, [re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in names])
+        return self.read(self.spark, [re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in names])
 
 
 @dataclass(frozen=True)
 class TableLines:
-    """Files whose lines are the rows of a table."""
+    """Files whose lines are the rows of a table. Their length is in rows, and one run takes them all."""
 
     rows: DataFrame
+    files_per_run: int = sys.maxsize
 
     def files(self) -> DataFrame:
-        return self.rows.select("file_name").distinct()
+        return self.rows.groupBy("file_name").agg(F.count("*").alias("length"))
 
     def lines(self, files: Stored) -> DataFrame:
         return join_lookup(self.rows, files, ["file_name"], "left_semi")

@@ -9,13 +9,27 @@ import atexit
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans.quoting import quote_name, quote_text
-from tallymill.storage.folders import exists, make_folder, qualified, require_replaceable, scratch_path
+from tallymill.storage.folders import (
+    child_names,
+    exists,
+    make_folder,
+    move,
+    qualified,
+    read_note,
+    require_replaceable,
+    scratch_path,
+    write_note,
+)
+
+BUCKETS_SETTING = "spark.tallymill.tableBuckets"
+DEFAULT_BUCKETS = 16
 
 # Dropping a schema removes its own folder, so that folder lies beside the tables, not above them.
 _SCHEMA_FOLDER = "/_schema"
@@ -71,10 +85,43 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        partitions = [self.spec.partition_by] if self.spec.partition_by else []
-        _overwrite(self._in_table_order(rows), self.folder, self.spec, partitions)
+        self.write_beside(rows, self.folder)
         self._sync()
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to those that are there."""
+        self._in_table_order(rows).write.insertInto(self.name, overwrite=False)
+
+    def write_beside(self, rows: DataFrame, folder: str) -> None:
+        """Make ``rows`` the content of a folder that has the table's format and layout."""
+        partitions = [self.spec.partition_by] if self.spec.partition_by else []
+        _overwrite(self._in_table_order(rows), folder, self.spec, partitions)
+
+    def adopt(self, folder: str) -> None:
+        """Move the partitions' files that ``write_beside`` left in ``folder`` in beside the table's own."""
+        partitions = [name for name in child_names(self.spark, folder) if name.startswith(f"{self.spec.partition_by}=")]
+        for partition in partitions:
+            source, target = f"{folder}/{partition}", f"{self.folder}/{partition}"
+            if exists(self.spark, target):
+                for name in child_names(self.spark, source):
+                    move(self.spark, f"{source}/{name}", f"{target}/{name}")
+            else:
+                move(self.spark, source, target)
+        if partitions:
+            self._sync()
+
+    def bucket_of(self, value: Column) -> Column:
+        """The partition of a value in a table that is divided by hash."""
+        return F.pmod(F.xxhash64(value), self._n_buckets).cast("int")
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        """A table keeps the number of buckets that the session asked for when it first needed one."""
+        note = f"{self.folder}/_n_buckets"
+        if not read_note(self.spark, note):
+            write_note(self.spark, note, self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return int(read_note(self.spark, note))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into and leave all others untouched."""
         self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
@@ -104,7 +151,7 @@ class Namespace:
         self.spark = spark
         self.name = name
         known = self._known_location()
-        self.location = qualified(spark, location or known or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}")
+        self.location = qualified(spark, location or known or f"{_warehouse_folder(spark)}/{name}")
         if known and known != self.location:
             raise ValueError(f"The namespace {name} already lies in {known}.")
         own_folder = quote_text(self.location + _SCHEMA_FOLDER)
@@ -194,9 +241,16 @@ class Namespace:
 def clustered(rows: DataFrame, partition: str) -> DataFrame:
     """Bring each partition's rows together, so that a write makes few, well-filled files.
 
-    Tasks get ranges with about equally many rows, so a very large partition is shared by several.
+    Adaptive execution shares a very large partition among several tasks.
     """
-    return rows.repartitionByRange(partition, F.spark_partition_id())
+    return rows.hint("rebalance", partition)
+
+
+def _warehouse_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    if folder.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{folder} is on one machine only. Give a location, or set spark.sql.warehouse.dir.")
+    return folder
 
 
 def _require_own(spark: SparkSession, table: str) -> None:

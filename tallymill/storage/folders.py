@@ -59,6 +59,14 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused path on the same storage."""
+    file_system, old = _locate(spark, source)
+    new = _locate(spark, target)[1]
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def require_replaceable(spark: SparkSession, folder: str, *own_prefixes: str) -> None:
     """Refuse a folder that does not look like an earlier output, so a mistyped path costs no data."""
     for name in child_names(spark, folder):

@@ -1,15 +1,16 @@
-"""Upserts into partitioned tables, written as an aggregate and a partition overwrite."""
+"""Upserts into partitioned tables, written as an aggregate, an append and a partition overwrite."""
 
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import greatest_per_key
+from tallymill.plans.lineage import store
 from tallymill.storage.catalog import Namespace, TableSpec, clustered
-from tallymill.storage.folders import OwnFolder, child_names, read_note, write_note
+from tallymill.storage.folders import OwnFolder, child_names, read_note, short_lived_scratch, write_note
 
 _NULL_PARTITION = ""
 
@@ -32,8 +33,9 @@ class KeyedSpec:
 class KeyedTable:
     """A table that deliveries are merged into, by one writer at a time.
 
-    Only partitions whose content changes are rewritten. Their new content is staged in full and
-    noted before any stored file is replaced, so a stopped merge is finished when the table is next used.
+    New keys are appended, and only partitions in which a stored row changes are rewritten. Their new
+    content is staged in full and noted before any stored file is replaced, so a stopped merge is finished
+    when the table is next used.
     """
 
     def __init__(self, namespace: Namespace, spec: KeyedSpec):
@@ -51,32 +53,43 @@ class KeyedTable:
         self._publish_pending()
         return self._table.read()
 
+    def bucket_of(self, value: Column) -> Column:
+        """The partition of a value, if the table is divided by hash."""
+        return self._table.bucket_of(value)
+
     def merge(self, delivery: DataFrame) -> None:
         """Upsert ``delivery``, which may repeat keys. Merging it again changes nothing."""
         self._publish_pending()
-        delivery = delivery.select(self._columns)
-        rivals = self._rivals(delivery) if self._has_partitions() else None
-        if rivals is None or rivals.isEmpty():
-            self._write(greatest_per_key(delivery, self._spec.key, [*self._spec.precedence, *self._unranked]))
+        best = greatest_per_key(delivery, self._spec.key, [*self._spec.precedence, *self._unranked])
+        best = best.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        if not self._has_partitions():
+            self._table.append(clustered(best, self._partition))
             return
-        stage = OwnFolder(self._spark, self._table.folder, "_stage")
-        partitions = self._stage(self._contest(rivals, delivery), f"{stage.path}/rows")
-        write_note(self._spark, self._pending_note, json.dumps({"stage": stage.name, **partitions}))
-        self._publish_pending()
-        stage.remove()
-
-    def _rivals(self, delivery: DataFrame) -> DataFrame:
-        """The stored rows of every partition that the delivery could change."""
-        stored = self.read()
-        concerned = delivery.select(self._partition)
-        if self._spec.keys_move:
-            # Only hashes of the keys travel. A collision merely reads one partition too many.
-            key_hash = F.xxhash64(*self._spec.key).alias("key_hash")
-            delivered = delivery.select(key_hash).distinct()
-            holders = join_lookup(stored.select(key_hash, self._partition), delivered, ["key_hash"], "left_semi")
-            concerned = concerned.union(holders.select(self._partition))
-        labels = [label for (label,) in concerned.distinct().select(_label(self._partition)).collect()]
-        return stored.where(_label(self._partition).isin(labels))
+        lies_in = _label(self._partition)
+        with short_lived_scratch(self._spark):
+            delivered = store(best, labels=F.collect_set(lies_in))
+            rivals = self._rivals(delivered.frame, delivered.measures["labels"])
+            changes = store(
+                self._contest(rivals, delivered.frame).where("is_change"),
+                touched=F.collect_set(lies_in),
+                left=F.collect_set("came_from"),
+                entered=F.collect_set(F.when(F.isnotnull("came_from"), lies_in)),
+            )
+            rewritten = sorted({*changes.measures["left"], *changes.measures["entered"]})
+            if rewritten:
+                self._rewrite(rewritten, changes.frame.select(self._columns))
+            if set(changes.measures["touched"]).difference(rewritten):
+                self._table.append(clustered(changes.frame.where(~lies_in.isin(rewritten)), self._partition))
+
+    def _rivals(self, delivery: DataFrame, labels: list[str]) -> DataFrame:
+        """The stored rows with a key of the delivery, which has rows for the partitions with these ``labels``."""
+        stored = self.read() if self._spec.keys_move else self.read().where(_label(self._partition).isin(labels))
+        return self._matched_by_key(stored, delivery, "left_semi")
+
+    def _matched_by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        # Structs are equal even where they hold a null, so null keys match too.
+        key = F.struct(*self._spec.key).alias("whole_key")
+        return join_lookup(rows.select("*", key), others.select(key), ["whole_key"], how).select(rows.columns)
 
     def _contest(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
         """Each key's winning row, whether that is a change, and the partition it ``came_from``."""
@@ -92,19 +105,19 @@ class KeyedTable:
         winners = decided.select(*key, "winner.*", "before", "came_from")
         return winners.select(*self._columns, (~values.eqNullSafe(F.col("before"))).alias("is_change"), "came_from")
 
-    def _stage(self, winners: DataFrame, folder: str) -> dict[str, list[str]]:
-        """Write the winners, and name the partitions that must be rewritten and emptied."""
-        winners.write.parquet(folder)
-        staged = self._spark.read.schema(winners.schema).parquet(folder)
-        ends = staged.withColumn("lies_in", _label(self._partition)).selectExpr(
-            "is_change", "stack(2, lies_in, true, came_from, false) AS (label, holds_it)"
-        )
-        summary = ends.groupBy("label").agg(F.bool_or("is_change").alias("changed"), F.count_if("holds_it").alias("n"))
-        changed = summary.where("changed AND label IS NOT NULL").collect()
-        return {
-            "rewritten": [partition.label for partition in changed if partition.n],
-            "emptied": [partition.label for partition in changed if not partition.n],
-        }
+    def _rewrite(self, labels: list[str], changes: DataFrame) -> None:
+        """Replace the partitions with these ``labels`` by their unchanged rows and their share of the changes."""
+        lies_in = _label(self._partition)
+        unchanged = self._matched_by_key(self.read().where(lies_in.isin(labels)), changes, "left_anti")
+        stage = OwnFolder(self._spark, self._table.folder, "_stage")
+        seen = Observation()
+        content = unchanged.unionByName(changes.where(lies_in.isin(labels)))
+        content.observe(seen, F.collect_set(lies_in).alias("labels")).write.parquet(f"{stage.path}/rows")
+        filled = set(seen.get["labels"])
+        pending = {"stage": stage.name, "rewritten": sorted(filled), "emptied": sorted(set(labels) - filled)}
+        write_note(self._spark, self._pending_note, json.dumps(pending))
+        self._publish_pending()
+        stage.remove()
 
     def _publish_pending(self) -> None:
         """Copy the noted stage into the table. Doing so twice is harmless."""
@@ -114,14 +127,11 @@ class KeyedTable:
         pending = json.loads(note)
         if pending["rewritten"]:
             staged = self._spark.read.schema(self._schema).parquet(f"{self._table.folder}/{pending['stage']}/rows")
-            self._write(staged.where(_label(self._partition).isin(pending["rewritten"])))
+            self._table.replace_partitions(clustered(staged, self._partition))
         for label in pending["emptied"]:
             self._table.clear_partition(None if label == _NULL_PARTITION else label)
         write_note(self._spark, self._pending_note, "")
 
-    def _write(self, rows: DataFrame) -> None:
-        self._table.replace_partitions(clustered(rows, self._partition))
-
     def _has_partitions(self) -> bool:
         return any(name.startswith(f"{self._partition}=") for name in child_names(self._spark, self._table.folder))
 

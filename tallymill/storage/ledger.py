@@ -1,8 +1,11 @@
 """Remembering which input files an incremental job has taken in."""
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.plans.lineage import store
 from tallymill.sinks.files import write_parquet
@@ -10,8 +13,15 @@ from tallymill.sources.lines import LineSource
 from tallymill.storage.folders import child_names, is_finished, mark_finished
 
 
+class Intake(NamedTuple):
+    """How many files were taken in, and how many were not although their length has changed since they were."""
+
+    new_files: int
+    changed_files: int
+
+
 class FileLedger:
-    """Numbered runs, each with the names of the files it took in. One writer at a time.
+    """Numbered runs, each with the names and lengths of the files it took in. One writer at a time.
 
     A run counts once its names are written, which is its last step. A run that stops earlier
     leaves no entry, so the next one gets the same number and replaces whatever it left.
@@ -26,22 +36,29 @@ class FileLedger:
         started = sum(name.startswith("run-") for name in child_names(self._spark, self._folder))
         return started if is_finished(self._spark, self._entry(started)) else max(started - 1, 0)
 
-    def take_in(self, source: LineSource, write_run: Callable[[DataFrame, int], None]) -> int:
-        """Pass the lines of the unseen files to ``write_run`` and return the number of those files.
+    def take_in(self, source: LineSource, write_run: Callable[[DataFrame, int], None]) -> Intake:
+        """Pass the rows of the unseen files to ``write_run``, in as many runs as the backlog needs.
 
         ``write_run`` also gets the run's number and must replace earlier output of that number.
         """
-        run = self.last_run() + 1
+        done = self.last_run()
         files = source.files()
-        if run > 1:
-            seen = self._spark.read.schema(files.schema).parquet(*map(self._entry, range(1, run)))
-            files = files.join(seen, "file_name", "left_anti")
-        unseen = store(files)
-        if unseen.n_rows:
-            write_run(source.lines(unseen), run)
-            write_parquet(unseen.frame, self._entry(run))
+        seen = self._spark.read.schema(files.schema).parquet(*map(self._entry, range(1, done + 1)))
+        is_new = F.isnull("seen")
+        offered = store(
+            files.join(seen.select("file_name", F.struct("length").alias("seen")), "file_name", "left"),
+            new_files=F.count_if(is_new),
+            changed_files=F.count_if(F.col("length") != F.col("seen.length")),
+        )
+        intake = Intake(**offered.measures)
+        n_runs = math.ceil(intake.new_files / source.files_per_run)
+        for run in range(done + 1, done + 1 + n_runs):
+            in_run = F.pmod(F.xxhash64("file_name"), n_runs) == run % n_runs
+            portion = offered.narrowed(offered.frame.where(is_new & in_run).drop("seen"))
+            write_run(source.lines(portion), run)
+            write_parquet(portion.frame, self._entry(run))
             mark_finished(self._spark, self._entry(run))
-        return unseen.n_rows
+        return intake
 
     def _entry(self, run: int) -> str:
         return f"{self._folder}/run-{run}"

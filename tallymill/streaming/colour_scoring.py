@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.colours.model import fit_namer, name_colours, tally_votes
+from tallymill.jobs import Report
+from tallymill.jobs.colours.model import fit_or_abstain, name_colours, tally_votes
 from tallymill.jobs.colours.votes import usable_votes
 from tallymill.operators.splitting import DEFAULT_SEED
 from tallymill.sinks.models import write_model
@@ -48,7 +49,7 @@ def stream_colour_scoring(spark: SparkSession, data_dir: str, *, seed: int = DEF
     """
     tally = tally_votes(read_table(spark, data_dir, "colour_votes"), seed)
     votes = stream_table(spark, data_dir, "colour_votes")
-    return name_continuously(votes, lambda: fit_namer(tally, "rgb"), Namespace.scratch(spark, "colours"))
+    return name_continuously(votes, lambda: fit_or_abstain(tally, "rgb"), Namespace.scratch(spark, "colours"))
 
 
 def run_stream_colour_scoring(
@@ -60,11 +61,13 @@ def run_stream_colour_scoring(
     location: str | None = None,
     follow: bool = False,
     time_limit: float | None = None,
-) -> None:
+) -> Report:
     """Name the colours in CSV files of votes with a saved model, as the files arrive in a folder."""
+    schedule = Schedule(follow, time_limit)
     name_continuously(
         stream_csv(spark, input_folder, COLOUR_VOTE),
         lambda: PipelineModel.load(model_folder),
         Namespace(spark, namespace, location),
-        Schedule(follow, time_limit),
+        schedule,
     )
+    return schedule.report()

@@ -123,14 +123,15 @@ def run_stream_line_fit(
     time_limit: float | None = DEFAULT_TIME_LIMIT,
 ) -> Report:
     """Fit a line to a folder of messages or, given brokers, a topic, printing every estimate."""
+    schedule = Schedule(follow, time_limit)
     estimate = fit_running_line(
         _messages(spark, source, brokers),
         Namespace(spark, namespace, location),
-        Schedule(follow, time_limit),
+        schedule,
         deduplicate,
         on_estimate=lambda row: print(f"n={row.n} alpha={row.alpha} beta={row.beta}", flush=True),
     )
-    return estimate.first().asDict()
+    return estimate.first().asDict() | schedule.report()
 
 
 def run_stream_line_fit_hourly(
@@ -142,10 +143,12 @@ def run_stream_line_fit_hourly(
     brokers: str | None = None,
     follow: bool = False,
     time_limit: float | None = None,
-) -> None:
+) -> Report:
     """Keep the table hourly_line_fits current from a folder of messages or, given brokers, a topic."""
+    schedule = Schedule(follow, time_limit)
     target = Namespace(spark, namespace, location)
-    fit_hourly_lines(_messages(spark, source, brokers), target, Schedule(follow, time_limit))
+    fit_hourly_lines(_messages(spark, source, brokers), target, schedule)
+    return schedule.report()
 
 
 def _messages(spark: SparkSession, source: str, brokers: str | None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Loading web logs continuously, each line once.
 
-Redeliveries are recognised by comparing a batch with the stored rows of the same files. The stream
-itself keeps no state, which would otherwise grow by one entry per line for ever.
+Redeliveries are recognised by comparing a batch with the stored rows in its files' buckets. The
+stream itself keeps no state, which would otherwise grow by one entry per line for ever.
 """
 
 from collections.abc import Callable
@@ -9,8 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs import Report
 from tallymill.jobs.weblogs.parsing import parse_requests, skip_reason, with_bytes
-from tallymill.jobs.weblogs.upserts import file_id
+from tallymill.jobs.weblogs.upserts import file_bucket
 from tallymill.plans.concurrency import side_by_side
 from tallymill.sources.files import number_lines
 from tallymill.sources.streams import stream_lines, stream_table
@@ -24,16 +25,16 @@ STREAMED_REQUESTS = KeyedSpec(
     TableSpec(
         "streamed_requests",
         "file_name string, line_no bigint, host string, datetime timestamp, path string, "
-        "bytes bigint, file_id bigint",
-        partition_by="file_id",
+        "bytes bigint, file_bucket int",
+        partition_by="file_bucket",
     ),
     key=_POSITION,
 )
 STREAMED_REJECTS = KeyedSpec(
     TableSpec(
         "streamed_requests_rejects",
-        "file_name string, line_no bigint, line string, reason string, file_id bigint",
-        partition_by="file_id",
+        "file_name string, line_no bigint, line string, reason string, file_bucket int",
+        partition_by="file_bucket",
     ),
     key=_POSITION,
 )
@@ -56,13 +57,13 @@ def load_continuously(
         numbered = identify(batch) if identify else batch
         skipped = with_bytes(numbered).where(F.col("bytes").isNull())
         deliveries = {
-            requests: parse_requests(numbered, *_POSITION, file_id()),
-            rejects: skipped.select(*_POSITION, "line", skip_reason().alias("reason"), file_id()),
+            requests: parse_requests(numbered, *_POSITION, file_bucket(requests)),
+            rejects: skipped.select(*_POSITION, "line", skip_reason().alias("reason"), file_bucket(rejects)),
         }
         side_by_side(batch.sparkSession, lambda table: table.merge(deliveries[table]), list(deliveries))
 
     await_stream(for_each_batch(lines, load_batch), namespace, STREAMED_REQUESTS.table.name, schedule)
-    return requests.read().drop("file_id")
+    return requests.read().drop("file_bucket")
 
 
 def stream_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +82,13 @@ def run_stream_log_load(
     location: str | None = None,
     follow: bool = False,
     time_limit: float | None = None,
-) -> None:
+) -> Report:
     """Load log files into the table streamed_requests as they arrive in a folder."""
+    schedule = Schedule(follow, time_limit)
     load_continuously(
         stream_lines(spark, input_folder),
         Namespace(spark, namespace, location),
-        Schedule(follow, time_limit),
+        schedule,
         identify=lambda batch: number_lines(batch, input_folder),
     )
+    return schedule.report()

@@ -2,11 +2,11 @@
 
 import threading
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.plans.lineage import store
 from tallymill.session import session_settings
@@ -25,18 +25,26 @@ LARGE_STATE = {
 # State with a row per hour, or just one, is not worth a file per shuffle partition and batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_POLL_SECONDS = 0.005
+
 _starting = threading.Lock()
 
 
-@dataclass(frozen=True)
+@dataclass
 class Schedule:
     """When a stream ends: once its input is used up, unless it should ``follow`` the input.
 
-    A ``time_limit`` in seconds ends it in any case; the next run goes on from there.
+    After a ``time_limit`` in seconds it ends with the batch that is under way; the next run goes on from
+    there. Afterwards, ``caught_up`` says whether the stream found that no input was left.
     """
 
     follow: bool = False
     time_limit: float | None = None
+    caught_up: bool = field(default=False, init=False)
+
+    def report(self) -> dict[str, bool]:
+        """How the last run ended. Unless it caught up, its results are not final."""
+        return {"caught_up": self.caught_up}
 
 
 UNTIL_CAUGHT_UP = Schedule()
@@ -58,10 +66,26 @@ def await_stream(
         query = writer.start()
     try:
         query.awaitTermination(schedule.time_limit)
+        schedule.caught_up = _await_pause(query)
     finally:
         query.stop()
 
 
+def _await_pause(query: StreamingQuery) -> bool:
+    """Wait until no batch is under way, and tell whether that is because no input is left."""
+
+    def last_batch() -> int | None:
+        # Converting the whole progress report for Python would take until the next batch is under way.
+        progress = query._jsq.lastProgress()
+        return None if progress is None else progress.batchId()
+
+    finished = last_batch()
+    while not query.awaitTermination(_POLL_SECONDS) and not query.status["message"].startswith("Waiting for data"):
+        if last_batch() != finished:
+            return False
+    return True
+
+
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that passes each batch and its number to ``handle``, then frees its scratch space."""
 
@@ -122,9 +146,9 @@ def keep_adding(
         added = subtotals(batch)
         sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in added.schema if f.name not in spec.key]
         both = table.read().unionByName(added.withColumn("last_batch", F.lit(-1)))
-        totals = both.groupBy(*spec.key).agg(*sums, F.max("last_batch").alias("last_batch"))
-        due = totals.where(F.col("last_batch") < batch_no).withColumn("last_batch", F.lit(batch_no).cast("bigint"))
-        table.merge(store(due).frame)
+        is_due = (F.min("last_batch") == -1) & (F.max("last_batch") < batch_no)
+        totals = both.groupBy(*spec.key).agg(*sums, is_due.alias("is_due"))
+        table.merge(totals.where("is_due").withColumn("last_batch", F.lit(batch_no)))
 
     await_stream(for_each_batch(rows, add_batch), namespace, spec.table.name, schedule)
     return table.read().drop("last_batch")

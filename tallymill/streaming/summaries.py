@@ -7,6 +7,7 @@ batch jobs. Tasks aggregate before the shuffle, so a hot key costs one row per t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.jobs import Report
 from tallymill.jobs.comments.averages import score_totals, with_average
 from tallymill.jobs.comments.parsing import parse_comments
 from tallymill.jobs.pageviews.leaders import top_article
@@ -145,10 +146,12 @@ def run_stream_subreddit_average(
     location: str | None = None,
     follow: bool = False,
     time_limit: float | None = None,
-) -> None:
+) -> Report:
     """Keep the table forum_means current as comment files arrive in a folder."""
+    schedule = Schedule(follow, time_limit)
     target = Namespace(spark, namespace, location)
-    keep_forum_means(stream_lines(spark, input_folder), target, Schedule(follow, time_limit))
+    keep_forum_means(stream_lines(spark, input_folder), target, schedule)
+    return schedule.report()
 
 
 def run_stream_hourly_top_page(
@@ -159,10 +162,12 @@ def run_stream_hourly_top_page(
     location: str | None = None,
     follow: bool = False,
     time_limit: float | None = None,
-) -> None:
+) -> Report:
     """Keep the table hourly_leaders current as hourly page-view files arrive in a folder."""
+    schedule = Schedule(follow, time_limit)
     target = Namespace(spark, namespace, location)
-    keep_hourly_leaders(stream_lines(spark, input_folder), target, Schedule(follow, time_limit))
+    keep_hourly_leaders(stream_lines(spark, input_folder), target, schedule)
+    return schedule.report()
 
 
 def run_stream_station_range(
@@ -173,10 +178,12 @@ def run_stream_station_range(
     location: str | None = None,
     follow: bool = False,
     time_limit: float | None = None,
-) -> None:
+) -> Report:
     """Keep the table station_ranges current as CSV files of readings arrive in a folder."""
+    schedule = Schedule(follow, time_limit)
     observations = stream_csv(spark, input_folder, DELIVERED_OBSERVATION)
-    keep_station_ranges(observations, Namespace(spark, namespace, location), Schedule(follow, time_limit))
+    keep_station_ranges(observations, Namespace(spark, namespace, location), schedule)
+    return schedule.report()
 
 
 def run_stream_spend_by_payment_type(
@@ -188,11 +195,13 @@ def run_stream_spend_by_payment_type(
     location: str | None = None,
     follow: bool = False,
     time_limit: float | None = None,
-) -> None:
+) -> Report:
     """Keep the table daily_spend current as CSV files of purchases arrive in a folder."""
+    schedule = Schedule(follow, time_limit)
     keep_daily_spend(
         stream_csv(spark, input_folder, PURCHASE),
         read_csv(spark, methods_folder, PAYMENT_METHOD),
         Namespace(spark, namespace, location),
-        Schedule(follow, time_limit),
+        schedule,
     )
+    return schedule.report()

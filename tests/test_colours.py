@@ -13,6 +13,7 @@ from tallymill.jobs.colours.model import fit_namer, name_colours, tally_votes, v
 from tallymill.jobs.colours.votes import colour_random_split
 from tallymill.operators.colour_spaces import with_hsv, with_lab, with_rgb
 from tallymill.sources.tables import read_table
+from tallymill.streaming.colour_scoring import stream_colour_scoring
 from tests.support import assert_rows, output_lines, rows_of, table_rows, write_csv_file
 
 CUBE = list(itertools.product([0, 3, 11, 128, 254, 255], repeat=3))
@@ -130,3 +131,20 @@ def test_learning_needs_a_usable_vote(spark):
     votes = spark.createDataFrame([(256, 0, 0, "red")], "r int, g int, b int, word string")
     with pytest.raises(ValueError, match="no usable votes"):
         fit_namer(tally_votes(votes, seed=1), "rgb")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [studies.colour_classifier_lab, studies.colour_confusion_matrix, studies.colour_model_export, stream_colour_scoring],
+)
+def test_no_votes_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
+def test_the_exported_model_needs_only_spark_and_its_weights_give_its_answers(spark, folder, tmp_path):
+    words = studies.run_colour_model_export(spark, folder, str(tmp_path / "model"))["words"]
+    model = PipelineModel.load(str(tmp_path / "model"))
+    assert all(type(stage).__module__.startswith("pyspark.") for stage in model.stages)
+    for row in model.transform(spark.createDataFrame(CUBE, "r int, g int, b int")).collect():
+        scores = {w["word"]: w["intercept"] + sum(w[f"weight_{axis}"] * row[f"lab_{axis}"] for axis in "lab") for w in words}
+        assert max(scores, key=scores.get) == row.predicted

@@ -101,6 +101,7 @@ def test_a_saved_model_replaces_the_earlier_one_and_serves_every_command(spark,
     columns = ["station", "obs_date", "prediction"]
     fitted = model.train_and_save(history, saved, seed=2).select(columns).collect()
     assert_rows(PipelineModel.load(saved).transform(history).select(columns), fitted)
+    assert all(type(stage).__module__.startswith("pyspark.") for stage in PipelineModel.load(saved).stages)
     assert model.run_tmax_model_test(spark, saved, folder)["n"] == len(fitted)
 
     today = write_csv_file(tmp_path / "today" / "high.csv", [("hill", "2024-12-31", 49.25, -123.0, 330.0, 12.0)])
@@ -117,3 +118,8 @@ def test_the_baseline_never_forms_the_pairs(spark):
         "'S' AS station", "DATE '2024-01-01' + int(id % 2) AS obs_date", "float(id DIV 2) AS tmax"
     )
     assert_rows(persistence_errors(history), [("202401", n * n, (n * n - 1) / (3 * n), ((n * n - 1) / 6) ** 0.5, -1.0)])
+
+
+@pytest.mark.parametrize("query", [model.tmax_model_train, model.tmax_forecast_tomorrow])
+def test_no_history_gives_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

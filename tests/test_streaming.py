@@ -16,7 +16,7 @@ from tallymill.jobs.colours.model import name_colours
 from tallymill.jobs.colours.studies import run_colour_classifier
 from tallymill.jobs.colours.votes import usable_votes
 from tallymill.session import session_settings
-from tallymill.sources.streams import BATCH_BYTES_SETTING, as_messages, stream_table
+from tallymill.sources.streams import BATCH_BYTES_SETTING, as_messages, stream_table, stream_topic
 from tallymill.sources.tables import read_table
 from tallymill.storage.keyed import KeyedTable
 from tallymill.streaming import colour_scoring, line_fit, log_load, summaries
@@ -74,7 +74,7 @@ def test_the_estimate_is_printed_after_every_batch(spark, namespace, tmp_path, c
     for shard, payloads in enumerate(batches):
         write_table(tmp_path, "xy_messages", [(shard, n, NOON, payload) for n, payload in enumerate(payloads)], shard)
         report = line_fit.run_stream_line_fit(spark, str(tmp_path / "xy_messages.parquet"), namespace.name)
-    assert report == pytest.approx({"n": 4, "alpha": 0.25, "beta": 1.95})
+    assert report == pytest.approx({"n": 4, "alpha": 0.25, "beta": 1.95, "caught_up": True})
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["n=3", "n=4"]
     line_fit.run_stream_line_fit_hourly(spark, str(tmp_path / "xy_messages.parquet"), namespace.name)
     hourly = spark.table(namespace.qualify("hourly_line_fits")).drop("day")
@@ -85,7 +85,7 @@ def test_a_followed_stream_ends_at_its_time_limit(spark, namespace, tmp_path):
     started = time.monotonic()
     report = line_fit.run_stream_line_fit(spark, str(tmp_path), namespace.name, follow=True, time_limit=2)
     assert time.monotonic() - started >= 2
-    assert report == {"n": 0, "alpha": None, "beta": None}
+    assert report == {"n": 0, "alpha": None, "beta": None, "caught_up": True}
     assert spark.streams.active == []
 
 
@@ -100,6 +100,28 @@ def test_a_time_limit_may_strike_in_the_middle_of_a_backlog(spark, small_sample_
     assert_matches_sql(line_fit.fit_running_line(messages, namespace), tmp_path, "stream_line_fit")
 
 
+def test_a_run_that_is_cut_off_finishes_its_batch_and_says_so(spark, namespace, tmp_path):
+    for part in range(3):
+        write_table(tmp_path, "xy_messages", [(part, 0, NOON, b"1 2")], part)
+    run = partial(line_fit.run_stream_line_fit, spark, str(tmp_path / "xy_messages.parquet"), namespace.name)
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        reports = [run(time_limit=0.001), run()]
+    assert [(report["n"], report["caught_up"]) for report in reports] == [(1, False), (3, True)]
+
+
+def test_a_topic_is_read_from_its_start_in_bounded_batches(spark):
+    session = mock.Mock()
+    session.sparkContext.defaultParallelism = 2
+    stream_topic(session, "broker.example:9092", "xy")
+    session.readStream.format.assert_called_once_with("kafka")
+    assert session.readStream.format().options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": "xy",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": 10_000_000,
+    }
+
+
 def test_broker_records_become_messages(spark):
     columns = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
     records = spark.createDataFrame([("xy", 1, 7, NOON, b"1 2")], columns)

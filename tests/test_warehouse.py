@@ -11,9 +11,10 @@ import pytest
 from tallymill.jobs.warehouse.amenities import run_amenities_external_table, run_amenities_load
 from tallymill.jobs.warehouse.checks import control_total, run_warehouse_checks
 from tallymill.jobs.warehouse.customers import spend_profiles
-from tallymill.jobs.warehouse.loading import run_warehouse_load, run_warehouse_teardown
+from tallymill.jobs.warehouse.loading import run_csv_bulk_load, run_warehouse_load, run_warehouse_teardown
 from tallymill.jobs.warehouse.metro import metro_customer_view
 from tallymill.jobs.warehouse.purchases import (
+    august_daily_spend_partitioned,
     run_daily_spend,
     run_purchases_daily_merge,
     run_purchases_enriched,
@@ -21,7 +22,16 @@ from tallymill.jobs.warehouse.purchases import (
 )
 from tallymill.jobs.warehouse.spending import approx_spend_quantiles, mean_by_payment_type, run_spending_reports
 from tallymill.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, output_lines, rows_of, run_sql, write_csv_file, write_lines
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    output_lines,
+    rows_of,
+    run_sql,
+    write_csv_file,
+    write_lines,
+    write_table,
+)
 
 PURCHASES = [
     ("p1", "c1", "m1", "a1", "2021-08-01", "10.00"),
@@ -61,7 +71,7 @@ def test_load_report_and_tear_down(spark, source, namespace, tmp_path):
     accounts = [("amenities", 5, 2, 3), ("customers", 4, 3, 1), ("paymentmethods", 4, 4, 0), ("purchases", 4, 4, 0)]
     assert [tuple(account.values()) for account in report["tables"]] == accounts
     assert_rows(spark.table(namespace.qualify("customers")), CUSTOMERS[:3])
-    rejected = [(*CUSTOMERS[3], "province is longer than 2 characters")]
+    rejected = [(*CUSTOMERS[3], None, "too_long_province")]
     assert_rows(spark.table(namespace.qualify("customers_rejects")), rejected)
     assert_rows(spark.table(namespace.qualify("metro_customers")), [("c1", 1), ("c2", 0), ("c3", 0)])
 
@@ -163,3 +173,40 @@ def test_quantile_estimates_are_real_amounts_of_nearly_the_right_rank(spark, any
         for share, amount in zip((0.5, 0.9, 0.99), quantiles):
             positions = range(bisect_left(days[day], amount) + 1, bisect_right(days[day], amount) + 1)
             assert any(abs(position - share * n) <= 0.002 * n + 1 for position in positions)
+
+
+def test_late_and_undated_purchases_join_those_already_stored(spark, namespace, tmp_path):
+    def purchases(prefix, days):
+        return [(f"{prefix}{number}", 'two\nlines,\t"quoted"', "m", "a", day, Decimal(1)) for number, day in enumerate(days)]
+
+    first = purchases("p", [date(2024, 8, 1)] * 100 + [None] * 5)
+    later = purchases("q", [date(2024, 8, 2), date(2024, 8, 1), None])
+    folders = [write_csv_file(tmp_path / name / "rows.csv", rows) for name, rows in (("first", first), ("later", later))]
+    reports = [run_purchases_partitioned_table(spark, folder, namespace.name) for folder in folders * 2]
+    assert [report["new_files"] for report in reports] == [1, 1, 0, 0]
+    stored = spark.table(namespace.qualify("daily_purchases"))
+    assert_rows(stored.select("purchid", "custid", "pmid", "amenid", "pdate", "amount"), first + later)
+
+
+def test_line_breaks_do_not_change_the_report_from_daily_folders(spark, tmp_path):
+    day, custids = date(2024, 8, 1), ["a\rb", "c\nd", 'e"\r\n', "\\", "#"]
+    write_table(tmp_path, "purchases", [(c, c, "m", "a", day, Decimal(n), day) for n, c in enumerate(custids, 1)])
+    assert_rows(august_daily_spend_partitioned(spark, str(tmp_path)), [(day, Decimal("3.00"))])
+
+
+def test_records_that_do_not_fit_are_set_aside_with_their_text(spark, source, namespace):
+    misfits = {
+        "junk": "field_count",
+        'q1,"c\n1",m,a,2021-08-01,1.00,extra': "field_count",
+        "q2,c,m,a,2021-08-01,123456.00": "bad_amount",
+        'q3,c,m,a,2021-08-01,"1,5"': "bad_amount",
+        "q4,c,m,a,2021-08-01,1.005": "bad_amount",
+    }
+    write_lines(Path(source, "purchases", "more.csv"), [*misfits, "q5,c,m,a,no date,1.500", 'q6,"",,,,'])
+    write_csv_file(Path(source, "customers", "more.csv"), [("c4", "Di", "Flat 1,\n2 High St", None, None, None)])
+    run_warehouse_load(spark, source, namespace.location, namespace=namespace.name)
+    assert_rows(spark.table(namespace.qualify("purchases_rejects")).select("line", "reason"), misfits.items())
+    loaded = spark.table(namespace.qualify("purchases")).where("purchid > 'q'").select("custid", "pdate", "amount")
+    assert_rows(loaded, [("c", None, Decimal("1.50")), (None, None, None)])
+    assert_rows(spark.table(namespace.qualify("customers")).select("street").dropna(), [("Flat 1,\n2 High St",)])
+    assert run_csv_bulk_load(spark, f"{source}/purchases", "purchases", namespace.name) == {"loaded": 6, "rejected": 5}

@@ -8,16 +8,34 @@ from unittest import mock
 import pytest
 
 from tallymill.jobs.weblogs.delivery import run_log_batched_load
-from tallymill.jobs.weblogs.loading import log_load, run_log_load, run_log_table_correlation, run_log_total_bytes
+from tallymill.jobs.weblogs.loading import (
+    log_load,
+    run_log_host_lookup,
+    run_log_load,
+    run_log_table_correlation,
+    run_log_total_bytes,
+)
 from tallymill.jobs.weblogs.rebalancing import log_file_rebalance, run_log_file_rebalance
 from tallymill.jobs.weblogs.traffic import approx_daily_hosts, run_log_correlation
-from tallymill.jobs.weblogs.upserts import run_log_table_upsert
+from tallymill.jobs.weblogs.upserts import log_table_upsert, run_log_table_upsert
 from tallymill.session import session_settings
-from tallymill.sinks.batched import FolderStore, deliver_in_batches, deliver_to_folder, open_folder_store
+from tallymill.sinks.batched import FolderStore, deliver_in_batches, deliver_to_folder
 from tallymill.sources.files import number_lines, read_lines
-from tallymill.storage.catalog import Table
+from tallymill.storage import catalog
+from tallymill.storage.catalog import DEFAULT_BUCKETS, Table
 from tests.keyed_store import register_keyed_store
-from tests.support import Stopped, assert_rows, output_lines, rows_of, sql_rows, table_rows, then_stop, write_lines
+from tests.support import (
+    Stopped,
+    assert_rows,
+    data_files,
+    output_lines,
+    rows_of,
+    sql_rows,
+    table_rows,
+    then_stop,
+    write_lines,
+    write_table,
+)
 
 TRAFFIC = [("a", 100), ("a", 200), ("b", 50), ("c", 80), ("c", 80), ("c", 80)]
 CORRELATION = {"n": 3, "r": 0.7279034580, "r2": 0.5298434442}
@@ -49,8 +67,9 @@ def test_loads_append_and_reports_read_the_table_by_name(spark, folder, namespac
     assert spark.table(namespace.qualify("logs")).select("id").distinct().count() == 7
 
 
-def test_a_load_that_stops_after_writing_doubles_nothing(spark, folder, namespace):
-    with mock.patch.object(Table, "replace_partitions", then_stop(Table.replace_partitions)), pytest.raises(Stopped):
+@pytest.mark.parametrize(("owner", "step"), [(Table, "write_beside"), (catalog, "move")])
+def test_a_load_that_stops_halfway_loses_and_doubles_nothing(spark, folder, namespace, owner, step):
+    with mock.patch.object(owner, step, then_stop(getattr(owner, step))), pytest.raises(Stopped):
         run_log_load(spark, folder, namespace.name, "logs")
     run_log_load(spark, folder, namespace.name, "logs")
     assert run_log_total_bytes(spark, namespace.name, "logs") == {"n_requests": 6, "total_bytes": 590}
@@ -87,25 +106,23 @@ def test_a_file_that_is_delivered_again_overwrites_its_rows(spark, namespace, tm
     for delivery in (first, grown, grown):
         run_log_table_upsert(spark, delivery, namespace.name, "logs")
     expected = [("a", f"x.log:{line_no}", datetime(1995, 8, 1, 0, 0, 1), "/p", 1) for line_no in (2, 3)]
-    assert_rows(spark.table(namespace.qualify("logs")).drop("file_id"), expected)
+    assert_rows(spark.table(namespace.qualify("logs")).drop("file_bucket"), expected)
 
 
 def test_delivering_a_folder_again_doubles_nothing(spark, folder, tmp_path):
-    for batch_size, partitions in ((1, "3"), (100, "5")):
+    for batch_size, partitions, n_new in ((1, "3", 6), (100, "5", 0)):
         with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
             receipt = run_log_batched_load(spark, folder, str(tmp_path / "the store"), batch_size=batch_size)
-        assert receipt["n_records"] == 6 and receipt["largest_batch"] <= batch_size
+        assert receipt["n_records"] == n_new and receipt["largest_batch"] <= batch_size
         held = spark.read.parquet(str(tmp_path / "the store"))
         assert_rows(held.select("host", "bytes"), TRAFFIC)
         assert held.select("id").distinct().count() == 6
 
 
 def test_batches_stay_small_and_a_lost_acknowledgement_doubles_nothing(spark, tmp_path):
-    inner = open_folder_store(spark, str(tmp_path))
+    inner = FolderStore(str(tmp_path))
 
     class ForgetfulStore:
-        n_shards = inner.n_shards
-
         @contextmanager
         def connect(self, shard, schema):
             tried = set()
@@ -121,16 +138,40 @@ def test_batches_stay_small_and_a_lost_acknowledgement_doubles_nothing(spark, tm
 
                 yield send_and_time_out_once
 
-    receipt = deliver_in_batches(spark.range(2_345), ForgetfulStore(), "id")
+    receipt = deliver_in_batches(spark.range(2_345), ForgetfulStore())
     assert (receipt.n_records, receipt.largest_batch) == (2_345, 100)
     assert_rows(spark.read.parquet(str(tmp_path)), [(number,) for number in range(2_345)])
 
 
-def test_storage_that_only_spark_reaches_gets_one_file_per_batch(spark, tmp_path):
-    with mock.patch.object(FolderStore, "locate", side_effect=OSError):
-        for _ in range(2):
-            assert deliver_to_folder(spark.range(250, numPartitions=1), str(tmp_path), "id") == (250, 3, 100)
-    assert spark.read.parquet(str(tmp_path)).count() == 250
+def test_a_store_that_only_spark_could_reach_is_refused(spark, tmp_path):
+    with mock.patch.object(FolderStore, "locate", side_effect=OSError), pytest.raises(ValueError, match="PyArrow"):
+        deliver_to_folder(spark.range(250), str(tmp_path), "id")
+
+
+def test_later_deliveries_add_to_the_store_and_a_partial_one_is_completed(spark, tmp_path):
+    first, others = [request("a", size) for size in range(50)], [request("b", size) for size in range(3)]
+    held = []
+    for number, lines in enumerate([first[:20], first, others, first]):
+        run_log_batched_load(spark, write_lines(tmp_path / str(number) / "access.log", lines), str(tmp_path / "store"))
+        held.append(spark.read.parquet(str(tmp_path / "store")).count())
+    assert held == [20, 50, 53, 53]
+
+
+def test_thousands_of_files_make_few_partitions(spark, tmp_path):
+    write_table(tmp_path, "log_lines", [(f"{number}.log", 1, request("a", 1)) for number in range(5_000)])
+    table = log_table_upsert(spark, str(tmp_path))
+    assert table.count() == 5_000 and len({path.split("/")[-2] for path in table.inputFiles()}) == DEFAULT_BUCKETS
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_hosts(spark, folder, namespace, tmp_path):
+    for delivery in (folder, write_lines(tmp_path / "later" / "x.log", [request(host, 1) for host in "abcdefgh"])):
+        run_log_load(spark, delivery, namespace.name, "logs")
+    ((bucket,),) = rows_of(spark.table(namespace.qualify("logs")).where("host = 'a'").select("host_bucket").distinct())
+    for path in data_files(f"{namespace.location}/logs"):
+        if path.parent.name != f"host_bucket={bucket}":
+            path.write_text("This is no Parquet file, so opening it would fail.")
+    run_log_host_lookup(spark, namespace.name, "logs", str(tmp_path / "out"), ["a", "a"])
+    assert sorted(line.split(",")[-1] for line in output_lines(tmp_path / "out") if line[0] == "a") == ["1", "100", "200"]
 
 
 def test_rebalanced_files_are_even_and_keep_every_line(spark, any_dir):
