@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs import Report
 from tallymill.jobs.links.parsing import distinct_links, links_as_listed, parse_adjacency, read_adjacency
 from tallymill.operators.copies import union_all
-from tallymill.operators.graph import Carried, Graph, distances_from_many, find_path, search_outwards
+from tallymill.operators.graph import Carried, Graph, distances_from, distances_from_many, find_path, search_outwards
 from tallymill.operators.joins import join_lookup
 from tallymill.plans.lineage import store
 from tallymill.sinks.files import write_csv, write_text
@@ -52,6 +52,40 @@ def snapshot_search(graph: Graph, origin: int, destination: int, folder: str, ma
     return union_all(snapshots)
 
 
+def titled_path(adjacency: DataFrame, source: str | None, destination: str | None, max_links: int) -> DataFrame:
+    """A shortest path from any page with one title to any with another: ``step``, ``node`` and ``title``.
+
+    A page bears the titles of all its lines and is shown with the smallest. Of equally near ends, the
+    smallest id is taken. ``adjacency`` is read several times, so pass stored lines.
+    """
+    starts, ends = (
+        adjacency.where(F.col("title") == title).select(F.col("page").alias("node")) for title in (source, destination)
+    )
+    path = store(find_path(Graph(links_as_listed(adjacency)), starts, ends, max_links))
+    titles = join_lookup(adjacency.select(F.col("page").alias("node"), "title"), path, ["node"])
+    return union_all([path.frame, titles]).groupBy("step", "node").agg(F.min("title").alias("title")).orderBy("step")
+
+
+def shortest_path_titles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str | None = None,
+    destination: str | None = None,
+    max_links: int = MAX_LINKS,
+) -> DataFrame:
+    """Trace a shortest chain of links between two pages named by title, with the title of each page on it.
+
+    The titles default to those of the pages 92 and 19. An unknown title gives no rows.
+    ``run_shortest_path_titles`` writes the path and says why there is none.
+    """
+    ids = {"source": DEFAULT_ORIGIN, "destination": DEFAULT_DESTINATION}
+    labels = {end: F.min(F.when(F.col("page") == page, F.col("title"))) for end, page in ids.items()}
+    adjacency = store(read_adjacency(spark, data_dir, "title"), **labels)
+    titles = [label if given is None else given for given, label in zip((source, destination), adjacency.measures.values())]
+    return titled_path(adjacency.frame, *titles, max_links)
+
+
 def shortest_path(
     spark: SparkSession,
     data_dir: str,
@@ -90,8 +124,10 @@ def hop_distances(spark: SparkSession, data_dir: str, *, origin: int = DEFAULT_O
 
     ``n_predecessors`` counts the pages one link nearer that link to the ``node``.
     """
-    reached = search_outwards(_table_graph(spark, data_dir), origin, {"n_predecessors": Carried(0, F.count("*"))})
-    return reached.select("node", "distance", "n_predecessors")
+    graph = _table_graph(spark, data_dir)
+    reached = distances_from(graph, origin)
+    offers = graph.follow(reached).groupBy(F.col("dst").alias("node"), (F.col("distance") + 1).alias("distance"))
+    return reached.frame.join(offers.agg(F.count("*").alias("n_predecessors")), ["node", "distance"], "left").fillna(0)
 
 
 def shortest_path_counts(
@@ -139,5 +175,24 @@ def run_shortest_path(
     return {"found": bool(pages), "path": pages}
 
 
+def run_shortest_path_titles(
+    spark: SparkSession,
+    data_dir: str,
+    output_folder: str,
+    source: str,
+    destination: str,
+    *,
+    max_links: int = MAX_LINKS,
+) -> Report:
+    """Write a shortest path between two titles of the table link_lines, a page and its title per line."""
+    ends = {"source": source, "destination": destination}
+    n_lines = {end: F.count_if(F.col("title") == title) for end, title in ends.items()}
+    adjacency = store(read_adjacency(spark, data_dir, "title"), **n_lines)
+    path = store(titled_path(adjacency.frame, source, destination, max_links))
+    write_text(path.frame.orderBy("step").drop("step"), output_folder)
+    unknown = [title for end, title in ends.items() if not adjacency.measures[end]]
+    return {"found": path.n_rows > 0, "unknown_titles": unknown}
+
+
 def _table_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(distinct_links(read_adjacency(spark, data_dir)))

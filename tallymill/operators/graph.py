@@ -6,6 +6,7 @@ executor costs at most the current step.
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import cached_property
 from itertools import count
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.copies import union_all
-from tallymill.operators.joins import join_lookup, row_salt
+from tallymill.operators.joins import join_lookup, row_salt, salted_join
 from tallymill.plans.lineage import Stored, combine, store
 from tallymill.session import shuffle_partitions
 from tallymill.storage.catalog import Namespace
@@ -24,12 +25,12 @@ _MOST_LINKS_PER_BUCKET = 20_000_000
 _MOST_BUCKETS = 100_000
 _SLICES_PER_BUCKET = 4
 
-# A search is in its tail once the visited nodes outnumber the newest level this many times,
-# unless the links in turn outnumber them by as much.
-_TAIL_RATIO = 100
+# An unlimited search looks this often for shortcuts, and can always afford this many, however small the graph.
+_STEPS_BETWEEN_SHORTCUTS = 12
+_AFFORDABLE_SHORTCUTS = 2_000_000
 
-# Visited levels are merged at this number, so that a deep search does not open ever more files.
-_MOST_VISITED_PARTS = 12
+# What a node with a path takes in a join's hash table, apart from the path's ids.
+_BYTES_PER_PATH = 96
 
 _SEARCHES_PER_PASS = 63
 _STEPS_PER_ORDER = 4
@@ -48,11 +49,26 @@ class Graph:
         turned = self.links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         return Graph(self._stored.narrowed(turned))
 
+    def with_lengths(self) -> "Graph":
+        """The graph with a ``length`` of 1 on every link."""
+        return Graph(self._stored.narrowed(self.links.withColumn("length", F.lit(1))))
+
     def without_links_into(self, nodes: Stored) -> "Graph":
         """The graph without the links that lead to one of these ``node``s."""
         targets = nodes.narrowed(nodes.frame.select(F.col("node").alias("dst")))
         return Graph(join_lookup(self.links, targets, ["dst"], "left_anti"))
 
+    def with_shortcuts(self, most_pairs: int) -> "Graph | None":
+        """For links with a ``length``: those, and any two in a row as one. None if that makes too many pairs."""
+        ends = self.links.selectExpr("stack(2, src, 1D, 0D, dst, 0D, 1D) AS (node, leaving, arriving)")
+        through = ends.groupBy("node").agg((F.sum("leaving") * F.sum("arriving")).alias("n"))
+        if (through.agg(F.sum("n")).first()[0] or 0) > most_pairs:
+            return None
+        firsts = self.links.selectExpr("src", "dst AS middle", "length AS first_length")
+        pairs = salted_join(firsts, self.links.withColumnRenamed("src", "middle"), ["middle"])
+        both = self.links.unionByName(pairs.selectExpr("src", "dst", "first_length + length AS length"))
+        return Graph(both.where("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length")))
+
     def single_node(self, node: int) -> DataFrame:
         """One row with this ``node``, to start a search from."""
         return self.links.sparkSession.range(1, numPartitions=1).select(F.lit(node).cast("bigint").alias("node"))
@@ -82,7 +98,7 @@ class Graph:
         wide_nodes = store(self.links.groupBy("src").agg(n_slices).where(F.col("n_slices") > 1))
 
         own_slice = F.pmod(row_salt(self.links), F.coalesce("n_slices", F.lit(1))).alias("slice")
-        sliced = join_lookup(self.links, wide_nodes, ["src"], "left").select("src", own_slice, "dst")
+        sliced = join_lookup(self.links, wide_nodes, ["src"], "left").select(*self.links.columns, own_slice)
         name = Namespace.scratch(spark, "graph").qualify("links")
         writer = sliced.repartition(n_buckets, "src", "slice").write.format("parquet")
         writer.bucketBy(n_buckets, "src", "slice").sortBy("src", "slice").saveAsTable(name)
@@ -100,9 +116,7 @@ class Carried(NamedTuple):
     combine: Column
 
 
-def search_outwards(
-    graph: Graph, origin: int, carried: Mapping[str, Carried], max_distance: int | None = None
-) -> DataFrame:
+def search_outwards(graph: Graph, origin: int, carried: Mapping[str, Carried], max_distance: int) -> DataFrame:
     """Breadth-first search: every ``node`` within reach with its ``distance`` and the ``carried`` values.
 
     Only the newest level is expanded, and arrivals are combined before the shuffle, so a node with
@@ -111,25 +125,51 @@ def search_outwards(
     start = {name: F.lit(value.at_origin).cast("bigint") for name, value in carried.items()}
     combined = [value.combine.alias(name) for name, value in carried.items()]
     frontier = store(graph.single_node(origin).withColumns({**start, "distance": F.lit(0)}))
-    levels, still_linked_to = [frontier], [frontier]
-    while frontier.n_rows and (max_distance is None or len(levels) <= max_distance):
-        visited = combine(still_linked_to)
+    levels = [frontier]
+    while frontier.n_rows and len(levels) <= max_distance:
         reached = graph.follow(frontier).groupBy(F.col("dst").alias("node")).agg(*combined)
-        frontier = store(reached.join(visited.frame, "node", "left_anti").withColumn("distance", F.lit(len(levels))))
-        mostly_done = visited.n_rows > max(frontier.n_rows * _TAIL_RATIO, graph.n_links / _TAIL_RATIO)
-        if max_distance is None and frontier.n_rows and mostly_done:
-            # A long, thin tail may follow. Without the links into visited nodes, its steps are tiny.
-            graph, still_linked_to = graph.without_links_into(visited), []
-        elif len(still_linked_to) >= _MOST_VISITED_PARTS:
-            still_linked_to = [store(visited.frame.hint("rebalance"))]
+        new = reached.join(combine(levels).frame, "node", "left_anti")
+        frontier = store(new.withColumn("distance", F.lit(len(levels))))
         levels.append(frontier)
-        still_linked_to.append(frontier)
     return combine(levels).frame
 
 
-def find_path(graph: Graph, source: int, destination: int, max_links: int) -> DataFrame:
+def distances_from(graph: Graph, origin: int) -> Stored:
+    """Every ``node`` that can be reached, however far away, with its ``distance``.
+
+    The search starts with one level per step. If it goes deep, it drops the links into visited nodes and,
+    as long as the rest is small beside the whole graph, joins that to itself. Each such join doubles the
+    ``stride``, the levels that one step covers, so a long thin tail takes few steps.
+    """
+    frontier = store(graph.single_node(origin).withColumn("distance", F.lit(0)))
+    reached, still_linked_to = [frontier], [frontier]
+    ahead, stride, depth, next_look = graph.with_lengths(), 1, 0, _STEPS_BETWEEN_SHORTCUTS
+    for step in count(1):
+        nearest = (depth + F.min("length")).alias("distance")
+        new = ahead.follow(frontier).groupBy(F.col("dst").alias("node")).agg(nearest)
+        if still_linked_to:
+            new = new.join(combine(still_linked_to).frame, "node", "left_anti")
+        depth += stride
+        outermost = F.col("distance") == depth
+        found = store(new, n_outermost=F.count_if(outermost))
+        reached.append(found)
+        still_linked_to.append(found)
+        if not found.measures["n_outermost"]:
+            return combine(reached)
+        frontier = found.narrowed(found.frame.where(outermost))
+        if step == next_look:
+            ahead, still_linked_to = ahead.without_links_into(combine(still_linked_to)), []
+            if longer := ahead.with_shortcuts(max(graph.n_links, _AFFORDABLE_SHORTCUTS)):
+                ahead, stride, next_look = longer, 2 * stride, step + 1
+            else:
+                next_look = step + _STEPS_BETWEEN_SHORTCUTS
+
+
+def find_path(graph: Graph, source: int | DataFrame, destination: int | DataFrame, max_links: int) -> DataFrame:
     """``step`` and ``node`` of a shortest path; no rows if it would need more than ``max_links``.
 
+    Either end may be a frame of several ``node``s, of which any will do.
+
     The search grows from both ends until they meet, which takes half the steps and visits a
     fraction of the nodes. Paths are spelled backwards from the destination, and each node keeps
     the smallest ``head`` (before it) and ``tail`` (from it on). The smallest whole path thus takes
@@ -140,17 +180,18 @@ def find_path(graph: Graph, source: int, destination: int, max_links: int) -> Da
     best = [
         F.min(F.when(F.isnotnull(half), F.struct(F.size(half), half)))[half].alias(half) for half in ("head", "tail")
     ]
-    at_source = graph.single_node(source).withColumn("tail", F.array("node"))
-    at_destination = graph.single_node(destination).withColumn("head", F.array().cast("array<bigint>"))
-    offers = [at_source, at_destination]
+    starts, ends = (end if isinstance(end, DataFrame) else graph.single_node(end) for end in (source, destination))
+    offers = [starts.withColumn("tail", F.array("node")), ends.withColumn("head", F.array().cast("array<bigint>"))]
     for links_per_end in count():
         new_tail, new_head = F.array_size("tail") == links_per_end + 1, F.array_size("head") == links_per_end
-        stuck = F.least(F.count_if(new_tail), F.count_if(new_head)) == 0
-        known = store(union_all(offers).groupBy("node").agg(*best), met=F.count(path) > 0, stuck=stuck)
-        if known.measures["met"] or known.measures["stuck"] or 2 * links_per_end >= max_links:
+        merged = union_all(offers).groupBy("node").agg(*best)
+        known = store(merged, n_met=F.count(path), n_tails=F.count_if(new_tail), n_heads=F.count_if(new_head))
+        n_met, n_tails, n_heads = known.measures.values()
+        if n_met or not n_tails or not n_heads or 2 * links_per_end >= max_links:
             break
-        tails = known.narrowed(known.frame.where(new_tail).drop("head"))
-        heads = known.narrowed(known.frame.where(new_head).drop("tail"))
+        bytes_per_node = _BYTES_PER_PATH + 8 * links_per_end
+        tails = replace(known, frame=known.frame.where(new_tail).drop("head"), n_bytes=n_tails * bytes_per_node)
+        heads = replace(known, frame=known.frame.where(new_head).drop("tail"), n_bytes=n_heads * bytes_per_node)
         offers = [
             known.frame,
             graph.follow(tails).selectExpr("dst AS node", "concat(array(dst), tail) AS tail"),
@@ -194,12 +235,14 @@ def connected_components(links: DataFrame) -> Stored:
     """
     *merges, labels = _contract(links)
     for earlier in reversed(merges):
-        labels = store(_relabelled(earlier.frame, labels, "label"))
+        later, labels = labels, store(_relabelled(earlier.frame, labels, "label"))
+        combine([earlier, later]).release()
     return labels
 
 
 def _contract(links: DataFrame) -> Iterator[Stored]:
     """Step by step, the ``label`` that each ``node`` merges into, until no link is left."""
+    remaining = None
     for step in count():
         # An order is kept for a few steps, in which its first nodes swallow ever larger regions.
         place = {name: F.xxhash64(F.lit(step // _STEPS_PER_ORDER), name) for name in ("node", "neighbour")}
@@ -208,7 +251,9 @@ def _contract(links: DataFrame) -> Iterator[Stored]:
         label = F.when(place["neighbour"] < place["node"], F.col("neighbour")).otherwise(F.col("node"))
         merge = store(first.select("node", label.alias("label")))
         yield merge
-        remaining = store(_undirected(_relabelled(links, merge, "src", "dst")))
+        earlier, remaining = remaining, store(_undirected(_relabelled(links, merge, "src", "dst")))
+        if earlier:
+            earlier.release()
         if not remaining.n_rows:
             return
         links = remaining.frame
@@ -239,7 +284,7 @@ def rank_nodes(graph: Graph, nodes: DataFrame, iterations: int, damping: float)
     n = max(known.n_rows, 1)
     scores = known.narrowed(known.frame.withColumn("score", F.lit(1 / n)))
     stranded = known.measures["n_dead_ends"] / n
-    for _ in range(iterations):
+    for iteration in range(iterations):
         share = (F.col("score") / F.col("out_degree")).alias("share")
         senders = scores.narrowed(scores.frame.where(F.col("out_degree") > 0).select("node", share))
         received = graph.follow(senders).select(F.col("dst").alias("node"), "share")
@@ -251,4 +296,6 @@ def rank_nodes(graph: Graph, nodes: DataFrame, iterations: int, damping: float)
             stranded=F.sum(F.when(F.col("out_degree") == 0, F.col("score"))),
         )
         stranded = scores.measures["stranded"] or 0.0
+        if iteration:
+            senders.release()
     return scores.frame.select("node", "score")

@@ -6,19 +6,20 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.jobs.links.paths import run_shortest_path, snapshot_search
+from tallymill.jobs.links.paths import run_shortest_path, run_shortest_path_titles, snapshot_search
 from tallymill.jobs.links.structure import run_link_edges
 from tallymill.operators import graph as algorithms
 from tallymill.operators.graph import (
     Carried,
     Graph,
     connected_components,
+    distances_from,
     distances_from_many,
     find_path,
     search_outwards,
 )
 from tallymill.plans.lineage import store
-from tests.support import assert_rows, data_files, final_plan, output_lines, rows_of, write_lines
+from tests.support import assert_rows, data_files, final_plan, output_lines, rows_of, write_lines, write_table
 
 DIAMOND_WITH_TAIL = ["10: 30 20 10", "20: 40", "30: 40 10", "40:\t50 ", "50:", "60: 10", "no links here"]
 
@@ -85,15 +86,33 @@ def test_the_path_is_the_smallest_of_all_shortest_ones_read_backwards(spark, n_l
 def test_a_search_follows_a_thin_tail_after_a_wide_level(spark):
     fan = [(0, leaf) for leaf in range(1, 501)]
     tail = [(500 + step, target) for step in range(4) for target in (501 + step, 499 + step, 0, 7)]
-    reached = search_outwards(Graph(links(spark, fan + tail)), 0, {"n": Carried(0, F.count("*"))})
-    expected = [(0, 0, 0), *((node, 1, max(node - 499, 1)) for node in range(1, 505))]
-    assert_rows(reached, expected)
+    expected = [(0, 0), *((node, max(node - 499, 1)) for node in range(1, 505))]
+    assert_rows(distances_from(Graph(links(spark, fan + tail)), 0).frame, expected)
 
 
-def test_a_deep_search_remembers_where_it_started(spark):
-    ring = Graph(links(spark, ((node, (node + 1) % 16) for node in range(16))))
-    reached = search_outwards(ring, 0, {"n_paths": Carried(1, F.sum("n_paths"))})
-    assert_rows(reached, [(node, 1, node) for node in range(16)])
+def test_a_search_remembers_where_it_started(spark):
+    ring = Graph(links(spark, ((node, (node + 1) % 4) for node in range(4))))
+    reached = search_outwards(ring, 0, {"n_paths": Carried(1, F.sum("n_paths"))}, max_distance=6)
+    assert_rows(reached, [(node, 1, node) for node in range(4)])
+
+
+def test_a_long_chain_is_exact_with_far_fewer_steps_than_levels(spark):
+    chain = [pair for node in range(300) for pair in ((node, node + 1), (node + 1, node), (node, 0))]
+    with mock.patch.object(algorithms, "store", wraps=store) as stores:
+        reached = distances_from(Graph(links(spark, [*chain, (100, 110), (999, 200)])), 0).frame
+    assert_rows(reached, [(node, min(node, 101 + abs(node - 110))) for node in range(301)])
+    assert stores.call_count < 50
+
+
+def test_a_path_between_titles_is_written_or_its_absence_explained(spark, tmp_path):
+    write_table(tmp_path, "link_lines", [("1: 2", "From"), ("5: 3", "From"), ("2: 3", None), ("3: 4", None), ("4:", "To")])
+
+    def search(*titles):
+        return run_shortest_path_titles(spark, str(tmp_path), str(tmp_path / "out"), *titles)
+
+    assert search("To", "Nowhere") == {"found": False, "unknown_titles": ["Nowhere"]}
+    assert search("From", "To") == {"found": True, "unknown_titles": []}
+    assert output_lines(tmp_path / "out") == ["5\tFrom", "3\t", "4\tTo"]
 
 
 def test_more_searches_than_fit_one_pass(spark):
