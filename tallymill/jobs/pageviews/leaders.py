@@ -63,11 +63,11 @@ def rising_articles(records: DataFrame, k: int) -> DataFrame:
         .where(F.col("hour_no").isNotNull())
         .withColumn("previous_views", F.coalesce(F.max("views").over(hour_before), F.lit(0)))
         .withColumn("gain", F.col("views") - F.col("previous_views"))
-        .where(F.col("gain") > 0)
     )
-    ranked = top_k_per_group(gains, ["hour_no"], [F.desc("gain"), F.asc("title")], k)
-    comparable = with_column_once(articles.select("hour").distinct(), "hour_no", hour_no + 1)
-    return ranked.join(comparable, "hour_no", "left_semi").select(
+    # Losses are ranked too, so that the few leaders also tell which hours had any article.
+    ranked = store(top_k_per_group(gains, ["hour_no"], [F.desc("gain"), F.asc("title")], k)).frame
+    comparable = ranked.select((F.col("hour_no") + 1).alias("hour_no"))
+    return ranked.where(F.col("gain") > 0).join(comparable, "hour_no", "left_semi").select(
         "hour", "rank", "title", "views", "previous_views", "gain"
     )
 
