@@ -3,12 +3,13 @@
 Exact copies are merged first. Texts that agree in an entry of their sketches share a bucket, and no
 bucket is capped or expanded into all its pairs. Instead each member is aligned with the bucket's most
 typical text, which settles a family of copies of any size with one comparison per member. Where that
-leaves a bucket divided, its members are paired through their rarest shingles, which loses no similar
-pair and is not misled by passages that very many texts have.
+leaves a bucket divided, its members are regrouped by their rarest shingles, which loses no similar
+pair and is not misled by passages that very many texts have, and those groups are settled in turn.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,15 @@ from tallymill.llm.order_minhash import allowed_edits, are_similar, labelled, sh
 from tallymill.llm.texts import odd_multipliers
 from tallymill.operators.graph import connected_components
 from tallymill.operators.joins import join_lookup, salted_join
+from tallymill.operators.ranking import top_k_per_group
 from tallymill.plans.barriers import with_column_once
 from tallymill.plans.lineage import Stored, combine, store, working_space
 from tallymill.session import shuffle_partitions
 
+# How many texts of a group look for partners in the first pass, and by what factor that grows from pass to pass.
+_FIRST_SEEKERS = 4
+_MORE_SEEKERS = 8
+
 
 @dataclass(frozen=True)
 class NearCopyRule:
@@ -72,12 +78,15 @@ def _classes(keyed: DataFrame, key: str, rule: NearCopyRule) -> DataFrame:
     bound_arrow_batches(keyed.sparkSession)
     texts = keyed.select(F.col(key).alias("key"), "doc_id", F.make_valid_utf8("text").alias("text"))
     sketched = store(_sketches(texts, rule)).frame
-    distinct = store(sketched.groupBy("digest").agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"))).frame
-    components = connected_components(_links(distinct, texts.drop("doc_id"), rule).frame)
-
-    nodes = join_lookup(distinct.select("digest", F.col("key").alias("node")), components, ["node"], "left")
-    labels = store(nodes.select("digest", F.coalesce("label", "node").alias("label")))
-    members = store(join_lookup(sketched.drop("sketch"), labels, ["digest"]).drop("digest")).frame
+    first_copy = [F.min("key").alias("key"), F.first("sketch").alias("sketch")]
+    distinct = store(sketched.groupBy("digest").agg(*first_copy, F.count("*").alias("n_copies"))).frame
+    links = combine(list(_links(distinct, texts.drop("doc_id"), rule)))
+    components = connected_components(links.frame.select("src", "dst"))
+
+    copied = distinct.where("n_copies > 1").select("digest", F.col("key").alias("node"))
+    nodes = join_lookup(sketched.drop("sketch"), copied, ["digest"], "left").withColumn("node", F.coalesce("node", "key"))
+    in_components = join_lookup(nodes, components, ["node"], "left")
+    members = store(in_components.select("key", "doc_id", F.coalesce("label", "node").alias("label"))).frame
     classes = members.groupBy("label").agg(
         F.min("key").alias("first_key"), F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
     )
@@ -107,7 +116,7 @@ def _sketches(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
     return texts.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(sketch_batches, schema)
 
 
-def _links(sketched: DataFrame, texts: DataFrame, rule: NearCopyRule) -> Stored:
+def _links(sketched: DataFrame, texts: DataFrame, rule: NearCopyRule) -> Iterator[Stored]:
     """Enough pairs of near copies, from ``src`` to ``dst``, to connect all near copies that share a bucket."""
     entries = sketched.select("key", F.explode("sketch").alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
@@ -120,25 +129,23 @@ def _links(sketched: DataFrame, texts: DataFrame, rule: NearCopyRule) -> Stored:
     with_pivots = join_lookup(members.frame.drop("company"), pivots.select("bucket", "pivot.*"), ["bucket"])
     spokes = store(with_pivots.withColumnRenamed("key", "src").where("src != dst")).frame
     to_pivots = store(_confirmed(spokes.drop("bucket"), candidates, rule))
+    yield to_pivots
 
     # Texts that are linked to the same pivot are connected already, and count as one family.
     families = to_pivots.frame.groupBy("src").agg(F.max(F.struct("company", "dst"))["dst"].alias("family"))
     known = join_lookup(spokes, families, ["src"], "left")
     others = store(known.select("bucket", F.col("src").alias("key"), F.coalesce("family", "src").alias("family"))).frame
     divided = store(others.groupBy("bucket").agg((F.min("family") != F.max("family")).alias("mixed")).where("mixed"))
-    if not divided.n_rows:
-        return to_pivots.narrowed(to_pivots.frame.drop("company"))
-    unsettled = join_lookup(others, divided, ["bucket"], "left_semi").select("key", "family").distinct()
-    pairs = _pairs_by_rare_shingles(join_lookup(candidates, unsettled, ["key"]), rule)
-    return combine([store(_confirmed(pairs, candidates, rule)), to_pivots])
+    if divided.n_rows:
+        unsettled = join_lookup(others, divided, ["bucket"], "left_semi").select("key", "family").distinct()
+        yield from _settle(_rarest_shingles(join_lookup(candidates, unsettled, ["key"]), rule), candidates, rule)
 
 
-def _pairs_by_rare_shingles(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
-    """Pairs of texts from different ``family``s that include all such pairs of near copies.
+def _rarest_shingles(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """Groups of texts, each known by a ``shingle``, such that any two near copies are together in one.
 
     Near copies lack only so many of each other's labelled shingles, so with one more than that of its
-    rarest, each text is sure to meet the other (Chaudhuri, Ganti and Kaushik, 2006). Of the texts that meet
-    at a shingle, only those outside the largest family look for partners.
+    rarest, each text is sure to meet the other (Chaudhuri, Ganti and Kaushik, 2006).
     """
 
     def explode_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,18 +159,48 @@ def _pairs_by_rare_shingles(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
 
     spread = texts.repartition(shuffle_partitions(texts.sparkSession), "key")
     shingles = store(spread.mapInArrow(explode_shingles, "key bigint, family bigint, n_needed bigint, shingle bigint"))
-    shared = shingles.frame.groupBy("shingle").count().where("count > 1")
+    shared = store(shingles.frame.groupBy("shingle").count().where("count > 1")).frame
     # Leaving out the commonest shingles is the same as keeping the rarest, and those of a single text need no row.
-    commonness = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "shingle"))
-    ranked = join_lookup(shingles.frame, shared, ["shingle"]).withColumn("commonness", commonness)
-    rarest = store(ranked.where("commonness >= n_needed").select("shingle", "key", "family")).frame
-
-    sizes = rarest.groupBy("shingle", "family").count().groupBy("shingle")
-    contested = sizes.agg(F.max(F.struct("count", "family"))["family"].alias("largest"), F.count("*").alias("n"))
-    meeting = store(join_lookup(rarest, contested.where("n > 1").drop("n"), ["shingle"])).frame
-    seekers = meeting.where("family != largest").selectExpr("shingle", "key AS seeker", "family AS own_family")
-    met = salted_join(meeting, seekers, ["shingle"]).where("family != own_family")
-    return met.select(F.greatest("key", "seeker").alias("src"), F.least("key", "seeker").alias("dst"))
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("count"), "shingle")
+    places = {"commonness": F.row_number().over(commonest_first), "rarer": F.lead("shingle").over(commonest_first)}
+    ranked = salted_join(shingles.frame, shared, ["shingle"]).withColumns(places)
+    rarest = store(ranked.where("commonness >= n_needed").drop("count", "commonness")).frame
+    # A group whose members all have the same shingle next is part of that shingle's group, and adds nothing.
+    contained = F.bool_and(F.isnotnull("rarer")) & (F.min("rarer") == F.max("rarer"))
+    needed = rarest.groupBy("shingle").agg((~contained & (F.min("family") != F.max("family"))).alias("needed"))
+    return join_lookup(rarest.drop("rarer"), needed.where("needed"), ["shingle"], "left_semi")
+
+
+def _settle(members: DataFrame, texts: DataFrame, rule: NearCopyRule) -> Iterator[Stored]:
+    """Links that connect all near copies among the ``members`` of each group.
+
+    In each pass, a group's shortest few texts outside its largest ``family`` are aligned with its other
+    families and then leave it. Families that were linked merge, and a group with one family is done. A group
+    of similar texts thus ends after a pass or two, whatever its size.
+    """
+    for step in count():
+        sizes = members.groupBy("shingle", "family").count().groupBy("shingle")
+        groups = sizes.agg(F.max(F.struct("count", "family"))["family"].alias("largest"), F.count("*").alias("n"))
+        divided = store(groups.where("n > 1").drop("n"))
+        if not divided.n_rows:
+            return
+        meeting = join_lookup(members, divided, ["shingle"])
+        outsiders, n_seekers = meeting.where("family != largest"), _FIRST_SEEKERS * _MORE_SEEKERS**step
+        seekers = store(top_k_per_group(outsiders, ["shingle"], [F.asc("n_needed"), F.asc("key")], n_seekers))
+
+        seeking = seekers.frame.select("shingle", F.struct("key", "family").alias("seeker"))
+        met = salted_join(meeting, seeking, ["shingle"]).where("family != seeker.family")
+        one, other = (pick("seeker", F.struct("key", "family")) for pick in (F.greatest, F.least))
+        pairs = met.select(one["key"], other["key"], one["family"], other["family"])
+        links = store(_confirmed(pairs.toDF("src", "dst", "src_family", "dst_family"), texts, rule))
+        yield links
+
+        staying = join_lookup(meeting, seekers, ["shingle", "key"], "left_anti")
+        if links.n_rows:
+            merged = connected_components(links.frame.select("src_family", "dst_family").toDF("src", "dst"))
+            renamed = join_lookup(staying, merged.narrowed(merged.frame.withColumnRenamed("node", "family")), ["family"], "left")
+            staying = renamed.withColumn("family", F.coalesce("label", "family"))
+        members = store(staying.select(members.columns)).frame
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:

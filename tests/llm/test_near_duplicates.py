@@ -11,6 +11,8 @@ from tallymill.llm import near_duplicates
 from tallymill.llm.near_duplicates import NearCopyRule, drop_near_duplicates, near_duplicate_classes, near_duplicate_report
 from tallymill.llm.order_minhash import are_similar, banded_distance, shingle_sequences, sketch
 from tallymill.llm.texts import odd_multipliers
+from tallymill.operators.graph import connected_components
+from tallymill.plans.lineage import combine
 from tests.llm.support import (
     assert_clashing_columns_intact,
     by_id,
@@ -106,7 +108,17 @@ def test_families_chains_and_shared_passages(spark, nothing_broadcast):
 def test_copies_are_linked_even_if_their_only_bucket_has_an_unrelated_pivot(spark):
     texts = frame(spark, [(1, prose(1, 100)), (2, prose(1, 95)), (3, prose(2, 100))], "key bigint, text string")
     one_bucket = texts.select("key", F.array(F.lit(7).cast("bigint")).alias("sketch"))
-    assert rows_of(near_duplicates._links(one_bucket, texts, NearCopyRule()).frame) == [(2, 1)]
+    found = near_duplicates._links(one_bucket, texts, NearCopyRule())
+    assert [rows_of(links.frame.select("src", "dst")) for links in found] == [[], [(2, 1)]]
+
+
+def test_a_large_family_that_no_pivot_reached_is_settled_without_all_its_pairs(spark):
+    rows = [(key, f"{prose(1, 60)} {prose(10 + key, key % 10)}") for key in range(500)] + [(999, prose(2, 60))]
+    texts = frame(spark, rows, "key bigint, text string")
+    one_bucket = texts.select("key", F.array(F.lit(7).cast("bigint")).alias("sketch"))
+    links = combine(list(near_duplicates._links(one_bucket, texts, NearCopyRule())))
+    assert links.n_rows < 10 * len(rows)
+    assert_rows(connected_components(links.frame.select("src", "dst")).frame.groupBy("label").count().drop("label"), [(500,)])
 
 
 def test_large_groups_cost_few_alignments_per_member(spark, monkeypatch):
