@@ -31,13 +31,13 @@ from tallymill.session import shuffle_partitions
 
 MIN_BYTES = 100
 
-# Anchor lengths, as shares of the window, for the first routings; after those, the whole window is the anchor.
-_ANCHOR_SHARES = (0.32, 0.84)
 _WINDOWS_PER_CHUNK = 2**15
-
-# A home has the anchors of this many bytes of text, so few distinct windows that slicing always gains.
 _HOME_BYTES = 2048
-_SLICE_GAIN = 2.5
+
+# For each routing, the anchor's length as a share of the window, and a slice's text in windows. In the last kind
+# the window is its own anchor, so a home has few distinct windows, a slice holds more, and slicing always gains.
+_FIRST_ROUTINGS = ((0.32, _HOME_BYTES // 2), (0.84, _HOME_BYTES // 2))
+_LAST_ROUTING = (1.0, 2 * _HOME_BYTES)
 
 # The text in one index, and the windows in each of the strings that are streamed through it side by side.
 _INDEX_BYTES = 2**18
@@ -74,9 +74,9 @@ def with_repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES, name:
 
     with working_space(spark) as keep:
         findings = []
-        for share in chain(_ANCHOR_SHARES, repeat(1.0)):
+        for share, slice_windows in chain(_FIRST_ROUTINGS, repeat(_LAST_ROUTING)):
             routes = _route(texts, min_bytes, max(int(share * min_bytes), 8))
-            findings.append(_search(texts, routes, min_bytes))
+            findings.append(_search(texts, routes, min_bytes, slice_windows * min_bytes))
             routes.release()
             if not findings[-1].measures["n_undecided"]:
                 break
@@ -138,10 +138,10 @@ def _route(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> Stored:
     return routes
 
 
-def _search(texts: DataFrame, routes: Stored, min_bytes: int) -> Stored:
+def _search(texts: DataFrame, routes: Stored, min_bytes: int, slice_bytes: int) -> Stored:
     """Ranges of windows that repeat, without ``text``, and of those that are first in a slice, with it."""
     n_bytes = F.sum(F.col("stop") - F.col("start") + (min_bytes - 1))
-    n_slices = F.ceil(n_bytes / (_SLICE_GAIN * _HOME_BYTES * min_bytes)).alias("n_slices")
+    n_slices = F.ceil(n_bytes / slice_bytes).alias("n_slices")
     crowded = routes.frame.groupBy("home").agg(n_slices).where("n_slices > 1")
     shelf = F.xxhash64("home", F.pmod(F.xxhash64("key", "start"), "n_slices")).alias("shelf")
     request = F.struct("start", "stop", shelf, F.isnotnull("n_slices").alias("sliced"))

@@ -82,7 +82,9 @@ def test_edges_overlaps_and_long_texts(spark):
 
 @pytest.mark.parametrize("min_bytes", [12, 100])
 def test_crowded_homes_are_sliced_without_losing_a_match(spark, monkeypatch, nothing_broadcast, min_bytes):
-    monkeypatch.setattr(passages, "_HOME_BYTES", 64)
+    monkeypatch.setattr(passages, "_HOME_BYTES", 16)
+    monkeypatch.setattr(passages, "_FIRST_ROUTINGS", [(0.32, 100)])
+    monkeypatch.setattr(passages, "_LAST_ROUTING", (1.0, 32))
     searches, search = [], passages._search
     monkeypatch.setattr(passages, "_search", lambda *arguments: searches.append(1) or search(*arguments))
     chance = random.Random(min_bytes)
