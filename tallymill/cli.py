@@ -12,7 +12,7 @@ import json
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,38 +21,40 @@ from tallymill import jobs, streaming
 from tallymill.session import build_session
 from tallymill.sinks.files import OutputFormat, write_as
 
+PACKAGES = (jobs, streaming)
+
 _COMMAND_PREFIX = "run_"
 _SHOWN_ROWS = 20
 
 
-def commands() -> dict[str, Callable]:
+def commands(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Callable]:
     """The jobs that read and write files, by name."""
     return {
         function.__name__.removeprefix(_COMMAND_PREFIX): function
-        for function in _public_functions()
-        if function.__name__.startswith(_COMMAND_PREFIX)
+        for function in _public_functions(packages)
+        if function.__name__.startswith(_COMMAND_PREFIX) and _positional_names(function)[:1] == ["spark"]
     }
 
 
-def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def table_queries(packages: Sequence[ModuleType] = PACKAGES) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries over a folder of Parquet tables, by name."""
     return {
         function.__name__: function
-        for function in _public_functions()
+        for function in _public_functions(packages)
         if _positional_names(function) == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = PACKAGES) -> argparse.ArgumentParser:
     """The parser for all commands and queries."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Analytics jobs on Spark.")
     top_level = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in sorted(commands().items()):
+    for name, function in sorted(commands(packages).items()):
         _add_function(top_level, name, function)
 
     query = top_level.add_parser("query", help="Run a query over a folder of Parquet tables.")
     queries = query.add_subparsers(required=True, metavar="QUERY")
-    for name, function in sorted(table_queries().items()):
+    for name, function in sorted(table_queries(packages).items()):
         options = _add_function(queries, name, function)
         options.add_argument("--output", help="write the result to this folder instead of showing it")
         options.add_argument("--format", choices=get_args(OutputFormat), default="parquet")
@@ -60,9 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = PACKAGES) -> None:
     """Run one command and print its report, if it has one, as JSON."""
-    given = build_parser().parse_args(argv)
+    given = build_parser(packages).parse_args(argv)
     arguments = {parameter.name: getattr(given, parameter.name) for parameter in _parameters(given.job)}
     result = given.job(build_session(f"tallymill {given.job.__name__}"), **arguments)
     if isinstance(result, DataFrame):
@@ -80,8 +82,8 @@ def _deliver(result: DataFrame, given: argparse.Namespace) -> None:
         result.show(_SHOWN_ROWS)
 
 
-def _public_functions() -> Iterator[Callable]:
-    for package in (jobs, streaming):
+def _public_functions(packages: Sequence[ModuleType]) -> Iterator[Callable]:
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):

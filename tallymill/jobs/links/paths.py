@@ -82,7 +82,8 @@ def shortest_path_titles(
     ids = {"source": DEFAULT_ORIGIN, "destination": DEFAULT_DESTINATION}
     labels = {end: F.min(F.when(F.col("page") == page, F.col("title"))) for end, page in ids.items()}
     adjacency = store(read_adjacency(spark, data_dir, "title"), **labels)
-    titles = [label if given is None else given for given, label in zip((source, destination), adjacency.measures.values())]
+    defaults = adjacency.measures.values()
+    titles = [default if given is None else given for given, default in zip((source, destination), defaults)]
     return titled_path(adjacency.frame, *titles, max_links)
 
 

@@ -17,7 +17,8 @@ def request_records(numbered_lines: DataFrame) -> DataFrame:
 
     The same request thus has the same id in every delivery, and another file of the same name does no harm.
     """
-    return parse_requests(numbered_lines, F.concat_ws(":", "file_name", "line_no", F.hex(F.xxhash64("line"))).alias("id"))
+    request_id = F.concat_ws(":", "file_name", "line_no", F.hex(F.xxhash64("line")))
+    return parse_requests(numbered_lines, request_id.alias("id"))
 
 
 def log_batched_load(spark: SparkSession, data_dir: str, *, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

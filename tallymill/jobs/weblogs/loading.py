@@ -37,7 +37,8 @@ def append_requests(source: LineSource, table: Table) -> Intake:
     def laid_out(lines: DataFrame, load_no: int) -> DataFrame:
         requests = parse_requests(lines).withColumn("host_bucket", table.bucket_of(F.col("host")))
         unique_id = F.concat_ws("-", F.lit(load_no), F.monotonically_increasing_id())
-        return clustered(requests, "host_bucket").withColumn("id", unique_id).sortWithinPartitions("host_bucket", "host")
+        identified = clustered(requests, "host_bucket").withColumn("id", unique_id)
+        return identified.sortWithinPartitions("host_bucket", "host")
 
     return add_deliveries(table, source, laid_out)
 

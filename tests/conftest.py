@@ -1,6 +1,7 @@
 """One local session for all tests, and the folder of sample tables."""
 
 import os
+import threading
 
 import pytest
 
@@ -10,6 +11,8 @@ from tallymill.storage.catalog import Namespace
 from tests.awkward_tables import write_awkward_tables
 from tests.support import NOTHING_BROADCAST, write_table
 
+SECONDS_BETWEEN_LOSSES = 0.7
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -73,3 +76,27 @@ def nothing_broadcast(spark):
     """Make every table count as large, which exercises the plans that a cluster would run."""
     with session_settings(spark, NOTHING_BROADCAST):
         yield
+
+
+@pytest.fixture
+def vanishing_shuffles(spark, nothing_broadcast):
+    """Keep dropping all shuffle files, as the loss of an executor drops its own."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def keep_losing():
+        pause = SECONDS_BETWEEN_LOSSES
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.05
+
+    saboteur = threading.Thread(target=keep_losing)
+    more_tasks_than_cores = {
+        "spark.sql.shuffle.partitions": str(3 * spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, more_tasks_than_cores):
+        saboteur.start()
+        yield
+        finished.set()
+        saboteur.join()

@@ -11,7 +11,8 @@ from tests.support import assert_rows, write_table
 
 
 def comment(forum, author, score, body=""):
-    return "comments", json.dumps({"id": f"{author}{score}", "subreddit": forum, "author": author, "score": score, "body": body})
+    fields = {"id": f"{author}{score}", "subreddit": forum, "author": author, "score": score, "body": body}
+    return "comments", json.dumps(fields)
 
 
 def request(host, time, path, size):
@@ -69,7 +70,9 @@ ROWS = {
         reading("20250201", "PRCP", 5),
         reading("20250230", "PRCP", 5),
     ],
-    "amenity_lines": [("places", json.dumps({"tags": tags})) for tags in ({"a": "x", "b": None}, {"a": "X"}, {"a": "x"}, {})],
+    "amenity_lines": [
+        ("places", json.dumps({"tags": tags})) for tags in ({"a": "x", "b": None}, {"a": "X"}, {"a": "x"}, {})
+    ],
     "customers": [(custid, *[None] * 5) for custid in ("c1", "c1", "c2", "c3")],
     "paymentmethods": [("m", "c2", None, None, None)],
     "purchases": [
@@ -96,7 +99,9 @@ CASES = {
     "author_relative_scores": ({}, [("ann", 2, 2, 1.25, 1.5), ("bob", 1, 1, 1.5, 1.5)]),
     # Gains cross midnight, and the hour after a missing one has none.
     "hourly_rising_pages": ({}, [("20240301-00", 1, "A", 8, 5, 3), ("20240301-00", 2, "C", 3, 0, 3)]),
-    "daily_top_pages": ({"k": 1}, [("20240229", "en", 1, "B", 9), ("20240229", "de", 1, "A", 1), ("20240301", "en", 1, "B", 11)]),
+    "daily_top_pages": (
+        {"k": 1}, [("20240229", "en", 1, "B", 9), ("20240229", "de", 1, "A", 1), ("20240301", "en", 1, "B", 11)]
+    ),
     "host_traffic": (
         {},
         [
@@ -106,7 +111,11 @@ CASES = {
     ),
     "log_hourly_top_paths": (
         {},
-        [(datetime(2024, 2, 29, 23), "/x", 1, 20), (datetime(2024, 2, 29, 23), "/y", 1, 10), (datetime(2024, 3, 1), "/x", 2, 70)],
+        [
+            (datetime(2024, 2, 29, 23), "/x", 1, 20),
+            (datetime(2024, 2, 29, 23), "/y", 1, 10),
+            (datetime(2024, 3, 1), "/x", 2, 70),
+        ],
     ),
     "log_reject_report": ({}, [("one.log", 9, 6, 1, 1, 1, 1)]),
     # A pause of exactly half an hour continues a visit, and one second more ends it.
@@ -118,11 +127,17 @@ CASES = {
             ("b", datetime(2024, 3, 1, 0, 50), datetime(2024, 3, 1, 0, 50), 1, 5, "/y"),
         ],
     ),
-    "log_host_lookup": ({"hosts": ["b", "b", "B"]}, [("b", datetime(2024, 3, 1, 0, 50), "/y", 5), ("b", None, "/z", 7)]),
+    "log_host_lookup": (
+        {"hosts": ["b", "b", "B"]}, [("b", datetime(2024, 3, 1, 0, 50), "/y", 5), ("b", None, "/z", 7)]
+    ),
     # Pairs cross the end of the year, and each high is twice the one before plus one.
     "tmax_features": (
         {},
-        [("S", NEW_YEAR[i], 1.0, 2.0, None, *rest) for i, rest in enumerate([(3.0, 365, 1.0), (7.0, 1, 3.0), (15.0, 2, 7.0)], 1)],
+        [
+            ("S", NEW_YEAR[1], 1.0, 2.0, None, 3.0, 365, 1.0),
+            ("S", NEW_YEAR[2], 1.0, 2.0, None, 7.0, 1, 3.0),
+            ("S", NEW_YEAR[3], 1.0, 2.0, None, 15.0, 2, 7.0),
+        ],
     ),
     "station_persistence_fit": ({}, [("S", 3, 1.0, 2.0, 1.0)]),
     "tmax_anomalies": (

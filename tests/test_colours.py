@@ -135,7 +135,12 @@ def test_learning_needs_a_usable_vote(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [studies.colour_classifier_lab, studies.colour_confusion_matrix, studies.colour_model_export, stream_colour_scoring],
+    [
+        studies.colour_classifier_lab,
+        studies.colour_confusion_matrix,
+        studies.colour_model_export,
+        stream_colour_scoring,
+    ],
 )
 def test_no_votes_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
@@ -146,5 +151,7 @@ def test_the_exported_model_needs_only_spark_and_its_weights_give_its_answers(sp
     model = PipelineModel.load(str(tmp_path / "model"))
     assert all(type(stage).__module__.startswith("pyspark.") for stage in model.stages)
     for row in model.transform(spark.createDataFrame(CUBE, "r int, g int, b int")).collect():
-        scores = {w["word"]: w["intercept"] + sum(w[f"weight_{axis}"] * row[f"lab_{axis}"] for axis in "lab") for w in words}
+        scores = {
+            w["word"]: w["intercept"] + sum(w[f"weight_{axis}"] * row[f"lab_{axis}"] for axis in "lab") for w in words
+        }
         assert max(scores, key=scores.get) == row.predicted

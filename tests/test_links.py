@@ -105,7 +105,9 @@ def test_a_long_chain_is_exact_with_far_fewer_steps_than_levels(spark):
 
 
 def test_a_path_between_titles_is_written_or_its_absence_explained(spark, tmp_path):
-    write_table(tmp_path, "link_lines", [("1: 2", "From"), ("5: 3", "From"), ("2: 3", None), ("3: 4", None), ("4:", "To")])
+    write_table(
+        tmp_path, "link_lines", [("1: 2", "From"), ("5: 3", "From"), ("2: 3", None), ("3: 4", None), ("4:", "To")]
+    )
 
     def search(*titles):
         return run_shortest_path_titles(spark, str(tmp_path), str(tmp_path / "out"), *titles)

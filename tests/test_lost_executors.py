@@ -1,38 +1,10 @@
 """Results stay exact when shuffle files vanish in the middle of a job, as they do with an executor."""
 
-import threading
-
 import pytest
 
 from tallymill.cli import table_queries
-from tallymill.session import session_settings
 from tests.support import assert_matches_sql
 
-SECONDS_BETWEEN_LOSSES = 0.7
-
-
-@pytest.fixture
-def vanishing_shuffles(spark, nothing_broadcast):
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def keep_losing():
-        pause = SECONDS_BETWEEN_LOSSES
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.05
-
-    saboteur = threading.Thread(target=keep_losing)
-    more_tasks_than_cores = {
-        "spark.sql.shuffle.partitions": str(3 * spark.sparkContext.defaultParallelism),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, more_tasks_than_cores):
-        saboteur.start()
-        yield
-        finished.set()
-        saboteur.join()
-
 
 @pytest.mark.parametrize(
     "name",

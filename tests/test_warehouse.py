@@ -177,11 +177,15 @@ def test_quantile_estimates_are_real_amounts_of_nearly_the_right_rank(spark, any
 
 def test_late_and_undated_purchases_join_those_already_stored(spark, namespace, tmp_path):
     def purchases(prefix, days):
-        return [(f"{prefix}{number}", 'two\nlines,\t"quoted"', "m", "a", day, Decimal(1)) for number, day in enumerate(days)]
+        return [
+            (f"{prefix}{number}", 'two\nlines,\t"quoted"', "m", "a", day, Decimal(1)) for number, day in enumerate(days)
+        ]
 
     first = purchases("p", [date(2024, 8, 1)] * 100 + [None] * 5)
     later = purchases("q", [date(2024, 8, 2), date(2024, 8, 1), None])
-    folders = [write_csv_file(tmp_path / name / "rows.csv", rows) for name, rows in (("first", first), ("later", later))]
+    folders = [
+        write_csv_file(tmp_path / name / "rows.csv", rows) for name, rows in (("first", first), ("later", later))
+    ]
     reports = [run_purchases_partitioned_table(spark, folder, namespace.name) for folder in folders * 2]
     assert [report["new_files"] for report in reports] == [1, 1, 0, 0]
     stored = spark.table(namespace.qualify("daily_purchases"))

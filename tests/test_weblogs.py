@@ -171,7 +171,8 @@ def test_a_lookup_opens_only_the_buckets_of_its_hosts(spark, folder, namespace,
         if path.parent.name != f"host_bucket={bucket}":
             path.write_text("This is no Parquet file, so opening it would fail.")
     run_log_host_lookup(spark, namespace.name, "logs", str(tmp_path / "out"), ["a", "a"])
-    assert sorted(line.split(",")[-1] for line in output_lines(tmp_path / "out") if line[0] == "a") == ["1", "100", "200"]
+    sizes = [line.split(",")[-1] for line in output_lines(tmp_path / "out") if line[0] == "a"]
+    assert sorted(sizes) == ["1", "100", "200"]
 
 
 def test_rebalanced_files_are_even_and_keep_every_line(spark, any_dir):
