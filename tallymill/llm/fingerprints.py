@@ -14,10 +14,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.corpus import bound_arrow_batches
+from tallymill.llm.corpus import bound_arrow_batches, read_corpus
 from tallymill.llm.texts import (
     GOLDEN,
     PORTION_ROWS,
@@ -102,6 +102,11 @@ def with_fingerprints(documents: DataFrame, idf_band: tuple[float, float] = IDF_
     return documents.withColumn("fingerprint", IMatch(documents, idf_band).fingerprint("text"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a fingerprint that it shares, wholly or in part, with its edited copies."""
+    return with_fingerprints(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of signatures in which two fingerprints agree, of those that either has; 1 for equal ones."""
     verdicts = F.zip_with(

@@ -104,7 +104,9 @@ def plan_mix(
     return Mix(pieces, account.fillna(0, ["taken", "n_passes"]), keyed, key)
 
 
-def source_mix(spark: SparkSession, data_dir: str, *, cycle: Sequence[float] = WEIGHT_CYCLE, seed: int = 0) -> DataFrame:
+def source_mix(
+    spark: SparkSession, data_dir: str, *, cycle: Sequence[float] = WEIGHT_CYCLE, seed: int = 0
+) -> DataFrame:
     """Reweigh the sources in a mix as large as the corpus, and tell how many words each document gives."""
     account = plan_mix(read_corpus(spark, data_dir), cyclic_weights(cycle), seed=seed).account
     return account.select("doc_id", "size", "source_size", "target", "taken", "source", "n_passes")

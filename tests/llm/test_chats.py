@@ -22,7 +22,8 @@ def read_back(formatted):
 
 def with_masks(conversations):
     return {
-        conv_id: (turns, [text for role, text in turns if role == "assistant"]) for conv_id, turns in conversations.items()
+        conv_id: (turns, [text for role, text in turns if role == "assistant"])
+        for conv_id, turns in conversations.items()
     }
 
 
@@ -33,17 +34,23 @@ def test_the_best_branches_of_random_trees_equal_a_plain_walk(spark, nothing_bro
         for message_id in range(1, chance.randint(1, 25)):
             paths[message_id] = [*paths[chance.randrange(max(message_id - 4, 0), message_id)], message_id]
             scores[message_id] = float(chance.randint(0, 3))
-        messages += [(conv_id, last, (None, *path)[-2], "user", str(last), scores[last]) for last, path in paths.items()]
+        messages += [
+            (conv_id, last, (None, *path)[-2], "user", str(last), scores[last]) for last, path in paths.items()
+        ]
         leaves = paths.keys() - {node for path in paths.values() for node in path[:-1]}
-        ranked = sorted((-sum(map(scores.get, paths[leaf])) / len(paths[leaf]), -len(paths[leaf]), leaf) for leaf in leaves)
+        ranked = sorted(
+            (-sum(map(scores.get, paths[leaf])) / len(paths[leaf]), -len(paths[leaf]), leaf) for leaf in leaves
+        )
         for branch, (score, _, leaf) in enumerate(ranked[:2], 1):
-            expected += [(conv_id, branch, turn, node, "user", str(node), -score) for turn, node in enumerate(paths[leaf])]
+            expected += [
+                (conv_id, branch, turn, node, "user", str(node), -score) for turn, node in enumerate(paths[leaf])
+            ]
     assert_rows(best_branches(with_clashing_columns(frame(spark, messages, MESSAGES)), 2), expected, 1e-8)
 
 
 def test_cycles_orphans_repeats_and_missing_scores(spark):
     messages = [
-        *[(1, node, parent, "user", "in or below a cycle", 9.0) for node, parent in [(1, 3), (2, 1), (3, 2), (4, 3), (5, 5)]],
+        *[(1, node, parent, "user", "endless", 9.0) for node, parent in [(1, 3), (2, 1), (3, 2), (4, 3), (5, 5)]],
         (1, 6, 99, "user", "orphan", None),
         (1, 7, 6, "assistant", "unrated", None),
         (1, 8, 6, "assistant", "worse version", -5.0),

@@ -5,6 +5,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallymill import llm
+from tallymill.cli import commands, main
 from tallymill.llm.corpus import with_row_keys
 from tallymill.llm.texts import hash_spans, portions, split_words
 from tests.llm.support import assert_clashing_columns_intact, frame, with_clashing_columns
@@ -19,12 +21,16 @@ def test_unique_ids_are_their_own_keys(spark):
 def test_null_and_repeated_ids_are_numbered_in_order(spark):
     rows = [(None, "a"), (7, "z"), (7, "b"), (7, "b"), (3, None)]
     keyed, key = with_row_keys(with_clashing_columns(frame(spark, rows)))
-    assert_rows(keyed.select(key, "doc_id", "text"), [(0, 3, None), (1, 7, "b"), (2, 7, "b"), (3, 7, "z"), (4, None, "a")])
+    assert_rows(
+        keyed.select(key, "doc_id", "text"), [(0, 3, None), (1, 7, "b"), (2, 7, "b"), (3, 7, "z"), (4, None, "a")]
+    )
     assert_clashing_columns_intact(keyed)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a", "a" * 8, "a" * 47, "é", "\0", " ", "\n", "\xa0"])).map("".join)))
+@given(
+    st.lists(st.none() | st.lists(st.sampled_from(["a", "a" * 8, "a" * 47, "é", "\0", " ", "\n", "\xa0"])).map("".join))
+)
 def test_words_have_equal_hashes_only_if_they_are_equal(texts):
     found, hashes = [], []
     for portion in portions(pa.array(["before", *texts], pa.string())[1:], n_bytes=64):
@@ -34,3 +40,9 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts):
         hashes += zip(spelled, hash_spans(portion.data, starts, ends).view(np.int64).tolist())
     assert found == [(text or "").encode().split() for text in texts]
     assert len(set(hashes)) == len({word for word, _ in hashes}) == len({value for _, value in hashes})
+
+
+def test_the_command_line_finds_the_corpus_jobs(spark, small_sample_dir, capsys):
+    assert sorted(commands([llm])) == ["archive_pages", "shard"]
+    main(["query", "repetition-report", small_sample_dir], [llm])
+    assert "n_repeat_words" in capsys.readouterr().out

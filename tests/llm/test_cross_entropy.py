@@ -37,7 +37,8 @@ def plain_scores(rows, min_word_share, prior_weight):
         return -sum(math.log2(chance(*pair)) for pair in pairs) / len(pairs)
 
     for (doc_id, _, wanted), pairs, counts in zip(rows, bigrams, own):
-        losses = (loss(pairs, target, counts if wanted else Counter()), loss(pairs, background, counts)) if pairs else None
+        learnt = counts if wanted else Counter()
+        losses = (loss(pairs, target, learnt), loss(pairs, background, counts)) if pairs else None
         yield doc_id, bool(wanted), len(pairs), *((*losses, losses[0] - losses[1]) if losses else [None] * 3)
 
 
@@ -47,7 +48,8 @@ def test_scores_equal_plain_counting_at_any_depth_of_summing(spark, fan_out):
     weights = [1 / rank for rank in range(1, 301)]
     texts = [" ".join(chance.choices(vocabulary, weights, k=chance.randint(1, 60))) for _ in range(150)]
     rows = [(i, text, chance.choice([True, False, None])) for i, text in enumerate(texts)]
-    rows += [(None, texts[0].upper(), True), rows[1], (-1, " ".join(texts) * 5, False), *[(-2, None, True), (-3, " ", False)] * 12]
+    rows += [(None, texts[0].upper(), True), rows[1], (-1, " ".join(texts) * 5, False)]
+    rows += [(-2, None, True), (-3, " ", False)] * 12
     documents = with_clashing_columns(frame(spark, rows, COLUMNS))
     with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2000"}):
         scores = cross_entropy_differences(documents, F.col("wanted"), 0.002, 5.0, fan_out)
@@ -64,7 +66,8 @@ def test_held_out_good_documents_score_better_than_bad_ones(spark, sample_dir):
     target = [doc_id for doc_id, good in labels.items() if good and doc_id % 4]
     scores = by_id(cross_entropy_differences(read_corpus(spark, sample_dir), F.col("doc_id").isin(target)))
     good, bad = (
-        [scores[doc_id]["score"] for doc_id in labels.keys() - target if labels[doc_id] == quality] for quality in (1, 0)
+        [scores[doc_id]["score"] for doc_id in labels.keys() - target if labels[doc_id] == quality]
+        for quality in (1, 0)
     )
     assert sum(one < other for one in good for other in bad) > 0.7 * len(good) * len(bad)
 
@@ -72,4 +75,5 @@ def test_held_out_good_documents_score_better_than_bad_ones(spark, sample_dir):
 def test_every_sample_document_is_scored(spark, small_sample_dir):
     scores = by_id(quality_scores(spark, small_sample_dir))
     assert scores.keys() == dict(sample_rows(small_sample_dir, "doc_id", "text")).keys()
-    assert all(math.isfinite(row["score"]) for row in scores.values()) and any(row["in_target"] for row in scores.values())
+    assert all(math.isfinite(row["score"]) for row in scores.values())
+    assert any(row["in_target"] for row in scores.values())

@@ -16,7 +16,9 @@ from tests.support import assert_rows, rows_of
 
 def test_first_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spark, sample_dir):
     term = re.compile(f"[^{re.escape(string.whitespace + string.punctuation)}]+")
-    terms = {doc_id: frozenset(term.findall(text.lower())) for doc_id, text in sample_rows(sample_dir, "doc_id", "text")}
+    terms = {
+        doc_id: frozenset(term.findall(text.lower())) for doc_id, text in sample_rows(sample_dir, "doc_id", "text")
+    }
     frequencies = Counter(each for own in terms.values() for each in own)
     lexicon = {each for each, n in frequencies.items() if 10 <= n <= 100}
     documents = read_corpus(spark, sample_dir)
@@ -24,7 +26,9 @@ def test_first_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spar
     assert imatch.n_terms == len(lexicon)
 
     found = dict(rows_of(documents.select("doc_id", F.substring_index(imatch.fingerprint("text"), "-", 1))))
-    pairs = {(found[doc_id], own & lexicon if len(own & lexicon) >= MIN_TERMS else own) for doc_id, own in terms.items()}
+    pairs = {
+        (found[doc_id], own & lexicon if len(own & lexicon) >= MIN_TERMS else own) for doc_id, own in terms.items()
+    }
     assert len(pairs) == len({signature for signature, _ in pairs}) == len({own for _, own in pairs}) < len(terms)
 
 
@@ -54,7 +58,9 @@ def test_likeness_ignores_signatures_that_both_lack(spark):
 def test_odd_rows_are_signed_too(spark):
     rows = [(1, None), (2, ""), (3, "?!"), (4, "short"), (None, "short"), (5, "brief")]
     signed = with_fingerprints(with_clashing_columns(frame(spark, rows + rows[-1:])))
-    found = {doc_id: row["fingerprint"] for doc_id, row in by_id(signed.select("doc_id", "fingerprint").distinct()).items()}
+    found = {
+        doc_id: row["fingerprint"] for doc_id, row in by_id(signed.select("doc_id", "fingerprint").distinct()).items()
+    }
     assert found[1] == found[2] == found[3] and found[4] == found[None] and len(set(found.values())) == 3
     assert_clashing_columns_intact(signed)
     assert with_fingerprints(frame(spark, [])).count() == 0

@@ -13,11 +13,15 @@ COLUMNS = "doc_id bigint, text string, source string"
 
 
 def plain_targets(sizes):
-    weights = {source: (5, 2, 1)[i % 3] for i, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
+    weights = {
+        source: (5, 2, 1)[i % 3] for i, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))
+    }
     dry = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in dry}
-        shares = {source: (sum(sizes.values()) - sum(dry.values())) * rest[source] / sum(rest.values()) for source in rest}
+        shares = {
+            source: (sum(sizes.values()) - sum(dry.values())) * rest[source] / sum(rest.values()) for source in rest
+        }
         over = {source: 3 * sizes[source] for source in rest if shares[source] > 3 * sizes[source]}
         if not over:
             return shares | dry
@@ -33,7 +37,8 @@ def assert_on_target(account, rows):
         taken[source] += found[doc_id]["taken"]
     targets = plain_targets(sizes)
     for doc_id, _, source in rows:
-        assert (found[doc_id]["source_size"], found[doc_id]["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert found[doc_id]["source_size"] == sizes[source]
+        assert found[doc_id]["target"] == pytest.approx(targets[source])
     assert len(found) == len(rows) and all(abs(taken[source] - targets[source]) <= 0.5001 for source in sizes)
 
 

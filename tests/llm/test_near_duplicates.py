@@ -8,7 +8,12 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallymill.llm import near_duplicates
-from tallymill.llm.near_duplicates import NearCopyRule, drop_near_duplicates, near_duplicate_classes, near_duplicate_report
+from tallymill.llm.near_duplicates import (
+    NearCopyRule,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    near_duplicate_report,
+)
 from tallymill.llm.order_minhash import are_similar, banded_distance, shingle_sequences, sketch
 from tallymill.llm.texts import odd_multipliers
 from tallymill.operators.graph import connected_components
@@ -65,7 +70,9 @@ def test_the_banded_distance_is_exact_within_its_band_and_never_too_small():
     chance = random.Random(1)
     for _ in range(120):
         first = chance.choices(range(chance.choice([2, 50])), k=chance.randint(150, 500))
-        shorter, longer = sorted([first, edited(first, chance.randint(0, 40), chance)[chance.randint(0, 30) :]], key=len)
+        shorter, longer = sorted(
+            [first, edited(first, chance.randint(0, 40), chance)[chance.randint(0, 30) :]], key=len
+        )
         distance = edit_distance(longer, shorter)
         assert banded_distance(longer, shorter, int(distance)) == distance
         assert banded_distance(longer, shorter, int(distance) // 2) >= distance
@@ -118,13 +125,17 @@ def test_a_large_family_that_no_pivot_reached_is_settled_without_all_its_pairs(s
     one_bucket = texts.select("key", F.array(F.lit(7).cast("bigint")).alias("sketch"))
     links = combine(list(near_duplicates._links(one_bucket, texts, NearCopyRule())))
     assert links.n_rows < 10 * len(rows)
-    assert_rows(connected_components(links.frame.select("src", "dst")).frame.groupBy("label").count().drop("label"), [(500,)])
+    assert_rows(
+        connected_components(links.frame.select("src", "dst")).frame.groupBy("label").count().drop("label"), [(500,)]
+    )
 
 
 def test_large_groups_cost_few_alignments_per_member(spark, monkeypatch):
     counted, confirm = [], near_duplicates._confirmed
     monkeypatch.setattr(
-        near_duplicates, "_confirmed", lambda pairs, *rest: counted.append(pairs.distinct().count()) or confirm(pairs, *rest)
+        near_duplicates,
+        "_confirmed",
+        lambda pairs, *rest: counted.append(pairs.distinct().count()) or confirm(pairs, *rest),
     )
     chance, passage, long = random.Random(3), prose(2, 60), words(4, 60_000)
     texts = [" ".join(edited(words(1, 150), 2, chance)) for _ in range(1000)]

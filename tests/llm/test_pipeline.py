@@ -25,7 +25,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         (4, "buy now " * 50, "a"),
         (5, None, None),
     ]
-    docs = with_clashing_columns(frame(spark, [(i, text, None, source, None) for i, text, source in texts], TABLES["documents"]))
+    docs = with_clashing_columns(
+        frame(spark, [(i, text, None, source, None) for i, text, source in texts], TABLES["documents"])
+    )
     columns, results = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = results[name] = store(stage(spark, docs, "unused")).frame

@@ -50,7 +50,9 @@ def test_the_sample_is_measured_like_a_plain_count(spark, small_sample_dir):
 def test_odd_and_long_texts_are_measured_like_a_plain_count(spark):
     chance = random.Random(1)
     pieces = ["a ", "b ", "a b\n", "\n", "\r\n", "\t", "é#", "\xa0", "😀 ", "\x1c"]
-    texts = [None, "", " \n \n", "x\nx", "x\nx ", "a " * 30, f"{prose(1, 170_000)} {prose(1, 9)}", prose(2, 30), prose(2, 30)]
+    texts = [
+        None, "", " \n \n", "x\nx", "x\nx ", "a " * 30, f"{prose(1, 170_000)} {prose(1, 9)}", prose(2, 30), prose(2, 30)
+    ]
     texts += ["".join(chance.choices(pieces[: chance.randint(2, 10)], k=chance.randint(0, 80))) for _ in range(300)]
     rows = list(enumerate(texts))
     assert_measured_plainly(judge_repetition(frame(spark, rows)), rows)

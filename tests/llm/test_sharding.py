@@ -36,7 +36,8 @@ def assert_gapless(places):
 def test_the_sample_falls_into_shards_of_equal_bytes(spark, sample_dir):
     result = shard_assignments(spark, sample_dir)
     found = by_id(result)
-    measured = {doc_id: (len(raw := text.encode()) + 1, zlib.crc32(raw)) for doc_id, text in sample_rows(sample_dir, "doc_id", "text")}
+    texts = sample_rows(sample_dir, "doc_id", "text")
+    measured = {doc_id: (len(raw := text.encode()) + 1, zlib.crc32(raw)) for doc_id, text in texts}
     assert {doc_id: (row["size"], row["text_crc32"]) for doc_id, row in found.items()} == measured
     loads = shard_loads(*zip(*((row["shard"], row["size"]) for row in found.values())))
     assert sorted(loads) == list(range(16)) and max(loads.values()) < 1.01 * min(loads.values())

@@ -31,7 +31,9 @@ PACKINGS = {
 def test_any_choice_of_blocks_can_be_read(packing):
     for choice in range(2 ** len(BLOCKS)):
         reader = RecordReader(io.BytesIO(PACKINGS[packing]))
-        found = [reader.block() if choice >> i & 1 else int(headers["content-length"]) for i, headers in enumerate(reader)]
+        found = [
+            reader.block() if choice >> i & 1 else int(headers["content-length"]) for i, headers in enumerate(reader)
+        ]
         assert found == [block if choice >> i & 1 else len(block) for i, block in enumerate(BLOCKS)]
 
 
