@@ -99,5 +99,7 @@ def file_inputs(
     """
     lines = read_lines(spark, f"{source_folder}/amenities")
     read = read_checked_csv if checked else read_csv
-    rows = {name: read(spark, f"{source_folder}/{name}", DECLARATIONS[name].columns, multi_line) for name in _CSV_TABLES}
+    rows = {
+        name: read(spark, f"{source_folder}/{name}", DECLARATIONS[name].columns, multi_line) for name in _CSV_TABLES
+    }
     return {"amenities": inspect_amenities(lines), **rows}
