@@ -84,8 +84,8 @@ def _classes(keyed: DataFrame, key: str, rule: NearCopyRule) -> DataFrame:
     components = connected_components(links.frame.select("src", "dst"))
 
     copied = distinct.where("n_copies > 1").select("digest", F.col("key").alias("node"))
-    nodes = join_lookup(sketched.drop("sketch"), copied, ["digest"], "left").withColumn("node", F.coalesce("node", "key"))
-    in_components = join_lookup(nodes, components, ["node"], "left")
+    nodes = join_lookup(sketched.drop("sketch"), copied, ["digest"], "left")
+    in_components = join_lookup(nodes.withColumn("node", F.coalesce("node", "key")), components, ["node"], "left")
     members = store(in_components.select("key", "doc_id", F.coalesce("label", "node").alias("label"))).frame
     classes = members.groupBy("label").agg(
         F.min("key").alias("first_key"), F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
@@ -186,19 +186,23 @@ def _settle(members: DataFrame, texts: DataFrame, rule: NearCopyRule) -> Iterato
             return
         meeting = join_lookup(members, divided, ["shingle"])
         outsiders, n_seekers = meeting.where("family != largest"), _FIRST_SEEKERS * _MORE_SEEKERS**step
-        seekers = store(top_k_per_group(outsiders, ["shingle"], [F.asc("n_needed"), F.asc("key")], n_seekers))
+        shortest = top_k_per_group(outsiders, ["shingle"], [F.asc("n_needed"), F.asc("key")], n_seekers)
+        seekers = store(shortest, most=F.max("rank"))
 
-        seeking = seekers.frame.select("shingle", F.struct("key", "family").alias("seeker"))
-        met = salted_join(meeting, seeking, ["shingle"]).where("family != seeker.family")
+        seeking = seekers.narrowed(seekers.frame.select("shingle", F.struct("key", "family").alias("seeker")))
+        met = join_lookup(meeting, seeking, ["shingle"]).where("family != seeker.family")
         one, other = (pick("seeker", F.struct("key", "family")) for pick in (F.greatest, F.least))
         pairs = met.select(one["key"], other["key"], one["family"], other["family"])
         links = store(_confirmed(pairs.toDF("src", "dst", "src_family", "dst_family"), texts, rule))
         yield links
+        if seekers.measures["most"] < n_seekers:
+            return
 
         staying = join_lookup(meeting, seekers, ["shingle", "key"], "left_anti")
         if links.n_rows:
             merged = connected_components(links.frame.select("src_family", "dst_family").toDF("src", "dst"))
-            renamed = join_lookup(staying, merged.narrowed(merged.frame.withColumnRenamed("node", "family")), ["family"], "left")
+            labels = merged.narrowed(merged.frame.withColumnRenamed("node", "family"))
+            renamed = join_lookup(staying, labels, ["family"], "left")
             staying = renamed.withColumn("family", F.coalesce("label", "family"))
         members = store(staying.select(members.columns)).frame
 
