@@ -138,7 +138,9 @@ def _links(sketched: DataFrame, texts: DataFrame, rule: NearCopyRule) -> Iterato
     divided = store(others.groupBy("bucket").agg((F.min("family") != F.max("family")).alias("mixed")).where("mixed"))
     if divided.n_rows:
         unsettled = join_lookup(others, divided, ["bucket"], "left_semi").select("key", "family").distinct()
-        yield from _settle(_rarest_shingles(join_lookup(candidates, unsettled, ["key"]), rule), candidates, rule)
+        regrouped = _rarest_shingles(join_lookup(candidates, unsettled, ["key"]), rule)
+        their_texts = join_lookup(candidates, regrouped.select("key").distinct(), ["key"], "left_semi")
+        yield from _settle(regrouped, store(their_texts).frame, rule)
 
 
 def _rarest_shingles(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
