@@ -1,4 +1,4 @@
-"""Output folders. Every writer replaces an earlier output, but refuses a folder with other content."""
+"""Output folders. Every writer replaces an earlier output, but refuses its own input and any other content."""
 
 from typing import Literal
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import row_salt
 from tallymill.sources.files import CSV_DIALECT
-from tallymill.storage.folders import require_replaceable
+from tallymill.storage.folders import require_replaceable, require_unread
 
 OutputFormat = Literal["json", "csv", "tsv", "parquet"]
 
@@ -58,4 +58,5 @@ def write_as(rows: DataFrame, folder: str, output_format: OutputFormat) -> None:
 
 def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     require_replaceable(rows.sparkSession, folder, "part-")
+    require_unread(rows, folder)
     return rows.write.mode("overwrite")

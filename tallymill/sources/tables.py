@@ -22,7 +22,8 @@ def spread_if_few_files(table: DataFrame) -> DataFrame:
     This pays only before costly work on each row. Counting the rows per task reads no column.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
+    # Counted in the JVM, where the planner keeps the names, so that none is copied to Python.
+    if len(table._jdf.inputFiles()) >= cores:
         return table
     total, largest = table.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
     return table.repartition(cores) if total and largest > 2 * total / cores else table

@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -74,6 +75,20 @@ def require_replaceable(spark: SparkSession, folder: str, *own_prefixes: str) ->
             raise FileExistsError(f"{folder} holds {name}, which is not from an earlier run of this job.")
 
 
+def require_unread(rows: DataFrame, folder: str) -> None:
+    """Refuse a folder that ``rows`` are read from, as Spark empties an output before it reads the input."""
+    file_system, hadoop_path = _locate(rows.sparkSession, folder)
+    inside = _address(file_system.makeQualified(hadoop_path).toUri().toString()).rstrip("/") + "/"
+    if file_system.exists(hadoop_path) and any(_address(uri).startswith(inside) for uri in rows.inputFiles()):
+        raise ValueError(f"{folder} holds the input of this job, so it cannot take the output.")
+
+
+def _address(uri: str) -> str:
+    """One spelling for all URIs of a file."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Put a short text into the file at ``path``."""
     file_system, hadoop_path = _locate(spark, path)
