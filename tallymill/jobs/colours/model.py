@@ -11,9 +11,9 @@ from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.jobs.colours.votes import VOTE, usable_votes
+from tallymill.jobs.colours.votes import usable_votes
 from tallymill.operators.colour_spaces import HSV, LAB, RGB, hsv_statement, lab_statement
-from tallymill.operators.splitting import TRAIN, VALIDATION, in_split, random_split
+from tallymill.operators.splitting import TRAIN, VALIDATION, in_split, split_tally
 from tallymill.plans.lineage import store
 from tallymill.sinks.models import STAGE_INPUT, NothingToLearn, abstaining_model
 from tallymill.storage.folders import scratch_path
@@ -29,8 +29,7 @@ def tally_votes(votes: DataFrame, seed: int) -> DataFrame:
     There are only so many colours, so the tally stops growing with the votes. Fitting with ``n``
     as weight gives the same model as fitting on the votes themselves.
     """
-    split = random_split(usable_votes(votes), seed=seed)
-    return store(split.groupBy(*VOTE, "split").agg(F.count("*").alias("n"))).frame
+    return store(split_tally(usable_votes(votes), seed=seed)).frame
 
 
 def fit_namer(tally: DataFrame, space: ColourSpace) -> PipelineModel:

@@ -12,10 +12,15 @@ from tallymill.session import shuffle_partitions
 COPIES_PER_RUN = 100_000
 
 
-def repeat_rows(rows: DataFrame, count: str, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
-    """Each row as often as its ``count`` column says, which gives way to ``copy_no``, from 1.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Equal rows as one, with their number as ``n_copies``."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies"))
+
+
+def copy_runs(rows: DataFrame, count: str, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
+    """The rows with the numbers of their copies, from 1, as the array ``copy_nos`` instead of their ``count``.
 
-    A row with very many copies is first cut into runs that are dealt out to all tasks.
+    A row with very many copies is cut into several runs, which are dealt out to all tasks.
     """
     n = F.col(count)
     few = rows.where(n.between(1, copies_per_run)).withColumn("run_start", F.lit(1).cast("bigint"))
@@ -25,12 +30,17 @@ def repeat_rows(rows: DataFrame, count: str, copies_per_run: int = COPIES_PER_RU
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "run_start")
     )
     run = F.sequence("run_start", F.least(n, F.col("run_start") + (copies_per_run - 1)))
-    return few.unionByName(many).withColumn("copy_no", F.explode(run)).drop(count, "run_start")
+    return few.unionByName(many).withColumn("copy_nos", run).drop(count, "run_start")
+
+
+def repeat_rows(rows: DataFrame, count: str, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
+    """Each row as often as its ``count`` column says, which gives way to ``copy_no``, from 1."""
+    return copy_runs(rows, count, copies_per_run).withColumn("copy_no", F.explode("copy_nos")).drop("copy_nos")
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
     """Tell equal rows apart by ``copy_no``, without a window over the copies."""
-    return repeat_rows(rows.groupBy(rows.columns).agg(F.count("*").alias("n_copies")), "n_copies")
+    return repeat_rows(count_copies(rows), "n_copies")
 
 
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:

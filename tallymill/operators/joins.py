@@ -1,5 +1,6 @@
 """Equi-joins that broadcast only what was measured to be small, and split hot keys otherwise."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.plans.lineage import Stored, store
+from tallymill.plans.quoting import quote_name
 from tallymill.session import shuffle_partitions
 
 # The sample only decides how rows are spread over tasks; every row is joined either way.
@@ -17,6 +19,9 @@ _LEAST_SAMPLED_PAIRS = 25
 # Slices reach their tasks by hash, so they must be small for the load to even out.
 _SLICES_PER_HOT_SHARE = 8
 
+# The working columns of a salted join, under names that no input can have.
+_HOT_KEY, _LEFT_SLICE, _RIGHT_SLICE = (f"{name}_{uuid.uuid4().hex[:8]}" for name in ("hot", "left", "right"))
+
 
 def row_salt(rows: DataFrame) -> Column:
     """A hash that scatters the rows of one key, exact copies included.
@@ -24,7 +29,7 @@ def row_salt(rows: DataFrame) -> Column:
     It depends on a row's values and its partition but not on the order within the partition,
     so a task that runs again after an executor is lost sends every row to the same place.
     """
-    hashable = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+    hashable = [quote_name(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
     return F.xxhash64(F.spark_partition_id(), *hashable)
 
 
@@ -63,9 +68,9 @@ def salted_join(
     hot = _hot_keys(left if keys_like is None else keys_like, right, on, how)
     slices = []
     if hot is not None:
-        slices = ["left_slice", "right_slice"]
-        left = _slice(left, hot, on, scatter="left_slice", copy="right_slice")
-        right = _slice(right, hot, on, scatter="right_slice", copy="left_slice")
+        slices = [_LEFT_SLICE, _RIGHT_SLICE]
+        left = _slice(left, hot, on, scatter=_LEFT_SLICE, copy=_RIGHT_SLICE)
+        right = _slice(right, hot, on, scatter=_RIGHT_SLICE, copy=_LEFT_SLICE)
     # Without the hint, Spark would size a side by its compressed files and might broadcast it.
     return left.join(right.hint("merge"), [*on, *slices], how).drop(*slices)
 
@@ -98,7 +103,9 @@ def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) ->
     right_slices = slices(n - n_left, hot_rows) if how == "inner" else F.lit(1)
     left_slices = F.greatest(slices(n_left, hot_rows), F.ceil(slices(n_pairs, hot_pairs) / right_slices))
     hot = counts.frame.where((n > hot_rows) | (n_pairs > hot_pairs)).select(
-        "hot_key", left_slices.cast("int").alias("n_left_slice"), right_slices.cast("int").alias("n_right_slice")
+        F.col("hot_key").alias(_HOT_KEY),
+        left_slices.cast("int").alias(f"n_{_LEFT_SLICE}"),
+        right_slices.cast("int").alias(f"n_{_RIGHT_SLICE}"),
     )
     return counts.reduced(hot).frame
 
@@ -106,10 +113,10 @@ def _hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) ->
 def _slice(side: DataFrame, hot: DataFrame, on: Sequence[str], scatter: str, copy: str) -> DataFrame:
     """Put each row into one ``scatter`` slice and into every ``copy`` slice of its key."""
     salted = side.withColumn(scatter, row_salt(side))
-    tagged = salted.join(F.broadcast(hot), F.struct(*on) == F.col("hot_key"), "left")
+    tagged = salted.join(F.broadcast(hot), F.struct(*on) == F.col(_HOT_KEY), "left")
     n_scatter, n_copy = (F.coalesce(f"n_{name}", F.lit(1)) for name in (scatter, copy))
     return tagged.select(
-        *side.columns,
+        *map(quote_name, side.columns),
         F.pmod(scatter, n_scatter).cast("int").alias(scatter),
         F.explode(F.sequence(F.lit(0), n_copy - 1)).alias(copy),
     )

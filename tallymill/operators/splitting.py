@@ -1,11 +1,11 @@
 """Dividing rows into sets: at random, or into successive deliveries."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.copies import number_copies
+from tallymill.operators.copies import copy_runs, count_copies, number_copies
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -23,19 +23,27 @@ def random_split(
     The draw hashes the seed, the row and its number among its copies. So equal rows can go to
     different sets, yet the result depends neither on the files' layout nor on task retries.
     """
-    total = sum(weights.values())
-    if total <= 0 or min(weights.values()) < 0:
-        raise ValueError("Weights must not be negative, and one must be positive.")
-    draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns, "copy_no"), _DRAWS) / _DRAWS
-    *leading, last = weights
-    choices, reached = [], 0.0
-    for name in leading:
-        reached += weights[name]
-        choices.append(F.when(draw < reached / total, name))
-    split = F.coalesce(*choices, F.lit(last))
+    split = _drawn_set(rows.columns, F.col("copy_no"), weights, seed)
     return number_copies(rows).select(*rows.columns, split.alias("split"))
 
 
+def split_tally(
+    rows: DataFrame, weights: Mapping[str, float] = DEFAULT_WEIGHTS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How many copies ``n`` of each row ``random_split`` puts into each ``split``, without making the copies.
+
+    A row with very many copies has several entries per set, which add up.
+    """
+    draws = F.transform("copy_nos", lambda copy_no: _drawn_set(rows.columns, copy_no, weights, seed))
+    n = F.size("draws") - F.size(F.array_remove("draws", F.col("split")))
+    return (
+        copy_runs(count_copies(rows), "n_copies")
+        .withColumn("draws", draws)
+        .withColumn("split", F.explode(F.array_distinct("draws")))
+        .select(*rows.columns, "split", n.cast("bigint").alias("n"))
+    )
+
+
 def in_split(name: str) -> Column:
     """Whether ``random_split`` put the row into the named set."""
     return F.col("split") == name
@@ -60,3 +68,16 @@ def file_ranges(rows: DataFrame, n_ranges: int) -> list[Column]:
     bounds = names.groupBy(F.spark_partition_id()).agg(F.min("file_name"), F.max("file_name")).take(n_ranges)
     ranges = [F.col("file_name").between(first, last) for _, first, last in sorted(bounds)]
     return ranges + [F.lit(False)] * (n_ranges - len(ranges))
+
+
+def _drawn_set(columns: Sequence[str], copy_no: Column, weights: Mapping[str, float], seed: int) -> Column:
+    total = sum(weights.values())
+    if total <= 0 or min(weights.values()) < 0:
+        raise ValueError("Weights must not be negative, and one must be positive.")
+    draw = F.pmod(F.xxhash64(F.lit(seed), *columns, copy_no), _DRAWS) / _DRAWS
+    *leading, last = weights
+    choices, reached = [], 0.0
+    for name in leading:
+        reached += weights[name]
+        choices.append(F.when(draw < reached / total, name))
+    return F.coalesce(*choices, F.lit(last))

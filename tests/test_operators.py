@@ -9,11 +9,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.copies import drop_nearby_copies, number_copies, repeat_rows
+from tallymill.operators.copies import COPIES_PER_RUN, drop_nearby_copies, number_copies, repeat_rows
 from tallymill.operators.joins import join_lookup, row_salt, salted_join
 from tallymill.operators.medians import exact_median, median_of_list
 from tallymill.operators.ranking import greatest_per_key, number_rows, rows_at_group_max, top_k, top_k_per_group
-from tallymill.operators.splitting import by_arrival, file_ranges, random_split
+from tallymill.operators.splitting import by_arrival, file_ranges, random_split, split_tally
 from tallymill.plans.lineage import BROADCAST_LIMIT_SETTING
 from tallymill.session import session_settings
 from tallymill.sinks.files import in_order
@@ -73,6 +73,14 @@ def test_a_task_that_sees_its_rows_in_another_order_gives_them_the_same_salt(spa
     assert_rows(forwards.select("key", row_salt(forwards)), rows_of(backwards.select("key", row_salt(backwards))))
 
 
+def test_a_salted_join_carries_columns_of_any_name(spark, eight_tasks):
+    names = ["a.b", "odd `name`", "left_slice", "Right_Slice", "n_left_slice", "hot_key"]
+    rows = skewed(spark).withColumns({name: F.lit(name) for name in names})
+    joined = salted_join(rows, spark.range(N_ROWS).toDF("key"), ["key"])
+    assert joined.columns == rows.columns and largest_share(joined) < 0.3
+    assert Counter(rows_of(joined)) == Counter(rows_of(rows))
+
+
 def test_a_salted_join_refuses_kinds_that_copies_would_distort(spark):
     with pytest.raises(ValueError):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -183,3 +191,12 @@ def test_file_ranges_cover_every_row_once_in_order_of_name(spark, n_files):
     portions = [sorted(rows_of(lines.where(in_range))) for in_range in file_ranges(lines, 3)]
     assert sum(portions, []) == sorted(rows_of(lines))
     assert [len(portion) for portion in portions] == ([90, 0, 0] if n_files == 1 else [30, 30, 30])
+
+
+def test_a_split_tally_counts_what_the_random_split_draws(spark):
+    rows = spark.range(3 * COPIES_PER_RUN).selectExpr("IF(id < 3000, id % 700 + 1, 0) AS key")
+    weights = {"a": 1, "b": 0, "c": 2}
+    tally = split_tally(rows, weights, seed=5)
+    drawn = random_split(rows, weights, seed=5).groupBy("key", "split").count()
+    assert_rows(tally.groupBy("key", "split").sum("n"), rows_of(drawn))
+    assert max(n for *_, n in rows_of(tally)) <= COPIES_PER_RUN
