@@ -41,9 +41,9 @@ def cyclic_weights(cycle: Sequence[float] = WEIGHT_CYCLE) -> Column:
 class Mix:
     """A planned mix.
 
-    ``pieces`` is the training order. The block in each ``slot`` (from 0, no gaps) has, from its word
-    ``block_offset`` on, ``n_words`` words of the document ``doc_id`` from ``first_word`` on. All blocks
-    are equally long but each source's last.
+    ``pieces`` is the training order. The block in each ``slot`` (from 0 to before ``n_slots``) has, from
+    its word ``block_offset`` on, ``n_words`` words of the document ``doc_id`` from ``first_word`` on. All
+    blocks are equally long but each source's last.
 
     ``account`` has a row per document: its ``size`` in words, its source's ``source_size`` and ``target``,
     the words ``taken`` from it with repeats counted, and the ``n_passes`` that take any.
@@ -51,18 +51,25 @@ class Mix:
 
     pieces: DataFrame
     account: DataFrame
+    n_slots: int
     keyed_documents: DataFrame
     key: str
 
     def documents(self) -> DataFrame:
-        """The input rows, each once for every pass that takes words from it.
+        """The input rows in training order, each once for every pass that takes words from it.
 
+        A row stands where the schedule has its first word, so its repeats lie a pass apart. Each partition
+        is an equally long stretch of the order, and thus has the target weights however large a source is.
         The one document per source in which the target is reached is not cut short.
         """
-        copy = unused_name(self.keyed_documents, "copy")
-        passes = self.account.where("n_passes > 0").select(F.col("key").alias(self.key), F.col("n_passes").alias(copy))
-        repeated = self.keyed_documents.join(passes, self.key).withColumn(copy, F.explode(F.sequence(F.lit(1), copy)))
-        return repeated.drop(self.key, copy)
+        slot, offset = (unused_name(self.keyed_documents, name) for name in ("slot", "block_offset"))
+        starts = self.pieces.where("first_word = 0").select("key", "slot", "block_offset").toDF(self.key, slot, offset)
+        placed = join_lookup(self.keyed_documents, starts, [self.key])
+        # Slots have no gaps, so the stretches are known without the sampling pass of a global sort.
+        n_stretches = shuffle_partitions(placed.sparkSession)
+        stretch = F.floor(F.col(slot) * n_stretches / max(self.n_slots, 1)).cast("int")
+        in_order = placed.repartitionById(n_stretches, stretch).sortWithinPartitions(slot, offset)
+        return in_order.drop(self.key, slot, offset)
 
 
 def plan_mix(
@@ -96,12 +103,13 @@ def plan_mix(
     sources = store(_with_block_ranges(targets, block_words), n_blocks=F.max("high"))
 
     sourced = store(join_lookup(sized, sources, ["origin"])).frame
-    pieces = _blocks(sourced, block_words, seed).join(_schedule(sources), ["low", "block"])
+    n_slots = sources.measures["n_blocks"] or 0
+    pieces = _blocks(sourced, block_words, seed).join(_schedule(sources, n_slots), ["low", "block"])
     pieces = pieces.select("slot", "block_offset", "source", "key", "doc_id", "pass_no", "first_word", "n_words")
     n_passes = F.count_if(F.col("first_word") == 0).alias("n_passes")
     taken = pieces.groupBy("key").agg(F.sum("n_words").alias("taken"), n_passes)
     account = sourced.select("key", "doc_id", "source", "size", "source_size", "target").join(taken, "key", "left")
-    return Mix(pieces, account.fillna(0, ["taken", "n_passes"]), keyed, key)
+    return Mix(pieces, account.fillna(0, ["taken", "n_passes"]), n_slots, keyed, key)
 
 
 def source_mix(
@@ -138,13 +146,12 @@ def _with_block_ranges(sources: DataFrame, block_words: int) -> DataFrame:
     return sources.withColumn("quota", quota).withColumns({"low": high - n_blocks, "high": high})
 
 
-def _schedule(sources: Stored) -> DataFrame:
+def _schedule(sources: Stored, n_blocks: int) -> DataFrame:
     """For each ``slot``, its source (known by ``low``) and its rank among that source's slots, as ``block``.
 
     The first 2^k van der Corput points, scaled to integers, are the numbers below 2^k with their bits
     reversed. Leaving out those beyond the number of blocks hits each block's place exactly once.
     """
-    n_blocks = sources.measures["n_blocks"] or 0
     n_bits = max(n_blocks - 1, 1).bit_length()
     point = sum(F.shiftleft(F.getbit("id", F.lit(bit)).cast("bigint"), n_bits - 1 - bit) for bit in range(n_bits))
     points = sources.frame.sparkSession.range(2**n_bits).select(point.alias("point")).where(F.col("point") < n_blocks)

@@ -1,8 +1,10 @@
 """Targets, blocks and the schedule of a mix."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.llm.mixing import cyclic_weights, named_weights, plan_mix, source_mix
 from tallymill.session import session_settings
@@ -76,6 +78,22 @@ def test_blocks_are_full_and_follow_the_van_der_corput_sequence(spark):
         assert sorted(rows_of(again.pieces.select(columns))) == pieces
 
 
+def test_documents_follow_the_schedule_and_every_partition_has_the_target_weights(spark):
+    sources = "a" * 3 + "b" * 6 + "c"
+    documents = frame(spark, [(i, "w " * 8, sources[i % 10]) for i in range(3200)], COLUMNS)
+    mix = plan_mix(documents, cyclic_weights(), block_words=16)
+    mixed = mix.documents().select("doc_id", "source", F.spark_partition_id().alias("task"))
+    assert not [word for word in ("Python", "Arrow", "RDD") if word in plan_of(mixed)]
+    rows = mixed.collect()
+    scheduled = sorted(rows_of(mix.pieces.where("first_word = 0").select("slot", "block_offset", "doc_id")))
+    assert [row.doc_id for row in rows] == [doc_id for _, _, doc_id in scheduled]
+    assert sum(one.doc_id == other.doc_id for one, other in pairwise(rows)) <= 2
+
+    counts = Counter((row.task, row.source) for row in rows)
+    for task, (source, weight) in product(range(8), {"a": 5, "b": 2, "c": 1}.items()):
+        assert counts[task, source] == pytest.approx(50 * weight, abs=6)
+
+
 def test_documents_are_repeated_or_left_out_with_their_columns(spark):
     rows = [(None, "a b", None), (1, "c d", None), (1, "c d", None), (2, "e f g h i j", "unwanted"), (3, None, None)]
     documents = with_clashing_columns(frame(spark, rows, COLUMNS))
