@@ -10,12 +10,19 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import read_corpus, unused_name
 from tallymill.plans.lineage import store
-from tallymill.storage.folders import child_names, is_finished, mark_finished, require_replaceable, scratch_path
+from tallymill.storage.folders import (
+    child_names,
+    is_finished,
+    mark_finished,
+    require_replaceable,
+    require_unread,
+    scratch_path,
+)
 
 N_SLOTS = 4096
 N_SHARDS = 16
@@ -38,15 +45,20 @@ class SlotMap:
         return spark.range(1, numPartitions=1).select(F.posexplode(owners).alias("virtual_slot", "shard"))
 
 
-def with_slots(documents: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
-    """Add each document's ``virtual_slot`` and its ``size``: its text's UTF-8 bytes (null: none) plus 1.
+def virtual_slot(n_slots: int = N_SLOTS) -> Column:
+    """A document's slot.
 
-    The id alone decides the slot, so copies of a text scatter and rows with one id stay together. A row
-    without an id goes by its text.
+    The id alone decides it, so copies of a text scatter and rows with one id stay together. A row without
+    an id goes by its text.
     """
     identity = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64(F.col("doc_id").cast("bigint")))
+    return F.pmod(identity, n_slots).cast("int")
+
+
+def with_slots(documents: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
+    """Add each document's ``virtual_slot`` and its ``size``: its whole text's UTF-8 bytes (null: none) plus 1."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
-    return documents.withColumns({"virtual_slot": F.pmod(identity, n_slots).cast("int"), "size": size})
+    return documents.withColumns({"virtual_slot": virtual_slot(n_slots), "size": size})
 
 
 def slot_loads(slotted: DataFrame, n_slots: int) -> list[int]:
@@ -130,6 +142,14 @@ def with_shards(slotted: DataFrame, slot_map: SlotMap) -> DataFrame:
     return slotted.drop("shard").join(F.broadcast(slot_map.frame(slotted.sparkSession)), "virtual_slot")
 
 
+def moving_rows(slotted: DataFrame, earlier: SlotMap, later: SlotMap) -> DataFrame:
+    """The only rows that must move between two versions of a map, with their ``earlier_shard`` and new ``shard``."""
+    spark = slotted.sparkSession
+    both = earlier.frame(spark).withColumnRenamed("shard", "earlier_shard").join(later.frame(spark), "virtual_slot")
+    moves = both.where(~F.col("earlier_shard").eqNullSafe(F.col("shard")))
+    return slotted.drop("earlier_shard", "shard").join(F.broadcast(moves), "virtual_slot")
+
+
 def with_positions(sharded: DataFrame) -> DataFrame:
     """Add each row's ``position`` in its shard, from 0 without gaps, by virtual slot, id and size.
 
@@ -177,12 +197,17 @@ def run_shard(
     n_shards: int = N_SHARDS,
     n_slots: int = N_SLOTS,
 ) -> dict[str, int]:
-    """Write a Parquet table of documents as one folder per shard, rebalancing the stored slot map first."""
+    """Write a Parquet table of documents as one folder per shard, rebalancing the stored slot map first.
+
+    The rows keep all their columns and gain their ``virtual_slot``.
+    """
+    rows = spark.read.parquet(documents)
     require_replaceable(spark, output_folder, "shard=")
+    require_unread(rows, output_folder)
     maps = SlotMapStore(spark, map_folder, n_slots)
     earlier = maps.current
-    slotted = with_slots(spark.read.parquet(documents), maps.n_slots)
-    slot_map = maps.rebalance(slotted, n_shards)
+    slot_map = maps.rebalance(with_slots(rows, maps.n_slots), n_shards)
+    slotted = rows.withColumn("virtual_slot", virtual_slot(maps.n_slots))
     sharded = with_shards(slotted, slot_map).hint("rebalance", "shard")
     sharded.write.partitionBy("shard").parquet(output_folder, mode="overwrite")
     moved = sum(old not in (None, new) for old, new in zip(earlier.owners, slot_map.owners))

@@ -9,6 +9,7 @@ import pytest
 from tallymill.llm.sharding import (
     SlotMapStore,
     balanced_owners,
+    moving_rows,
     run_shard,
     shard_assignments,
     with_positions,
@@ -82,3 +83,25 @@ def test_odd_rows_all_get_a_place(spark, tmp_path, rows):
     assert_gapless(rows_of(placed.select("shard", "position")))
     if rows:
         assert_clashing_columns_intact(placed)
+
+
+def test_only_the_rows_of_slots_that_change_hands_move(spark, tmp_path):
+    slotted = with_slots(frame(spark, [(i, "x" * (i % 50)) for i in range(2000)]))
+    maps = SlotMapStore(spark, str(tmp_path))
+    unmapped, four, five = maps.current, maps.rebalance(slotted, 4), maps.rebalance(slotted, 5)
+    before, after = (dict(rows_of(with_shards(slotted, each).select("doc_id", "shard"))) for each in (four, five))
+    expected = {(doc_id, shard, after[doc_id]) for doc_id, shard in before.items() if shard != after[doc_id]}
+    assert set(rows_of(moving_rows(slotted, four, five).select("doc_id", "earlier_shard", "shard"))) == expected
+    assert 0 < len(expected) < 500
+    assert [moving_rows(slotted, earlier, five).count() for earlier in (unmapped, five)] == [2000, 0]
+
+
+def test_written_shards_keep_their_columns_and_are_never_replaced_while_being_read(spark, tmp_path):
+    documents, output, maps = (str(tmp_path / name) for name in ("documents", "shards", "maps"))
+    rows = [(1, "a", "small"), (2, "b", "large")]
+    frame(spark, rows, "doc_id bigint, text string, size string").write.parquet(documents)
+    run_shard(spark, documents, output, maps, n_shards=2)
+    with pytest.raises(ValueError, match="holds the input"):
+        run_shard(spark, output, output, maps, n_shards=3)
+    assert sorted(rows_of(spark.read.parquet(output).select("doc_id", "text", "size"))) == rows
+    assert SlotMapStore(spark, maps).current.version == 1
