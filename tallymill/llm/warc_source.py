@@ -11,6 +11,7 @@ import operator
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain
 from urllib.parse import quote, urlsplit
@@ -91,8 +92,8 @@ def read_warc(
 def write_warc(records: DataFrame, folder: str, gzip_level: int = 3, file_bytes: int = _TASK_BYTES) -> None:
     """Add the rows to a folder as WARC files of about ``file_bytes``; a ``gzip_level`` of 0 leaves them plain.
 
-    Columns are as for ``read_warc``. A null header is left out and a null payload is empty. Files get their
-    names only when all tasks are done, so tasks that fail or run twice add nothing.
+    Columns are as for ``read_warc``. A null header is left out and a null payload is empty. Files appear only
+    when all tasks are done, so a failed write and tasks that fail or run twice leave nothing behind.
     """
     spark = records.sparkSession
     _register(spark)
@@ -124,7 +125,7 @@ class WarcSource(source.DataSource):
         if overwrite:
             raise ValueError("Archives are only ever added to; write in append mode.")
         level, file_bytes = int(self.options.get("gzip_level", 3)), int(self.options.get("file_bytes", _TASK_BYTES))
-        return WarcWriter(self.options["path"], level, file_bytes)
+        return WarcWriter(self.options["path"], f"_staging-{uuid.uuid4().hex}", level, file_bytes)
 
 
 class WarcReader(source.DataSourceReader):
@@ -143,7 +144,11 @@ class WarcReader(source.DataSourceReader):
         return [condition for condition in filters if not self._can_test(condition)]
 
     def partitions(self) -> list[source.InputPartition]:
-        """Whole files, largest first, packed into tasks of about equal bytes."""
+        """Whole files, largest first, packed into tasks of about equal bytes.
+
+        A file is never split: a payload may itself be an archive, so only a reader that comes from the
+        start of the file can tell where a record begins.
+        """
         files = sorted(_list_files(self._path), key=lambda file: (-file.size, file.path))
         task_bytes = min(sum(file.size for file in files) / self._min_tasks, _TASK_BYTES)
         tasks, filled = [[]], 0
@@ -195,20 +200,21 @@ class _Written(source.WriterCommitMessage):
 
 @dataclass
 class WarcWriter(source.DataSourceArrowWriter):
-    """One write of archives. Tasks write under hidden names, which the commit reveals."""
+    """One write of archives. Its tasks write into ``staging``, a hidden subfolder that only this write knows."""
 
     folder: str
+    staging: str
     gzip_level: int
     file_bytes: int
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         file_system, folder = _locate(self.folder)
-        file_system.create_dir(folder)
+        file_system.create_dir(f"{folder}/{self.staging}")
         records, names = self._encode(iterator), []
         for first in records:
             suffix = ".warc.gz" if self.gzip_level else ".warc"
             names.append(f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}{suffix}")
-            with file_system.open_output_stream(f"{folder}/_{names[-1]}", None, _BUFFER_BYTES) as file:
+            with file_system.open_output_stream(f"{folder}/{self.staging}/{names[-1]}", None, _BUFFER_BYTES) as file:
                 n_bytes = file.write(first)
                 while n_bytes < self.file_bytes and (record := next(records, None)):
                     n_bytes += file.write(record)
@@ -217,7 +223,16 @@ class WarcWriter(source.DataSourceArrowWriter):
     def commit(self, messages: Sequence[_Written | None]) -> None:
         file_system, folder = _locate(self.folder)
         for name in chain.from_iterable(message.names for message in messages if message):
-            file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
+            file_system.move(f"{folder}/{self.staging}/{name}", f"{folder}/{name}")
+        self._discard_staging()
+
+    def abort(self, messages: Sequence[_Written | None]) -> None:
+        self._discard_staging()
+
+    def _discard_staging(self) -> None:
+        file_system, folder = _locate(self.folder)
+        with suppress(FileNotFoundError):
+            file_system.delete_dir(f"{folder}/{self.staging}")
 
     def _encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -3,9 +3,12 @@
 import gzip
 import hashlib
 import io
+import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.llm.page_archives import archive_pages, archived_pages, page_archive_audit
@@ -112,6 +115,22 @@ def test_records_survive_copying_into_several_files(spark, tmp_path):
     assert [path.suffix for path in (tmp_path / "the copy").iterdir()] == [".warc", ".warc"]
 
 
+def test_a_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(PACKINGS["plain"])
+
+    @F.arrow_udf("string")
+    def failing_late(ids: pa.Array) -> pa.Array:
+        if ids[0].as_py() == 3:
+            while len(list(tmp_path.rglob("*.warc.gz"))) < 3:
+                time.sleep(0.1)
+            raise OSError("made-up failure")
+        return ids.cast(pa.string())
+
+    with pytest.raises(Exception, match="made-up failure"):
+        write_warc(spark.range(4, numPartitions=4).select(failing_late("id").alias("record_id")), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["a.warc"]
+
+
 def test_the_audit_of_the_sample_equals_its_sql(spark, sample_dir):
     assert_matches_sql(page_archive_audit(spark, sample_dir), sample_dir, "page_archive_audit")
 
