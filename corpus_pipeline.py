@@ -8,8 +8,10 @@ long texts, ties and repeated rows; an empty table stays empty.
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import read_corpus
 from tallymill.llm.mixing import cyclic_weights, plan_mix
@@ -19,6 +21,10 @@ from tallymill.llm.repetition import drop_repetitive
 from tallymill.llm.tokenising import BytePairTokenizer
 from tallymill.plans.lineage import working_space
 from tallymill.session import build_session
+from tallymill.sinks.files import write_parquet
+from tallymill.sources.files import list_files
+from tallymill.sources.tables import table_path
+from tallymill.storage.folders import is_finished, mark_finished, read_note, require_replaceable, write_note
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +43,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out, or repeat them up to three times, until the sources weigh 5, 2, 1, 5 and so on."""
+    """Leave documents out, or repeat them up to three times, until the sources weigh 5, 2, 1, 5 and so on.
+
+    The rows come in the order of the schedule, so every file of the result has these weights. Null is a
+    source like any other, and a document without words is left out.
+    """
     return plan_mix(docs, cyclic_weights()).documents()
 
 
@@ -71,9 +81,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, data_dir: str, folder: str) -> dict[str, int]:
+    """Like ``run``, but keep each stage's result under ``folder`` by its name, and tell how many rows it has.
+
+    A run that was stopped goes on after its last finished stage when it is started again.
+    """
+    _claim(spark, folder, table_path(data_dir, "documents"))
+    docs = read_corpus(spark, data_dir)
+    n_rows = {"documents": docs.count()}
+    for name, stage in STAGES:
+        path = f"{folder}/{name}"
+        if not is_finished(spark, path):
+            with working_space(spark):
+                write_parquet(stage(spark, docs, data_dir), path)
+            mark_finished(spark, path)
+        docs = spark.read.parquet(path)
+        n_rows[name] = docs.count()
+    return n_rows
+
+
+def _claim(spark: SparkSession, folder: str, table: str) -> None:
+    """Tie ``folder`` to the names and sizes of the table's files, so that no run builds on results of other input."""
+    checksum = list_files(spark, table).agg(F.bit_xor(F.xxhash64("file_name", "length"))).first()[0]
+    note = f"{folder}/_input"
+    if not (claimed := read_note(spark, note)):
+        require_replaceable(spark, folder)
+        write_note(spark, note, str(checksum))
+    elif claimed != str(checksum):
+        raise FileExistsError(f"{folder} holds the results of other documents; name a new folder.")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents.parquet into a tokenised training mix.")
     parser.add_argument("data_dir")
-    parser.add_argument("output_folder")
+    parser.add_argument("output_folder", help="gets a subfolder per stage; the tokens are in bpe_encoding")
     given = parser.parse_args()
-    run(build_session("corpus pipeline"), given.data_dir).write.parquet(given.output_folder)
+    print(json.dumps(run_into(build_session("corpus pipeline"), given.data_dir, given.output_folder)))

@@ -11,7 +11,7 @@ from tallymill.llm.corpus import TABLES
 from tallymill.llm.tokenising import DEFAULT_FILE, FOLDER_VARIABLE
 from tallymill.plans.lineage import store
 from tests.llm.support import assert_clashing_columns_intact, frame, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import Stopped, data_files, rows_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -51,3 +51,26 @@ def test_a_whole_run_on_no_document_or_a_very_long_one(spark, tmp_path, texts):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
     assert rows_of(result.select("doc_id", "n_chars")) == [(0, len(text)) for text in texts[:1]]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    rows = [(1, prose(1, 50), "en", "a", None), (2, "too short", "en", "a", None)]
+    documents, table = frame(spark, rows, TABLES["documents"]), str(tmp_path / "documents.parquet")
+    documents.write.parquet(table)
+    (first, *_, last), folder = corpus_pipeline.STAGES, tmp_path / "results"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], stop)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run_into(spark, str(tmp_path), str(folder))
+    finished = data_files(folder)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, last])
+    n_rows = corpus_pipeline.run_into(spark, str(tmp_path), str(folder))
+    assert n_rows == {"documents": 2, "quality_rules": 1, "bpe_encoding": 1}
+    assert finished and data_files(folder / "quality_rules") == finished
+
+    documents.write.parquet(table, mode="append")
+    with pytest.raises(FileExistsError, match="other documents"):
+        corpus_pipeline.run_into(spark, str(tmp_path), str(folder))
