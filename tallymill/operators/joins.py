@@ -23,14 +23,19 @@ _SLICES_PER_HOT_SHARE = 8
 _HOT_KEY, _LEFT_SLICE, _RIGHT_SLICE = (f"{name}_{uuid.uuid4().hex[:8]}" for name in ("hot", "left", "right"))
 
 
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of the columns with plain values, which any hash function accepts."""
+    plain = (field for field in rows.schema if isinstance(field.dataType, T.AtomicType))
+    return [quote_name(field.name) for field in plain if field.dataType != T.VariantType()]
+
+
 def row_salt(rows: DataFrame) -> Column:
     """A hash that scatters the rows of one key, exact copies included.
 
     It depends on a row's values and its partition but not on the order within the partition,
     so a task that runs again after an executor is lost sends every row to the same place.
     """
-    hashable = [quote_name(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
-    return F.xxhash64(F.spark_partition_id(), *hashable)
+    return F.xxhash64(F.spark_partition_id(), *hashable_columns(rows))
 
 
 def join_lookup(

@@ -118,6 +118,6 @@ def _row_bytes(schema: T.StructType) -> Column:
             size += F.coalesce(F.octet_length(column), F.lit(0))
         elif isinstance(field.dataType, T.ArrayType) and isinstance(field.dataType.elementType, T.IntegralType):
             size += F.coalesce(F.array_size(column) * _BYTES_PER_FIELD + _BYTES_PER_ROW, F.lit(0))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
             size += F.coalesce(F.octet_length(F.to_json(column)), F.lit(0)) * _BYTES_PER_FIELD
     return size

@@ -1,5 +1,6 @@
 """Operators against brute force, and how evenly they spread a key that holds a third of the rows."""
 
+import json
 import random
 import statistics
 from collections import Counter
@@ -14,7 +15,7 @@ from tallymill.operators.joins import join_lookup, row_salt, salted_join
 from tallymill.operators.medians import exact_median, median_of_list
 from tallymill.operators.ranking import greatest_per_key, number_rows, rows_at_group_max, top_k, top_k_per_group
 from tallymill.operators.splitting import by_arrival, file_ranges, random_split, split_tally
-from tallymill.plans.lineage import BROADCAST_LIMIT_SETTING
+from tallymill.plans.lineage import BROADCAST_LIMIT_SETTING, store
 from tallymill.session import session_settings
 from tallymill.sinks.files import in_order
 from tests.support import assert_rows, final_plan, rows_of
@@ -81,6 +82,11 @@ def test_a_salted_join_carries_columns_of_any_name(spark, eight_tasks):
     assert Counter(rows_of(joined)) == Counter(rows_of(rows))
 
 
+def test_variant_columns_are_measured_and_do_not_hinder_salting(spark):
+    rows = spark.range(10).withColumn("meta", F.parse_json(F.lit(json.dumps("x" * 1000))))
+    assert store(rows.withColumn("salt", row_salt(rows))).n_bytes > 10_000
+
+
 def test_a_salted_join_refuses_kinds_that_copies_would_distort(spark):
     with pytest.raises(ValueError):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
