@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tallymill.operators.joins import hashable_columns
 from tallymill.operators.ranking import number_rows
 from tallymill.sources.tables import table_path
 
@@ -53,7 +53,7 @@ def with_row_keys(documents: DataFrame) -> tuple[DataFrame, str]:
 
     neutral = [f"c{position}" for position in range(len(documents.columns))]
     rows = documents.select("*", "doc_id", "text").toDF(*neutral, "doc_id", "text")
-    values = F.xxhash64(*(field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)))
+    values = F.xxhash64(*hashable_columns(rows))
     # Ordering by the input partition last lets very many equal rows be numbered by several tasks.
     order = [F.asc_nulls_last("doc_id"), F.asc("text"), values, F.asc("origin")]
     numbered = number_rows(rows.withColumn("origin", F.spark_partition_id()), order)

@@ -27,6 +27,12 @@ def test_null_and_repeated_ids_are_numbered_in_order(spark):
     assert_clashing_columns_intact(keyed)
 
 
+def test_rows_with_nested_and_variant_columns_are_numbered(spark):
+    rows = frame(spark, [(1, "a"), (1, "a")]).selectExpr("*", "map('k', 1) AS tags", "parse_json('[1]') AS meta")
+    keyed, key = with_row_keys(rows)
+    assert_rows(keyed.selectExpr(key, "tags.k", "to_json(meta)"), [(0, 1, "[1]"), (1, 1, "[1]")])
+
+
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.none() | st.lists(st.sampled_from(["a", "a" * 8, "a" * 47, "é", "\0", " ", "\n", "\xa0"])).map("".join))
