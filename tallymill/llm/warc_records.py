@@ -20,7 +20,8 @@ _LENGTHS_AT = len(_GZIP_WITH_EXTRA) + len(_LENGTHS_FIELD)
 _MEMBER_HEAD_BYTES = _LENGTHS_AT + struct.calcsize(_TWO_NUMBERS)
 
 _HEADER_END = re.compile(rb"\r?\n\r?\n")
-_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+_UNSAFE_IN_NAME = re.compile(r"[\x00-\x20\x7f:]")
+_UNSAFE_IN_VALUE = re.compile(r"[\x00-\x1f\x7f]")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*chunked", re.IGNORECASE | re.MULTILINE)
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
 
@@ -34,9 +35,16 @@ class DamagedArchive(ValueError):
 
 
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
-    """One record. Control characters in header values are percent-encoded, so a value cannot forge a header."""
+    """One record.
+
+    Control characters are percent-encoded, and so are blanks and colons in names, so no header can forge another.
+    """
+
+    def encoded(found: re.Match) -> str:
+        return f"%{ord(found[0]):02X}"
+
     lines = (
-        f"\r\n{name}: " + _CONTROL.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
+        f"\r\n{_UNSAFE_IN_NAME.sub(encoded, name)}: {_UNSAFE_IN_VALUE.sub(encoded, str(value))}"
         for name, value in {**headers, "Content-Length": len(block)}.items()
     )
     return b"".join([VERSION, "".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])

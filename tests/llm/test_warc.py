@@ -59,6 +59,14 @@ def test_headers_may_be_folded_but_not_forged():
     ]
 
 
+def test_a_header_name_cannot_end_the_headers_or_pass_for_another():
+    record = encode_record({"WARC-Type": "resource", " folded": 1, "WARC-Type: x": 2, "a\r\n\r\nb": 3}, b"block")
+    reader = RecordReader(io.BytesIO(record))
+    odd_names = {"%20folded": "1", "warc-type%3a%20x": "2", "a%0d%0a%0d%0ab": "3"}
+    expected = {"warc-type": "resource", **odd_names, "content-length": "5"}
+    assert [(headers, reader.block()) for headers in reader] == [(expected, b"block")]
+
+
 def test_chunked_payloads_are_put_together():
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked"
     assert split_http(head + b"\r\n\r\n3\r\nab\n\r\n1;note\r\nc\r\n0\r\n\r\n") == (head, b"ab\nc")
