@@ -49,6 +49,16 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts):
 
 
 def test_the_command_line_finds_the_corpus_jobs(spark, small_sample_dir, capsys):
-    assert sorted(commands([llm])) == ["archive_pages", "shard"]
+    assert sorted(commands([llm])) == [
+        "archive_pages",
+        "cut_repeated_passages",
+        "decode",
+        "drop_near_duplicates",
+        "drop_repetitive",
+        "encode",
+        "format_chats",
+        "mix",
+        "shard",
+    ]
     main(["query", "repetition-report", small_sample_dir], [llm])
     assert "n_repeat_words" in capsys.readouterr().out
