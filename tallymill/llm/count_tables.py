@@ -77,7 +77,7 @@ def _cut_tables(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in batches:
         for table in batch.to_pylist():
             rows = _unpack_entries(table["entries"])
-            parts = rows[0] - (rows[0] - table["low"]) % width
+            parts = rows[0] - ((rows[0] - table["low"]).view(np.uint64) % width).view(np.int64)
             cut = [
                 {**table, "part": int(parts[first]), "entries": pack_entries(rows[0, first:end], rows[1:, first:end])}
                 for first, end in pairwise([*np.flatnonzero(run_starts(parts)), len(parts)])

@@ -5,7 +5,7 @@ the background. They are matched: they share the vocabulary and the smoothing, a
 are scaled to the target's size. A document that costs fewer bits under the target model than under the
 background model is like the target, rather than just short or easy to predict.
 
-Every bigram of every document is counted exactly, and the counts stay spread over the cluster.
+Every bigram of every document is counted exactly. The vocabulary and the counts stay spread over the cluster.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,26 +13,25 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import bound_arrow_batches, read_corpus
 from tallymill.llm.count_tables import COUNT_TABLES, FAN_OUT, corpus_totals, joined_totals, pack, pack_entries, unpack
+from tallymill.llm.lexicons import BLOCK_WORDS, Lexicon, pack_words
 from tallymill.llm.texts import GOLDEN, hash_spans, offsets_of, owners_of, portions, split_words
 from tallymill.operators.joins import join_lookup
 from tallymill.plans.lineage import store, working_space
 
-MIN_WORD_SHARE = 1e-6
 PRIOR_WEIGHT = 1000.0
 
 # The ids before those of the vocabulary's words. ANY is the context under which single tokens are counted.
 ANY, END, UNKNOWN, FIRST_WORD = range(4)
 
-_BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, tokens binary"
+_DOCUMENTS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>"
+_BLOCKS = f"block bigint, {_DOCUMENTS}, tokens binary"
 _SCORES = "doc_id bigint, in_target boolean, n_tokens bigint, target_bits double, background_bits double"
 
 
@@ -97,7 +96,7 @@ class _Models:
 def cross_entropy_differences(
     documents: DataFrame,
     in_target: Column,
-    min_word_share: float = MIN_WORD_SHARE,
+    min_word_share: float = 0.0,
     prior_weight: float = PRIOR_WEIGHT,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
@@ -106,8 +105,8 @@ def cross_entropy_differences(
     One row per input row: ``doc_id``, ``in_target``, ``n_tokens`` (its lower-case words and an end mark),
     ``target_loss`` and ``background_loss`` in bits per token, and ``score``, the first minus the second.
 
-    The vocabulary has the words that occur twice or more in the target and make up ``min_word_share`` of it,
-    so never more than 1 / ``min_word_share``; all others are one unknown word. A document's own counts are
+    The vocabulary has every word that occurs twice or more in the target, however large that is, unless the
+    caller asks for a ``min_word_share`` of it too; all others are one unknown word. A document's own counts are
     left out of the models that score it, but those of its copies are not. A text without words has no
     tokens and null scores, and long texts count whole. A null ``in_target`` is false. Without any target,
     that model knows nothing and finds all tokens equally likely.
@@ -120,14 +119,14 @@ def cross_entropy_differences(
         F.make_valid_utf8("text").alias("text"),
     )
     with working_space(spark) as keep:
-        words = _vocabulary(texts.where("in_target"), min_word_share)
-        tokenised = texts.mapInArrow(
-            partial(_tokenise, spark.sparkContext.broadcast(words)), f"{_BLOCKS}, n_target bigint, n_all bigint"
-        )
-        numbered = tokenised.withColumn("block", F.monotonically_increasing_id())
-        blocks = store(numbered, n_target=F.sum("n_target"), n_all=F.sum("n_all"))
-        n_tokens = (blocks.measures["n_target"] or 0, blocks.measures["n_all"] or 0)
-        models = _Models(FIRST_WORD + len(words), n_tokens, prior_weight)
+        vocabulary = _vocabulary(texts.where("in_target"), min_word_share)
+        split = texts.mapInArrow(_split, f"{_DOCUMENTS}, {BLOCK_WORDS}, n_target bigint, n_all bigint")
+        numbered = split.withColumn("block", F.monotonically_increasing_id())
+        words = store(numbered, n_target=F.sum("n_target"), n_all=F.sum("n_all"))
+        blocks = store(vocabulary.look_up(words, _tokenise, _BLOCKS, fan_out))
+        words.release()
+        n_tokens = (words.measures["n_target"] or 0, words.measures["n_all"] or 0)
+        models = _Models(FIRST_WORD + vocabulary.n_words, n_tokens, prior_weight)
 
         tables = blocks.frame.mapInArrow(partial(_Models.count, models), COUNT_TABLES)
         totals = corpus_totals(tables, blocks.n_rows, models.n_keys, fan_out).groupBy("block")
@@ -146,8 +145,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_entropy_differences(documents, F.col("good"))
 
 
-def _vocabulary(target: DataFrame, min_word_share: float) -> np.ndarray:
-    """The sorted hashes of the vocabulary's words."""
+def _vocabulary(target: DataFrame, min_word_share: float) -> Lexicon:
+    """The hashes of the vocabulary's words."""
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +156,7 @@ def _vocabulary(target: DataFrame, min_word_share: float) -> np.ndarray:
     counted = target.mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     counts = store(counted, total=F.sum("n"))
     frequent = counts.frame.where(F.col("n") >= max(min_word_share * (counts.measures["total"] or 0), 2))
-    words = np.sort(frequent.select("word").toArrow()["word"].to_numpy())
+    words = Lexicon(frequent.select("word"))
     counts.release()
     return words
 
@@ -172,19 +171,23 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(n_words)
 
 
-def _tokenise(vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row, a block, for each batch of documents."""
-    known = pd.Index(vocabulary.value)
     for batch in batches:
         words, n_words = _words(batch["text"])
-        found = known.get_indexer(words)
-        ids = np.where(found < 0, UNKNOWN, found + FIRST_WORD)
-        tokens = np.insert(ids, np.cumsum(n_words)[n_words > 0], END)
         lengths = pa.array(n_words + (n_words > 0))
         per_document = {"doc_ids": batch["doc_id"], "in_target": batch["in_target"], "lengths": lengths}
         block = {name: pa.ListArray.from_arrays([0, len(batch)], values) for name, values in per_document.items()}
-        n_target = pc.sum(lengths.filter(batch["in_target"]), min_count=0).as_py()
-        yield pa.record_batch({**block, "tokens": [pack(tokens[None])], "n_target": [n_target], "n_all": [len(tokens)]})
+        n_target, n_all = (pc.sum(each, min_count=0).as_py() for each in (lengths.filter(batch["in_target"]), lengths))
+        yield pa.record_batch({**block, **pack_words(words), "n_target": [n_target], "n_all": [n_all]})
+
+
+def _tokenise(block: pa.Table, numbers: np.ndarray) -> pa.Table:
+    """The block with token ids in place of its words, which have these ``numbers`` in the vocabulary."""
+    lengths = block["lengths"][0].values.to_numpy()
+    ids = np.where(numbers > 0, numbers - 1 + FIRST_WORD, UNKNOWN)
+    tokens = np.insert(ids, np.cumsum(lengths[lengths > 0] - 1), END)
+    return block.select(["block", "doc_ids", "in_target", "lengths"]).append_column("tokens", [[pack(tokens[None])]])
 
 
 def _own_counts(owners: np.ndarray, places: np.ndarray) -> np.ndarray:

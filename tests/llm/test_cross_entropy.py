@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +56,30 @@ def test_scores_equal_plain_counting_at_any_depth_of_summing(spark, fan_out):
     assert_rows(scores, plain_scores(rows, 0.002, 5.0))
 
 
+def test_words_seen_twice_stay_known_in_a_target_of_millions_of_words(spark):
+    # The texts, the gibberish among them, are made up for the test.
+    rows = [(1, "amber lantern", True), (2, "amber lantern", True), (3, "amber lantern", False), (4, "xqz vvk", False)]
+    filler = [(-1, "a " * 2_100_000, True)]
+    scores = cross_entropy_differences(frame(spark, rows + filler, COLUMNS), F.col("wanted")).where("doc_id > 0")
+    found = by_id(scores)
+    assert found[3]["target_loss"] < found[4]["target_loss"]
+    assert_rows(scores, islice(plain_scores(rows + filler, 0, 1000), len(rows)))
+
+
+@pytest.mark.parametrize("fan_out", [3, 512])
+def test_a_vocabulary_in_many_tasks_and_batches_is_never_broadcast(spark, monkeypatch, fan_out):
+    chance, vocabulary = random.Random(2), words(2, 400)
+    rows = [(i, " ".join(chance.choices(vocabulary, k=40)), i % 2 == 0) for i in range(60)]
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    in_pieces = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": "200",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, in_pieces):
+        scores = cross_entropy_differences(frame(spark, rows, COLUMNS), F.col("wanted"), fan_out=fan_out)
+    assert_rows(scores, plain_scores(rows, 0, 1000))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no target at all", False), (2, "at all", None)]])
 def test_without_a_target_or_without_documents(spark, rows):
     assert_rows(cross_entropy_differences(frame(spark, rows, COLUMNS), F.col("wanted")), plain_scores(rows, 1e-6, 1000))
