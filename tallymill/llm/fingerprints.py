@@ -9,15 +9,18 @@ subsets of the lexicon survive the edits that miss their subset.
 import math
 import string
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.corpus import bound_arrow_batches, read_corpus
+from tallymill.llm.corpus import bound_arrow_batches, read_corpus, unused_name
+from tallymill.llm.lexicons import BLOCK_WORDS, Lexicon, pack_words, unpack_words
 from tallymill.llm.texts import (
     GOLDEN,
     PORTION_ROWS,
@@ -25,12 +28,14 @@ from tallymill.llm.texts import (
     hash_spans,
     odd_multipliers,
     offsets_of,
+    owners_of,
     portions,
     run_starts,
     scramble,
     split_words,
     sums_between,
 )
+from tallymill.operators.joins import join_lookup
 from tallymill.plans.lineage import store, working_space
 
 # Natural logarithms: a lexicon term is in at most a fifth of the documents and in at least one in 10,000.
@@ -40,20 +45,21 @@ IDF_BAND = (math.log(5), math.log(10_000))
 SUBSET_SHARES = (*[2 / 3] * 4, *[1 / 8] * 4, *[1 / 32] * 8, *[1 / 128] * 16)
 
 MIN_TERMS = 5
-MAX_LEXICON_TERMS = 4_000_000
 
 # A term is a hash that leaves room for its text's number in a portion, so that one sort orders both.
 _TERM_BITS = 64 - (PORTION_ROWS - 1).bit_length()
 _SEPARATOR = "-"
 
+_BLOCKS = f"digests array<binary>, n_terms array<bigint>, {BLOCK_WORDS}"
+_SIGNED = "digest binary, fingerprints array<string>"
+
 
 class IMatch:
     """The lexicon of a corpus, and fingerprints under it.
 
     A term is in the lexicon if at least two documents have it and ln(documents / documents with it) lies in
-    ``idf_band``. Frequencies are counted over all rows, repeated ones included. For a corpus of very long
-    texts the band ends earlier, where a term has one in MAX_LEXICON_TERMS of all pairs of document and term.
-    No more terms than that can qualify, so the lexicon can be broadcast whatever the corpus's size.
+    ``idf_band``. Frequencies are counted over all rows, repeated ones included. The lexicon is stored and
+    measured, and may have any size.
     """
 
     def __init__(
@@ -67,39 +73,66 @@ class IMatch:
         bound_arrow_batches(spark)
         n_documents = documents.count()
         texts = documents.select(F.make_valid_utf8("text").alias("text"))
-        with working_space(spark):
+        with working_space(spark) as keep:
             counted = texts.mapInArrow(_count_terms, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-            frequencies = store(counted.where("n > 1"), total=F.sum("n"))
             most, least = (n_documents * math.exp(-idf) for idf in idf_band)
-            least = max(least, (frequencies.measures["total"] or 0) / MAX_LEXICON_TERMS)
-            in_band = frequencies.frame.where(F.col("n").between(round(least, 6), round(most, 6)))
-            lexicon = in_band.select("term").toArrow()["term"].to_numpy()
-        self.n_terms = len(lexicon)
-        self._lexicon = spark.sparkContext.broadcast(lexicon.astype(np.uint64))
+            in_band = counted.where("n > 1").where(F.col("n").between(round(least, 6), round(most, 6)))
+            self._terms = keep(in_band.select("term"))
+        self.n_terms = self._terms.n_rows
         self._subsets = list(zip(odd_multipliers(len(subset_shares), seed), subset_shares))
 
+    def sign(self, rows: DataFrame, /, **texts: Column | str) -> DataFrame:
+        """Add the ``fingerprint`` of each of ``texts`` under its name, with a lexicon of any size.
+
+        If the lexicon fits the broadcast limit, ``rows`` are not shuffled. Beyond the limit their terms are
+        joined to the stored lexicon, and the fingerprints find their rows again by a digest of the texts,
+        which must therefore be the same whenever they are computed.
+        """
+        if self._terms.fits_broadcast or not texts:
+            return rows.withColumns({name: self.fingerprint(text) for name, text in texts.items()})
+        valid = [F.coalesce(F.make_valid_utf8(text), F.lit("")) for text in texts.values()]
+        digest = F.unhex(F.sha2(F.concat(*(F.sha2(text, 256) for text in valid)), 256))
+        named = rows.withColumns(dict(zip(texts, valid)))
+        key, found = unused_name(named, "digest"), unused_name(named, "fingerprints")
+        with working_space(rows.sparkSession) as keep:
+            split = rows.select(digest.alias("digest"), F.array(*valid).alias("texts")).mapInArrow(_split, _BLOCKS)
+            blocks = store(split.withColumn("block", F.monotonically_increasing_id()))
+            signed = Lexicon(self._terms.frame).look_up(blocks, partial(_sign_block, self._subsets), _SIGNED)
+            by_digest = keep(signed.distinct().toDF(key, found))
+        joined = join_lookup(rows.withColumn(key, digest), by_digest, [key], "left")
+        return joined.withColumns({name: F.col(found)[place] for place, name in enumerate(texts)}).drop(key, found)
+
     def fingerprint(self, text: Column | str) -> Column:
         """The signatures of a whole text in hexadecimal, joined by dashes: the lexicon's, then each subset's.
 
         A subset in which the text has no term leaves its place empty. A text with fewer than MIN_TERMS
         lexicon terms is signed with all its terms, so that short texts do not all look alike. Null and
         empty texts have the fingerprint of no terms.
+
+        An expression cannot join, so this broadcasts the whole lexicon; use ``sign`` where that may be large.
         """
-        lexicon, subsets = self._lexicon, self._subsets
+        lexicon, subsets = self._broadcast, self._subsets
 
         @F.arrow_udf("string")
         def fingerprints(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = pd.Index(lexicon.value)
+            index = pd.Index(lexicon.value)
             for column in columns:
                 for texts in portions(pc.utf8_lower(column)):
-                    yield pa.array(_fingerprints(texts, known, subsets), pa.string())
+                    terms, owners = _distinct_terms(texts)
+                    known = index.get_indexer(terms) >= 0
+                    yield pa.array(_fingerprints(terms, owners, known, len(texts.offsets) - 1, subsets), pa.string())
 
         return fingerprints(F.make_valid_utf8(text))
 
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        terms = self._terms.frame
+        return terms.sparkSession.sparkContext.broadcast(terms.toArrow()["term"].to_numpy().astype(np.uint64))
+
 
 def with_fingerprints(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
     """Add each document's ``fingerprint`` under the lexicon of these documents. Equal texts get equal ones."""
-    return documents.withColumn("fingerprint", IMatch(documents, idf_band).fingerprint("text"))
+    return IMatch(documents, idf_band).sign(documents, fingerprint="text")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +167,30 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.view(np.int64), "n": counts})
 
 
-def _fingerprints(texts: Texts, lexicon: pd.Index, subsets: list[tuple[np.uint64, float]]) -> list[str]:
-    n_texts = len(texts.offsets) - 1
-    terms, owners = _distinct_terms(texts)
-    known = lexicon.get_indexer(terms) >= 0
+def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row, a block, for each batch of rows: their digests and the distinct terms of each of their texts."""
+    for batch in batches:
+        found, n_terms = [], []
+        for texts in portions(pc.utf8_lower(batch["texts"].flatten())):
+            terms, owners = _distinct_terms(texts)
+            found.append(terms.view(np.int64))
+            n_terms.append(np.bincount(owners, minlength=len(texts.offsets) - 1))
+        block = {"digests": [batch["digest"].to_pylist()], "n_terms": [np.concatenate(n_terms)]}
+        yield pa.record_batch({**block, **pack_words(np.concatenate(found))})
+
+
+def _sign_block(subsets: list[tuple[np.uint64, float]], block: pa.Table, numbers: np.ndarray) -> pa.Table:
+    """The fingerprints for each digest of a block whose terms have these ``numbers`` in the lexicon."""
+    digests, n_terms = block["digests"][0].values, block["n_terms"][0].values.to_numpy()
+    terms, owners = unpack_words(block).view(np.uint64), owners_of(offsets_of(n_terms))
+    found = pa.array(_fingerprints(terms, owners, numbers > 0, len(n_terms), subsets))
+    offsets = np.arange(0, len(found) + 1, len(found) // len(digests))
+    return pa.table({"digest": digests, "fingerprints": pa.ListArray.from_arrays(offsets, found)})
+
+
+def _fingerprints(
+    terms: np.ndarray, owners: np.ndarray, known: np.ndarray, n_texts: int, subsets: list[tuple[np.uint64, float]]
+) -> list[str]:
     used = known | (np.bincount(owners[known], minlength=n_texts) < MIN_TERMS)[owners]
     terms, owners = scramble(terms[used]), owners[used]
 

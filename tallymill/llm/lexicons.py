@@ -60,6 +60,12 @@ def pack_words(words: np.ndarray) -> dict[str, list[bytes]]:
     return {"hashes": [pack(hashes[None])], "places": [pack(ranks[encoded.indices.to_numpy()][None])]}
 
 
+def unpack_words(block: pa.Table) -> np.ndarray:
+    """The words that were given to ``pack_words``, from their block's row."""
+    hashes, places = (unpack(block[name][0].as_py())[0] for name in ("hashes", "places"))
+    return hashes[places]
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each batch of ascending hashes, with the number of those before it in the task."""
     n_before = 0

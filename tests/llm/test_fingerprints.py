@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import read_corpus
 from tallymill.llm.fingerprints import MIN_TERMS, IMatch, likeness, with_fingerprints
+from tallymill.session import session_settings
 from tests.llm.support import assert_clashing_columns_intact, by_id, frame, sample_rows, with_clashing_columns, words
-from tests.support import assert_rows, rows_of
+from tests.support import NOTHING_BROADCAST, assert_rows, rows_of
 
 
 def test_first_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spark, sample_dir):
@@ -50,6 +51,32 @@ def test_subsets_outlast_edits_that_change_the_first_signature(spark):
     assert 1 == same == padded > close > 0.5 > edited > 0.1 > unrelated
 
 
+def test_long_texts_leave_the_rare_end_of_the_band_in_the_lexicon(spark):
+    long = spark.range(2100).select(F.lit(" ".join(map(str, range(4000)))).alias("text"))
+    short = frame(spark, [("a b c d e rare",), ("a b c d e rare",), ("a b c d e",)], "text string")
+    imatch = IMatch(long.union(short))
+    assert imatch.n_terms == 6
+    assert short.select(imatch.fingerprint("text")).distinct().count() == 2
+
+
+def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, monkeypatch):
+    chance, vocabulary = random.Random(2), words(2, 2000)
+    rows = [(i, " ".join(chance.sample(vocabulary, chance.randint(1, 60)))) for i in range(100)]
+    rows += [rows[0], (None, rows[1][1].upper()), *[(-1, None), (-2, ""), (-3, "?!")] * 600]
+    documents = with_clashing_columns(frame(spark, rows)).withColumn("digest", F.lit("own"))
+    imatch, texts = IMatch(documents), {"fingerprint": "text", "fingerprints": F.left("text", F.lit(90))}
+    expected = documents.withColumns({name: imatch.fingerprint(text) for name, text in texts.items()})
+    both = rows_of(expected)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    with session_settings(spark, {**NOTHING_BROADCAST, "spark.sql.execution.arrow.maxBytesPerBatch": "8000"}):
+        assert_rows(with_fingerprints(documents), [row[:-1] for row in both])
+        signed = IMatch(documents).sign(documents, **texts)
+        assert signed.columns == expected.columns
+        assert_rows(signed, both)
+        assert with_fingerprints(frame(spark, [])).count() == 0
+
+
 def test_likeness_ignores_signatures_that_both_lack(spark):
     pairs = frame(spark, [("a---", "a---"), ("a-b--c", "x-b--"), ("a-", "b-")], "one string, other string")
     assert_rows(pairs.select(likeness("one", "other")), [(1.0,), (1 / 3,), (0.0,)])
