@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from tallymill.functions.statistics import r_squared, rmse
 from tallymill.jobs import Report
 from tallymill.jobs.forecast.features import FEATURES, example_stage, examples_of, split_examples, with_day_of_year
 from tallymill.jobs.weather.history import POSITION, dated_highs
+from tallymill.operators.boosting import boost_trees
 from tallymill.operators.ranking import greatest_per_key
 from tallymill.operators.splitting import DEFAULT_SEED, TRAIN, VALIDATION, in_split
 from tallymill.plans.lineage import store
@@ -40,17 +40,18 @@ def fit_trees(examples: DataFrame, features: Sequence[str] = FEATURES, max_depth
     """
     if examples.isEmpty():
         raise NothingToLearn("There are no examples to learn from.")
-    trees = GBTRegressor(
-        labelCol="tmax",
-        lossType="squared",
-        maxIter=N_TREES,
-        maxDepth=max_depth,
-        stepSize=STEP_SIZE,
-        maxBins=_BINS,
+    trees = boost_trees(
+        examples,
+        features,
+        "tmax",
+        n_trees=N_TREES,
+        max_depth=max_depth,
+        step_size=STEP_SIZE,
+        n_bins=_BINS,
         seed=DEFAULT_SEED,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, trees]).fit(examples)
+    return PipelineModel([assembler, trees])
 
 
 def save_model(spark: SparkSession, predictor: PipelineModel, folder: str) -> None:

@@ -1,19 +1,86 @@
 """Fitted models."""
 
+import json
+import time
+import uuid
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
-from tallymill.storage.folders import mark_finished, require_replaceable
+from tallymill.storage.folders import mark_finished, require_replaceable, scratch_folder
 
 # What the statement of an SQL stage calls its input.
 STAGE_INPUT = "__THIS__"
 
+_SAVED_TREES = "treeID int, metadata string, weights double"
+_SAVED_NODES = """treeID int, nodeData struct<
+    id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint,
+    gain double, leftChild int, rightChild int,
+    split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"""
+
 
 class NothingToLearn(ValueError):
     """There is no usable training row."""
 
 
+class TreeNode(NamedTuple):
+    """A node of a regression tree, by default a leaf. Values up to the ``threshold`` go to the node ``left``."""
+
+    prediction: float
+    variance: float
+    moments: list[float]
+    n_rows: int
+    gain: float = -1.0
+    left: int = -1
+    right: int = -1
+    feature: int = -1
+    threshold: float | None = None
+
+
+def boosted_trees_model(
+    spark: SparkSession,
+    trees: Sequence[Sequence[TreeNode]],
+    weights: Sequence[float],
+    n_features: int,
+    params: Mapping[str, Any],
+) -> GBTRegressionModel:
+    """Spark's own model for these trees, in which children follow their parents.
+
+    Spark takes ready trees only from a saved model, so they pass through a scratch folder.
+    """
+
+    def metadata(kind: str, settings: Mapping[str, Any], **sizes: int) -> str:
+        origin = {"timestamp": int(time.time() * 1000), "sparkVersion": spark.version}
+        identity = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": f"{kind}_{uuid.uuid4().hex[:12]}"}
+        return json.dumps({**identity, **origin, "paramMap": settings, "defaultParamMap": {}, **sizes})
+
+    def saved(number: int, node: TreeNode) -> tuple:
+        *fields, feature, threshold = node
+        return number, *fields, (feature, [] if threshold is None else [threshold], -1)
+
+    ensemble = {**params, "maxIter": len(trees), "lossType": "squared", "impurity": "variance"}
+    of_a_tree = {name: value for name, value in params.items() if name != "stepSize"}
+    header = [(metadata("GBTRegressionModel", ensemble, numFeatures=n_features, numTrees=len(trees)),)]
+    listed = [(index, metadata("DecisionTreeRegressionModel", of_a_tree), w) for index, w in enumerate(weights)]
+    nodes = [(index, saved(*numbered)) for index, tree in enumerate(trees) for numbered in enumerate(tree)]
+    folder = scratch_folder(spark, "trees")
+    try:
+        for name, rows, schema, file_format in (
+            ("metadata", header, "value string", "text"),
+            ("treesMetadata", listed, _SAVED_TREES, "parquet"),
+            ("data", nodes, _SAVED_NODES, "parquet"),
+        ):
+            part = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema)
+            part.write.save(f"{folder.path}/{name}", file_format)
+        return GBTRegressionModel.load(folder.path)
+    finally:
+        folder.remove()
+
+
 def abstaining_model(column: str, data_type: str) -> PipelineModel:
     """What stands in for a model where there was nothing to learn: it predicts null."""
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {data_type}(NULL) AS {column} FROM {STAGE_INPUT}")])

@@ -5,6 +5,8 @@ import gzip
 import io
 import json
 import math
+import threading
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -153,3 +155,27 @@ def final_plan(frame):
     """The physical plan after the frame has run."""
     frame.collect()
     return plan_of(frame).split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def cached_sizes(spark):
+    """The bytes and the number of partitions of each newly cached dataset, noted again and again until the end."""
+    context = spark.sparkContext._jsc.sc()
+    first_id, seen, finished = context.newRddId(), [], threading.Event()
+
+    def note():
+        cached = (info for info in context.getRDDStorageInfo() if info.id() > first_id)
+        seen.append([(info.memSize() + info.diskSize(), info.numCachedPartitions()) for info in cached])
+
+    def keep_noting():
+        while not finished.wait(0.05):
+            note()
+
+    watcher = threading.Thread(target=keep_noting)
+    watcher.start()
+    try:
+        yield seen
+    finally:
+        finished.set()
+        watcher.join()
+    note()
