@@ -27,6 +27,7 @@ from tallymill.sinks.models import TreeNode, boosted_trees_model
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LEAST_ROWS_PER_TASK = 100_000
+_MOST_ROWS_PER_TASK = 1_000_000
 _BATCHES_PER_BLOCK = 5
 _SUMS_PER_MERGE = 32
 _NODES_PER_PASS = 512
@@ -130,7 +131,7 @@ def _even_edges(sample: np.ndarray, expected_size: float, n_bins: int) -> np.nda
 
 
 def _blocks(numbers: DataFrame, edges: Sequence[np.ndarray], n_rows: int) -> RDD:
-    """All rows as blocks, dealt out evenly."""
+    """All rows as blocks. Their number decides that of the tasks, as their files may be very well compressed."""
     bin_type = np.min_scalar_type(max(map(len, edges)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +150,8 @@ def _blocks(numbers: DataFrame, edges: Sequence[np.ndarray], n_rows: int) -> RDD
             yield bins, labels, np.zeros_like(labels)
 
     cores = numbers.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(cores, math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
+    tasks_per_core = math.ceil(n_rows / cores / _MOST_ROWS_PER_TASK)
+    n_tasks = min(cores * tasks_per_core, math.ceil(n_rows / _LEAST_ROWS_PER_TASK))
     return numbers.mapInArrow(pack, "bins binary, labels binary").repartition(n_tasks).rdd.mapPartitions(unpack)
 
 

@@ -8,6 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from tallymill.jobs.forecast.features import FEATURES
 from tallymill.jobs.forecast.model import fit_trees
 from tallymill.operators import boosting
+from tallymill.session import session_settings
 from tests.support import cached_sizes
 
 
@@ -49,3 +50,13 @@ def test_training_holds_an_example_in_a_few_bytes_and_frees_them(spark):
         fit_trees(examples(spark, n_rows), max_depth=1)
     assert 0 < max(sum(n_bytes for n_bytes, _ in sizes) for sizes in seen) < 70 * n_rows
     assert seen[-1] == []
+
+
+def test_more_examples_make_more_tasks_and_the_same_trees(spark, monkeypatch):
+    rows_per_task, n_tasks = 500, 5 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(boosting, "_LEAST_ROWS_PER_TASK", rows_per_task // 10)
+    monkeypatch.setattr(boosting, "_MOST_ROWS_PER_TASK", rows_per_task)
+    rows = examples(spark, n_tasks * rows_per_task)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}), cached_sizes(spark) as seen:
+        assert_equals_spark_s_model(rows, depth=2)
+    assert max(n_partitions for sizes in seen for _, n_partitions in sizes) == n_tasks
