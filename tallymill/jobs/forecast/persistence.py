@@ -4,12 +4,18 @@ Every high ``x`` of one day is paired with every high ``y`` of the station's nex
 over those pairs follow from each day's moments, so the pairs themselves are never produced.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.jobs.weather.history import dated_highs
+from tallymill.session import shuffle_partitions
 from tallymill.sources.tables import read_table
 
+# A row takes a few bytes in a file or a shuffle, but some 700 while its days are sorted and summed up.
+_ROWS_PER_TASK = 250_000
+
 
 def consecutive_days(history: DataFrame) -> DataFrame:
     """One row per ``station`` and ``day`` that has highs both on that day (y) and the day before (x).
@@ -17,14 +23,17 @@ def consecutive_days(history: DataFrame) -> DataFrame:
     It holds ``n_pairs``, their summed ``absolute_error``, and ``mean_``, ``var_``, ``min_`` and
     ``max_`` of x and of y.
     """
-    counted = dated_highs(history).groupBy("station", "obs_date", "tmax").count()
+    n_tasks = max(shuffle_partitions(history.sparkSession), math.ceil(history.count() / _ROWS_PER_TASK))
+    # Counting before the shuffle would hold a whole file's rows in memory. The source spreads a row's copies.
+    highs = dated_highs(history).select("station", "obs_date", "tmax", F.spark_partition_id().alias("source"))
+    counted = highs.repartition(n_tasks, *highs.columns).groupBy(highs.columns).count()
     in_both_roles = counted.selectExpr(
         "station", "tmax", "stack(2, date_add(obs_date, 1), count, 0L, obs_date, 0L, count) AS (day, n_x, n_y)"
     )
     # These rows are narrower than partial moments, and a month's days stay together for the sums to come.
     values = (
         in_both_roles.withColumn("month", F.year("day") * 100 + F.month("day"))
-        .repartition("station", "month")
+        .repartition(n_tasks, "station", "month")
         .withColumn("value", F.col("tmax").cast("double"))
     )
     value = F.col("value")

@@ -6,9 +6,11 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tallymill.jobs.forecast import model, studies
-from tallymill.jobs.forecast.persistence import persistence_errors
+from tallymill.jobs.forecast.persistence import consecutive_days, persistence_errors
+from tallymill.session import session_settings
 from tallymill.sources.tables import read_table
 from tests.support import assert_rows, output_lines, run_sql, sql_rows, table_rows, write_csv_file
 
@@ -120,6 +122,17 @@ def test_the_baseline_never_forms_the_pairs(spark):
     assert_rows(persistence_errors(history), [("202401", n * n, (n * n - 1) / (3 * n), ((n * n - 1) / 6) ** 0.5, -1.0)])
 
 
+def test_a_long_history_is_shared_by_more_tasks_than_the_session_names(spark):
+    n_stations, n_days = 2_000, 300
+    history = spark.range(0, n_stations * n_days, 1, 1).selectExpr(
+        f"string(id DIV {n_days}) AS station", f"DATE '2024-01-01' + int(id % {n_days}) AS obs_date", "1F AS tmax"
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        days_per_task = [n for _, n in consecutive_days(history).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(days_per_task) == n_stations * (n_days - 1)
+    assert max(days_per_task) <= 250_000
+
+
 @pytest.mark.parametrize("query", [model.tmax_model_train, model.tmax_forecast_tomorrow])
 def test_no_history_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
