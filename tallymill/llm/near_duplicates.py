@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import bound_arrow_batches, read_corpus, with_row_keys
-from tallymill.llm.order_minhash import allowed_edits, are_similar, labelled, shingle_sequences, sketch
+from tallymill.llm.order_minhash import (
+    allowed_edits,
+    are_similar,
+    labelled,
+    shingle_sequences,
+    sketch,
+    which_are_similar,
+)
 from tallymill.llm.texts import odd_multipliers
 from tallymill.operators.graph import connected_components
 from tallymill.operators.joins import join_lookup, salted_join
@@ -31,6 +38,10 @@ from tallymill.session import shuffle_partitions
 _FIRST_SEEKERS = 4
 _MORE_SEEKERS = 8
 
+# What either side of a tile of pairs holds, give or take: so many texts, or fewer if they are long.
+_TILE_TEXTS = 64
+_TILE_SHINGLES = 2**16
+
 
 @dataclass(frozen=True)
 class NearCopyRule:
@@ -191,11 +202,20 @@ def _settle(members: DataFrame, texts: DataFrame, rule: NearCopyRule) -> Iterato
         shortest = top_k_per_group(outsiders, ["shingle"], [F.asc("n_needed"), F.asc("key")], n_seekers)
         seekers = store(shortest, most=F.max("rank"))
 
-        seeking = seekers.narrowed(seekers.frame.select("shingle", F.struct("key", "family").alias("seeker")))
+        member = F.struct("key", "family", "n_needed")
+        seeking = seekers.narrowed(seekers.frame.select("shingle", member.alias("seeker")))
         met = join_lookup(meeting, seeking, ["shingle"]).where("family != seeker.family")
-        one, other = (pick("seeker", F.struct("key", "family")) for pick in (F.greatest, F.least))
-        pairs = met.select(one["key"], other["key"], one["family"], other["family"])
-        links = store(_confirmed(pairs.toDF("src", "dst", "src_family", "dst_family"), texts, rule))
+        one, other = (pick("seeker", member) for pick in (F.greatest, F.least))
+        pairs = met.select(
+            one["key"].alias("src"),
+            other["key"].alias("dst"),
+            one["family"].alias("src_family"),
+            other["family"].alias("dst_family"),
+            F.col("seeker.key").alias("seeker"),
+            F.greatest("n_needed", "seeker.n_needed").alias("n_needed"),
+            "largest",
+        )
+        links = store(_confirmed_by_tile(_tiled(pairs), texts, rule))
         yield links
         if seekers.measures["most"] < n_seekers:
             return
@@ -222,3 +242,42 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFr
         with_texts = salted_join(with_texts, texts.toDF(end, f"{end}_text"), [end], keys_like=pairs)
     judged = with_column_once(with_texts, "similar", aligned("src_text", "dst_text"))
     return judged.where(F.col("similar")).select(pairs.columns)
+
+
+def _tiled(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs, each in a ``tile`` with others that need the same few texts.
+
+    Groups with the same ``largest`` family pair much the same seekers with much the same partners. Both are
+    cut into slices of a fixed size, so a family that grows gets more tiles and not larger ones.
+    """
+    link = ["src", "dst", "src_family", "dst_family"]
+    # Pairs are tiled with others of their order of length, so that one long text does not make all tiles small.
+    room = F.greatest(2 ** F.ceil(F.log2(F.max("n_needed"))), F.lit(_TILE_SHINGLES / _TILE_TEXTS))
+    once = pairs.groupBy(link).agg(
+        F.min("seeker").alias("seeker"), F.min("largest").alias("largest"), room.alias("room")
+    )
+    partner = F.when(F.col("seeker") == F.col("src"), F.col("dst")).otherwise(F.col("src"))
+    distinct = store(once).frame.withColumn("partner", partner)
+
+    area, sides = ["largest", "room"], ["seeker", "partner"]
+    n_slices = [
+        F.ceil(F.approx_count_distinct(side, 0.1) * F.col("room") / _TILE_SHINGLES).alias(f"{side}_slices")
+        for side in sides
+    ]
+    sized = join_lookup(distinct, distinct.groupBy(area).agg(*n_slices), area)
+    slices = [F.pmod(F.xxhash64(side), f"{side}_slices") for side in sides]
+    return sized.select(F.xxhash64(*area, *slices).alias("tile"), *link)
+
+
+def _confirmed_by_tile(pairs: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """``_confirmed`` for texts that are in many pairs: each is sent and shingled once per ``tile``, not per pair."""
+
+    def aligned(tile: pa.Table, its_texts: pa.Table) -> pa.Table:
+        shingles = shingle_sequences(its_texts["text"].combine_chunks(), rule.shingle_words)
+        sequences = dict(zip(its_texts["key"].to_pylist(), shingles))
+        keys = zip(tile["src"].to_pylist(), tile["dst"].to_pylist())
+        return tile.filter(list(which_are_similar(keys, sequences, rule.similarity))).drop_columns("tile")
+
+    wanted = store(pairs.select("tile", F.explode(F.array("src", "dst")).alias("key")).distinct()).frame
+    tile_texts = salted_join(wanted, texts, ["key"])
+    return pairs.groupBy("tile").cogroup(tile_texts.groupBy("tile")).applyInArrow(aligned, pairs.drop("tile").schema)

@@ -6,7 +6,7 @@ its occurrence and keeps several minima in the order of the text, so its collisi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +95,18 @@ def are_similar(first: np.ndarray, second: np.ndarray, similarity: float) -> boo
             return False
 
 
+def which_are_similar(
+    pairs: Iterable[tuple[int, int]], sequences: Mapping[int, np.ndarray], similarity: float
+) -> Iterator[bool]:
+    """``are_similar`` for many pairs of few ``sequences``. A pair that shares too little costs one intersection."""
+    labels = {key: labelled(shingles) for key, shingles in sequences.items()}
+    for one, other in pairs:
+        length = max(len(labels[one]), len(labels[other]))
+        n_shared = len(np.intersect1d(labels[one], labels[other], assume_unique=True))
+        share_enough = length - n_shared <= allowed_edits(length, similarity)
+        yield share_enough and are_similar(sequences[one], sequences[other], similarity)
+
+
 def banded_distance(longer: list[int], shorter: list[int], band: int) -> int:
     """The edit distance if it is at most ``band``, and otherwise an upper bound of it.
 

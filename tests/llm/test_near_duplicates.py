@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm import near_duplicates
@@ -66,6 +67,12 @@ def sequence_of(text):
     return next(shingle_sequences(pa.array([text]), 5))
 
 
+def seekers_with_partners(spark, n_seekers, n_texts, n_needed):
+    both = spark.range(n_texts).toDF("src").join(spark.range(n_seekers).toDF("dst"), F.expr("src > dst"))
+    families = ["src AS src_family", "dst AS dst_family", "0L AS largest"]
+    return both.selectExpr("*", *families, "dst AS seeker", f"bigint({n_needed}) AS n_needed")
+
+
 def test_the_banded_distance_is_exact_within_its_band_and_never_too_small():
     chance = random.Random(1)
     for _ in range(120):
@@ -131,12 +138,13 @@ def test_a_large_family_that_no_pivot_reached_is_settled_without_all_its_pairs(s
 
 
 def test_large_groups_cost_few_alignments_per_member(spark, monkeypatch):
-    counted, confirm = [], near_duplicates._confirmed
-    monkeypatch.setattr(
-        near_duplicates,
-        "_confirmed",
-        lambda pairs, *rest: counted.append(pairs.distinct().count()) or confirm(pairs, *rest),
-    )
+    counted = []
+
+    def counting(confirm):
+        return lambda pairs, *rest: counted.append(pairs.distinct().count()) or confirm(pairs, *rest)
+
+    for name in ("_confirmed", "_confirmed_by_tile"):
+        monkeypatch.setattr(near_duplicates, name, counting(getattr(near_duplicates, name)))
     chance, passage, long = random.Random(3), prose(2, 60), words(4, 60_000)
     texts = [" ".join(edited(words(1, 150), 2, chance)) for _ in range(1000)]
     texts += [f"{passage} {prose(10 + i, 40)}" for i in range(1000)]
@@ -146,6 +154,29 @@ def test_large_groups_cost_few_alignments_per_member(spark, monkeypatch):
     assert sum(counted) < 10 * len(texts)
 
 
+@pytest.mark.parametrize("n_texts", [500, 2000])
+def test_a_growing_family_gets_more_tiles_and_its_texts_do_not_travel_with_each_pair(spark, n_texts):
+    pairs = seekers_with_partners(spark, 100, n_texts, n_needed="if(dst = 0, 20000, 300)")
+    keys = F.array_union(F.collect_set("src"), F.collect_set("dst"))
+    tiles = rows_of(near_duplicates._tiled(pairs.union(pairs)).groupBy("tile").agg(F.count("*"), keys))
+    n_pairs = pairs.count()
+    assert sum(n for _, n, _ in tiles) == n_pairs
+    assert sum(len(keys) for *_, keys in tiles) < n_pairs / 10
+    assert all(len(keys) < (16 if 0 in keys else 200) for *_, keys in tiles)
+
+
+def test_tiles_confirm_the_same_pairs_with_null_blank_and_repetitive_texts(spark):
+    chance = random.Random(4)
+    texts = [None, "", " ", "two words", "Two  words", "la " * 40, "la " * 44, "la " * 90]
+    texts += [prose(1, n_words) for n_words in (104, 84, 83)]
+    texts += [" ".join(edited(words(3, 120), 3, chance)) for _ in range(90)]
+    pairs = near_duplicates._tiled(seekers_with_partners(spark, len(texts), len(texts), n_needed=100))
+    keyed = frame(spark, enumerate(texts), "key bigint, text string")
+    one_by_one = rows_of(near_duplicates._confirmed(pairs.drop("tile"), keyed, NearCopyRule()))
+    assert 10 < len(one_by_one) < pairs.count() / 2
+    assert_rows(near_duplicates._confirmed_by_tile(pairs, keyed, NearCopyRule()), one_by_one)
+
+
 def test_dropping_copes_with_null_and_repeated_ids(spark):
     one, other, third = prose(1, 50), prose(2, 50), prose(3, 50)
     rows = [(None, one), (5, one), (5, one), (5, other), (6, f"{other} more"), (None, third)]
