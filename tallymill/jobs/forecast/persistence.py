tmax_persistence_baseline: shuffle each high once

Symptom: The query shuffled about twenty times the bytes that it read.
Evidence: On 1.4 million rows (3 MB of input) it wrote and read 63.9 MB: 18 MB to merge equal highs, which removed under 1 % of the rows, and 46 MB to send each high twice, as today's and as yesterday's.
Fix: Highs go to their station's month once and take both roles there; only a month's last day is sent twice. Equal highs are merged first only in months that a sample shows to be busy, so hot stations stay spread. station_persistence_fit shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 300 -> 235 s, shuffle 0.81 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 927 -> 657 s, shuffle 4.88 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.19 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 327 -> 247 s, shuffle 0.81 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -10,12 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.jobs.weather.history import dated_highs
+from tallymill.operators.joins import join_lookup
+from tallymill.plans.lineage import Stored, store
 from tallymill.session import shuffle_partitions
 from tallymill.sources.tables import read_table
 
 # A row takes a few bytes in a file or a shuffle, but some 700 while its days are sorted and summed up.
 _ROWS_PER_TASK = 250_000
 
+# The sample only decides how rows are spread over tasks; every row is summed up either way.
+_SAMPLE_SHARE = 0.01
+_LEAST_SAMPLED = 10
+
+# A station's month is busy if it has more than this share of a task's rows.
+_BUSY_SHARE = 0.05
+
 
 def consecutive_days(history: DataFrame) -> DataFrame:
     """One row per ``station`` and ``day`` that has highs both on that day (y) and the day before (x).
@@ -23,19 +32,14 @@ def consecutive_days(history: DataFrame) -> DataFrame:
     It holds ``n_pairs``, their summed ``absolute_error``, and ``mean_``, ``var_``, ``min_`` and
     ``max_`` of x and of y.
     """
-    n_tasks = max(shuffle_partitions(history.sparkSession), math.ceil(history.count() / _ROWS_PER_TASK))
-    # Counting before the shuffle would hold a whole file's rows in memory. The source spreads a row's copies.
-    highs = dated_highs(history).select("station", "obs_date", "tmax", F.spark_partition_id().alias("source"))
-    counted = highs.repartition(n_tasks, *highs.columns).groupBy(highs.columns).count()
-    in_both_roles = counted.selectExpr(
-        "station", "tmax", "stack(2, date_add(obs_date, 1), count, 0L, obs_date, 0L, count) AS (day, n_x, n_y)"
-    )
-    # These rows are narrower than partial moments, and a month's days stay together for the sums to come.
-    values = (
-        in_both_roles.withColumn("month", F.year("day") * 100 + F.month("day"))
-        .repartition(n_tasks, "station", "month")
-        .withColumn("value", F.col("tmax").cast("double"))
-    )
+    n_tasks, busy = _tasks_and_busy_months(history)
+    counted = _counted_where_busy(dated_highs(history).select("station", "obs_date", "tmax"), busy, n_tasks)
+    # A high takes both its roles after the shuffle, so only that of a month's last day is sent twice.
+    months = F.array_distinct(F.array(_month_of("obs_date"), _month_of(F.date_add("obs_date", 1))))
+    by_month = counted.withColumn("month", F.explode(months)).repartition(n_tasks, "station", "month")
+    both_roles = F.expr("stack(2, date_add(obs_date, 1), count, 0L, obs_date, 0L, count) AS (day, n_x, n_y)")
+    in_both_roles = by_month.select("station", "month", F.col("tmax").cast("double").alias("value"), both_roles)
+    values = in_both_roles.where(_month_of("day") == F.col("month"))
     value = F.col("value")
     # With a day's distinct values in order, running sums give each one's distance to all below it.
     so_far = Window.partitionBy("station", "month", "day").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
@@ -116,6 +120,34 @@ def station_persistence_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return persistence_lines(read_table(spark, data_dir, "station_tmax"))
 
 
+def _month_of(day: Column | str) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _tasks_and_busy_months(history: DataFrame) -> tuple[int, Stored | None]:
+    """How many tasks the history needs, and the busy months of its stations: at most twenty per task, mostly none."""
+    sampled = history.sample(_SAMPLE_SHARE, seed=0).groupBy("station", _month_of("obs_date").alias("month"))
+    counts = store(sampled.count(), rows=F.sum("count"), most_rows=F.max("count"))
+    rows, most_rows = (value or 0 for value in counts.measures.values())
+    n_tasks = max(shuffle_partitions(history.sparkSession), math.ceil(rows / _SAMPLE_SHARE / _ROWS_PER_TASK))
+    busy_rows = max(_BUSY_SHARE * rows / n_tasks, _LEAST_SAMPLED)
+    if most_rows <= busy_rows:
+        return n_tasks, None
+    return n_tasks, counts.reduced(counts.frame.where(F.col("count") > busy_rows).drop("count"))
+
+
+def _counted_where_busy(highs: DataFrame, busy: Stored | None, n_tasks: int) -> DataFrame:
+    """The highs with a ``count``. Merging equal ones takes a shuffle, which pays only in ``busy`` months."""
+    once = F.lit(1).cast("bigint").alias("count")
+    if busy is None:
+        return highs.select("*", once)
+    monthly, key = highs.withColumn("month", _month_of("obs_date")), ["station", "month"]
+    quiet = join_lookup(monthly, busy, key, "left_anti").select(*highs.columns, once)
+    # Counting before the shuffle would hold a whole file's rows in memory. The source spreads a row's copies.
+    many = join_lookup(monthly, busy, key, "left_semi").select(*highs.columns, F.spark_partition_id().alias("source"))
+    return quiet.union(many.repartition(n_tasks, *many.columns).groupBy(many.columns).count().drop("source"))
+
+
 def _moments(side: str) -> list[Column]:
     n, value = F.col(f"n_{side}"), F.col("value")
     mean = F.try_divide(F.sum(n * value), F.sum(n))

@@ -1,18 +1,28 @@
 """The temperature model on held-out examples, measured against 'same as yesterday'."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallymill.jobs.forecast import model, studies
-from tallymill.jobs.forecast.persistence import consecutive_days, persistence_errors
+from tallymill.jobs.forecast import model, persistence, studies
+from tallymill.jobs.forecast.persistence import consecutive_days, persistence_errors, persistence_lines
 from tallymill.session import session_settings
 from tallymill.sources.tables import read_table
-from tests.support import assert_rows, output_lines, run_sql, sql_rows, table_rows, write_csv_file
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    output_lines,
+    plan_of,
+    run_sql,
+    sql_rows,
+    table_rows,
+    write_csv_file,
+    write_table,
+)
 
 COMPLETE = "isfinite(tmax) AND isfinite(latitude) AND isfinite(longitude) AND isfinite(elevation)"
 
@@ -133,6 +143,45 @@ def test_a_long_history_is_shared_by_more_tasks_than_the_session_names(spark):
     assert max(days_per_task) <= 250_000
 
 
+def test_the_baseline_shuffles_the_highs_once_and_doubles_them_only_afterwards(spark):
+    history = spark.range(30_000).selectExpr(
+        "string(id DIV 300) AS station", "DATE '2024-01-01' + int(id % 300) AS obs_date", "float(id % 7) AS tmax"
+    )
+    plan = plan_of(consecutive_days(history))
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("stack(") < plan.index("Exchange")
+
+
+def test_the_copies_of_a_busy_day_are_merged_before_they_meet_in_one_task(spark):
+    history = spark.range(30_000).selectExpr(
+        "'S' AS station", "DATE '2024-01-31' + int(id % 2) AS obs_date", "float(id % 2) AS tmax"
+    )
+    n_tasks, busy = persistence._tasks_and_busy_months(history)
+    assert persistence._counted_where_busy(history, busy, n_tasks).count() <= 2 * history.rdd.getNumPartitions()
+    assert_rows(persistence_errors(history), [("202402", 15_000**2, 1.0, 1.0, None)])
+
+
+@pytest.mark.parametrize("n_copies", [2, 900])
+def test_days_pair_across_the_ends_of_months_despite_repeats_and_nulls(spark, tmp_path, n_copies):
+    days = [first + timedelta(n) for first in (date(2023, 12, 30), date(2024, 2, 28)) for n in (0, 1, 2, 3, 5)]
+    highs = [("quiet", day, float(n * n)) for n, day in enumerate(days)]
+    highs += [("busy", day, float(n + k % 3)) for n, day in enumerate(days) for k in range(n_copies if n < 2 else 1)]
+    highs += [("busy", None, 1.0), ("busy", days[1], None), ("busy", days[2], np.nan), ("quiet", days[2], np.inf)]
+    write_table(tmp_path, "station_tmax", [(station, day, 0.0, 0.0, 0.0, tmax) for station, day, tmax in highs])
+    history = read_table(spark, str(tmp_path), "station_tmax")
+    assert_matches_sql(persistence_errors(history), tmp_path, "tmax_persistence_baseline")
+    assert_matches_sql(persistence_lines(history), tmp_path, "station_persistence_fit")
+
+
+@pytest.mark.parametrize("n_copies", [1, 5_000])
+def test_highs_without_a_station_pair_with_each_other(spark, n_copies):
+    history = spark.range(2 * n_copies).selectExpr(
+        "string(NULL) AS station", "DATE '2024-01-31' + int(id % 2) AS obs_date", "float(id % 2) AS tmax"
+    )
+    assert_rows(persistence_errors(history), [("202402", n_copies**2, 1.0, 1.0, None)])
+    assert_rows(persistence_errors(history.where("tmax > 1")), [])
+
+
 @pytest.mark.parametrize("query", [model.tmax_model_train, model.tmax_forecast_tomorrow])
 def test_no_history_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
