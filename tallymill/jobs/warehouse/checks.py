warehouse_duplicate_keys: shuffle whole rows only for repeated keys

Symptom: The query shuffled three and a half times the bytes that it read.
Evidence: On 35 MB of input it wrote and read 122.6 MB. Whole purchase rows made up 84 MB, sent to count their versions although only 1 % of their keys repeat.
Fix: The keys are counted alone first, and Spark's runtime Bloom filter (8 MB at most) drops rows of unique keys at a second scan; an exact join follows and no table is broadcast. Amenities, and tables in which very many keys repeat, keep the plain aggregate.
Effect: at 1 GB of input CPU 342 -> 261 s, shuffle 1.34 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.40 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 537 -> 201 MB; at 6 GB of input CPU 1222 -> 798 s, shuffle 8.04 -> 1.72 GB, spill 4.83 -> 0.66 GB, read 2.11 -> 2.40 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 839 -> 1107 MB; with hot keys, at 1 GB of input CPU 366 -> 283 s, shuffle 1.31 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.39 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -1,15 +1,27 @@
 """Where the warehouse's inputs break their declarations."""
 
+import sys
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.jobs.warehouse.declarations import DECLARATIONS, Declaration, file_inputs, table_inputs
 from tallymill.operators.copies import union_all
+from tallymill.plans.lineage import store
+from tallymill.session import session_settings
 from tallymill.sinks.files import write_csv
 from tallymill.sources.tables import read_table
 
+_BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+
+# Lets about 1 % of the other keys pass, until the filter reaches Spark's limit of 8 MB at 6.7 million keys.
+_BITS_PER_KEY = 10
+
+# With a larger share or number of repeated keys, the filter would let too many rows pass to pay for its join.
+_MOST_REPEATED_SHARE = 0.25
+_MOST_REPEATED_KEYS = 2**25
+
 
 def duplicate_keys(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Key values held by several rows. ``n_versions`` is 1 where those rows are plain repeats."""
@@ -21,7 +33,9 @@ def duplicate_keys(inputs: Mapping[str, DataFrame]) -> DataFrame:
         counted = rows.groupBy(F.col(declaration.key).alias("key_value")).agg(
             F.count("*").alias("n_rows"), F.count_distinct(version).alias("n_versions")
         )
-        return counted.where(F.col("n_rows") > 1).select(_table_name(declaration), "*")
+        # The amenities' keys have to be parsed out of their lines, which is not worth doing twice.
+        repeated = counted.where("n_rows > 1") if declaration.name == "amenities" else _repeated_keys_first(counted)
+        return repeated.select(_table_name(declaration), "*")
 
     return union_all(map(check, DECLARATIONS.values()))
 
@@ -112,6 +126,33 @@ def run_warehouse_checks(spark: SparkSession, source_folder: str, output_folder:
         write_csv(check(inputs), f"{output_folder}/{check.__name__}", header=True)
 
 
+def _repeated_keys_first(counted: DataFrame) -> DataFrame:
+    """The rows with ``n_rows`` over 1. The keys alone are counted first, so that few whole rows are shuffled.
+
+    The repeated keys can be any number, so they are never broadcast. Spark instead makes a Bloom filter of
+    them and applies it where the rows are read. The join removes what the filter lets pass by mistake.
+    """
+    all_keys = Observation()
+    repeated = store(counted.drop("n_versions").observe(all_keys, F.count(F.lit(1)).alias("n")).where("n_rows > 1"))
+    if repeated.n_rows > min(_MOST_REPEATED_SHARE * all_keys.get["n"], _MOST_REPEATED_KEYS):
+        return counted.where("n_rows > 1")
+
+    # One task merges the filters of all tasks that read the keys, so the keys should lie in few files.
+    keys = store(repeated.frame.hint("rebalance")).frame
+    n_keys = max(repeated.n_rows, 1)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        f"{_BLOOM_FILTER}.applicationSideScanSizeThreshold": "0",
+        f"{_BLOOM_FILTER}.creationSideThreshold": str(sys.maxsize),
+        f"{_BLOOM_FILTER}.expectedNumItems": str(n_keys),
+        f"{_BLOOM_FILTER}.maxNumItems": str(n_keys),
+        f"{_BLOOM_FILTER}.numBits": str(_BITS_PER_KEY * n_keys),
+    }
+    with session_settings(counted.sparkSession, settings):
+        # Spark makes the filter only from a side that has a condition, even if all its rows meet it.
+        return store(keys.where("n_rows > 1").join(counted.drop("n_rows").hint("merge"), "key_value")).frame
+
+
 def _records(inputs: Mapping[str, DataFrame], name: str) -> DataFrame:
     return inputs[name].where("is_record") if name == "amenities" else inputs[name]
 

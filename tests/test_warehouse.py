@@ -8,8 +8,9 @@ from pathlib import Path
 
 import pytest
 
+from tallymill.jobs.warehouse import checks
 from tallymill.jobs.warehouse.amenities import run_amenities_external_table, run_amenities_load
-from tallymill.jobs.warehouse.checks import control_total, run_warehouse_checks
+from tallymill.jobs.warehouse.checks import control_total, run_warehouse_checks, warehouse_duplicate_keys
 from tallymill.jobs.warehouse.customers import spend_profiles
 from tallymill.jobs.warehouse.loading import run_csv_bulk_load, run_warehouse_load, run_warehouse_teardown
 from tallymill.jobs.warehouse.metro import metro_customer_view
@@ -25,9 +26,11 @@ from tallymill.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    final_plan,
     output_lines,
     rows_of,
     run_sql,
+    table_rows,
     write_csv_file,
     write_lines,
     write_table,
@@ -95,6 +98,47 @@ def test_checks_write_their_findings(spark, source, tmp_path):
     assert "customers,province,4,0,1" in output_lines(tmp_path / "out" / "column_checks")
 
 
+@pytest.fixture
+def repeats_dir(tmp_path):
+    day, later = date(2021, 8, 1), date(2021, 8, 2)
+    purchases = [(f"p{n}", "c1", "m1", "a1", day, Decimal(1), day) for n in range(500)]
+    purchases += [("again", None, "m1", "a1", day, None, arrived) for arrived in (day, day, later)]
+    purchases += [("moved", "x", None, "a1", day, None, day), ("moved", None, "x", "a1", day, None, day)]
+    purchases += [("busy", "c1", "m1", "a1", day, Decimal(n % 7), day) for n in range(200)]
+    purchases += [(key, None, None, None, None, None, day) for key in (None, None, "", "", "P1", "p1 ")]
+    write_table(tmp_path, "purchases", purchases[::2])
+    write_table(tmp_path, "purchases", purchases[1::2], part=1)
+    write_table(tmp_path, "customers", [(key, None, None, None, None, None) for key in ("c1", "c2")])
+    write_table(tmp_path, "paymentmethods", [])
+    lines = ['{"amenid": "a1"}', '{"amenid": "a1"}', '{"amenid":"a1"}', '{"amenid": "a1"', "{}", "{}"]
+    write_table(tmp_path, "amenity_lines", [("places.json", line) for line in lines])
+    return str(tmp_path)
+
+
+def test_duplicate_keys_cope_with_nulls_and_with_clean_and_empty_tables(spark, repeats_dir):
+    purchases = [("again", 3, 1), ("moved", 2, 2), ("busy", 200, 7), ("", 2, 1)]
+    expected = [("amenities", "a1", 3, 2), *(("purchases", *row) for row in purchases)]
+    assert_rows(warehouse_duplicate_keys(spark, repeats_dir), expected)
+
+
+def test_rows_of_unique_keys_are_dropped_before_the_shuffle_without_a_broadcast(spark, repeats_dir, monkeypatch):
+    plans, store, settings = [], checks.store, spark.conf.getAll
+    monkeypatch.setattr(checks, "store", lambda frame: plans.append(final_plan(frame)) or store(frame))
+    plans.append(final_plan(warehouse_duplicate_keys(spark, repeats_dir)))
+    (whole_rows,) = (plan for plan in plans if "amount" in plan)
+    assert whole_rows.index("partial_count(distinct") < whole_rows.index("might_contain")
+    assert not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.getAll == settings
+
+
+def test_a_table_that_came_twice_is_counted_without_a_join(spark, repeats_dir):
+    write_table(repeats_dir, "purchases", table_rows(repeats_dir, "purchases"), part=2)
+    found = warehouse_duplicate_keys(spark, repeats_dir)
+    assert_matches_sql(found, repeats_dir, "warehouse_duplicate_keys")
+    plan = final_plan(found)
+    assert "amount" in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("n_partitions", [1, 8, 80])
 def test_control_totals_do_not_depend_on_the_partitions(spark, small_sample_dir, n_partitions):
     purchases = read_table(spark, small_sample_dir, "purchases").repartition(n_partitions)
